@@ -93,3 +93,9 @@ def chi_square_tail(statistic: ColumnOrName) -> Column:
     series = F.aggregate(inside_out, F.lit(1.0), lambda inner, k: 1 + inner * x / (2 * k + 1))
     fraction = F.aggregate(inside_out, z, lambda inner, k: z + k / inner)
     return F.when(x < _SERIES_LIMIT, 1 - twice_density * z * series).otherwise(twice_density / fraction)
+
+
+def normal_cdf(z: ColumnOrName) -> Column:
+    """The chance that a standard normal variable is below ``z``."""
+    z = as_column(z)
+    return 0.5 + F.signum(z) * (1 - chi_square_tail(z * z)) / 2

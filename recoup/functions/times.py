@@ -4,7 +4,7 @@
 shift times near a daylight-saving change. These expressions never do.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ def interval(length: timedelta) -> Column:
     return F.expr(f"INTERVAL '{int(length.total_seconds())}' SECOND")
 
 
+def wall_clock(moment: date) -> Column:
+    """A date or naive datetime as a literal; ``lit`` would attach a time zone to it."""
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
+
+
 def day_of(moment: ColumnOrName) -> Column:
     return as_column(moment).cast("date")
 
