@@ -1,6 +1,7 @@
 """Crediting each response to the attempt that could have prompted it."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,46 +13,59 @@ from recoup.policy import FAILED, RESPONSE_PERIOD
 from recoup.schemas import LOAN
 
 # The order of events at one instant, which makes both ends of the period count.
-_ATTEMPT, _RESPONSE, _EXPIRY = range(3)
+_PERIOD_START, _ATTEMPT, _RESPONSE = range(3)
 
 
 def last_touch(responses: DataFrame, attempts: DataFrame, period: timedelta = RESPONSE_PERIOD) -> DataFrame:
     """Per response, how many attempts that didn't fail lie within ``period`` before it, and the latest of them.
 
-    Responses are not paired with attempts. Both go on one timeline per loan, along with the moments at
-    which attempts expire, and each response reads off the running count and the last attempt so far.
+    Responses are not paired with attempts. Both go on one timeline per loan, where each response reads
+    off the running count of attempts twice: at its own time, and at the start of its period.
     """
     delivered = attempts.where(F.isnotnull(LOAN) & ~F.col("outcome").eqNullSafe(FAILED)).select(
         LOAN,
         F.col("attempted_at").alias("at"),
         F.lit(_ATTEMPT).alias("kind"),
         F.col("attempt_id").alias("id"),
-        tidy_label("channel").alias("channel"),
+        "channel",
     )
     replies = responses.selectExpr(LOAN, "responded_at AS at", f"{_RESPONSE} AS kind", "response_id AS id")
     events = delivered.unionByName(replies, allowMissingColumns=True)
+    return (
+        OrderedGroups.sampled_from(events, [LOAN], ["at", "kind", "id"])
+        .per_group(events, partial(_read_off, period=period))
+        .withColumn("credited", F.when(F.col("candidate_attempts") > 0, F.col("latest")))
+        .select(
+            F.col("id").alias("response_id"),
+            LOAN,
+            "candidate_attempts",
+            F.col("credited.id").alias("attempt_id"),
+            tidy_label("credited.channel").alias("attempt_channel"),
+            whole_periods("credited.at", "at", timedelta(seconds=1)).alias("delay_seconds"),
+        )
+    )
+
 
+def _read_off(events: DataFrame, timelines: OrderedGroups, period: timedelta) -> DataFrame:
+    """One row per response, with the number of attempts in its period and the ``latest`` attempt before it."""
     kind, at = F.col("kind"), F.col("at")
+    readings = F.when(kind == _RESPONSE, F.lit([_PERIOD_START, _RESPONSE])).otherwise(F.lit([_ATTEMPT]))
     timeline = (
         events.distinct()
-        .withColumn("kind", F.explode(F.when(kind == _ATTEMPT, F.lit([_ATTEMPT, _EXPIRY])).otherwise(F.array(kind))))
-        .withColumn("at", F.when(kind == _EXPIRY, at + interval(period)).otherwise(at))
+        .withColumn("kind", F.explode(readings))
+        .withColumn("at", F.when(kind == _PERIOD_START, at - interval(period)).otherwise(at))
     )
     scans = {
-        "candidate_attempts": RunningSum(F.when(kind == _ATTEMPT, 1).when(kind == _EXPIRY, -1)),
+        "made": RunningSum(F.when(kind == _ATTEMPT, 1)),
         "latest": LastKnown(F.when(kind == _ATTEMPT, F.struct("id", "channel", "at"))),
     }
     return (
-        OrderedGroups.sampled_from(events, [LOAN], ["at", "kind", "id"])
-        .scan(timeline, scans)
-        .where(kind == _RESPONSE)
-        .withColumn("credited", F.when(F.col("candidate_attempts") > 0, F.col("latest")))
-        .select(
-            F.col("id").alias("response_id"),
-            LOAN,
-            "candidate_attempts",
-            F.col("credited.id").alias("attempt_id"),
-            F.col("credited.channel").alias("attempt_channel"),
-            whole_periods("credited.at", at, timedelta(seconds=1)).alias("delay_seconds"),
+        timelines.scan(timeline, scans)
+        .where(kind != _ATTEMPT)
+        .groupBy(LOAN, "id")
+        .agg(
+            (F.max("made") - F.min("made")).alias("candidate_attempts"),
+            F.max_by("latest", kind).alias("latest"),
+            F.max(at).alias("at"),
         )
     )

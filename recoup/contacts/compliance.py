@@ -1,18 +1,19 @@
 """Whether contacts followed the prescribed plan and stayed within the contact cap."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoup.experiments.arms import in_test_arms
 from recoup.experiments.design import with_strategy
-from recoup.experiments.roster import since_enrolment
 from recoup.functions.labels import tidy_label, window_of
 from recoup.functions.numeric import sum_or_zero
 from recoup.functions.times import interval
 from recoup.operators.joins import measured
 from recoup.operators.ordered import OrderedGroups, RunningSum
+from recoup.operators.skew import per_key
 from recoup.policy import STANDARD_STRATEGY, ContactStrategy
 from recoup.schemas import LOAN
 
@@ -35,23 +36,23 @@ def adherence(
         "in_window": F.count_if(in_window),
         "on_plan": F.count_if(on_channel & in_window),
     }
-    contacted = (
-        since_enrolment(attempts, borrowers, "attempted_at")
-        .select(
+
+    def tally(made: DataFrame) -> DataFrame:
+        judged = made.where("attempted_at >= enrolled_at").select(
             LOAN,
+            *plan,
             "attempt_id",
             (tidy_label("channel") == F.col("strategy_channel")).alias("on_channel"),
             (window_of("attempted_at") == F.col("strategy_window")).alias("in_window"),
         )
-        .distinct()
-        .groupBy(LOAN)
-        .agg(*(count.alias(name) for name, count in counts.items()))
-    )
+        return judged.distinct().groupBy(LOAN, *plan).agg(*(count.alias(name) for name, count in counts.items()))
+
     return (
-        borrowers.join(contacted, LOAN, "left")
+        per_key(attempts, [LOAN], tally, borrowers)
+        .unionByName(borrowers, allowMissingColumns=True)
         .groupBy(*plan)
         .agg(
-            F.count("*").alias("borrowers"),
+            F.count("enrolled_at").alias("borrowers"),
             *(sum_or_zero(name).alias(name) for name in counts),
             F.count_if(F.col("on_plan") < F.col("attempts")).alias("off_plan_borrowers"),
         )
@@ -65,6 +66,12 @@ def cap_breaches(attempts: DataFrame, cap: int = CONTACT_CAP, period: timedelta
     is a running sum, which costs the same however many attempts a period holds.
     """
     made = attempts.dropna(subset=LOAN).selectExpr(LOAN, "attempt_id", "attempted_at AS at", "true AS is_attempt")
+    # At the same instant, expiry sorts before new attempts.
+    timelines = OrderedGroups.sampled_from(made, [LOAN], ["at", "is_attempt"])
+    return timelines.per_group(made, partial(_loads, cap=cap, period=period)).where(F.col("peak_load") > cap)
+
+
+def _loads(made: DataFrame, timelines: OrderedGroups, cap: int, period: timedelta) -> DataFrame:
     is_attempt, at, count = F.col("is_attempt"), F.col("at"), F.col("count")
     timeline = (
         made.groupBy(LOAN, "at")
@@ -72,8 +79,6 @@ def cap_breaches(attempts: DataFrame, cap: int = CONTACT_CAP, period: timedelta
         .withColumn("is_attempt", F.explode(F.lit([False, True])))
         .withColumn("at", F.when(is_attempt, at).otherwise(at + interval(period)))
     )
-    # At the same instant, expiry sorts before new attempts.
-    timelines = OrderedGroups.sampled_from(made, [LOAN], ["at", "is_attempt"])
     over_cap = F.col("load") > cap
     return (
         timelines.scan(timeline, {"load": RunningSum(F.when(is_attempt, count).otherwise(-count))})
@@ -86,5 +91,4 @@ def cap_breaches(attempts: DataFrame, cap: int = CONTACT_CAP, period: timedelta
             F.min(F.when(over_cap, at)).alias("first_breach_at"),
             F.max(F.when(over_cap, at)).alias("last_breach_at"),
         )
-        .where(F.col("peak_load") > cap)
     )

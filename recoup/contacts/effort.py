@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recoup.experiments.roster import since_enrolment, with_first_response
+from recoup.experiments.roster import once_since_enrolment, since_enrolment, with_first_response
 from recoup.functions.numeric import money_sum
 from recoup.functions.times import week_of
 from recoup.operators.joins import lookup, measured
@@ -16,12 +16,12 @@ LAST_NUMBERED_ATTEMPT = 10
 
 def cost_efficiency(enrolments: DataFrame, attempts: DataFrame, repayments: DataFrame) -> DataFrame:
     """Per arm, the cash collected since enrolment against the attempts made and their cost."""
-    contacts = since_enrolment(attempts, enrolments, "attempted_at").select("arm", "attempt_id", "cost_amt")
-    payments = since_enrolment(repayments, enrolments, "paid_at").select("arm", "payment_id", "amount")
+    contacts = attempts.selectExpr(LOAN, "attempted_at AS at", "attempt_id", "cost_amt")
+    payments = repayments.selectExpr(LOAN, "paid_at AS at", "payment_id", "amount")
     totals = (
-        enrolments.select("arm", LOAN)
-        .unionByName(contacts.distinct(), allowMissingColumns=True)
-        .unionByName(payments.distinct(), allowMissingColumns=True)
+        once_since_enrolment(contacts.unionByName(payments, allowMissingColumns=True), enrolments, "at")
+        .drop(LOAN)
+        .unionByName(enrolments, allowMissingColumns=True)
         .groupBy("arm")
         .agg(
             F.count(LOAN).alias("borrowers"),
@@ -43,14 +43,15 @@ def fatigue(enrolments: DataFrame, attempts: DataFrame, responses: DataFrame) ->
     Attempts after that response are left out, and the highest number stands for all later attempts too.
     """
     order = ["attempted_at", "attempt_id"]
+
+    def number_runs(made: DataFrame, timelines: OrderedGroups) -> DataFrame:
+        runs = made.where("attempted_at BETWEEN enrolled_at AND coalesce(first_response_at, attempted_at)").select(
+            LOAN, *order, "arm", "cost_amt", F.isnotnull("first_response_at").alias("answered")
+        )
+        return timelines.scan(runs.distinct(), {"position": RunningSum(F.lit(1))})
+
     borrowers = measured(with_first_response(enrolments, responses))
-    runs = (
-        since_enrolment(attempts, borrowers, "attempted_at")
-        .where("first_response_at IS NULL OR attempted_at <= first_response_at")
-        .select(LOAN, *order, "arm", "cost_amt", F.isnotnull("first_response_at").alias("answered"))
-        .distinct()
-    )
-    numbered = OrderedGroups.sampled_from(attempts, [LOAN], order).scan(runs, {"position": RunningSum(F.lit(1))})
+    numbered = OrderedGroups.sampled_from(attempts, [LOAN], order).per_group(attempts, number_runs, borrowers)
     arrives = F.col("position") <= LAST_NUMBERED_ATTEMPT
     attempt_no = F.least("position", F.lit(LAST_NUMBERED_ATTEMPT)).cast("int")
     steps = numbered.groupBy("arm", attempt_no.alias("attempt_no")).agg(

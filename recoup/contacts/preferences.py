@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recoup.functions.labels import label_of_highest, tidy_label, window_of
+from recoup.operators.skew import per_key
 from recoup.policy import CHANNELS, REACHED, WINDOWS
 from recoup.schemas import LOAN
 
@@ -15,7 +16,11 @@ def observed_preferences(attempts: DataFrame) -> DataFrame:
 
     The chance is Laplace's ``(reached + 1) / (attempts + 2)``, so one lucky call doesn't beat a long record.
     """
-    tries = attempts.dropna(subset=LOAN).select(
+    return per_key(attempts.dropna(subset=LOAN), [LOAN], _tally)
+
+
+def _tally(attempts: DataFrame) -> DataFrame:
+    tries = attempts.select(
         LOAN,
         "attempt_id",
         tidy_label("channel").alias("channel"),

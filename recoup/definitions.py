@@ -12,6 +12,10 @@ _PACKAGE = Path(__file__).parent
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def definition_names() -> set[str]:
+    return {path.stem for path in _PACKAGE.glob("*/sql/*.sql")}
+
+
 def definition(name: str) -> str:
     """The self-contained statement for the definition ``<name>.sql``."""
     for path in _PACKAGE.glob(f"*/sql/{name}.sql"):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recoup.experiments.arms import arm_difference, in_test_arms, per_arm
-from recoup.experiments.roster import since_enrolment, with_first_response
+from recoup.experiments.roster import once_since_enrolment, with_first_response
 from recoup.functions.numeric import money_sum, nan_as_null, sample_variance, sum_or_zero, zero_if_null
 from recoup.functions.times import day_of, interval, week_of, whole_periods
 from recoup.operators.joins import lookup, measured
@@ -29,6 +29,8 @@ DAILY_RECOVERY: Schema = {
     "late_amount": MONEY,
 }
 
+_LEDGER_ENTRY = ("payment_id", LOAN, "paid_at", "amount")
+
 
 def cash_lift(
     enrolments: DataFrame, repayments: DataFrame, before: timedelta = BASELINE_PERIOD, after: timedelta = OUTCOME_PERIOD
@@ -40,17 +42,20 @@ def cash_lift(
     """
     borrowers = in_test_arms(enrolments)
     paid_at, start, amount = F.col("paid_at"), F.col("enrolled_at"), F.col("amount")
-    paid = (
-        lookup(repayments, borrowers.select(LOAN, "enrolled_at"), [LOAN])
-        .where((paid_at >= start - interval(before)) & (paid_at < start + interval(after)))
-        .select("payment_id", LOAN, amount, (paid_at < start).alias("is_baseline"))
-        .distinct()
-        .groupBy(LOAN)
-        .agg(
-            F.sum(F.when(F.col("is_baseline"), amount)).cast("double").alias("baseline"),
-            F.sum(F.when(~F.col("is_baseline"), amount)).cast("double").alias("outcome"),
+
+    def sum_periods(payments: DataFrame) -> DataFrame:
+        return (
+            payments.where((paid_at >= start - interval(before)) & (paid_at < start + interval(after)))
+            .select("payment_id", LOAN, amount, (paid_at < start).alias("is_baseline"))
+            .distinct()
+            .groupBy(LOAN)
+            .agg(
+                F.sum(F.when(F.col("is_baseline"), amount)).cast("double").alias("baseline"),
+                F.sum(F.when(~F.col("is_baseline"), amount)).cast("double").alias("outcome"),
+            )
         )
-    )
+
+    paid = lookup(repayments, borrowers.select(LOAN, "enrolled_at"), [LOAN], then=sum_periods)
     moments = (
         borrowers.join(paid, LOAN, "left")
         .fillna(0.0, ["baseline", "outcome"])
@@ -93,11 +98,8 @@ def vintages(enrolments: DataFrame, applications: DataFrame, repayments: DataFra
     credits = applications.select(LOAN, "amt_credit").where(nan_as_null("amt_credit") > 0)
     loans = measured(enrolments.join(credits, LOAN).withColumn("cohort_week", week_of("enrolled_at")))
     week_no = whole_periods("enrolled_at", "paid_at", timedelta(weeks=1)).cast("int")
-    payments = (
-        since_enrolment(repayments.where("amount IS NOT NULL"), loans.drop("amt_credit"), "paid_at")
-        .select("payment_id", *cohort, week_no.alias("active_week"), "amount")
-        .distinct()
-    )
+    entries = repayments.select(*_LEDGER_ENTRY).where("amount IS NOT NULL")
+    payments = once_since_enrolment(entries, loans.drop("amt_credit"), "paid_at").withColumn("active_week", week_no)
     weeks = (
         loans.select(*cohort, F.lit(0).alias("active_week"), "amt_credit")
         .unionByName(payments, allowMissingColumns=True)
@@ -140,12 +142,11 @@ def backtest_offers(
     paid_at, responded_at, expected = F.col("paid_at"), F.col("first_response_at"), F.col("expected_recovery_amt")
     valued = offers.where(expected > 0).select(LOAN, *terms, "base_response_rate", expected)
     treated = measured(valued.join(with_first_response(enrolments.where(F.col("arm") == TREATMENT), responses), LOAN))
-    payments = (
-        lookup(repayments, treated.where(responded_at.isNotNull()).select(LOAN, *terms, responded_at), [LOAN])
-        .where((paid_at >= responded_at) & (paid_at < responded_at + interval(period)))
-        .select("payment_id", *terms, "amount")
-        .distinct()
-    )
+    responders = treated.where(responded_at.isNotNull()).select(LOAN, *terms, responded_at)
+    in_period = (paid_at >= responded_at) & (paid_at < responded_at + interval(period))
+    payments = lookup(
+        repayments.select(*_LEDGER_ENTRY), responders, [LOAN], then=lambda entries: entries.where(in_period).distinct()
+    ).select(*terms, "amount")
     return (
         treated.unionByName(payments, allowMissingColumns=True)
         .groupBy(*terms)
@@ -169,11 +170,9 @@ class DailyRecovery:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        entry = {name: REPAYMENTS[name] for name in ("payment_id", LOAN, "paid_at", "booked_at", "amount")}
+        entry = {name: REPAYMENTS[name] for name in (*_LEDGER_ENTRY, "booked_at")}
         self.ledger = EventLog(spark, filesystem.join(folder, "ledger"), entry, "payment_id", "paid_at")
-        self.totals = KeyedTable(
-            spark, filesystem.join(folder, "totals"), DAILY_RECOVERY, keys=("paid_on", "arm"), rewrite_below_bytes=0
-        )
+        self.totals = KeyedTable(spark, filesystem.join(folder, "totals"), DAILY_RECOVERY, keys=("paid_on", "arm"))
 
     def load(self, repayments: DataFrame, enrolments: DataFrame) -> None:
         days = self.ledger.add(repayments.where("amount IS NOT NULL"), self.totals.version() + 1)

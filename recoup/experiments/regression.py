@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoup.experiments.arms import in_test_arms
-from recoup.functions.numeric import finite_or_null
+from recoup.functions.numeric import double_sql, finite_or_null
 from recoup.policy import CURRENT, TREATMENT
 from recoup.schemas import Schema
 from recoup.sources.frames import small_frame
@@ -88,7 +88,7 @@ def _maximize_likelihood(
 
 
 def _slope(observations: DataFrame, terms: Sequence[str], coefficients: np.ndarray) -> _Slope:
-    log_odds = " + ".join(f"double('{value}') * {name}" for name, value in zip(terms, coefficients, strict=True))
+    log_odds = " + ".join(f"{double_sql(value)} * {name}" for name, value in zip(terms, coefficients, strict=True))
     gradient = ", ".join(f"sum(sign * miss * {name})" for name in terms)
     information = ", ".join(f"sum(miss * (1 - miss) * {a} * {b})" for a, b in combinations_with_replacement(terms, 2))
     log_likelihood = "sum(least(margin, 0) - log1p(exp(-abs(margin))))"

@@ -18,6 +18,12 @@ def since_enrolment(events: DataFrame, enrolments: DataFrame, time_column: str)
     return lookup(events, enrolments, [LOAN]).where(F.col(time_column) >= F.col("enrolled_at"))
 
 
+def once_since_enrolment(events: DataFrame, enrolments: DataFrame, time_column: str) -> DataFrame:
+    """The same without repeated rows. Select only the id and the columns needed, as whole rows are compared."""
+    counted = F.col(time_column) >= F.col("enrolled_at")
+    return lookup(events, enrolments, [LOAN], then=lambda matched: matched.where(counted).distinct())
+
+
 def with_first_response(enrolments: DataFrame, responses: DataFrame) -> DataFrame:
     """Add ``first_response_at``: the loan's earliest response at or after enrolment, null if there is none."""
     counted = since_enrolment(responses, enrolments.select(LOAN, "enrolled_at"), "responded_at")
@@ -28,7 +34,7 @@ class StoredRoster:
     """A roster that only grows: a top-up writes its new borrowers beside the old ones, whose arms never change."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, ROSTER, keys=(LOAN,), rewrite_below_bytes=0)
+        self.table = KeyedTable(spark, path, ROSTER, keys=(LOAN,))
 
     def start_from(self, enrolments: DataFrame, profiles: DataFrame) -> None:
         """Store the existing enrolments with their buckets, unless there is a roster already."""

@@ -129,3 +129,14 @@ TOP_SEGMENTS = f"""
     {_LARGEST_FIRST}
     LIMIT 10
 """
+
+REPORTS = {
+    "arm_summary": ARM_SUMMARY,
+    "recovery_lift": RECOVERY_LIFT,
+    "recovery_by_dpd": RECOVERY_BY_BUCKET,
+    "channel_performance": CHANNEL_PERFORMANCE,
+    "offer_effectiveness": OFFER_EFFECTIVENESS,
+    "pareto_top10": TOP_SEGMENTS,
+    "timing_effectiveness": TIMING_EFFECTIVENESS,
+    "risk_tier_breakdown": RISK_TIER_BREAKDOWN,
+}

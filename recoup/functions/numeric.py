@@ -14,6 +14,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def double_sql(value: float) -> str:
+    """A number as SQL text that keeps every bit of it, infinities included."""
+    return f"double('{value}')"
+
+
 def round_half_even(value: ColumnOrName, places: int) -> Column:
     """Scale, round half to even and scale back, all in doubles.
 

@@ -1,36 +1,38 @@
-"""Strict conversion of CSV fields to typed values."""
+"""Strict conversion of CSV fields to typed values.
+
+Text is checked before it is cast, because a failing ``try_cast`` costs an exception per row.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from recoup.functions.numeric import finite_or_null
+
 # The spellings of a missing value in delivered files.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "NULL", "null")
+INTEGER_BITS = {"int": 32, "bigint": 64}
 
 _DECIMAL_NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
-_LARGEST = {"int": 2**31 - 1, "bigint": 2**63 - 1}
-
-
-def null_if_missing(name: str) -> Column:
-    """The text column ``name``, with every spelling of a missing value as null."""
-    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
-    return F.expr(f"IF(`{name}` IN ({tokens}), NULL, `{name}`)")
-
-
-def parse_number(name: str, data_type: str) -> Column:
-    """The text column ``name`` as a double, int or bigint; null unless it is a decimal number that fits.
-
-    Sign, exponent and outer spaces are allowed, and whole values such as ``1.0`` count as integers.
-    The text is checked before it is cast, because a failing ``try_cast`` costs an exception per row.
-    """
-    approximate = f"IF(`{name}` RLIKE r'{_DECIMAL_NUMBER}', CAST(`{name}` AS double), NULL)"
-    if data_type == "double":
-        return F.expr(f"IF(abs({approximate}) < double('inf'), CAST(`{name}` AS double), NULL)")
-    largest = _LARGEST[data_type]
-    exact = f"CAST(`{name}` AS decimal(38,18))"
-    return F.expr(
-        f"""CASE WHEN {approximate} = 0 THEN CAST(0 AS {data_type})
-                 WHEN abs({approximate}) BETWEEN 1 AND 1e19
-                 THEN IF({exact} % 1 = 0 AND {exact} BETWEEN {-largest - 1} AND {largest},
-                         CAST({exact} AS {data_type}), NULL)
-            END"""
-    )
+_PLAIN_INTEGER = r"\A-?\d{1,18}\z"
+
+
+def null_if_missing(text: Column) -> Column:
+    return F.when(~text.isin(*MISSING_TOKENS), text)
+
+
+def parse_double(text: Column) -> Column:
+    """Null unless the text is a finite decimal number. Sign, exponent and outer spaces are allowed."""
+    return F.when(text.rlike(_DECIMAL_NUMBER), finite_or_null(text.try_cast("double")))
+
+
+def parse_bigint(text: Column) -> Column:
+    """Null unless the text is a decimal number with a whole value that fits, such as ``7``, ``7.0`` or ``7e2``."""
+    size, exact = F.abs(text.try_cast("double")), text.try_cast("decimal(38,18)")
+    whole = F.when(size == 0, 0).when(size.between(1, 1e19), F.when(exact % 1 == 0, exact.try_cast("bigint")))
+    return F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("bigint")).when(text.rlike(_DECIMAL_NUMBER), whole)
+
+
+def narrowed(value: Column, data_type: str) -> Column:
+    """A bigint as one of the ``INTEGER_BITS`` types, null if it doesn't fit."""
+    limit = 2 ** (INTEGER_BITS[data_type] - 1)
+    return F.when(value.between(-limit, limit - 1), value.try_cast(data_type))

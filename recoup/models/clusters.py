@@ -43,7 +43,8 @@ def cluster_borrowers(profiles: DataFrame, clusters: int = 6, seed: int = SEED)
     # Distances don't depend on the origin, so the traits need scaling but no centring.
     points = complete.withColumn("features", array_to_vector(F.array(*_scaled(map(F.col, TRAITS), scales))))
     if count:
-        labelled = KMeans(k=clusters, seed=seed, tol=0.01, maxIter=30, predictionCol="label").fit(points).transform(points)
+        k_means = KMeans(k=clusters, seed=seed, tol=0.01, maxIter=30, predictionCol="label")
+        labelled = k_means.fit(points).transform(points)
     else:
         labelled = points.withColumn("label", F.lit(0))
 
@@ -51,9 +52,9 @@ def cluster_borrowers(profiles: DataFrame, clusters: int = 6, seed: int = SEED)
     numbered = [(row[0], number, *row[1:]) for number, row in enumerate(sorted(found, key=lambda row: row[2:]))]
     centres = small_frame(profiles.sparkSession, numbered, {"label": "int", **CENTRES})
     offsets = _scaled((F.col(name) - F.col(f"mean_{name}") for name in TRAITS), scales)
-    distance = F.sqrt(reduce(operator.add, (offset * offset for offset in offsets)))
+    distance = F.sqrt(reduce(operator.add, (offset * offset for offset in offsets))).alias("distance")
     # The broadcast holds one row per cluster.
-    members = labelled.join(F.broadcast(centres), "label").select(LOAN, "has_features", "cluster_id", distance.alias("distance"))
+    members = labelled.join(F.broadcast(centres), "label").select(LOAN, "has_features", "cluster_id", distance)
     others = traits.where("NOT has_features").select(LOAN, "has_features")
     return Segmentation(members.unionByName(others, allowMissingColumns=True), centres.drop("label"))
 

@@ -20,6 +20,7 @@ from recoup.models.features import (
     Features,
 )
 from recoup.models.training import RateModel, classification_quality, held_out
+from recoup.operators.skew import per_key
 from recoup.policy import ARMS, CHANNELS, REACHED, SEED
 from recoup.reporting import log_report
 from recoup.schemas import LOAN
@@ -78,7 +79,8 @@ def recovery_share(history: DataFrame, folder: str, seed: int = SEED) -> DataFra
     rows = (
         without_nan(history)
         .where(f"{LOAN} IS NOT NULL AND responded = 1 AND amt_credit > 0 AND amount_recovered IS NOT NULL")
-        .withColumns({"actual_share": clamp(F.try_divide("amount_recovered", "amt_credit")), "held_out": held_out(seed)})
+        .withColumn("actual_share", clamp(F.try_divide("amount_recovered", "amt_credit")))
+        .withColumn("held_out", held_out(seed))
     )
     columns = ["experiment_id", LOAN, "actual_share", "held_out"]
     scored = _learn(rows, F.lit(True), BORROWER_FEATURES + OFFER_FEATURES, {"predicted_share": actual}, columns, folder)
@@ -96,12 +98,9 @@ def best_channel(applications: DataFrame, attempts: DataFrame, folder: str, seed
 
     The model learns from each loan's rate per channel, so a loan with very many attempts counts only once.
     """
-    got_through = (F.col("outcome") == REACHED).cast("int").alias("got_through")
-    tries = attempts.dropna(subset=[LOAN, "outcome"]).select(LOAN, "attempt_id", tidy_label("channel").alias("used"), got_through)
-    rates = tries.distinct().groupBy(LOAN).agg(
-        *(F.avg(F.when(F.col("used") == channel, F.col("got_through"))).alias(channel) for channel in CHANNELS)
-    )
-    rows = materialize(applications.drop("officer_note").join(rates, LOAN, "left").withColumn("held_out", held_out(seed)))
+    rates = per_key(attempts.dropna(subset=[LOAN, "outcome"]), [LOAN], _reach_per_channel)
+    borrowers = applications.drop("officer_note").withColumn("held_out", held_out(seed))
+    rows = materialize(borrowers.join(rates, LOAN, "left"))
     outcomes = {name: F.col(channel) for channel, name in _REACH.items()}
     columns = [LOAN, "held_out", *outcomes, label_of_highest(_REACH).alias("best_channel"), *CHANNELS]
     scored = _learn(rows, F.coalesce(*CHANNELS).isNotNull(), APPLICATION_FEATURES, outcomes, columns, folder)
@@ -115,6 +114,15 @@ def best_channel(applications: DataFrame, attempts: DataFrame, folder: str, seed
     return scored.drop(*CHANNELS)
 
 
+def _reach_per_channel(attempts: DataFrame) -> DataFrame:
+    """Per loan, one column for each channel with the share of its attempts that got through."""
+    got_through = (F.col("outcome") == REACHED).cast("int").alias("got_through")
+    tries = attempts.select(LOAN, "attempt_id", tidy_label("channel").alias("used"), got_through).distinct()
+    return tries.groupBy(LOAN).agg(
+        *(F.avg(F.when(F.col("used") == channel, F.col("got_through"))).alias(channel) for channel in CHANNELS)
+    )
+
+
 def _known_outcomes(history: DataFrame, seed: int) -> DataFrame:
     rows = in_test_arms(history).where(f"{LOAN} IS NOT NULL AND responded IN (0, 1)")
     return rows.withColumn("held_out", held_out(seed))

@@ -89,11 +89,11 @@ def learn_rules(profiles: DataFrame, depth: int = 3, min_share: float = 0.02) ->
     total, defaults = labelled.agg(F.count("*"), F.sum("target")).first()
     rules = [_Rule((), total, defaults)] if total else []
     for _ in range(depth if total else 0):
-        histograms = _histograms(labelled, rules)
+        histograms, smallest = _histograms(labelled, rules), min_share * total
         rules = [
             part
             for number, rule in enumerate(rules)
-            for part in _best_split(rule, [histograms[number, index] for index in range(len(_GRIDS))], min_share * total)
+            for part in _best_split(rule, [histograms[number, index] for index in range(len(_GRIDS))], smallest)
         ]
     ranked = sorted(rules, key=lambda rule: (-rule.defaults / rule.borrowers, rule.text))
     rows = [

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recoup.operators.skew import hash_among, hot_key_hashes
+from recoup.operators.skew import HotKeys, Step
 from recoup.sources.workspace import materialize
 
 
@@ -31,23 +31,32 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", null_safe: bool = False
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    null_safe: bool = False,
+    then: Step | None = None,
 ) -> DataFrame:
     """Join each fact to its row in ``dimension``, which has at most one per key; inner or left-sided.
 
     A dimension that passes the size check is broadcast. Otherwise the facts of hot keys stay where
     they are and meet a broadcast of just their own dimension rows, one per hot key, while all other
     facts go through an ordinary shuffle join that no key can unbalance.
+
+    ``then`` is a further step that treats each key on its own, such as dropping repeats. It runs before
+    the two parts are put together, where it can reuse the join's shuffle.
     """
 
     def join(left: DataFrame, right: DataFrame) -> DataFrame:
-        return null_safe_join(left, right, keys, how) if null_safe else left.join(right, list(keys), how)
+        joined = null_safe_join(left, right, keys, how) if null_safe else left.join(right, list(keys), how)
+        return then(joined) if then else joined
 
     if fits_broadcast(dimension):
         return join(facts, F.broadcast(dimension))
-    hot_hashes = hot_key_hashes(facts, keys)
-    if not hot_hashes:
+    hot_keys = HotKeys.sampled_from(facts, keys)
+    if not hot_keys.hashes:
         return join(facts, dimension)
-    is_hot = hash_among(keys, hot_hashes)
+    is_hot = hot_keys.is_hot
     hot = join(facts.where(is_hot), F.broadcast(dimension.where(is_hot)))
     return join(facts.where(~is_hot), dimension.where(~is_hot)).unionByName(hot)

@@ -12,11 +12,10 @@ from collections.abc import Callable, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recoup.functions.numeric import nan_as_null
+from recoup.functions.numeric import double_sql, nan_as_null
 
 BINS_PER_DOUBLING = 64
 BINS_PER_PASS = 16_384
@@ -52,8 +51,8 @@ def values_at_ranks(
 
     Null and NaN are skipped, and a column without values gets an empty list.
     """
-    magnitude = F.rint(F.log2(F.abs("value")) * BINS_PER_DOUBLING)
-    histograms = _histograms(_stack(frame, columns), "position", F.signum("value"), magnitude)
+    magnitude = f"rint(log2(abs(value)) * {BINS_PER_DOUBLING})"
+    histograms = _histograms(_stack(frame, columns), "position", "signum(value)", magnitude)
     searches = [
         _narrow(columns[position], bins, rank)
         for position, bins in histograms.items()
@@ -86,10 +85,10 @@ def _stack(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return stacked.where("value IS NOT NULL AND NOT isnan(value)")
 
 
-def _histograms(values: DataFrame, owner: str, *bin_key: Column) -> dict[int, list[_Bin]]:
-    bins = values.groupBy(owner, *bin_key).agg(
-        F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("rows")
-    )
+def _histograms(values: DataFrame, owner: str, *bin_key: str) -> dict[int, list[_Bin]]:
+    """Each owner's bins in ascending order. ``bin_key`` is SQL that gives equal keys to neighbouring values only."""
+    measures = ("min(value) AS low", "max(value) AS high", "count(*) AS rows")
+    bins = values.groupBy(owner, *map(F.expr, bin_key)).agg(*map(F.expr, measures))
     histograms = defaultdict(list)
     for row in bins.select(owner, *_Bin._fields).toArrow().to_pylist():
         histograms[row.pop(owner)].append(_Bin(**row))
@@ -106,18 +105,13 @@ def _subdivide(
     frame: DataFrame, open_bins: Sequence[tuple[str, _Bin]], parts: int
 ) -> dict[tuple[str, _Bin], list[_Bin]]:
     """Split each open bin into equal parts, or into its single values once they are few enough."""
-    columns = sorted({column for column, _ in open_bins})
-    wanted = pa.Table.from_pylist(
-        [
-            {"parent": index, "position": columns.index(column), "start": low, "stop": high, "size": rows}
-            for index, (column, (low, high, rows)) in enumerate(open_bins)
-        ]
-    )
-    # The broadcast holds at most one row per wanted rank.
-    inside = (
-        _stack(frame, columns)
-        .join(F.broadcast(frame.sparkSession.createDataFrame(wanted)), "position")
-        .where("value BETWEEN start AND stop")
-    )
-    part = F.expr(f"IF(size <= {parts}, value, rint((value - start) / (stop - start) * {parts}))")
-    return {open_bins[index]: bins for index, bins in _histograms(inside, "parent", part).items()}
+    inside, parents, part_keys = [], defaultdict(str), []
+    for index, (column, (low, high, rows)) in enumerate(open_bins):
+        start, stop = double_sql(low), double_sql(high)
+        inside.append(f"`{column}` BETWEEN {start} AND {stop}")
+        parents[column] += f" WHEN {inside[-1]} THEN {index}"
+        part_keys.append("value" if rows <= parts else f"rint((value - {start}) / ({stop} - {start}) * {parts})")
+    pairs = ", ".join(f"CASE{branches} END, double(`{column}`)" for column, branches in parents.items())
+    values = frame.where(" OR ".join(inside)).selectExpr(f"stack({len(parents)}, {pairs}) AS (parent, value)")
+    histograms = _histograms(values.where("parent IS NOT NULL"), "parent", f"array({', '.join(part_keys)})[parent]")
+    return {open_bins[index]: bins for index, bins in histograms.items()}

@@ -7,7 +7,7 @@ broadcast, and the table itself is shuffled once. Small groups are left whole.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from recoup.functions.numeric import ColumnOrName, zero_if_null
 from recoup.operators.joins import null_safe_join
-from recoup.operators.skew import SAMPLES_PER_PIECE, hash_among, key_hash, piece_sample
+from recoup.operators.skew import SAMPLES_PER_PIECE, HotKeys, key_hash, piece_sample
 
 _SLICE = "_slice"
 
@@ -120,9 +120,9 @@ class OrderedGroups:
 
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: DataFrame
-    cut_count: int
-    cut_group_hashes: Sequence[int]
+    cut_groups: HotKeys
+    cuts: DataFrame | None = None
+    cut_count: int = 0
 
     @classmethod
     def sampled_from(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
@@ -133,15 +133,29 @@ class OrderedGroups:
         """
         sample = piece_sample(frame.select(key_hash(keys).alias("hash"), F.struct(*keys, *order).alias("position")))
         piece_ends = f"filter(array_sort(collect_list(position)), (position, i) -> (i + 1) % {SAMPLES_PER_PIECE} = 0)"
-        found = (
+        chosen = (
             sample.groupBy("hash")
             .agg(F.expr(piece_ends).alias("cuts"))
             .select("hash", F.explode("cuts").alias("cut"))
             .agg(F.sort_array(F.collect_set("cut")).alias("cuts"), F.collect_set("hash").alias("hashes"))
-            .toArrow()
         )
-        cuts = frame.sparkSession.createDataFrame(found.select(["cuts"]))
-        return cls(keys, order, cuts, len(found["cuts"][0]), sorted(found["hashes"][0].as_py()))
+        # The cuts are fetched so that every later read sees the same ones. Without the schema, times would get a zone.
+        found = chosen.toArrow()
+        cuts = frame.sparkSession.createDataFrame(found.select(["cuts"]), chosen.select("cuts").schema)
+        return cls(keys, order, HotKeys(keys, sorted(found["hashes"][0].as_py())), cuts, len(found["cuts"][0]))
+
+    def per_group(
+        self,
+        facts: DataFrame,
+        step: Callable[[DataFrame, "OrderedGroups"], DataFrame],
+        dimension: DataFrame | None = None,
+    ) -> DataFrame:
+        """Like ``skew.per_key``, for a step that also scans: it is given the rows and the groups to scan them with.
+
+        The groups that were not cut are shuffled once for the whole step and get plain windows.
+        """
+        whole = OrderedGroups(self.keys, self.order, HotKeys(self.keys))
+        return self.cut_groups.apart(facts, lambda rows: step(rows, whole), lambda rows: step(rows, self), dimension)
 
     def scan(self, frame: DataFrame, scans: Mapping[str, Scan], summarize: DataFrame | None = None) -> DataFrame:
         """Add one column per scan. No two rows of a group may be equal in ``order``.
@@ -156,10 +170,10 @@ class OrderedGroups:
         carried = {f"_across_{name}": scan for name, scan in scans.items()}
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         position = F.struct(*self.order)
-        cut_groups = (frame if summarize is None else summarize).where(hash_among(self.keys, self.cut_group_hashes))
+        in_cut_groups = (frame if summarize is None else summarize).where(self.cut_groups.is_hot)
         # A cut group has one slice more than it has cuts, which bounds this broadcast.
         contributions = (
-            self._with_slice(cut_groups)
+            self._with_slice(in_cut_groups)
             .groupBy(*self.keys, _SLICE)
             .agg(*(scan.summary(position).alias(name) for name, scan in carried.items()))
             .withColumns({name: scan.across(name, slices) for name, scan in carried.items()})

@@ -1,16 +1,60 @@
-"""Finding the keys that hold more rows than one task should."""
+"""Finding the keys that hold more rows than one task should, and working on them apart from the rest."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Step = Callable[[DataFrame], DataFrame]
+
 # A piece is a task's fair share of a table: half a shuffle partition, within these limits.
 MIN_PIECES = 32
 MAX_PIECES = 20_000
 SAMPLES_PER_PIECE = 25
 
 
+def per_key(facts: DataFrame, keys: Sequence[str], step: Step, dimension: DataFrame | None = None) -> DataFrame:
+    """Apply a ``step`` that treats each key on its own, such as dropping repeats and then summing per loan.
+
+    Written plainly, such a chain shuffles the facts once per join and aggregate, and one shuffle by key up
+    front would put a hot key in one task. Here ordinary keys get that one shuffle and hot keys the plain plan.
+    With a ``dimension`` of at most one row per key, the step sees the facts that have one, joined to it.
+    """
+    return HotKeys.sampled_from(facts, keys).apart(facts, step, step, dimension)
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that fill a piece of a table or more, by their hashes. There are no more of them than pieces."""
+
+    keys: Sequence[str]
+    hashes: Sequence[int] = ()
+
+    @classmethod
+    def sampled_from(cls, frame: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        sample = piece_sample(frame.select(key_hash(keys).alias("hash")))
+        hot = sample.groupBy("hash").count().where(F.col("count") >= SAMPLES_PER_PIECE)
+        return cls(keys, sorted(row.hash for row in hot.collect()))
+
+    @property
+    def is_hot(self) -> Column:
+        if not self.hashes:
+            return F.lit(False)
+        return F.expr(f"{_key_hash_sql(self.keys)} IN ({', '.join(map(str, self.hashes))})")
+
+    def apart(self, facts: DataFrame, ordinary_step: Step, hot_step: Step, dimension: DataFrame | None) -> DataFrame:
+        """One step on the ordinary keys' facts, partitioned by key, and one on the hot keys' facts where they lie."""
+        is_hot = self.is_hot
+        ordinary, hot = facts.where(~is_hot).repartition(*self.keys), facts.where(is_hot)
+        if dimension is not None:
+            ordinary = ordinary.join(dimension, list(self.keys))
+            # The broadcast holds one row per hot key.
+            hot = hot.join(F.broadcast(dimension.where(is_hot)), list(self.keys))
+        result = ordinary_step(ordinary)
+        return result.unionByName(hot_step(hot)) if self.hashes else result
+
+
 def piece_sample(frame: DataFrame) -> DataFrame:
     """A sample with about ``SAMPLES_PER_PIECE`` rows per piece, so half a million rows at most.
 
@@ -26,17 +70,5 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.expr(_key_hash_sql(keys))
 
 
-def hash_among(keys: Sequence[str], hashes: Sequence[int]) -> Column:
-    """Whether a row's key has one of the given hashes, of which there must be some."""
-    return F.expr(f"{_key_hash_sql(keys)} IN ({', '.join(map(str, hashes))})")
-
-
-def hot_key_hashes(frame: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the keys that fill a piece or more. There cannot be more of them than pieces."""
-    sample = piece_sample(frame.select(key_hash(keys).alias("hash")))
-    hot = sample.groupBy("hash").count().where(F.col("count") >= SAMPLES_PER_PIECE)
-    return sorted(row.hash for row in hot.collect())
-
-
 def _key_hash_sql(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{key}`' for key in keys) or 0})"

@@ -8,13 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recoup.plans import stages
 from recoup.plans.run_folder import RunFolder
-from recoup.policy import SEED
+from recoup.policy import SEED, STANDARD_OFFERS, OfferPolicy
 from recoup.reporting import log
 from recoup.sources import filesystem
 
 
 @dataclass(frozen=True)
-class Stage:
+class Portfolio:
+    """What the first two stages work from. See ``files.read_by_name`` for ``multiline``."""
+
+    applications_path: str
+    risk_config: str | None = None
+    policy: OfferPolicy = STANDARD_OFFERS
+    multiline: bool = True
+
+
+@dataclass(frozen=True)
+class _Stage:
     name: str
     outputs: Sequence[str]
     start: Callable[[], object]
@@ -22,53 +32,51 @@ class Stage:
 
 def run_experiment(
     spark: SparkSession,
-    applications_path: str,
+    portfolio: Portfolio,
     run: RunFolder,
-    risk_config: str | None = None,
-    responses: DataFrame | None = None,
+    responses: DataFrame | None,
     fraction: float = 0.5,
     seed: int = SEED,
-    multiline: bool = True,
     resume: bool = False,
 ) -> list[str]:
-    """Profile, offer, split into arms and read out. Returns the names of the stages that ran."""
+    """Profile, offer, split into arms and read out. Returns the names of the stages that ran.
+
+    With ``resume``, the run starts at its first unfinished stage, trusting that no input has changed.
+    """
     steps = [
-        *_offer_stages(spark, applications_path, run, risk_config, multiline),
-        Stage(
+        *_offer_stages(spark, portfolio, run),
+        _Stage(
             "experiment",
             [run.results.path, run.report(stages.ARM_SUMMARY)],
             partial(stages.experiment_stage, spark, run, responses, fraction, seed),
         ),
-        Stage(
+        _Stage(
             "readout",
             [run.report(name) for name in stages.READOUT_OUTPUTS],
             partial(stages.readout_stage, spark, run),
         ),
     ]
-    return run_stages(spark, steps, resume)
+    return _run_stages(spark, steps, resume)
 
 
 def run_observation(
     spark: SparkSession,
-    applications_path: str,
+    portfolio: Portfolio,
     run: RunFolder,
     enrolments: DataFrame,
     responses: DataFrame,
-    risk_config: str | None = None,
-    multiline: bool = True,
     resume: bool = False,
 ) -> list[str]:
     """Profile, offer, join a running experiment's roster and summarize. Returns the stages that ran."""
     steps = [
-        *_offer_stages(spark, applications_path, run, risk_config, multiline),
-        Stage("observation", [run.results.path], partial(stages.observation_stage, spark, run, enrolments, responses)),
-        Stage("summary", [run.report(stages.ARM_SUMMARY)], partial(stages.summary_stage, spark, run)),
+        *_offer_stages(spark, portfolio, run),
+        _Stage("observation", [run.results.path], partial(stages.observation_stage, spark, run, enrolments, responses)),
+        _Stage("summary", [run.report(stages.ARM_SUMMARY)], partial(stages.summary_stage, spark, run)),
     ]
-    return run_stages(spark, steps, resume)
+    return _run_stages(spark, steps, resume)
 
 
-def run_stages(spark: SparkSession, steps: Sequence[Stage], resume: bool = False) -> list[str]:
-    """Run the stages in order; with ``resume``, from the first unfinished one, trusting that no input changed."""
+def _run_stages(spark: SparkSession, steps: Sequence[_Stage], resume: bool) -> list[str]:
     skipped = _finished_stages(spark, steps) if resume else 0
     for step in steps[:skipped]:
         log.info("Reusing the %s stage", step.name)
@@ -82,7 +90,7 @@ def run_stages(spark: SparkSession, steps: Sequence[Stage], resume: bool = False
     return [step.name for step in steps[skipped:]]
 
 
-def _finished_stages(spark: SparkSession, steps: Sequence[Stage]) -> int:
+def _finished_stages(spark: SparkSession, steps: Sequence[_Stage]) -> int:
     """How many leading stages are complete. Outputs older than their input are left over from an earlier run."""
     input_time = 0
     for index, step in enumerate(steps):
@@ -93,11 +101,11 @@ def _finished_stages(spark: SparkSession, steps: Sequence[Stage]) -> int:
     return len(steps)
 
 
-def _offer_stages(
-    spark: SparkSession, applications_path: str, run: RunFolder, risk_config: str | None, multiline: bool
-) -> list[Stage]:
-    profile = partial(stages.profile_stage, spark, applications_path, run, risk_config, multiline)
+def _offer_stages(spark: SparkSession, portfolio: Portfolio, run: RunFolder) -> list[_Stage]:
+    profile = partial(
+        stages.profile_stage, spark, portfolio.applications_path, run, portfolio.risk_config, portfolio.multiline
+    )
     return [
-        Stage("profile", [run.profiles.path], profile),
-        Stage("offer", [run.offers.path], partial(stages.offer_stage, spark, run)),
+        _Stage("profile", [run.profiles.path], profile),
+        _Stage("offer", [run.offers.path], partial(stages.offer_stage, spark, run, portfolio.policy)),
     ]

@@ -1,13 +1,12 @@
 """The stages of a run. Each can be started alone, replaces its own outputs and logs its headline figures."""
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from recoup import schemas
+from recoup.concurrency import side_by_side
 from recoup.experiments import design, reports
 from recoup.plans.run_folder import RunFolder, StageNotRunError
 from recoup.policy import SEED, STANDARD_OFFERS, STANDARD_STRATEGY, ContactStrategy, OfferPolicy
@@ -105,12 +104,12 @@ def readout_stage(spark: SparkSession, run: RunFolder, results_path: str | None
     tally = reports.Tally.of(results).condensed()
     small_reports = {breakdown.name: breakdown.report(tally) for breakdown in reports.BREAKDOWNS}
     small_reports[PARETO] = reports.pareto(tally)
-    jobs = [
+    side_by_side(
+        spark,
         partial(files.write_csv, reports.bi_master(results), run.report(BI_MASTER)),
         partial(log_report, "Significance", reports.significance(tally)),
         *(partial(files.store_report, report, run.report(name)) for name, report in small_reports.items()),
-    ]
-    _run_side_by_side(spark, jobs)
+    )
 
 
 def read_results(spark: SparkSession, path: str, required: Sequence[str] = reports.READOUT_COLUMNS) -> DataFrame:
@@ -124,10 +123,3 @@ def _store_profiles(applications: DataFrame, thresholds: RiskThresholds, run: Ru
     profiles = run.profiles.write(build_profiles(applications, thresholds))
     log_report("Borrowers per bucket", borrowers_per(profiles, "dpd_bucket"))
     return profiles
-
-
-def _run_side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], None]]) -> None:
-    """Submit independent Spark jobs at once, so that the small ones don't leave the cluster idle."""
-    with ThreadPoolExecutor(len(jobs)) as pool:
-        for future in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]:
-            future.result()

@@ -30,16 +30,19 @@ def loan_versions(applications: DataFrame, updates: DataFrame) -> DataFrame:
     fields = F.when(~F.col(DELETED), F.struct(*LOAN_FIELDS)).alias("fields")
     instants = latest_per_key(updated_states(updates), [LOAN, "changed_at"], ["update_id"])
     states = original_states(applications).unionByName(instants).select(LOAN, "changed_at", fields)
+    return (
+        OrderedGroups.sampled_from(updates, [LOAN], ["changed_at"])
+        .per_group(states, _number_versions)
+        .selectExpr(LOAN, "int(version_no) AS version_no", "changed_at AS valid_from", "valid_to", "fields.*")
+    )
+
 
-    timelines = OrderedGroups.sampled_from(updates, [LOAN], ["changed_at"])
+def _number_versions(states: DataFrame, timelines: OrderedGroups) -> DataFrame:
+    """Keep the states that differ from the one before. ``fields`` is null in a deletion."""
     compared = timelines.scan(states, {"before": Previous(F.struct("fields"))})
     turns = compared.where("fields IS DISTINCT FROM before.fields").drop("before")
-    numbered = timelines.scan(
-        turns, {"version_no": RunningSum(F.isnotnull("fields").cast("int")), "valid_to": Following("changed_at")}
-    )
-    return numbered.where("fields IS NOT NULL").selectExpr(
-        LOAN, "int(version_no) AS version_no", "changed_at AS valid_from", "valid_to", "fields.*"
-    )
+    scans = {"version_no": RunningSum(F.isnotnull("fields").cast("int")), "valid_to": Following("changed_at")}
+    return timelines.scan(turns, scans).where("fields IS NOT NULL")
 
 
 def roll_rates(applications: DataFrame, updates: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recoup.functions.labels import tidy_label
-from recoup.functions.numeric import finite_or_null, nan_as_null
+from recoup.functions.numeric import double_sql, finite_or_null, nan_as_null
 from recoup.operators.order_statistics import exact_medians, values_at_ranks
 from recoup.operators.ordered import cumulate
 from recoup.portfolio.profiles import with_attributes
@@ -107,5 +107,5 @@ def population_stability(past: DataFrame, present: DataFrame, features: Sequence
 
 def _bin_number(name: str, edges: Sequence[float]) -> Column:
     """0 for a missing value, else 1 plus the number of ascending ``edges`` strictly below it."""
-    bins = "".join(f" WHEN `{name}` <= double('{edge}') THEN {number}" for number, edge in enumerate(edges, 1))
+    bins = "".join(f" WHEN `{name}` <= {double_sql(edge)} THEN {number}" for number, edge in enumerate(edges, 1))
     return F.expr(f"CASE WHEN `{name}` IS NULL THEN 0{bins} ELSE {len(edges) + 1} END")

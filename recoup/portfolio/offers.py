@@ -1,11 +1,14 @@
 """The recovery offer for each profile, and what it is worth if the borrower responds."""
 
+from collections import defaultdict
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recoup.functions.labels import constant
 from recoup.functions.numeric import ColumnOrName, as_column, nan_as_null, round_half_even
-from recoup.policy import STANDARD_OFFERS, OfferPolicy
+from recoup.policy import BUCKETS, SEGMENT, STANDARD_OFFERS, TIERS, Offer, OfferPolicy
 
 _OFFER = "struct<offer_type: string, discount_pct: int, urgency_flag: boolean>"
 _RATES = "struct<base_response_rate: double, recovery_rate_if_responded: double>"
@@ -21,6 +24,18 @@ def with_offers(profiles: DataFrame, policy: OfferPolicy = STANDARD_OFFERS) -> D
     )
 
 
+def drafted_policy(offer_rules: DataFrame, name: str, base: OfferPolicy = STANDARD_OFFERS) -> OfferPolicy:
+    """The matrix ``name`` from a table of drafts, twelve cells at most, with the rates and fallback of ``base``."""
+    in_grid = F.col("dpd_bucket").isin(*BUCKETS) & F.col("risk_tier").isin(*TIERS)
+    cells = offer_rules.where((F.col("policy_name") == name) & in_grid).dropDuplicates(list(SEGMENT))
+    matrix = defaultdict(dict)
+    for bucket, tier, *offer in cells.select(*SEGMENT, *Offer._fields).collect():
+        matrix[bucket][tier] = Offer(*offer)
+    if not matrix:
+        raise ValueError(f"there is no offer matrix named {name!r}")
+    return replace(base, matrix=dict(matrix))
+
+
 def offer_for(bucket: ColumnOrName, tier: ColumnOrName, policy: OfferPolicy = STANDARD_OFFERS) -> Column:
     """A struct of ``offer_type``, ``discount_pct`` and ``urgency_flag``; the fallback for an unlisted pair."""
     matrix = {

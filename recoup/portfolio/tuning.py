@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recoup import thresholds
 from recoup.functions.labels import constant
-from recoup.functions.numeric import clamp, sum_or_zero
+from recoup.functions.numeric import clamp, double_sql, sum_or_zero
 from recoup.operators.joins import lookup, measured, null_safe_join
 from recoup.operators.ordered import cumulate
 from recoup.policy import BUCKETS, HIGH, LOW, MEDIUM, SEGMENT, STANDARD_OFFERS, TIERS, Offer, OfferPolicy
@@ -80,7 +80,7 @@ def _score_level(cutoffs: DataFrame) -> Column:
     levels = [row.score for row in cutoffs.select("score").distinct().limit(MAX_INLINED_CUTOFFS + 1).collect()]
     if len(levels) > MAX_INLINED_CUTOFFS:
         return F.col("ext_score_avg")
-    descending = [f"double('{level}')" for level in sorted({*levels, float("-inf")}, reverse=True)]
+    descending = map(double_sql, sorted({*levels, float("-inf")}, reverse=True))
     branches = " ".join(f"WHEN ext_score_avg >= {level} THEN {level}" for level in descending)
     return F.expr(f"CASE {branches} END")
 

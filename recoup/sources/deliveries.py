@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recoup.functions.labels import constant
-from recoup.functions.parsing import null_if_missing, parse_number
+from recoup.functions.parsing import INTEGER_BITS, narrowed, null_if_missing, parse_bigint, parse_double
 from recoup.operators.joins import lookup, measured
 from recoup.operators.latest import latest_per_key
 from recoup.schemas import APPLICATIONS, LOAN
@@ -31,7 +31,10 @@ VERDICTS = BLANK, REFUSED, BAD_SHAPE, BAD_NUMBER, NO_KEY, ACCEPTED = (
     "accepted",
 )
 
-_NUMBERS = {name: kind for name, kind in APPLICATIONS.items() if kind != "string"}
+_INTEGERS = [name for name, kind in APPLICATIONS.items() if kind in INTEGER_BITS]
+_DOUBLES = [name for name, kind in APPLICATIONS.items() if kind == "double"]
+_TEXTS = [name for name, kind in APPLICATIONS.items() if kind == "string"]
+_REQUIRED = [*_INTEGERS, *_DOUBLES, *_TEXTS]
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 
 
@@ -66,7 +69,7 @@ def read_delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_layouts(lines: DataFrame) -> DataFrame:
     """One row per file: its header's ``width``, the ``positions`` of the required columns, and those it lacks."""
-    required = constant(list(APPLICATIONS), "array<string>")
+    required = constant(_REQUIRED, "array<string>")
     header = F.max(F.when(F.col("line_no") == 1, F.col("line_text")))
     names = F.transform(_split_fields(F.coalesce("header", F.lit(""))), lambda field: F.lower(_unquote(field)))
     return (
@@ -85,28 +88,32 @@ def file_layouts(lines: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Every data line with its ``verdict``, a ``reason`` unless it is accepted, and its typed loan columns."""
-    fields = (
-        lookup(lines.where("line_no > 1"), layouts, ["file_name"])
+    # Fields are converted as arrays: written out column by column, the code grows beyond what the JVM compiles.
+    picked = F.transform("positions", lambda position: F.get("fields", position))
+    converted = (
+        lookup(_on_all_cores(lines).where("line_no > 1"), layouts, ["file_name"])
         .withColumn("fields", _split_fields(F.col("line_text")))
-        .withColumns({name: F.expr(f"get(fields, positions[{index}])") for index, name in enumerate(APPLICATIONS)})
-        .withColumns({name: _unquote(F.col(name)) for name in APPLICATIONS})
-        .withColumns({name: null_if_missing(name) for name in APPLICATIONS})
-        .withColumns({f"typed_{name}": parse_number(name, kind) for name, kind in _NUMBERS.items()})
+        .withColumns({"found": F.size("fields"), "texts": F.transform(F.transform(picked, _unquote), null_if_missing)})
+        .withColumn("integers", F.transform(F.slice("texts", 1, len(_INTEGERS)), parse_bigint))
+        .withColumn("doubles", F.transform(F.slice("texts", len(_INTEGERS) + 1, len(_DOUBLES)), parse_double))
     )
-    unfit = [F.expr(f"IF({name} IS NOT NULL AND typed_{name} IS NULL, '{name}', NULL)") for name in _NUMBERS]
+    texts = {name: F.expr(f"texts[{index}]") for index, name in enumerate(_REQUIRED)}
+    numbers = {name: narrowed(F.expr(f"integers[{index}]"), APPLICATIONS[name]) for index, name in enumerate(_INTEGERS)}
+    numbers |= {name: F.expr(f"doubles[{index}]") for index, name in enumerate(_DOUBLES)}
+    unfit = (F.when(texts[name].isNotNull() & number.isNull(), name) for name, number in numbers.items())
     faults = {
         BLANK: (F.trim("line_text") == "", F.lit("the line is blank")),
         REFUSED: (F.col("missing_columns") != "", F.format_string("the file lacks %s", "missing_columns")),
-        BAD_SHAPE: (F.size("fields") != F.col("width"), F.format_string("%d fields, not %d", F.size("fields"), "width")),
+        BAD_SHAPE: (F.col("found") != F.col("width"), F.format_string("%d fields, not %d", "found", "width")),
         BAD_NUMBER: (F.col("unfit") != "", F.format_string("no fitting number in %s", "unfit")),
-        NO_KEY: (F.isnull(LOAN), F.lit(f"{LOAN} is missing")),
+        NO_KEY: (texts[LOAN].isNull(), F.lit(f"{LOAN} is missing")),
     }
-    return fields.withColumn("unfit", F.concat_ws(",", *unfit)).select(
+    return converted.withColumn("unfit", F.concat_ws(",", *unfit)).select(
         *LINE,
         "line_text",
         F.coalesce(*(F.when(found, name) for name, (found, _) in faults.items()), F.lit(ACCEPTED)).alias("verdict"),
         F.coalesce(*(F.when(found, reason) for found, reason in faults.values())).alias("reason"),
-        *(F.col(f"typed_{name}").alias(name) if name in _NUMBERS else name for name in APPLICATIONS),
+        *((texts | numbers)[name].alias(name) for name in APPLICATIONS),
     )
 
 
@@ -140,6 +147,12 @@ def audit_files(lines: DataFrame) -> DataFrame:
     return layouts.select("file_name", "missing_columns").join(tallies, "file_name", "left").fillna(0)
 
 
+def _on_all_cores(lines: DataFrame) -> DataFrame:
+    """Parsing costs far more than reading, so a delivery with fewer blocks than there are cores is spread out."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores, *LINE) if lines.rdd.getNumPartitions() < cores else lines
+
+
 def _split_fields(line: Column) -> Column:
     """A line's fields, still quoted. Only lines with a quote in them pay for the pattern."""
     field_after_comma = f',((?:"{_QUOTED_TEXT}"?)?[^,]*+)'

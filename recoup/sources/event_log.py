@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recoup.functions.times import day_of, week_of
+from recoup.operators.joins import fits_broadcast
 from recoup.schemas import Schema, conform, ddl
 from recoup.sources import filesystem
 from recoup.sources.frames import empty_frame
@@ -37,13 +38,17 @@ class EventLog:
         events = conform(events, self.schema)
         days = sorted(row[0] for row in events.select(day_of(self.time_column)).distinct().collect())
         if days:
-            unseen = events.distinct().join(self.read_days(days).select(self.id_column), self.id_column, "left_anti")
+            unseen = events.dropDuplicates([self.id_column]).join(self._ids(days, events), self.id_column, "left_anti")
             filed = unseen.withColumns({BATCH: F.lit(batch_id).cast("bigint"), _WEEK: week_of(self.time_column)})
-            # Rebalancing splits a busy week over several tasks; sorting lets readers skip row groups by time.
-            arranged = filed.hint("rebalance", _WEEK).sortWithinPartitions(_WEEK, self.time_column)
+            # Sorting lets readers skip row groups by time.
+            arranged = filed.sortWithinPartitions(_WEEK, self.time_column)
             arranged.write.mode("append").partitionBy(_WEEK).parquet(self.path)
         return days
 
+    def added_by(self, batch_id: int, days: Collection[date]) -> DataFrame:
+        """The events that a batch was the first to bring, given the days that ``add`` returned for it."""
+        return self.read_days(days).where(F.col(BATCH) == batch_id)
+
     def read(self) -> DataFrame:
         return self._read_weeks(self.weeks())
 
@@ -66,6 +71,13 @@ class EventLog:
         names = (name.partition("=") for name in filesystem.children(self.spark, self.path))
         return [date.fromisoformat(value) for column, _, value in names if column == _WEEK]
 
+    def _ids(self, days: Collection[date], events: DataFrame) -> DataFrame:
+        """The stored ids that ``events`` could repeat. A batch that passes the size check spares them a shuffle."""
+        stored, offered = self.read_days(days).select(self.id_column), events.select(self.id_column)
+        if fits_broadcast(offered) and not fits_broadcast(stored):
+            return stored.join(F.broadcast(offered), self.id_column, "left_semi")
+        return stored
+
     def _from_day(self, day: date) -> str:
         return f"{self.time_column} >= TIMESTAMP_NTZ '{day}'"
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recoup.functions.numeric import without_nan
-from recoup.functions.parsing import null_if_missing, parse_number
+from recoup.functions.parsing import INTEGER_BITS, narrowed, null_if_missing, parse_bigint
 from recoup.schemas import Schema, conform, ddl, require_columns
 from recoup.sources import filesystem
 
@@ -76,12 +76,19 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
 
 def _typed(texts: DataFrame, schema: Schema) -> DataFrame:
     converted = {name: kind for name, kind in schema.items() if kind != "string"}
-    known = texts.select(*schema).withColumns({name: null_if_missing(name) for name in converted})
-    return without_nan(known.withColumns({name: _convert(name, kind) for name, kind in converted.items()}))
-
-
-def _convert(name: str, data_type: str) -> Column:
-    text = F.col(name)
-    value = parse_number(name, data_type) if data_type in ("int", "bigint") else text.try_cast(data_type)
-    complaint = F.format_string(f"column {name} holds '%s', which is no {data_type}", text)
-    return F.coalesce(value, F.when(text.isNotNull(), F.raise_error(complaint)))
+    integers = [name for name, kind in schema.items() if kind in INTEGER_BITS]
+    values = {name: F.col(name).try_cast(kind) for name, kind in converted.items()}
+    values |= {name: narrowed(F.col("_integers")[index], schema[name]) for index, name in enumerate(integers)}
+    typed = (
+        texts.select(*schema)
+        .withColumns({name: null_if_missing(F.col(name)) for name in converted})
+        .withColumn("_integers", F.transform(F.array(*integers).cast("array<string>"), parse_bigint))
+        .withColumns({name: _or_fail(value, name, schema[name]) for name, value in values.items()})
+    )
+    return without_nan(typed.drop("_integers"))
+
+
+def _or_fail(value: Column, name: str, data_type: str) -> Column:
+    """The converted value of the text column ``name``. A text that gave none stops the job."""
+    complaint = F.concat(F.lit(f"column {name} holds a value that is no {data_type}: "), name)
+    return F.coalesce(value, F.when(F.isnotnull(name), F.raise_error(complaint)))

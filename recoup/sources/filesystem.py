@@ -1,6 +1,7 @@
 """Questions about paths, answered by the file system that Spark itself would use for them."""
 
 import posixpath
+import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -36,11 +37,6 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    system, location = _locate(spark, folder)
-    return system.getContentSummary(location).getLength()
-
-
 def finished_at(spark: SparkSession, folder: str) -> int | None:
     """When Spark committed its write to ``folder``, in epoch milliseconds; ``None`` if it never did."""
     system, marker = _locate(spark, join(folder, SUCCESS_MARKER))
@@ -59,12 +55,17 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def make_scratch_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Create a folder that must not exist yet, and have it removed when the application ends."""
-    path = join(parent, name)
-    system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class ScratchFolder:
+    """A new folder with a name of its own, which goes when it is discarded or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = join(parent, f"scratch-{uuid.uuid4().hex}")
+        self._system, self._location = _locate(spark, self.path)
+        if self._system.exists(self._location):
+            raise FileExistsError(self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

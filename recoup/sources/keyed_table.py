@@ -29,9 +29,8 @@ class _Commit(NamedTuple):
 class KeyedTable:
     """Every merge writes one new folder and touches no other, so a stop leaves the last state readable.
 
-    While the table is small, that folder is a whole snapshot. Beyond ``rewrite_below_bytes`` it holds
-    only the changed keys, so that a merge costs as much as its batch, and the change sets are folded
-    into a new snapshot once there are ``max_change_sets`` of them.
+    That folder holds only the changed keys, so a merge costs as much as its batch. Once there are
+    ``max_change_sets`` of them, the next merge folds them into a new snapshot; 0 suits a table of a few rows.
 
     Of a key's rows, the greatest in ``order`` wins, and then the one merged last. If the schema has an
     ``is_deleted`` column, a winner with that flag removes the key.
@@ -42,7 +41,6 @@ class KeyedTable:
     schema: Schema
     keys: tuple[str, ...]
     order: tuple[str, ...] = ()
-    rewrite_below_bytes: int = 256 * 2**20
     max_change_sets: int = 16
 
     def version(self) -> int:
@@ -63,7 +61,7 @@ class KeyedTable:
         if version <= latest:
             return
         changes = conform(changes, self.schema)
-        if self._keeps_changes_apart(commits):
+        if 0 < len(commits) <= self.max_change_sets:
             write_parquet(changes, self._folder(_Commit(version, _CHANGES)))
             return
         snapshot = self._resolve([*map(self._read_commit, commits), changes])
@@ -77,11 +75,6 @@ class KeyedTable:
         live = self._live_commits()
         return [self._folder(commit) for commit in self._all_commits() if live and commit.version < live[0].version]
 
-    def _keeps_changes_apart(self, commits: list[_Commit]) -> bool:
-        if not commits or len(commits) > self.max_change_sets:
-            return False
-        return filesystem.size_in_bytes(self.spark, self._folder(commits[0])) >= self.rewrite_below_bytes
-
     def _resolve(self, layers: list[DataFrame]) -> DataFrame:
         """Lay change sets over a snapshot. Only the keys that they touch are aggregated."""
         if len(layers) <= 1:

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,7 +34,21 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     Besides cutting the lineage, this tells Spark the frame's true size and lets readers prune columns.
     """
+    return _write_scratch(frame)[1]
+
+
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """The same for one block only, so that a job that runs for months leaves no scratch tables behind."""
+    folder, table = _write_scratch(frame)
+    try:
+        yield table
+    finally:
+        folder.discard()
+
+
+def _write_scratch(frame: DataFrame) -> tuple[filesystem.ScratchFolder, DataFrame]:
     spark = frame.sparkSession
-    folder = filesystem.make_scratch_folder(spark, shared_folder(spark), f"scratch-{uuid.uuid4().hex}")
-    frame.write.mode("append").parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    folder = filesystem.ScratchFolder(spark, shared_folder(spark))
+    frame.write.mode("append").parquet(folder.path)
+    return folder, spark.read.schema(frame.schema).parquet(folder.path)

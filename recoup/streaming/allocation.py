@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recoup.concurrency import side_by_side
 from recoup.experiments.arms import response_counts
 from recoup.experiments.roster import since_enrolment
 from recoup.functions.draws import uniform
@@ -43,6 +44,8 @@ class AdaptiveAllocation(FeedJob):
     Borrowers outside the two arms, such as a holdout, stay where they are.
     """
 
+    feeds = ("enrolments", "responses")
+
     def __init__(
         self, spark: SparkSession, folder: str, maturity_days: int = 7, exploration: float = 0.1, seed: int = SEED
     ):
@@ -52,7 +55,7 @@ class AdaptiveAllocation(FeedJob):
         self.seed = seed
         self.enrolments = EventLog(spark, self.path("enrolments"), ENROLMENTS, LOAN, "enrolled_at")
         self.responses = EventLog(spark, self.path("responses"), _RESPONSES, "response_id", "responded_at")
-        self.evidence = KeyedTable(spark, self.path("evidence"), _EVIDENCE, keys=("day",))
+        self.evidence = KeyedTable(spark, self.path("evidence"), _EVIDENCE, keys=("day",), max_change_sets=0)
         self.allocations = EventLog(spark, self.path("allocations"), ALLOCATIONS, LOAN, "enrolled_at")
 
     def prepare(self, enrolments: DataFrame, responses: DataFrame) -> DataFrame:
@@ -60,8 +63,11 @@ class AdaptiveAllocation(FeedJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         newcomers = batch.where("enrolled_at IS NOT NULL").select(*ENROLMENTS)
-        enrolment_days = self.enrolments.add(newcomers, batch_id)
-        response_days = self.responses.add(batch.where("response_id IS NOT NULL"), batch_id)
+        enrolment_days, response_days = side_by_side(
+            self.spark,
+            lambda: self.enrolments.add(newcomers, batch_id),
+            lambda: self.responses.add(batch.where("response_id IS NOT NULL"), batch_id),
+        )
         if affected_days := [*enrolment_days, *(day - self.maturity for day in response_days)]:
             self.evidence.merge(self._evidence_since(min(affected_days)), version=batch_id)
 

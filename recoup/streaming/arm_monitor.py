@@ -31,11 +31,14 @@ class ArmMonitor(FeedJob):
     A batch adds to the last figures only its responses and responders that were never seen before.
     """
 
+    feeds = ("responses",)
+    fixed_tables = ("enrolments",)
+
     def __init__(self, spark: SparkSession, folder: str, enrolments: DataFrame):
         super().__init__(spark, folder)
         self.enrolments = enrolments
         self.counted = EventLog(spark, self.path("responses"), _COUNTED, "response_id", "responded_at")
-        self.figures = KeyedTable(spark, self.path("figures"), ARM_FIGURES, keys=("arm",))
+        self.figures = KeyedTable(spark, self.path("figures"), ARM_FIGURES, keys=("arm",), max_change_sets=0)
         if self.figures.version() < 0:
             self._publish(enrolments.groupBy("arm").agg(F.count("*").alias("enrolled")), version=0)
 
@@ -44,7 +47,7 @@ class ArmMonitor(FeedJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         days = self.counted.add(since_enrolment(batch, self.enrolments, "responded_at"), batch_id)
-        fresh = self.counted.read_days(days).where(F.col(BATCH) == batch_id)
+        fresh = self.counted.added_by(batch_id, days)
         per_loan = fresh.groupBy(LOAN, "arm").agg(F.count("*").alias("count"), F.max("responded_at").alias("latest"))
         earlier = self.counted.read().where(F.col(BATCH) < batch_id).select(LOAN)
         returning = lookup(earlier, per_loan.select(LOAN), [LOAN], "left_semi").distinct()

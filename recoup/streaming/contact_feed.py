@@ -5,8 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recoup.concurrency import side_by_side
 from recoup.functions.labels import channel_group, tidy_label
-from recoup.functions.numeric import money_sum
+from recoup.functions.numeric import sum_or_zero
 from recoup.functions.times import day_of, hour_of, interval
 from recoup.policy import CHANNELS, FAILED, REACHED
 from recoup.schemas import CONTACT_ATTEMPTS, LOAN, MONEY, Schema
@@ -37,10 +38,14 @@ CHANNEL_HOURS: Schema = {
     "contact_cost": MONEY,
 }
 
+_HOUR = ("hour_start", "channel")
+
 
 class ContactIngest(FeedJob):
     """Lands each attempt once: cleaned if it has a loan and a known channel, else as it came in a quarantine."""
 
+    feeds = ("contact_attempts",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         rejects = {**CONTACT_ATTEMPTS, "reason": "string"}
@@ -61,8 +66,11 @@ class ContactIngest(FeedJob):
             "channel": tidy_label("channel"),
             "is_late": F.col("logged_at") > F.col("attempted_at") + interval(LATE_AFTER),
         }
-        self.landed.add(batch.where("reason IS NULL").withColumns(cleaned), batch_id)
-        self.quarantine.add(batch.where("reason IS NOT NULL"), batch_id)
+        side_by_side(
+            self.spark,
+            lambda: self.landed.add(batch.where("reason IS NULL").withColumns(cleaned), batch_id),
+            lambda: self.quarantine.add(batch.where("reason IS NOT NULL"), batch_id),
+        )
 
     def read(self) -> DataFrame:
         return self.landed.read().select(*LANDED_ATTEMPTS)
@@ -71,29 +79,29 @@ class ContactIngest(FeedJob):
 class ChannelWindows(FeedJob):
     """Keeps attempts, outcomes and cost per clock hour and channel. A late attempt corrects its own hour."""
 
+    feeds = ("contact_attempts",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         used = ("attempt_id", "attempted_at", "channel", "outcome", "cost_amt")
         schema = {name: CONTACT_ATTEMPTS[name] for name in used}
         self.seen = EventLog(spark, self.path("attempts"), schema, "attempt_id", "attempted_at")
-        self.hours = KeyedTable(spark, self.path("hours"), CHANNEL_HOURS, keys=("hour_start", "channel"))
+        self.hours = KeyedTable(spark, self.path("hours"), CHANNEL_HOURS, keys=_HOUR, max_change_sets=0)
 
     def prepare(self, attempts: DataFrame) -> DataFrame:
         return attempts.select(*self.seen.schema).withColumn("channel", channel_group("channel"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.seen.add(batch, batch_id)
-        totals = (
-            self.seen.read_days(days)
-            .groupBy(hour_of("attempted_at").alias("hour_start"), "channel")
-            .agg(
-                F.count("*").alias("attempts"),
-                F.count_if(F.col("outcome") == REACHED).alias("reached"),
-                F.count_if(F.col("outcome") == FAILED).alias("failed"),
-                money_sum("cost_amt").alias("contact_cost"),
-            )
+        fresh = self.seen.added_by(batch_id, self.seen.add(batch, batch_id)).select(
+            hour_of("attempted_at").alias("hour_start"),
+            "channel",
+            F.lit(1).alias("attempts"),
+            F.when(F.col("outcome") == REACHED, 1).alias("reached"),
+            F.when(F.col("outcome") == FAILED, 1).alias("failed"),
+            F.col("cost_amt").alias("contact_cost"),
         )
-        self.hours.merge(totals, version=batch_id)
+        sums = (sum_or_zero(name).alias(name) for name in CHANNEL_HOURS if name not in _HOUR)
+        self.hours.merge(self.read().unionByName(fresh).groupBy(*_HOUR).agg(*sums), version=batch_id)
 
     def read(self) -> DataFrame:
         return self.hours.read()

@@ -1,12 +1,14 @@
 """Reading a feed, and the frame shared by all jobs that consume one."""
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from recoup.schemas import Schema, ddl
 from recoup.sources import filesystem
+from recoup.sources.tables import TABLES
 
 FILES_PER_BATCH = 1_000
 
@@ -17,7 +19,13 @@ def read_feed(spark: SparkSession, folder: str, schema: Schema, files_per_batch:
 
 
 class FeedJob(ABC):
-    """A streaming job whose tables and checkpoint share one folder. Starting it there again resumes it."""
+    """A streaming job whose tables and checkpoint share one folder. Starting it there again resumes it.
+
+    ``feeds`` names the tables whose streams it consumes, and ``fixed_tables`` those that its constructor takes.
+    """
+
+    feeds: ClassVar[tuple[str, ...]]
+    fixed_tables: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -35,6 +43,11 @@ class FeedJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as of the last finished micro-batch."""
 
+    def open_feeds(self, landing: str, files_per_batch: int = FILES_PER_BATCH) -> list[DataFrame]:
+        """The job's streams, each from the folder in ``landing`` that is named like its table."""
+        folders = {name: filesystem.join(landing, name) for name in self.feeds}
+        return [read_feed(self.spark, folder, TABLES[name], files_per_batch) for name, folder in folders.items()]
+
     def start(self, *feeds: DataFrame, every: str | None = None) -> StreamingQuery:
         """Consume the feeds at an interval such as ``"5 minutes"`` or, without one, until they are caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}

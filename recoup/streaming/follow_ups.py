@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recoup.concurrency import side_by_side
 from recoup.functions.times import interval, wall_clock, whole_periods
 from recoup.operators.joins import lookup
 from recoup.policy import REACHED, RESPONSE_PERIOD
@@ -27,6 +28,8 @@ class UnansweredContacts(FeedJob):
     response that arrives late takes its attempts off the list again.
     """
 
+    feeds = ("contact_attempts", "responses")
+
     def __init__(self, spark: SparkSession, folder: str, period: timedelta = RESPONSE_PERIOD):
         super().__init__(spark, folder)
         self.period = period
@@ -39,8 +42,11 @@ class UnansweredContacts(FeedJob):
         return reached.unionByName(responses.select(*_RESPONSES), allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        attempt_days = self.attempts.add(batch.where("attempt_id IS NOT NULL"), batch_id)
-        response_days = self.responses.add(batch.where("response_id IS NOT NULL"), batch_id)
+        attempt_days, response_days = side_by_side(
+            self.spark,
+            lambda: self.attempts.add(batch.where("attempt_id IS NOT NULL"), batch_id),
+            lambda: self.responses.add(batch.where("response_id IS NOT NULL"), batch_id),
+        )
         clock_before, clock = self._clocks(response_days, batch_id)
         if clock is None:
             return

@@ -37,6 +37,9 @@ class OfferUpsert(FeedJob):
     depends neither on the other loans in its batch nor on restarts.
     """
 
+    feeds = ("application_updates",)
+    fixed_tables = ("applications",)
+
     def __init__(self, spark: SparkSession, folder: str, applications: DataFrame):
         super().__init__(spark, folder)
         stored = {**CURRENT_OFFERS, "changed_at": "timestamp_ntz", DELETED: "boolean"}

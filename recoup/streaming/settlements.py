@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from recoup.experiments.roster import since_enrolment
 from recoup.functions.numeric import nan_as_null
-from recoup.operators.joins import lookup
-from recoup.operators.ordered import cumulate
+from recoup.operators.ordered import GroupSum, OrderedGroups, RunningSum
 from recoup.schemas import LOAN, MONEY, REPAYMENTS, Schema
-from recoup.sources.event_log import BATCH, EventLog
+from recoup.sources.event_log import EventLog
 from recoup.sources.keyed_table import KeyedTable
-from recoup.sources.workspace import materialize
+from recoup.sources.workspace import materialized
 from recoup.streaming.feeds import FeedJob
 
 BALANCES: Schema = {
@@ -33,6 +32,9 @@ class SettlementTracker(FeedJob):
     replayed from its earliest new entry. Older parts of the ledger are not read.
     """
 
+    feeds = ("repayments",)
+    fixed_tables = ("enrolments", "applications")
+
     def __init__(self, spark: SparkSession, folder: str, enrolments: DataFrame, applications: DataFrame):
         super().__init__(spark, folder)
         debt = F.least("amt_credit", F.lit(_UNPAYABLE)).cast("decimal(22,2)")
@@ -49,12 +51,10 @@ class SettlementTracker(FeedJob):
         days = self.ledger.add(since_enrolment(batch, self.enrolments, "paid_at"), batch_id)
         if not days:
             return
-        recent = self.ledger.read_since(days[0])
-        accounts = materialize(self._updated_accounts(recent.where(F.col(BATCH) == batch_id)))
-        balances = accounts.join(_first_covered(recent, accounts), LOAN, "left").withColumns(
-            {"is_settled": F.col("surplus") >= 0, "first_settled_at": F.coalesce("settled_before", "covered_at")}
-        )
-        self.balances.merge(balances, version=batch_id)
+        status = {"is_settled": F.col("surplus") >= 0, "first_settled_at": F.coalesce("settled_before", "covered_at")}
+        with materialized(self._updated_accounts(self.ledger.added_by(batch_id, days))) as accounts:
+            covered = _first_covered(self.ledger.read_since(days[0]), accounts)
+            self.balances.merge(accounts.join(covered, LOAN, "left").withColumns(status), version=batch_id)
 
     def read(self) -> DataFrame:
         return self.balances.read()
@@ -85,11 +85,16 @@ class SettlementTracker(FeedJob):
 def _first_covered(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     """``covered_at``: the first instant from ``changed_from`` on at which an unsettled account covered its debt."""
     unsettled = accounts.where("settled_before IS NULL AND surplus IS NOT NULL").select(LOAN, "surplus", "changed_from")
-    entries = lookup(ledger, unsettled, [LOAN]).where("paid_at >= changed_from")
+    return OrderedGroups.sampled_from(ledger, [LOAN], ["paid_at"]).per_group(ledger, _replay, unsettled)
+
+
+def _replay(entries: DataFrame, timelines: OrderedGroups) -> DataFrame:
+    changed = entries.where("paid_at >= changed_from")
+    instants = changed.groupBy(LOAN, "surplus", "paid_at").agg(F.sum("amount").alias("paid"))
     # The surplus at an instant is the final one less all that was paid afterwards.
     return (
-        cumulate(entries, [LOAN, "surplus"], ["paid_at"], ["amount"])
-        .where("surplus >= amount_total - amount_so_far")
+        timelines.scan(instants, {"so_far": RunningSum("paid"), "total": GroupSum("paid")})
+        .where("surplus >= total - so_far")
         .groupBy(LOAN)
         .agg(F.min("paid_at").alias("covered_at"))
     )

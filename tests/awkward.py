@@ -110,10 +110,11 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     arms = [*policy.ARMS] * 3 + ["Holdout", "control"]
     enrolments = [{"sk_id_curr": n, "arm": rng.choice(arms), "enrolled_at": moment(12)} for n in range(30, LOANS + 10)]
     history = [pick(_LOAN_VALUES | _HISTORY_VALUES) for _ in range(900)]
+    updates = log(400, ["update_id", "changed_at", "received_at"], 45, update, known)
+    after_quiet_months = dict.fromkeys(["changed_at", "received_at"], datetime(2025, 7, 1))
     return {
         "applications": applications,
-        "application_updates": log(400, ["update_id", "changed_at", "received_at"], 45, update, known)
-        + [{"update_id": 999, "sk_id_curr": 1, **dict.fromkeys(["changed_at", "received_at"], datetime(2025, 7, 1)), **update()}],
+        "application_updates": [*updates, {"update_id": 999, "sk_id_curr": 1, **after_quiet_months, **update()}],
         "intake_lines": _deliveries(rng, applications),
         "enrolments": [*enrolments, {"sk_id_curr": BUSY_LOAN, "arm": policy.TREATMENT, "enrolled_at": moment(5)}],
         "contact_attempts": log(1_500, ["attempt_id", "attempted_at", "logged_at"], 20, attempt, any_loan),
@@ -125,9 +126,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             for number, share in [(1, 0.5), (2, 0.1), (3, math.nan), (5, 1.0), (9, 0.5)]
         ],
         "offer_rules": [
-            {"policy_name": name, "dpd_bucket": bucket, "risk_tier": tier}
-            | pick({"offer_type": [*policy.STANDARD_OFFERS.rates, "Holiday"], **_HISTORY_VALUES})
-            | {"dpd_bucket": bucket, "risk_tier": tier}
+            pick({"offer_type": [*policy.STANDARD_OFFERS.rates, "Holiday"], **_HISTORY_VALUES})
+            | {"policy_name": name, "dpd_bucket": bucket, "risk_tier": tier}
             for name in ("first", "second")
             for bucket in (*policy.BUCKETS, "current")
             for tier in rng.sample(policy.TIERS, 2)
@@ -138,7 +138,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
 def _deliveries(rng: random.Random, applications: Sequence[dict]) -> list[dict]:
     """Files with shuffled headers and corrupted lines; one lacks a column, one its header, and one all data."""
-    noise = ["NA", "N/A", "null", "1.0", " 2 ", "+3e0", "1.5", ".5", "5.", "1e999", "3000000000", "nan", "1,5", "0x1", " "]
+    noise = "NA|N/A|null|1.0| 2 |+3e0|1.5|.5|5.|1e999|3000000000|nan|1,5|0x1| ".split("|")
     lines = []
     for number, size in enumerate([150, 40, 40, 10, 10, 0]):
         header = rng.sample([*APPLICATIONS, "remark"], len(APPLICATIONS) + 1)
@@ -146,10 +146,11 @@ def _deliveries(rng: random.Random, applications: Sequence[dict]) -> list[dict]:
         records = [[name.upper() if number else name for name in header]]
         for source in rng.choices(applications, k=size):
             values = {name: "NaN" if value != value else value for name, value in source.items()}
-            fields = [rng.choice(noise) if rng.random() < 0.05 else values.get(name, 'said "no", twice') for name in header]
+            values["remark"] = 'said "no", twice'
+            fields = [rng.choice(noise) if rng.random() < 0.05 else values[name] for name in header]
             records.append(rng.choice([fields] * 20 + [fields[1:], [*fields, ""], [], ["  "], records[0]]))
         text = io.StringIO()
         csv.writer(text, quoting=csv.QUOTE_ALL if number == 2 else csv.QUOTE_MINIMAL).writerows(records)
         numbered = list(enumerate(text.getvalue().splitlines(), 1))[number == 4 :]
-        lines += [{"file_name": f"loans_{number}.csv", "line_no": line_no, "line_text": line} for line_no, line in numbered]
+        lines += [{"file_name": f"loans_{number}.csv", "line_no": n, "line_text": line} for n, line in numbered]
     return lines
