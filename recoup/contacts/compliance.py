@@ -1,4 +1,4 @@
-"""Whether contacts followed the prescribed plan and stayed within the contact cap."""
+"""Whether contacts followed the prescribed plan, stayed within the cap, and stopped once a loan was settled."""
 
 from datetime import timedelta
 from functools import partial
@@ -7,18 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoup.experiments.arms import in_test_arms
+from recoup.experiments.cash import debt
 from recoup.experiments.design import with_strategy
+from recoup.experiments.roster import once_since_enrolment
 from recoup.functions.labels import tidy_label, window_of
-from recoup.functions.numeric import sum_or_zero
+from recoup.functions.numeric import money_sum, sum_or_zero
 from recoup.functions.times import interval
 from recoup.operators.joins import measured
 from recoup.operators.ordered import OrderedGroups, RunningSum
 from recoup.operators.skew import per_key
-from recoup.policy import STANDARD_STRATEGY, ContactStrategy
+from recoup.policy import CAP_PERIOD, CONTACT_CAP, STANDARD_STRATEGY, ContactStrategy
 from recoup.schemas import LOAN
-
-CONTACT_CAP = 7
-CAP_PERIOD = timedelta(days=7)
+from recoup.sources.workspace import materialize
 
 
 def adherence(
@@ -92,3 +92,34 @@ def _loads(made: DataFrame, timelines: OrderedGroups, cap: int, period: timedelt
             F.max(F.when(over_cap, at)).alias("last_breach_at"),
         )
     )
+
+
+def attempts_while_settled(
+    enrolments: DataFrame, applications: DataFrame, attempts: DataFrame, repayments: DataFrame
+) -> DataFrame:
+    """The loans that were contacted although their earlier payments since enrolment covered the credit.
+
+    A reversal reopens the debt, and contact is in order again from then on.
+    """
+    # Few loans ever pay in full, and only theirs need a timeline. Repeats can only overstate this sum.
+    paid_in = repayments.where("amount > 0").groupBy(LOAN).agg(F.sum("amount").alias("at_most"))
+    debts = enrolments.join(applications.select(LOAN, debt().alias("debt")), LOAN)
+    candidates = measured(debts.join(paid_in, LOAN).where("at_most >= debt").drop("at_most"))
+    events = attempts.selectExpr(LOAN, "attempted_at AS at", "false AS is_payment", "attempt_id AS id", "cost_amt")
+    events = events.unionByName(
+        repayments.selectExpr(LOAN, "paid_at AS at", "true AS is_payment", "payment_id AS id", "amount"),
+        allowMissingColumns=True,
+    )
+    timelines = materialize(once_since_enrolment(events, candidates, "at"))
+    return (
+        OrderedGroups.sampled_from(timelines, [LOAN], ["at", "is_payment", "id"])
+        .scan(timelines, {"balance": RunningSum("amount")})
+        .where("NOT is_payment AND balance >= debt")
+        .groupBy(LOAN, "arm")
+        .agg(
+            F.count("*").alias("attempts"),
+            money_sum("cost_amt").alias("contact_cost"),
+            F.min("at").alias("first_attempt_at"),
+            F.max("at").alias("last_attempt_at"),
+        )
+    )

@@ -1,8 +1,8 @@
-"""Each borrower's best channel and window, as the contact log shows them."""
+"""The best channels and times to get in touch, as the contact log shows them."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recoup.functions.labels import label_of_highest, tidy_label, window_of
@@ -19,6 +19,35 @@ def observed_preferences(attempts: DataFrame) -> DataFrame:
     return per_key(attempts.dropna(subset=LOAN), [LOAN], _tally)
 
 
+def hourly_reach(attempts: DataFrame) -> DataFrame:
+    """Per channel and hour of the day, the chance of getting through, and its ratio to the channel's average.
+
+    It shows whether the contact windows are the right ones. Every loan tried in an hour weighs the same,
+    so one caught in a retry loop can't decide the result.
+    """
+    keys = ["channel", "hour", "contact_window"]
+    tries = attempts.dropna(subset=[LOAN, "outcome"]).withColumn("channel", tidy_label("channel"))
+
+    def rate_per_loan(own: DataFrame) -> DataFrame:
+        clock = {"hour": F.hour("attempted_at"), "contact_window": window_of("attempted_at")}
+        return (
+            own.select(LOAN, "attempt_id", "attempted_at", "channel", (F.col("outcome") == REACHED).alias("reached"))
+            .distinct()
+            .withColumns(clock)
+            .groupBy(LOAN, *keys)
+            .agg(F.count("*").alias("attempts"), F.avg(F.col("reached").cast("int")).alias("rate"))
+        )
+
+    channel = Window.partitionBy("channel")
+    average = F.sum(F.col("reach_rate") * F.col("borrowers")).over(channel) / F.sum("borrowers").over(channel)
+    return (
+        per_key(tries.where(F.col("channel").isin(*CHANNELS)), [LOAN], rate_per_loan)
+        .groupBy(*keys)
+        .agg(F.count("*").alias("borrowers"), F.sum("attempts").alias("attempts"), F.avg("rate").alias("reach_rate"))
+        .withColumn("timing_factor", F.try_divide("reach_rate", average))
+    )
+
+
 def _tally(attempts: DataFrame) -> DataFrame:
     tries = attempts.select(
         LOAN,

@@ -1,8 +1,10 @@
 """Contact-log jobs on the tables of a data folder."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from recoup.contacts import attribution, compliance, effort, links, preferences, reach
+from recoup.contacts import attribution, compliance, dialling, effort, links, preferences, reach
 from recoup.portfolio.queries import current_offers
 from recoup.sources.files import store_parquet
 from recoup.sources.tables import read_table, read_tables
@@ -35,6 +37,32 @@ def contact_cap_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     return compliance.cap_breaches(read_table(spark, data_dir, "contact_attempts"))
 
 
+def contacts_after_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The borrowers who were still contacted after they had paid in full."""
+    tables = read_tables(spark, data_dir, "enrolments", "applications", "contact_attempts", "repayments")
+    return compliance.attempts_while_settled(*tables)
+
+
+def next_contact_plan(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Whom to contact next and how, and whom to leave alone; by default as of the latest attempt or enrolment."""
+    enrolments, attempts, *logs = read_tables(
+        spark, data_dir, "enrolments", "contact_attempts", "responses", "repayments"
+    )
+    times = enrolments.select("enrolled_at").union(attempts.select("attempted_at"))
+    as_of = as_of or times.toDF("at").selectExpr("max(at)").first()[0] or datetime.now()
+    return dialling.contact_plan(current_offers(spark, data_dir), enrolments, attempts, *logs, as_of)
+
+
+def dead_contact_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phone numbers and mailboxes that no longer lead to the borrower, and what trying them has cost."""
+    return dialling.contacts_to_retire(read_table(spark, data_dir, "contact_attempts"))
+
+
+def reach_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each channel gets through at each hour of the day, inside and outside the contact windows."""
+    return preferences.hourly_reach(read_table(spark, data_dir, "contact_attempts"))
+
+
 def response_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each response with the last attempt in the 72 hours before it."""
     return attribution.last_touch(*read_tables(spark, data_dir, "responses", "contact_attempts"))

@@ -1,7 +1,8 @@
 -- uses: unique_attempts
 WITH loads AS (
     SELECT sk_id_curr, attempted_at,
-           count(*) OVER (PARTITION BY sk_id_curr ORDER BY epoch_us(attempted_at) RANGE 604799999999 PRECEDING) AS recent
+           count(*) OVER (PARTITION BY sk_id_curr ORDER BY epoch_us(attempted_at) RANGE 604799999999 PRECEDING)
+               AS recent
     FROM unique_attempts
     WHERE sk_id_curr IS NOT NULL
 )

@@ -1,6 +1,7 @@
 -- uses: unique_attempts
 WITH channels AS (
-    SELECT sk_id_curr, channel AS best_channel, (count(*) FILTER (outcome = 'reached') + 1) / (count(*) + 2) AS channel_score
+    SELECT sk_id_curr, channel AS best_channel,
+           (count(*) FILTER (outcome = 'reached') + 1) / (count(*) + 2) AS channel_score
     FROM unique_attempts
     WHERE channel IN ('CALL', 'SMS', 'EMAIL')
     GROUP BY sk_id_curr, channel

@@ -30,6 +30,24 @@ DAILY_RECOVERY: Schema = {
 }
 
 _LEDGER_ENTRY = ("payment_id", LOAN, "paid_at", "amount")
+# More than any balance can hold, so an absurd credit fits a decimal and is still never settled.
+_UNPAYABLE = 1e18
+
+
+def debt() -> Column:
+    """What it takes to settle a loan: its credit to the hundredth, null unless that is above 0."""
+    credit = nan_as_null("amt_credit")
+    return F.when(credit > 0, F.least(credit, F.lit(_UNPAYABLE)).cast("decimal(22,2)"))
+
+
+def net_paid(enrolments: DataFrame, repayments: DataFrame) -> DataFrame:
+    """``net_paid`` since enrolment, for the loans with entries in the ledger."""
+
+    def total(entries: DataFrame) -> DataFrame:
+        counted = entries.where("paid_at >= enrolled_at").select(LOAN, "payment_id", "amount").distinct()
+        return counted.groupBy(LOAN).agg(F.sum("amount").alias("net_paid"))
+
+    return lookup(repayments, enrolments.select(LOAN, "enrolled_at"), [LOAN], then=total)
 
 
 def cash_lift(

@@ -46,11 +46,9 @@ def lift_by_segment(history: DataFrame) -> DataFrame:
     """The response lift in each bucket and tier, its 95% interval, and the arm size that would detect it."""
     table = ResponseTable.from_counts()
     control, treatment, lift = F.col("control_rate"), F.col("treatment_rate"), F.col("lift")
-    control_variance, treatment_variance = control * (1 - control), treatment * (1 - treatment)
-    margin = Z_95 * F.sqrt(
-        F.try_divide(control_variance, "control_rows") + F.try_divide(treatment_variance, "treatment_rows")
-    )
-    needed = F.try_divide((Z_95 + Z_POWER_80) ** 2 * (control_variance + treatment_variance), lift * lift)
+    margin = Z_95 * F.sqrt(table.lift_variance)
+    variances = control * (1 - control) + treatment * (1 - treatment)
+    needed = F.try_divide((Z_95 + Z_POWER_80) ** 2 * variances, lift * lift)
     return (
         response_counts(history.dropna(subset=SEGMENT), *SEGMENT)
         .withColumns({"control_rate": table.control_rate, "treatment_rate": table.treatment_rate, "lift": table.lift})

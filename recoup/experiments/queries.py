@@ -14,6 +14,7 @@ from recoup.experiments import (
     cash,
     dashboards,
     design,
+    incrementality,
     inference,
     regression,
     reports,
@@ -280,6 +281,11 @@ def daily_cumulative_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.cumulative_lift(*read_tables(spark, data_dir, "enrolments", "responses"))
 
 
+def sequential_lift_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the running experiment may be stopped yet, by a test that allows for looking every day."""
+    return tracking.sequential_test(*read_tables(spark, data_dir, "enrolments", "responses"))
+
+
 def time_to_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """How quickly each arm responds, allowing for borrowers who were enrolled only recently."""
     return tracking.response_curve(*read_tables(spark, data_dir, "enrolments", "responses"))
@@ -301,6 +307,18 @@ def offer_rate_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return cash.backtest_offers(current_offers(spark, data_dir), *logs)
 
 
+def strategy_factor_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The planned channel, timing and urgency gains against those that the running experiment shows."""
+    logs = read_tables(spark, data_dir, "enrolments", "responses")
+    return incrementality.backtest_factors(design.enrolled_results(current_offers(spark, data_dir), *logs))
+
+
+def holdout_incrementality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What contacting each bucket earns after costs, beyond what the uncontacted holdout pays anyway."""
+    logs = read_tables(spark, data_dir, "enrolments", "contact_attempts", "repayments")
+    return incrementality.gain_over_holdout(current_profiles(spark, data_dir), *logs)
+
+
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ab_history")
 

@@ -14,7 +14,8 @@ WITH borrowers AS (
     FROM days JOIN borrowers ON enrolled_on <= as_of
     GROUP BY as_of
 )
-SELECT as_of, a + b AS control_enrolled, c + d AS treatment_enrolled, a AS control_responders, c AS treatment_responders,
+SELECT as_of, a + b AS control_enrolled, c + d AS treatment_enrolled, a AS control_responders,
+       c AS treatment_responders,
        100 * (c / nullif(c + d, 0) - a / nullif(a + b, 0)) AS lift_pp,
        n * greatest(0, abs(a * d - b * c) - n / 2) ** 2 / nullif((a + b)::DOUBLE * (c + d) * (a + c) * (b + d), 0)
            AS chi2_statistic

@@ -1,6 +1,7 @@
 -- uses: borrower_profiles, trial_rows
 WITH portfolio AS (
-    SELECT dpd_bucket, risk_tier, count(*) AS borrowers, coalesce(sum(amt_credit) FILTER (amt_credit > 0), 0) AS exposure
+    SELECT dpd_bucket, risk_tier, count(*) AS borrowers,
+           coalesce(sum(amt_credit) FILTER (amt_credit > 0), 0) AS exposure
     FROM borrower_profiles
     GROUP BY ALL
 ), evidence AS (

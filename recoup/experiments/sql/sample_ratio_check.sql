@@ -1,6 +1,7 @@
 -- uses: trial_rows
 WITH sizes AS (
-    SELECT experiment_id, false AS is_total, dpd_bucket, count(*) AS total_rows, count(*) FILTER (treated) AS treatment_rows
+    SELECT experiment_id, false AS is_total, dpd_bucket, count(*) AS total_rows,
+           count(*) FILTER (treated) AS treatment_rows
     FROM trial_rows GROUP BY experiment_id, dpd_bucket
     UNION ALL
     SELECT experiment_id, true, NULL, count(*), count(*) FILTER (treated) FROM trial_rows GROUP BY experiment_id

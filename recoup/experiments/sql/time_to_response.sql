@@ -11,4 +11,5 @@ WITH durations AS (
     FROM durations
     GROUP BY arm, day_no
 )
-SELECT *, 1 - product(1 - responders / at_risk) OVER (PARTITION BY arm ORDER BY day_no) AS response_probability FROM days
+SELECT *, 1 - product(1 - responders / at_risk) OVER (PARTITION BY arm ORDER BY day_no) AS response_probability
+FROM days

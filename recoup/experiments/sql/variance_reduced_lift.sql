@@ -1,8 +1,10 @@
 -- uses: unique_payments
 WITH borrowers AS (
     SELECT arm = 'Treatment' AS treated,
-           coalesce(sum(amount) FILTER (paid_at >= enrolled_at - INTERVAL 56 DAY AND paid_at < enrolled_at), 0)::DOUBLE AS x,
-           coalesce(sum(amount) FILTER (paid_at >= enrolled_at AND paid_at < enrolled_at + INTERVAL 28 DAY), 0)::DOUBLE AS y
+           coalesce(sum(amount) FILTER (paid_at >= enrolled_at - INTERVAL 56 DAY AND paid_at < enrolled_at), 0)::DOUBLE
+               AS x,
+           coalesce(sum(amount) FILTER (paid_at >= enrolled_at AND paid_at < enrolled_at + INTERVAL 28 DAY), 0)::DOUBLE
+               AS y
     FROM enrolments LEFT JOIN unique_payments USING (sk_id_curr)
     WHERE arm IN ('Control', 'Treatment')
     GROUP BY sk_id_curr, arm

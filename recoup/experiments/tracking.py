@@ -5,10 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recoup.experiments.arms import in_test_arms, per_arm
+from recoup.experiments.arms import in_test_arms, per_arm, response_counts
 from recoup.experiments.roster import with_first_response
 from recoup.functions.statistics import ResponseTable
-from recoup.functions.times import whole_periods
+from recoup.functions.times import day_of, interval, whole_periods
 
 
 def cumulative_lift(enrolments: DataFrame, responses: DataFrame) -> DataFrame:
@@ -34,6 +34,49 @@ def cumulative_lift(enrolments: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def sequential_test(
+    enrolments: DataFrame,
+    responses: DataFrame,
+    period: timedelta = timedelta(days=14),
+    plausible_lift: float = 0.05,
+    alpha: float = 0.05,
+) -> DataFrame:
+    """A p-value and interval for the response lift that stay valid however often they are looked at.
+
+    Stopping on the first day that a chi-square test passes finds lifts that aren't there. This is the mixture
+    sequential probability ratio test (Johari, Koomen, Pekelis and Walsh, 2017), most sensitive to lifts near
+    ``plausible_lift``. There is a row for each day on which some borrowers' ``period`` for responding ended.
+    """
+    ends_at = F.col("enrolled_at") + interval(period)
+    matured = in_test_arms(enrolments).where(ends_at <= responses.agg(F.max("responded_at")).scalar())
+    outcomes = with_first_response(matured, responses).select(
+        "arm", day_of(ends_at).alias("as_of"), (F.col("first_response_at") <= ends_at).cast("int").alias("responded")
+    )
+    daily = response_counts(outcomes, "as_of")
+
+    table = ResponseTable.from_counts()
+    lift, noise = F.col("lift"), F.col("noise")
+    widening = 1 + plausible_lift**2 / noise
+    null_likelihood = F.sqrt(widening) * F.exp(lift * lift / (2 * noise) * (1 / widening - 1))
+    margin = F.sqrt(noise / (1 - 1 / widening) * F.ln(widening / alpha**2))
+    # This window sees one row per day.
+    by_day = Window.orderBy("as_of")
+    return (
+        daily.withColumns({name: F.sum(name).over(by_day) for name in daily.columns[1:]})
+        .withColumns({"lift": table.lift, "noise": F.nullifzero(table.lift_variance)})
+        .select(
+            "as_of",
+            "control_rows",
+            "treatment_rows",
+            (100 * lift).alias("lift_pp"),
+            (100 * (lift - margin)).alias("ci_low_pp"),
+            (100 * (lift + margin)).alias("ci_high_pp"),
+            F.min(F.least(null_likelihood, F.lit(1.0))).over(by_day).alias("p_value"),
+        )
+        .withColumn("can_stop", F.col("p_value") < alpha)
+    )
+
+
 def response_curve(enrolments: DataFrame, responses: DataFrame) -> DataFrame:
     """Per arm, the Kaplan-Meier estimate of having responded by each whole day after enrolment.
 

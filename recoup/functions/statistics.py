@@ -53,6 +53,13 @@ class ResponseTable:
     def lift(self) -> Column:
         return self.treatment_rate - self.control_rate
 
+    @property
+    def lift_variance(self) -> Column:
+        """The squared standard error of the lift."""
+        control = F.try_divide(self.control_yes * self.control_no, (self.control_yes + self.control_no) ** 3)
+        treatment = F.try_divide(self.treatment_yes * self.treatment_no, (self.treatment_yes + self.treatment_no) ** 3)
+        return control + treatment
+
     @property
     def favours_treatment(self) -> Column:
         """The numerator of Treatment's odds ratio."""

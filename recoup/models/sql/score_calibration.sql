@@ -1,7 +1,8 @@
 -- The isotonic fit by its min-max formula: over the runs of bands around each band, the lowest of the highest rates.
 -- uses: borrower_profiles
 WITH bands AS (
-    SELECT floor(ext_score_avg * 1000 + 0.5)::BIGINT AS score_band, count(*) AS borrowers, sum(target)::BIGINT AS defaults
+    SELECT floor(ext_score_avg * 1000 + 0.5)::BIGINT AS score_band, count(*) AS borrowers,
+           sum(target)::BIGINT AS defaults
     FROM borrower_profiles
     WHERE target IN (0, 1) AND isfinite(ext_score_avg)
     GROUP BY ALL

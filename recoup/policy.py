@@ -8,6 +8,7 @@ from typing import NamedTuple
 SEED = 42
 
 ARMS = CONTROL, TREATMENT = ("Control", "Treatment")
+HOLDOUT = "Holdout"
 BUCKETS = CURRENT, DPD_1_30, DPD_31_60, DPD_61_90 = ("Current", "DPD_1_30", "DPD_31_60", "DPD_61_90")
 TIERS = LOW, MEDIUM, HIGH = ("Low", "Medium", "High")
 CHANNELS = CALL, SMS, EMAIL = ("CALL", "SMS", "EMAIL")
@@ -24,6 +25,10 @@ FAILED = "failed"
 WRONG_PERSON = "wrong_person"
 RESPONSE_PERIOD = timedelta(hours=72)
 
+# The most attempts that a borrower may get, and within what time.
+CONTACT_CAP = 7
+CAP_PERIOD = timedelta(days=7)
+
 
 class Offer(NamedTuple):
     offer_type: str

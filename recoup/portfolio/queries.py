@@ -6,7 +6,7 @@ A job that stores something takes ``out_dir``; without it, a new folder in the s
 from pyspark.sql import DataFrame, SparkSession
 
 from recoup.operators.order_statistics import approximate_medians, exact_medians
-from recoup.portfolio import allocation, history, monitoring, profiles, quality, refresh, tuning
+from recoup.portfolio import allocation, explanations, history, monitoring, profiles, quality, refresh, tuning
 from recoup.portfolio.distributions import borrowers_per, borrowers_per_offer
 from recoup.portfolio.offers import with_offers
 from recoup.reporting import log_report
@@ -107,6 +107,11 @@ def expected_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_offers(spark, data_dir).select(LOAN, "expected_recovery_amt")
 
 
+def offer_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reasons behind each borrower's offer, and whether it rests on a filled-in bureau score."""
+    return explanations.explain_offers(read_table(spark, data_dir, "applications"))
+
+
 def dpd_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Borrowers per delinquency bucket, largest first."""
     return borrowers_per(current_profiles(spark, data_dir), "dpd_bucket")

@@ -3,7 +3,8 @@ WITH months AS (
     SELECT unnest(generate_series(date_trunc('month', min(changed_at)), max(changed_at), INTERVAL 1 MONTH)) AS start
     FROM application_updates
 ), states AS (
-    SELECT sk_id_curr, coalesce(changed_at, '-infinity') AS since, update_id, if(is_deleted, 'Absent', dpd_bucket) AS bucket
+    SELECT sk_id_curr, coalesce(changed_at, '-infinity') AS since, update_id,
+           if(is_deleted, 'Absent', dpd_bucket) AS bucket
     FROM profiled_loans
 ), moves AS (
     SELECT start::DATE AS month_start, sk_id_curr,

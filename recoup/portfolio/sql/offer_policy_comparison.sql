@@ -1,6 +1,7 @@
 -- uses: borrower_profiles, standard_rates
 WITH under_policy AS (
-    SELECT unnest((SELECT list(DISTINCT policy_name) FROM offer_rules)) AS policy_name, dpd_bucket, risk_tier, amt_credit
+    SELECT unnest((SELECT list(DISTINCT policy_name) FROM offer_rules)) AS policy_name, dpd_bucket, risk_tier,
+           amt_credit
     FROM borrower_profiles
 ), offered AS (
     SELECT policy_name, amt_credit, urgency_flag, r.offer_type IS NULL AS fell_back,

@@ -36,9 +36,11 @@ SELECT *,
             WHEN target = 1 AND ext_score_avg < 5e-1 AND dti <= 35e-2 THEN 'DPD_31_60'
             WHEN target = 1 AND ext_score_avg < 5e-1 AND dti > 35e-2 THEN 'DPD_61_90'
             ELSE 'DPD_1_30' END AS dpd_bucket,
-       CASE WHEN ext_score_avg >= 65e-2 THEN 'Low' WHEN ext_score_avg < 45e-2 THEN 'High' ELSE 'Medium' END AS risk_tier,
+       CASE WHEN ext_score_avg >= 65e-2 THEN 'Low'
+            WHEN ext_score_avg < 45e-2 THEN 'High' ELSE 'Medium' END AS risk_tier,
        CASE greatest(call_affinity_score, sms_affinity_score, email_affinity_score)
-            WHEN call_affinity_score THEN 'CALL' WHEN sms_affinity_score THEN 'SMS' WHEN email_affinity_score THEN 'EMAIL'
+            WHEN call_affinity_score THEN 'CALL' WHEN sms_affinity_score THEN 'SMS'
+            WHEN email_affinity_score THEN 'EMAIL'
        END AS preferred_channel,
        CASE WHEN employment_years > 3 AND region_rating_client <= 2 THEN 'Evening (6-8 PM)'
             WHEN employment_years <= 3 OR region_rating_client = 3 THEN 'Morning (9-11 AM)'

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recoup.sources import deliveries
+from recoup.sources import deliveries, freshness
 from recoup.sources.tables import read_table
 from recoup.sources.workspace import output_path
 
@@ -16,3 +16,8 @@ def scan_applications(spark: SparkSession, data_dir: str, out_dir: str | None =
 def intake_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of the lines of each delivered file, so that faulty deliveries can be sent back."""
     return deliveries.audit_files(read_table(spark, data_dir, "intake_lines"))
+
+
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's rows each feed sent late or more than once."""
+    return freshness.lateness({name: read_table(spark, data_dir, name) for name in freshness.FEED_COLUMNS})

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recoup.experiments.cash import debt
 from recoup.experiments.roster import since_enrolment
-from recoup.functions.numeric import nan_as_null
 from recoup.operators.ordered import GroupSum, OrderedGroups, RunningSum
 from recoup.schemas import LOAN, MONEY, REPAYMENTS, Schema
 from recoup.sources.event_log import EventLog
@@ -21,9 +21,6 @@ BALANCES: Schema = {
     "first_settled_at": "timestamp_ntz",
 }
 
-# More than any balance can hold, so an absurd credit fits a decimal and is still never settled.
-_UNPAYABLE = 1e18
-
 
 class SettlementTracker(FeedJob):
     """Keeps one row per paying loan: its balance, whether that covers the credit, and when it first did.
@@ -37,10 +34,9 @@ class SettlementTracker(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str, enrolments: DataFrame, applications: DataFrame):
         super().__init__(spark, folder)
-        debt = F.least("amt_credit", F.lit(_UNPAYABLE)).cast("decimal(22,2)")
         entry = {name: REPAYMENTS[name] for name in ("payment_id", LOAN, "paid_at", "amount")}
         self.enrolments = enrolments.select(LOAN, "enrolled_at")
-        self.debts = applications.where(nan_as_null("amt_credit") > 0).select(LOAN, debt.alias("debt"))
+        self.debts = applications.select(LOAN, debt().alias("debt"))
         self.ledger = EventLog(spark, self.path("ledger"), entry, "payment_id", "paid_at")
         self.balances = KeyedTable(spark, self.path("balances"), BALANCES, keys=(LOAN,))
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from recoup.definitions import definition
 from recoup.schemas import Schema, ddl
 from recoup.sources.tables import TABLES, table_path
 
@@ -36,6 +37,11 @@ def frame_of(spark: SparkSession, schema: Schema, records: Sequence[Record]) ->
     return spark.createDataFrame(arrow_table(schema, records), ddl(schema))
 
 
+def frame_from(spark: SparkSession, schema: Schema, values: Sequence[Sequence[object]]) -> DataFrame:
+    """A frame from tuples in the schema's order."""
+    return frame_of(spark, schema, [dict(zip(schema, row, strict=True)) for row in values])
+
+
 def write_tables(folder: Path, **tables: Sequence[Record]) -> str:
     """A data folder with the given rows; all other tables are empty."""
     folder.mkdir(exist_ok=True)
@@ -89,6 +95,17 @@ def query(data_dir: str, statement: str, **relations: pa.Table) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def valued_results(data_dir: str, assigned: pa.Table) -> pa.Table:
+    """The results table that follows from the response log, given each loan's arm in ``assigned``."""
+    statement = f"""
+        WITH offers AS ({definition("borrower_offers")}), outcomes AS (
+            SELECT sk_id_curr, arm, EXISTS(FROM responses AS r WHERE r.sk_id_curr = a.sk_id_curr)::INT AS responded
+            FROM assigned AS a
+        )
+        FROM ({definition("valued_outcomes")})"""
+    return query(data_dir, statement, assigned=assigned)
+
+
 def rows(result: DataFrame | pa.Table, ordered: bool = False) -> list[tuple]:
     """The rows as tuples, sorted unless their order matters."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
