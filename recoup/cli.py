@@ -20,7 +20,8 @@ from recoup.portfolio.refresh import LOAN_STATES, StoredPortfolio
 from recoup.reporting import log, log_report
 from recoup.schemas import LOAN
 from recoup.session import build_session
-from recoup.sources import deliveries, files, filesystem
+from recoup.sources import files, filesystem
+from recoup.sources.lines import read_lines
 from recoup.sources.tables import read_tables
 from recoup.streaming.feeds import FILES_PER_BATCH
 
@@ -30,7 +31,6 @@ _OPTIONS = {
     "--out": {"help": "folder for the outputs"},
     "--data": {"help": "folder with the input tables, each as <name>.parquet"},
     "--applications": {"help": "CSV or Parquet table of loan applications"},
-    "--single-line": {"action": "store_true", "help": "no CSV field holds a line break, so large files may be split"},
     "--deliveries": {"help": "folder of application CSV files, each with its own header"},
     "--risk-config": {"help": "JSON file with low_min_ext_score, high_max_ext_score or both"},
     "--offer-matrix": {"nargs": 2, "metavar": ("TABLE", "NAME"), "help": "a drafted matrix for the standard one"},
@@ -85,10 +85,10 @@ def _parser() -> argparse.ArgumentParser:
         for name in takes.split():
             own.add_argument(name, **_OPTIONS[name])
 
-    whole_run = "--risk-config --offer-matrix --single-line --format --resume"
+    whole_run = "--risk-config --offer-matrix --format --resume"
     add(_run, "--applications --out", f"{whole_run} --fraction --seed", one_of="--responses --rehearse")
     add(_observe, "--applications --enrolments --responses --out", whole_run)
-    add(_profile, "--out", "--risk-config --single-line --format", one_of="--applications --deliveries")
+    add(_profile, "--out", "--risk-config --format", one_of="--applications --deliveries")
     add(_offer, "--out", "--offer-matrix --format")
     add(_experiment, "--out", "--fraction --seed --format", one_of="--responses --rehearse")
     add(_readout, "--out", "--results --format")
@@ -117,11 +117,9 @@ def _observe(spark: SparkSession, options: Namespace) -> None:
 def _profile(spark: SparkSession, options: Namespace) -> None:
     """Stage one: profile an application table, or a folder of raw deliveries."""
     if options.deliveries:
-        lines = deliveries.read_delivered_lines(spark, options.deliveries)
-        stages.delivery_profile_stage(lines, _folder(options), options.risk_config)
+        stages.delivery_profile_stage(read_lines(spark, options.deliveries), _folder(options), options.risk_config)
     else:
-        multiline = not options.single_line
-        stages.profile_stage(spark, options.applications, _folder(options), options.risk_config, multiline)
+        stages.profile_stage(spark, options.applications, _folder(options), options.risk_config)
 
 
 def _offer(spark: SparkSession, options: Namespace) -> None:
@@ -187,7 +185,7 @@ def _folder(options: Namespace) -> RunFolder:
 
 
 def _portfolio(spark: SparkSession, options: Namespace) -> runs.Portfolio:
-    return runs.Portfolio(options.applications, options.risk_config, _policy(spark, options), not options.single_line)
+    return runs.Portfolio(options.applications, options.risk_config, _policy(spark, options))
 
 
 def _policy(spark: SparkSession, options: Namespace) -> OfferPolicy:

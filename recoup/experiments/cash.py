@@ -9,6 +9,7 @@ from recoup.experiments.arms import arm_difference, in_test_arms, per_arm
 from recoup.experiments.roster import once_since_enrolment, with_first_response
 from recoup.functions.numeric import money_sum, nan_as_null, sample_variance, sum_or_zero, zero_if_null
 from recoup.functions.times import day_of, interval, week_of, whole_periods
+from recoup.operators.filters import where_derived
 from recoup.operators.joins import lookup, measured
 from recoup.policy import ARMS, TREATMENT
 from recoup.schemas import LOAN, MONEY, REPAYMENTS, Schema
@@ -158,7 +159,7 @@ def backtest_offers(
     """
     terms = ["offer_type", "discount_pct"]
     paid_at, responded_at, expected = F.col("paid_at"), F.col("first_response_at"), F.col("expected_recovery_amt")
-    valued = offers.where(expected > 0).select(LOAN, *terms, "base_response_rate", expected)
+    valued = where_derived(offers.select(LOAN, *terms, "base_response_rate", expected), expected > 0)
     treated = measured(valued.join(with_first_response(enrolments.where(F.col("arm") == TREATMENT), responses), LOAN))
     responders = treated.where(responded_at.isNotNull()).select(LOAN, *terms, responded_at)
     in_period = (paid_at >= responded_at) & (paid_at < responded_at + interval(period))

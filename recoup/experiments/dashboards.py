@@ -19,7 +19,8 @@ def filter_cube(results: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> D
 
     ``rolled_up`` has a bit set for each dimension left out, the first dimension's being the highest.
     A plain cube with a distinct count would shuffle every row once per subset. Here borrowers are first
-    counted by the set of cells that they occur in, and only those sets are rolled up.
+    counted by the set of cells that they occur in, and only those sets are rolled up. A set holds each
+    combination of labels once, however many rows the borrower has.
     """
     cell = F.struct(*dimensions)
     additive = results.groupBy(*dimensions).agg(

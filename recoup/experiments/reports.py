@@ -167,6 +167,7 @@ def pareto(tally: Tally) -> DataFrame:
 
 
 def bi_master(results: DataFrame) -> DataFrame:
-    """One flat row per record for BI tools. Listed columns that the table lacks are skipped."""
-    present = {name.lower() for name in results.columns}
-    return results.select(*(name for name in BI_MASTER_COLUMNS if name in present))
+    """One flat row per record for BI tools, with empty text as null. Listed columns that it lacks are skipped."""
+    present = {name.lower(): kind for name, kind in results.dtypes}
+    exported = [name for name in BI_MASTER_COLUMNS if name in present]
+    return results.selectExpr(*(f"nullif({n}, '') AS {n}" if present[n] == "string" else n for n in exported))

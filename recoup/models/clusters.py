@@ -1,11 +1,11 @@
 """Natural borrower segments in the attributes that drive the contact strategy."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ from recoup.sources.workspace import materialize
 
 TRAITS = ("age_years", "employment_years", "ext_score_avg", "dti", "income_level")
 CENTRES: Schema = {"cluster_id": "int", "borrowers": "bigint", **{f"mean_{name}": "double" for name in TRAITS}}
+MIN_PARTITIONS = 8
+ROWS_PER_PARTITION = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -41,12 +43,11 @@ def cluster_borrowers(profiles: DataFrame, clusters: int = 6, seed: int = SEED)
     count, *scales = complete.agg(F.count("*"), *spread).first()
 
     # Distances don't depend on the origin, so the traits need scaling but no centring.
-    points = complete.withColumn("features", array_to_vector(F.array(*_scaled(map(F.col, TRAITS), scales))))
+    features = array_to_vector(F.array(*_scaled(map(F.col, TRAITS), scales))).alias("features")
     if count:
-        k_means = KMeans(k=clusters, seed=seed, tol=0.01, maxIter=30, predictionCol="label")
-        labelled = k_means.fit(points).transform(points)
+        labelled = _fit(complete, features, count, clusters, seed).transform(complete.select("*", features))
     else:
-        labelled = points.withColumn("label", F.lit(0))
+        labelled = complete.withColumn("label", F.lit(0))
 
     found = labelled.groupBy("label").agg(F.count("*"), *map(F.avg, TRAITS)).collect()
     numbered = [(row[0], number, *row[1:]) for number, row in enumerate(sorted(found, key=lambda row: row[2:]))]
@@ -59,5 +60,15 @@ def cluster_borrowers(profiles: DataFrame, clusters: int = 6, seed: int = SEED)
     return Segmentation(members.unionByName(others, allowMissingColumns=True), centres.drop("label"))
 
 
-def _scaled(values: Sequence[Column], scales: Sequence[float]) -> list[Column]:
+def _fit(borrowers: DataFrame, features: Column, rows: int, clusters: int, seed: int) -> KMeansModel:
+    # The starting centres depend on how the rows are laid out, so the layout is made to depend on the rows alone.
+    arranged = borrowers.repartition(MIN_PARTITIONS + rows // ROWS_PER_PARTITION, LOAN).sortWithinPartitions(LOAN)
+    k_means = KMeans(k=clusters, seed=seed, tol=0.01, maxIter=30, predictionCol="label")
+    try:
+        return k_means.fit(arranged.persist().select(features))
+    finally:
+        arranged.unpersist()
+
+
+def _scaled(values: Iterable[Column], scales: Sequence[float]) -> list[Column]:
     return [value * scale for value, scale in zip(values, scales, strict=True)]

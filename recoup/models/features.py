@@ -1,25 +1,32 @@
 """Turning dirty columns into model inputs, with everything that takes learning taken from the training rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Transformer
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FEATURES = "features"
 MAX_DEVIATIONS = 4
 # A label gets an input of its own from this share of the rows, which allows 200 per column at most.
 MIN_LABEL_SHARE = 0.005
 
 
+@dataclass(frozen=True)
+class Encoding:
+    """The SQL of each model input, in terms of some ``derived`` columns, as learned from so many ``rows``."""
+
+    derived: Mapping[str, str]
+    inputs: Sequence[str]
+    rows: int
+
+
 @dataclass(frozen=True)
 class Features:
     """What a model may look at, as SQL expressions that give numbers or labels.
 
-    Numbers are standardized and limited to a few deviations; a missing or infinite one counts as the mean
-    and sets a flag. Labels are compared without case and outer spaces, and rare or unseen ones set no input.
+    Numbers are standardized and limited to a few deviations; a missing one counts as the mean and sets
+    a flag. Labels are compared without case and outer spaces, and rare or unseen ones set no input.
     """
 
     numbers: Sequence[str]
@@ -28,37 +35,32 @@ class Features:
     def __add__(self, other: "Features") -> "Features":
         return Features((*self.numbers, *other.numbers), (*self.labels, *other.labels))
 
-    def fit(self, training: DataFrame) -> tuple[list[Transformer], int]:
-        """Pipeline stages that add the ``features`` vector, and the number of rows that they learned from."""
-        numbers = [f"IF(abs(double({number})) < double('inf'), double({number}), NULL)" for number in self.numbers]
-        moments = ", ".join(f"struct(count({value}), avg({value}), stddev_pop({value}))" for value in numbers)
-        rows, learned = training.selectExpr("count(*)", f"array({moments})").first()
+    def fit(self, training: DataFrame) -> Encoding:
+        numbers = {f"_number_{index}": f"nanvl(double({sql}), NULL)" for index, sql in enumerate(self.numbers)}
+        # Labels are hashed, so that no text from the data ends up in a SQL statement.
+        labels = {f"_label_{index}": f"xxhash64(upper(trim(string({sql}))))" for index, sql in enumerate(self.labels)}
+        values = with_sql_columns(training, numbers | labels)
 
+        finite = [f"IF(abs({name}) < double('inf'), {name}, NULL)" for name in numbers]
+        moments = ", ".join(f"struct(count({value}), avg({value}), stddev_pop({value}))" for value in finite)
+        rows, learned = values.selectExpr("count(*)", f"array({moments})").first()
         inputs = []
-        for value, (known, mean, deviation) in zip(numbers, learned, strict=True):
-            if deviation:
-                standardized = f"coalesce(({value} - double('{mean:.9g}')) / double('{deviation:.9g}'), 0)"
+        for name, (known, mean, deviation) in zip(numbers, learned, strict=True):
+            if deviation and math.isfinite(deviation):
+                standardized = f"coalesce(({name} - {mean:.9e}) * {1 / deviation:.9e}, 0)"
                 inputs.append(f"greatest(least({standardized}, {MAX_DEVIATIONS}), -{MAX_DEVIATIONS})")
             if MIN_LABEL_SHARE * rows <= rows - known < rows:
-                inputs.append(f"double({value} IS NULL)")
-        inputs += [f"double(_label_{index} = {code})" for index, code in self._common_labels(training, rows)]
-
-        columns = {f"_input_{index}": expression for index, expression in enumerate(inputs or ["double(0)"])}
-        codes = "".join(f", {code} AS _label_{index}" for index, code in enumerate(self._label_codes()))
-        selected = ", ".join(f"{expression} AS {name}" for name, expression in columns.items())
-        encoder = SQLTransformer(statement=f"SELECT *, {selected} FROM (SELECT *{codes} FROM __THIS__)")
-        return [encoder, VectorAssembler(inputCols=list(columns), outputCol=FEATURES)], rows
-
-    def _label_codes(self) -> list[str]:
-        """Labels are hashed, so that no text from the data ends up in a SQL statement."""
-        return [f"xxhash64(upper(trim(string({label}))))" for label in self.labels]
-
-    def _common_labels(self, training: DataFrame, rows: int) -> list[tuple[int, int]]:
-        if not self.labels:
-            return []
-        codes = training.selectExpr(f"posexplode(array({', '.join(self._label_codes())})) AS (index, code)")
-        common = codes.groupBy("index", "code").count().where(F.col("count").between(MIN_LABEL_SHARE * rows, rows - 1))
-        return sorted(tuple(row) for row in common.drop("count").collect())
+                inputs.append(f"double({name} IS NULL)")
+
+        if labels:
+            counts = values.unpivot([], list(labels), "name", "code").groupBy("name", "code").count()
+            common = counts.where(F.col("count").between(MIN_LABEL_SHARE * rows, rows - 1))
+            inputs += [f"double({name} = {code})" for name, code, _ in sorted(common.collect())]
+        return Encoding(numbers | labels, inputs or ["double(0)"], rows)
+
+
+def with_sql_columns(frame: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    return frame.selectExpr("*", *(f"{sql} AS {name}" for name, sql in columns.items()))
 
 
 APPLICATION_FEATURES = Features(

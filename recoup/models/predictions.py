@@ -37,7 +37,7 @@ def default_risk(applications: DataFrame, folder: str, seed: int = SEED) -> Data
     labelled = F.coalesce(F.col("target").isin(0, 1), F.lit(False))
     rows = applications.withColumn("held_out", labelled & held_out(seed))
     outcomes = {"default_probability": F.col("target")}
-    scored = _learn(rows, labelled, APPLICATION_FEATURES, outcomes, [LOAN, "target", "held_out"], folder)
+    scored = _learn(rows, labelled, APPLICATION_FEATURES, outcomes, [LOAN, "target", "held_out", *outcomes], folder)
     log_report("Default risk model", classification_quality(scored, "target", "default_probability"))
     return scored
 
@@ -46,7 +46,8 @@ def response_propensity(history: DataFrame, folder: str, seed: int = SEED) -> Da
     """Each past record's chance of a response, given the borrower and how they were approached."""
     features = BORROWER_FEATURES + OFFER_FEATURES + CONTACT_FEATURES
     outcomes = {"response_probability": F.col("responded")}
-    scored = _learn(_known_outcomes(history, seed), F.lit(True), features, outcomes, _OUTCOME_COLUMNS, folder)
+    columns = [*_OUTCOME_COLUMNS, *outcomes]
+    scored = _learn(_known_outcomes(history, seed), F.lit(True), features, outcomes, columns, folder)
     log_report("Response model", classification_quality(scored, "responded", "response_probability"))
     return scored
 
@@ -82,7 +83,7 @@ def recovery_share(history: DataFrame, folder: str, seed: int = SEED) -> DataFra
         .withColumn("actual_share", clamp(F.try_divide("amount_recovered", "amt_credit")))
         .withColumn("held_out", held_out(seed))
     )
-    columns = ["experiment_id", LOAN, "actual_share", "held_out"]
+    columns = ["experiment_id", LOAN, "actual_share", "held_out", "predicted_share"]
     scored = _learn(rows, F.lit(True), BORROWER_FEATURES + OFFER_FEATURES, {"predicted_share": actual}, columns, folder)
     quality = scored.where("held_out").agg(
         F.count("*").alias("held_out_rows"),
@@ -136,8 +137,7 @@ def _learn(
     columns: Sequence[Column | str],
     folder: str,
 ) -> DataFrame:
-    """Train on the rows that teach and are not held out; store ``columns`` and the predictions for all rows."""
+    """Train on the rows that teach and are not held out, score all rows, and store ``columns`` of them."""
     model = RateModel.fit(rows.where(teaches & ~F.col("held_out")), features, outcomes)
     scored = model.store(filesystem.join(folder, "model")).score(rows)
-    unlisted = [name for name in outcomes if name not in map(str, columns)]
-    return store_parquet(scored.select(*columns, *unlisted), filesystem.join(folder, "scores.parquet"))
+    return store_parquet(scored.select(*columns), filesystem.join(folder, "scores.parquet"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from recoup.schemas import Schema
 from recoup.sources.frames import small_frame
+from recoup.sources.workspace import materialize
 
 RULES: Schema = {
     "rule_no": "int",
@@ -49,9 +50,9 @@ _GRIDS = (
 
 
 class _Condition(NamedTuple):
-    feature: str
+    grid: _Grid
     comparison: str
-    cutoff: float
+    step: int
 
 
 @dataclass(frozen=True)
@@ -62,12 +63,13 @@ class _Rule:
 
     @property
     def text(self) -> str:
-        return " AND ".join(f"{name} {sign} {cutoff:g}" for name, sign, cutoff in self.conditions) or "TRUE"
+        tests = (f"{grid.feature} {sign} {step / grid.per_unit:g}" for grid, sign, step in self.conditions)
+        return " AND ".join(tests) or "TRUE"
 
     @property
-    def sql(self) -> str:
-        tests = (f"coalesce({name} {sign} {cutoff}D, {sign == '<='})" for name, sign, cutoff in self.conditions)
-        return " AND ".join(tests) or "TRUE"
+    def steps_sql(self) -> str:
+        """The rule for a table that holds each feature's step in place of its value."""
+        return " AND ".join(f"{grid.feature} {sign} {step}" for grid, sign, step in self.conditions) or "TRUE"
 
     @property
     def log_likelihood(self) -> float:
@@ -85,7 +87,8 @@ def learn_rules(profiles: DataFrame, depth: int = 3, min_share: float = 0.02) ->
 
     A missing value meets every ``<=`` condition and no ``>`` condition.
     """
-    labelled = profiles.where("target IN (0, 1)")
+    steps = (f"{grid.step_sql()} AS {grid.feature}" for grid in _GRIDS)
+    labelled = materialize(profiles.where("target IN (0, 1)").selectExpr("target", *steps))
     total, defaults = labelled.agg(F.count("*"), F.sum("target")).first()
     rules = [_Rule((), total, defaults)] if total else []
     for _ in range(depth if total else 0):
@@ -105,8 +108,8 @@ def learn_rules(profiles: DataFrame, depth: int = 3, min_share: float = 0.02) ->
 
 def _histograms(labelled: DataFrame, rules: Sequence[_Rule]) -> dict[tuple[int, int], list[Row]]:
     """Per rule and grid, the borrowers and defaults at each step: a few thousand rows at most."""
-    met = " ".join(f"WHEN {rule.sql} THEN {number}" for number, rule in enumerate(rules))
-    steps = ", ".join(grid.step_sql() for grid in _GRIDS)
+    met = " ".join(f"WHEN {rule.steps_sql} THEN {number}" for number, rule in enumerate(rules))
+    steps = ", ".join(grid.feature for grid in _GRIDS)
     counts = (
         labelled.selectExpr(f"CASE {met} END AS rule", f"array({steps}) AS steps", "target")
         .selectExpr("rule", "posexplode(steps) AS (grid, step)", "target")
@@ -133,8 +136,8 @@ def _best_split(rule: _Rule, histograms: Sequence[Sequence[Row]], min_borrowers:
 def _splits(rule: _Rule, grid: _Grid, steps: Sequence[Row]) -> Iterator[tuple[_Rule, _Rule]]:
     borrowers = defaults = 0
     for step in steps[:-1]:
-        borrowers, defaults, cutoff = borrowers + step.borrowers, defaults + step.defaults, step.step / grid.per_unit
+        borrowers, defaults = borrowers + step.borrowers, defaults + step.defaults
         yield (
-            rule.narrowed(_Condition(grid.feature, "<=", cutoff), borrowers, defaults),
-            rule.narrowed(_Condition(grid.feature, ">", cutoff), rule.borrowers - borrowers, rule.defaults - defaults),
+            rule.narrowed(_Condition(grid, "<=", step.step), borrowers, defaults),
+            rule.narrowed(_Condition(grid, ">", step.step), rule.borrowers - borrowers, rule.defaults - defaults),
         )

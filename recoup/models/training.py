@@ -2,15 +2,18 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recoup.concurrency import side_by_side
 from recoup.functions.draws import uniform
-from recoup.models.features import FEATURES, Features
+from recoup.functions.numeric import double_sql
+from recoup.models.features import Encoding, Features, with_sql_columns
 from recoup.policy import SEED
 from recoup.schemas import LOAN
 
@@ -29,7 +32,8 @@ def held_out(seed: int = SEED) -> Column:
 class RateModel:
     """Logistic regressions on shared inputs, each predicting one value between 0 and 1.
 
-    It is stored as a standard ``PipelineModel``, so any Spark application can score with it.
+    The inputs and coefficients make up one SQL statement, stored as a standard ``PipelineModel``, so any
+    Spark application can score with it.
     """
 
     pipeline: PipelineModel
@@ -41,22 +45,22 @@ class RateModel:
         Reweighted least squares needs about five passes, each an aggregate of one small matrix.
         """
         labels = {f"_{name}": outcome.cast("double") for name, outcome in outcomes.items()}
-        encoding, rows = features.fit(training)
+        encoding = features.fit(training)
         # One failure and one success without any features are Laplace's prior; they make every sample fittable.
         prior = training.sparkSession.range(2, numPartitions=1).selectExpr(*(f"double(id) AS {n}" for n in labels))
-        examples = training.withColumns(labels).unionByName(prior, allowMissingColumns=True)
-        encoded = PipelineModel(encoding).transform(examples).select(FEATURES, *labels)
-        encoded.persist(StorageLevel.MEMORY_AND_DISK)
+        examples = prior.unionByName(training.withColumns(labels), allowMissingColumns=True)
+        inputs = {f"_input_{index}": sql for index, sql in enumerate(encoding.inputs)}
+        assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
+        vectors = assembler.transform(with_sql_columns(with_sql_columns(examples, encoding.derived), inputs))
+        vectors = vectors.select("features", *labels).persist()
+
+        solver = GeneralizedLinearRegression(family="binomial", regParam=RIDGE_ROWS / (encoding.rows + 2), tol=1e-3)
+        fits = [partial(solver.fit, vectors.dropna(subset=label), {solver.labelCol: label}) for label in labels]
         try:
-            regressions = [
-                GeneralizedLinearRegression(
-                    family="binomial", labelCol=label, predictionCol=name, regParam=RIDGE_ROWS / (rows + 2), tol=1e-3
-                ).fit(encoded.where(F.isnotnull(label)))
-                for name, label in zip(outcomes, labels, strict=True)
-            ]
+            fitted = side_by_side(training.sparkSession, *fits)
         finally:
-            encoded.unpersist()
-        return cls(PipelineModel([*encoding, *regressions]))
+            vectors.unpersist()
+        return cls(PipelineModel([_scorer(encoding, dict(zip(outcomes, fitted, strict=True)))]))
 
     @classmethod
     def load(cls, path: str) -> "RateModel":
@@ -69,8 +73,17 @@ class RateModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Append the prediction columns."""
-        regressions = [stage for stage in self.pipeline.stages if isinstance(stage, GeneralizedLinearRegressionModel)]
-        return self.pipeline.transform(rows).select(*rows.columns, *(stage.getPredictionCol() for stage in regressions))
+        return self.pipeline.transform(rows)
+
+
+def _scorer(encoding: Encoding, regressions: Mapping[str, GeneralizedLinearRegressionModel]) -> SQLTransformer:
+    scores = []
+    for name, model in regressions.items():
+        terms = (f"{double_sql(w)} * {sql}" for w, sql in zip(model.coefficients, encoding.inputs, strict=True))
+        scores.append(f"1 / (1 + exp(-({double_sql(model.intercept)} + {' + '.join(terms)}))) AS {name}")
+    derived = ", ".join(f"{sql} AS {name}" for name, sql in encoding.derived.items())
+    kept = f"* EXCEPT ({', '.join(encoding.derived)})"
+    return SQLTransformer(statement=f"SELECT {kept}, {', '.join(scores)} FROM (SELECT *, {derived} FROM __THIS__)")
 
 
 def classification_quality(scored: DataFrame, label: str, probability: str) -> DataFrame:

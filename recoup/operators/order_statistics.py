@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recoup.functions.labels import constant
 from recoup.functions.numeric import double_sql, nan_as_null
 
 BINS_PER_DOUBLING = 64
@@ -104,14 +105,19 @@ def _narrow(column: str, bins: Sequence[_Bin], rank: int) -> _Search:
 def _subdivide(
     frame: DataFrame, open_bins: Sequence[tuple[str, _Bin]], parts: int
 ) -> dict[tuple[str, _Bin], list[_Bin]]:
-    """Split each open bin into equal parts, or into its single values once they are few enough."""
-    inside, parents, part_keys = [], defaultdict(str), []
+    """Split each of the sorted open bins into equal parts, or into its single values once they are few enough."""
+    wanted = defaultdict(list)
     for index, (column, (low, high, rows)) in enumerate(open_bins):
-        start, stop = double_sql(low), double_sql(high)
-        inside.append(f"`{column}` BETWEEN {start} AND {stop}")
-        parents[column] += f" WHEN {inside[-1]} THEN {index}"
-        part_keys.append("value" if rows <= parts else f"rint((value - {start}) / ({stop} - {start}) * {parts})")
-    pairs = ", ".join(f"CASE{branches} END, double(`{column}`)" for column, branches in parents.items())
-    values = frame.where(" OR ".join(inside)).selectExpr(f"stack({len(parents)}, {pairs}) AS (parent, value)")
-    histograms = _histograms(values.where("parent IS NOT NULL"), "parent", f"array({', '.join(part_keys)})[parent]")
-    return {open_bins[index]: bins for index, bins in histograms.items()}
+        wanted[column].append({"parent": index, "start": low, "stop": high, "size": rows})
+    near_a_bin = " OR ".join(
+        f"`{column}` BETWEEN {double_sql(bins[0]['start'])} AND {double_sql(bins[-1]['stop'])}"
+        for column, bins in wanted.items()
+    )
+    ranges = constant([*wanted.values()], "array<array<struct<parent: int, start: double, stop: double, size: long>>>")
+    inside = (
+        _stack(frame.where(near_a_bin), list(wanted))
+        .select("value", F.inline(ranges[F.col("position")]))
+        .where("value BETWEEN start AND stop")
+    )
+    part = f"IF(size <= {parts}, value, rint((value - start) / (stop - start) * {parts}))"
+    return {open_bins[index]: bins for index, bins in _histograms(inside, "parent", part).items()}

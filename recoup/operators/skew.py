@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 Step = Callable[[DataFrame], DataFrame]
 
-# A piece is a task's fair share of a table: half a shuffle partition, within these limits.
-MIN_PIECES = 32
+# A piece is a share of a table small enough for several to fall into one task without harm.
+PIECES_PER_PARTITION = 4
+MIN_PIECES = 100
 MAX_PIECES = 20_000
 SAMPLES_PER_PIECE = 25
 
@@ -61,7 +62,7 @@ def piece_sample(frame: DataFrame) -> DataFrame:
     It only steers where rows are processed. No result depends on which rows it holds.
     """
     partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(max(2 * partitions, MIN_PIECES), MAX_PIECES) * SAMPLES_PER_PIECE
+    wanted = min(max(PIECES_PER_PARTITION * partitions, MIN_PIECES), MAX_PIECES) * SAMPLES_PER_PIECE
     return frame.sample(fraction=wanted / max(frame.count(), wanted), seed=0)
 
 

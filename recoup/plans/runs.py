@@ -15,12 +15,11 @@ from recoup.sources import filesystem
 
 @dataclass(frozen=True)
 class Portfolio:
-    """What the first two stages work from. See ``files.read_by_name`` for ``multiline``."""
+    """What the first two stages work from."""
 
     applications_path: str
     risk_config: str | None = None
     policy: OfferPolicy = STANDARD_OFFERS
-    multiline: bool = True
 
 
 @dataclass(frozen=True)
@@ -102,9 +101,7 @@ def _finished_stages(spark: SparkSession, steps: Sequence[_Stage]) -> int:
 
 
 def _offer_stages(spark: SparkSession, portfolio: Portfolio, run: RunFolder) -> list[_Stage]:
-    profile = partial(
-        stages.profile_stage, spark, portfolio.applications_path, run, portfolio.risk_config, portfolio.multiline
-    )
+    profile = partial(stages.profile_stage, spark, portfolio.applications_path, run, portfolio.risk_config)
     return [
         _Stage("profile", [run.profiles.path], profile),
         _Stage("offer", [run.offers.path], partial(stages.offer_stage, spark, run, portfolio.policy)),

@@ -30,15 +30,11 @@ def read_thresholds(spark: SparkSession, risk_config: str | None) -> RiskThresho
 
 
 def profile_stage(
-    spark: SparkSession,
-    applications_path: str,
-    run: RunFolder,
-    risk_config: str | None = None,
-    multiline: bool = True,
+    spark: SparkSession, applications_path: str, run: RunFolder, risk_config: str | None = None
 ) -> DataFrame:
-    """Profile a CSV or Parquet table of applications. See ``files.read_by_name`` for ``multiline``."""
+    """Profile a CSV or Parquet table of applications."""
     thresholds = read_thresholds(spark, risk_config)
-    applications = files.read_by_name(spark, applications_path, schemas.APPLICATIONS, multiline=multiline)
+    applications = files.read_by_name(spark, applications_path, schemas.APPLICATIONS)
     if not files.is_parquet(spark, applications_path):
         # The medians take several passes, and text should be parsed only once.
         applications = materialize(applications)

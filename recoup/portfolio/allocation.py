@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recoup.operators.filters import where_derived
 from recoup.operators.ordered import GroupSum, OrderedGroups, RunningSum
 from recoup.policy import CURRENT
 from recoup.schemas import LOAN
@@ -21,13 +22,11 @@ def worklists(offers: DataFrame, length: int = 50) -> DataFrame:
     input partition before the shuffle, so the largest branch sends no more rows than a small one.
     """
     by_value = Window.partitionBy(*WORKLIST).orderBy(F.desc("priority_value"), LOAN)
-    # A filter can't be pushed through a generator. Pushed down, this one would spell out the whole
-    # channel formula several times over, in more code than the JVM compiles.
+    amount = F.col("expected_recovery_amt")
+    candidates = offers.select(LOAN, *WORKLIST, "dpd_bucket", "offer_type", amount, "base_response_rate")
     return (
-        offers.where(F.col("dpd_bucket") != CURRENT)
-        .withColumn("preferred_channel", F.explode(F.array("preferred_channel")))
-        .where("preferred_channel IS NOT NULL AND expected_recovery_amt > 0")
-        .withColumn("priority_value", F.col("expected_recovery_amt") * F.col("base_response_rate"))
+        where_derived(candidates, (F.col("dpd_bucket") != CURRENT) & F.isnotnull("preferred_channel") & (amount > 0))
+        .withColumn("priority_value", amount * F.col("base_response_rate"))
         .select(LOAN, *WORKLIST, F.row_number().over(by_value).alias("list_rank"), "offer_type", "priority_value")
         .where(F.col("list_rank") <= length)
     )

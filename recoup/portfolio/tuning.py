@@ -128,11 +128,13 @@ def compare_policies(profiles: DataFrame, offer_rules: DataFrame, policy: OfferP
     A borrower is valued once per distinct pair of recovery rate and discount drafted for their cell,
     however many matrices share it.
     """
-    terms = [*SEGMENT, "recovery_rate_if_responded", "discount_pct"]
+    pricing = ["recovery_rate_if_responded", "discount_pct"]
+    terms = [*SEGMENT, *pricing]
     cells = measured(_complete_matrices(offer_rules, policy))
+    drafted = cells.groupBy(*SEGMENT).agg(F.collect_set(F.struct(*pricing)).alias("pricings"))
     valued = (
-        profiles.select(*SEGMENT, "amt_credit")
-        .join(cells.select(*terms).distinct(), list(SEGMENT))
+        lookup(profiles, drafted, SEGMENT)
+        .select(*SEGMENT, "amt_credit", F.inline("pricings"))
         .withColumn("amount", expected_recovery())
         .groupBy(*terms)
         .agg(F.count("*").alias("size"), F.count("amount").alias("valued"), F.sum("amount").alias("amount"))

@@ -7,7 +7,7 @@ its file's lines.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recoup.functions.labels import constant
@@ -17,10 +17,9 @@ from recoup.operators.latest import latest_per_key
 from recoup.schemas import APPLICATIONS, LOAN
 from recoup.sources import filesystem
 from recoup.sources.files import store_parquet
+from recoup.sources.lines import LINE, QUOTED_TEXT
 from recoup.sources.workspace import materialize
 
-LINE = ("file_name", "line_no")
-
 # What can become of a data line; the first that applies counts.
 VERDICTS = BLANK, REFUSED, BAD_SHAPE, BAD_NUMBER, NO_KEY, ACCEPTED = (
     "blank",
@@ -35,7 +34,6 @@ _INTEGERS = [name for name, kind in APPLICATIONS.items() if kind in INTEGER_BITS
 _DOUBLES = [name for name, kind in APPLICATIONS.items() if kind == "double"]
 _TEXTS = [name for name, kind in APPLICATIONS.items() if kind == "string"]
 _REQUIRED = [*_INTEGERS, *_DOUBLES, *_TEXTS]
-_QUOTED_TEXT = '(?:[^"]++|"")*+'
 
 
 @dataclass(frozen=True)
@@ -46,27 +44,6 @@ class Intake:
     quarantine: DataFrame
 
 
-def read_delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Turn a folder of text files into numbered lines, reading large files in parallel blocks."""
-    block = ["file_name", "file_block_start"]
-    lines = materialize(
-        spark.read.text(folder).select(
-            "_metadata.file_name",
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("read_order"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("file_block_start"))
-    shifts = (
-        lines.groupBy(*block)
-        .agg(F.count("*").alias("lines"), F.max("read_order").alias("last_read"))
-        .select(*block, (lines_so_far - F.col("last_read")).alias("shift"))
-    )
-    numbered = lookup(lines, measured(shifts), block)
-    return numbered.selectExpr("file_name", "CAST(read_order + shift AS int) AS line_no", "line_text")
-
-
 def file_layouts(lines: DataFrame) -> DataFrame:
     """One row per file: its header's ``width``, the ``positions`` of the required columns, and those it lacks."""
     required = constant(_REQUIRED, "array<string>")
@@ -155,11 +132,11 @@ def _on_all_cores(lines: DataFrame) -> DataFrame:
 
 def _split_fields(line: Column) -> Column:
     """A line's fields, still quoted. Only lines with a quote in them pay for the pattern."""
-    field_after_comma = f',((?:"{_QUOTED_TEXT}"?)?[^,]*+)'
+    field_after_comma = f',((?:"{QUOTED_TEXT}"?)?[^,]*+)'
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(field_after_comma))
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, f'\\A"({_QUOTED_TEXT})"?', "$1")
+    inner = F.regexp_replace(field, f'\\A"({QUOTED_TEXT})"?', "$1")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -33,10 +33,14 @@ class EventLog:
     id_column: str
     time_column: str
 
-    def add(self, events: DataFrame, batch_id: int) -> list[date]:
-        """Append the events that the log lacks. Returns the days of all given events, new or not."""
+    def add(self, events: DataFrame, batch_id: int, drawn_from: DataFrame | None = None) -> list[date]:
+        """Append the events that the log lacks. Returns the days of all given events, new or not.
+
+        If the events are costly to compute, the days are taken from the rows that they were ``drawn_from``.
+        """
         events = conform(events, self.schema)
-        days = sorted(row[0] for row in events.select(day_of(self.time_column)).distinct().collect())
+        dated = events if drawn_from is None else drawn_from
+        days = sorted(row[0] for row in dated.select(day_of(self.time_column)).distinct().collect())
         if days:
             unseen = events.dropDuplicates([self.id_column]).join(self._ids(days, events), self.id_column, "left_anti")
             filed = unseen.withColumns({BATCH: F.lit(batch_id).cast("bigint"), _WEEK: week_of(self.time_column)})

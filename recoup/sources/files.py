@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from recoup.functions.numeric import without_nan
 from recoup.functions.parsing import INTEGER_BITS, narrowed, null_if_missing, parse_bigint
+from recoup.reporting import log
 from recoup.schemas import Schema, conform, ddl, require_columns
 from recoup.sources import filesystem
+from recoup.sources.lines import csv_records, has_unpaired_quote, read_lines
 
 # RFC 4180: a header, quotes doubled inside quoted fields, and white space kept.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+_DIALECT = {"header": True, **_QUOTING, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_parquet(frame: DataFrame, path: str) -> None:
@@ -25,9 +28,8 @@ def store_parquet(frame: DataFrame, path: str) -> DataFrame:
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
-    """Write one CSV file per partition, replacing earlier ones. Null, NaN and empty text become empty fields."""
-    writer = without_nan(frame).write.mode("overwrite")
-    writer.options(**_DIALECT, **filesystem.MARK_SUCCESS, emptyValue="").csv(path)
+    """Write one CSV file per partition, replacing earlier ones. Null and NaN become empty fields, empty text ``""``."""
+    without_nan(frame).write.mode("overwrite").options(**_DIALECT, **filesystem.MARK_SUCCESS).csv(path)
 
 
 def store_csv(frame: DataFrame, path: str) -> DataFrame:
@@ -43,26 +45,21 @@ def store_report(report: DataFrame, path: str) -> DataFrame:
 
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read files that have exactly the schema's columns. Another header or an unfit value is an error."""
-    reader = spark.read.schema(ddl(schema))
+    # Spark tells quoted empty text from an empty field only if null has some other spelling as well.
+    reader = spark.read.schema(ddl(schema)).option("nullValue", "\0null")
     return reader.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)
 
 
-def read_by_name(
-    spark: SparkSession, path: str, schema: Schema, required: Iterable[str] | None = None, multiline: bool = True
-) -> DataFrame:
+def read_by_name(spark: SparkSession, path: str, schema: Schema, required: Iterable[str] | None = None) -> DataFrame:
     """Read the schema's columns from a Parquet or CSV table that any tool may have written.
 
     Columns are found by name in any case and order, and others are ignored. All must be there, unless
-    ``required`` names fewer. The files of a CSV table must share one header. A quoted line break makes
-    a file unsplittable, so pass ``multiline=False`` for very large files that have none.
+    ``required`` names fewer. The files of a CSV table must share one header.
     """
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"input not found: {path}")
     is_typed = is_parquet(spark, path)
-    if is_typed:
-        table = spark.read.parquet(path)
-    else:
-        table = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
+    table = spark.read.parquet(path) if is_typed else _read_texts(spark, path)
     require_columns(table, schema if required is None else required, path)
     present = {name.lower() for name in table.columns}
     found = {name: kind for name, kind in schema.items() if name in present}
@@ -74,6 +71,28 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
     return path.rstrip("/").endswith(".parquet") or filesystem.has_match(spark, filesystem.join(path, "*.parquet"))
 
 
+def _read_texts(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV table as text columns.
+
+    To allow for quoted line breaks, Spark reads each file in one task. Files larger than a partition are
+    therefore read line by line instead, and any records that span lines are put together again.
+    """
+    reader = spark.read.options(**_DIALECT, enforceSchema=False)
+    file_by_file = reader.csv(path, multiLine=True)
+    if not filesystem.has_large_file(spark, path):
+        return file_by_file
+    if spark.read.text(path).where(has_unpaired_quote("value")).isEmpty():
+        return reader.csv(path, multiLine=False)
+
+    records = csv_records(read_lines(spark, path, line_end="\n"))
+    if records is None or records.where("line_no = 1").select("line_text").distinct().count() > 1:
+        log.warning("%s has stray quotes or differing headers, so each of its files is read by one task", path)
+        return file_by_file
+    text = F.regexp_replace("line_text", r"\r\z", "")
+    fields = F.from_csv(text, file_by_file.schema.toDDL(), _QUOTING)
+    return records.where((F.col("line_no") > 1) & (text != "")).select(F.inline(F.array(fields)))
+
+
 def _typed(texts: DataFrame, schema: Schema) -> DataFrame:
     converted = {name: kind for name, kind in schema.items() if kind != "string"}
     integers = [name for name, kind in schema.items() if kind in INTEGER_BITS]

@@ -37,6 +37,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def has_large_file(spark: SparkSession, path: str) -> bool:
+    """Whether any file of a table exceeds ``spark.sql.files.maxPartitionBytes``. No content is read."""
+    limit = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return not spark.read.format("binaryFile").load(path).where(f"length > {limit}").isEmpty()
+
+
 def finished_at(spark: SparkSession, folder: str) -> int | None:
     """When Spark committed its write to ``folder``, in epoch milliseconds; ``None`` if it never did."""
     system, marker = _locate(spark, join(folder, SUCCESS_MARKER))

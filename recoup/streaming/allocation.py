@@ -74,7 +74,7 @@ class AdaptiveAllocation(FeedJob):
         drawn = F.when(uniform("allocation", self.seed, LOAN) < F.col("treatment_share"), TREATMENT).otherwise(CONTROL)
         allocated_arm = F.when(F.col("arm").isin(*ARMS), drawn).otherwise(F.col("arm"))
         offered = lookup(newcomers.withColumn("day", day_of("enrolled_at")), self._shares(enrolment_days), ["day"])
-        self.allocations.add(offered.withColumn("allocated_arm", allocated_arm), batch_id)
+        self.allocations.add(offered.withColumn("allocated_arm", allocated_arm), batch_id, drawn_from=newcomers)
 
     def read(self) -> DataFrame:
         return self.allocations.read().select(*ALLOCATIONS)

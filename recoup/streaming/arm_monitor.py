@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from recoup.experiments.roster import since_enrolment
 from recoup.functions.numeric import percent, sum_or_zero
-from recoup.operators.joins import lookup
 from recoup.policy import CONTROL
-from recoup.schemas import LOAN, Schema
-from recoup.sources.event_log import BATCH, EventLog
+from recoup.schemas import ENROLMENTS, LOAN, RESPONSES, Schema
+from recoup.sources.event_log import EventLog
 from recoup.sources.keyed_table import KeyedTable
+from recoup.sources.workspace import materialized
 from recoup.streaming.feeds import FeedJob
 
 ARM_FIGURES: Schema = {
@@ -22,7 +22,7 @@ ARM_FIGURES: Schema = {
     "lift_pp": "double",
 }
 
-_COUNTED: Schema = {"response_id": "bigint", LOAN: "bigint", "responded_at": "timestamp_ntz", "arm": "string"}
+_RESPONSES: Schema = {name: RESPONSES[name] for name in ("response_id", LOAN, "responded_at")}
 
 
 class ArmMonitor(FeedJob):
@@ -37,30 +37,26 @@ class ArmMonitor(FeedJob):
     def __init__(self, spark: SparkSession, folder: str, enrolments: DataFrame):
         super().__init__(spark, folder)
         self.enrolments = enrolments
-        self.counted = EventLog(spark, self.path("responses"), _COUNTED, "response_id", "responded_at")
+        self.responses = EventLog(spark, self.path("responses"), _RESPONSES, "response_id", "responded_at")
+        self.responders = EventLog(spark, self.path("responders"), ENROLMENTS, LOAN, "enrolled_at")
         self.figures = KeyedTable(spark, self.path("figures"), ARM_FIGURES, keys=("arm",), max_change_sets=0)
         if self.figures.version() < 0:
             self._publish(enrolments.groupBy("arm").agg(F.count("*").alias("enrolled")), version=0)
 
     def prepare(self, responses: DataFrame) -> DataFrame:
-        return responses.select("response_id", LOAN, "responded_at")
+        return responses.select(*_RESPONSES)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.counted.add(since_enrolment(batch, self.enrolments, "responded_at"), batch_id)
-        fresh = self.counted.added_by(batch_id, days)
-        per_loan = fresh.groupBy(LOAN, "arm").agg(F.count("*").alias("count"), F.max("responded_at").alias("latest"))
-        earlier = self.counted.read().where(F.col(BATCH) < batch_id).select(LOAN)
-        returning = lookup(earlier, per_loan.select(LOAN), [LOAN], "left_semi").distinct()
-        increments = (
-            per_loan.join(returning.withColumn("returning", F.lit(True)), LOAN, "left")
-            .groupBy("arm")
-            .agg(
-                F.sum("count").alias("response_count"),
-                F.count_if(F.isnull("returning")).alias("responders"),
-                F.max("latest").alias("last_response_at"),
-            )
+        fresh = self.responses.added_by(batch_id, self.responses.add(batch, batch_id))
+        per_loan = (
+            since_enrolment(fresh, self.enrolments, "responded_at")
+            .groupBy(*ENROLMENTS)
+            .agg(F.count("*").alias("response_count"), F.max("responded_at").alias("last_response_at"))
         )
-        self._publish(increments, version=batch_id + 1)
+        with materialized(per_loan) as counted:
+            first_timers = self.responders.added_by(batch_id, self.responders.add(counted, batch_id))
+            increments = counted.unionByName(first_timers.withColumn("responders", F.lit(1)), allowMissingColumns=True)
+            self._publish(increments, version=batch_id + 1)
 
     def read(self) -> DataFrame:
         return self.figures.read()

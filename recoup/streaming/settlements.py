@@ -44,7 +44,7 @@ class SettlementTracker(FeedJob):
         return repayments.select(*self.ledger.schema).where("amount IS NOT NULL")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.ledger.add(since_enrolment(batch, self.enrolments, "paid_at"), batch_id)
+        days = self.ledger.add(since_enrolment(batch, self.enrolments, "paid_at"), batch_id, drawn_from=batch)
         if not days:
             return
         status = {"is_settled": F.col("surplus") >= 0, "first_settled_at": F.coalesce("settled_before", "covered_at")}

@@ -40,9 +40,9 @@ _LOAN_VALUES = {
 _HISTORY_VALUES = {
     "experiment_id": [1, 1, 1, 2, 3, 4],
     "sk_id_curr": [None] * 20 + [1] * 60 + list(range(2, 120)),
-    "arm": [*policy.ARMS] * 4 + ["control", "Treatment ", None],
+    "arm": [*policy.ARMS] * 4 + ["control", "Treatment ", "", None],
     "dpd_bucket": [*policy.BUCKETS] * 3 + ["DPD_91_PLUS", " Current", None],
-    "risk_tier": [*policy.TIERS] * 3 + ["low", None],
+    "risk_tier": [*policy.TIERS] * 3 + ["low", "", None],
     "strategy_channel": [*policy.CHANNELS, "sms", None],
     "strategy_window": [*policy.WINDOWS, None],
     "strategy_offer": [*policy.STANDARD_OFFERS.rates, 'Offer, "new"\nstyle', None],

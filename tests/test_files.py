@@ -1,6 +1,8 @@
 """CSV files must hand over every value, and deliveries must account for every line."""
 
+import csv
 import math
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -10,8 +12,9 @@ from recoup.experiments import queries as experiments
 from recoup.functions.numeric import without_nan
 from recoup.schemas import APPLICATIONS, BI_MASTER_COLUMNS, RESULTS, MissingColumnsError
 from recoup.sources import deliveries, files
+from recoup.sources.lines import read_lines
 from recoup.sources.tables import read_table
-from tests.support import application, assert_same, frame_of, query, rows, settings
+from tests.support import application, assert_same, frame_from, frame_of, query, rows, settings
 
 # Notes made up for the test, each of which breaks a careless CSV dialect.
 NOTES = [" wide ", 'say "no", twice', "back\\slash\\", '\\"', "one\ntwo\r\nthree", "#tag", "NA", "देय", "x" * 30_000]
@@ -31,17 +34,44 @@ def test_a_csv_round_trip_changes_nothing(spark, tmp_path):
     assert_same(files.read_by_name(spark, path, schema), frame)
 
 
-def test_nan_and_empty_text_are_written_as_empty_fields(spark, tmp_path):
+def test_nan_is_written_as_an_empty_field_and_empty_text_in_quotes(spark, tmp_path):
     frame = frame_of(spark, {"id": "int", "x": "double", "text": "string"}, [{"id": 1, "x": math.nan, "text": ""}])
-    assert rows(files.store_report(frame, str(tmp_path / "out"))) == [(1, None, None)]
-    assert [part.read_text() for part in (tmp_path / "out").glob("*.csv")] == ["id,x,text\n1,,\n"]
-
-
-@pytest.mark.parametrize("multiline", [True, False])
-def test_another_tools_csv_is_read_by_name(spark, tmp_path, multiline):
+    assert rows(files.store_report(frame, str(tmp_path / "out"))) == [(1, None, "")]
+    assert [part.read_text() for part in (tmp_path / "out").glob("*.csv")] == ['id,x,text\n1,,""\n']
+
+
+def test_any_mix_of_special_characters_survives_csv(spark, tmp_path):
+    texts = ["".join(letters) for size in range(4) for letters in product('",\\\r\n\t #\0\ufeff\u2028a', repeat=size)]
+    schema = {"first": "string", "id": "int", "last": "string"}
+    frame = frame_from(spark, schema, [(text, number, text) for number, text in enumerate(texts)])
+    assert_same(files.store_csv(frame, str(tmp_path / "out")), frame)
+
+
+@pytest.mark.parametrize(
+    ("notes", "line_end", "in_parallel"),
+    [
+        (["plain", '"a, ""b"""', ""], "\n", True),
+        (["plain", '"one\n""two""\n\n3,three"', '"\n"'], "\n", True),
+        (["plain", '"one\r\ntwo\nthree\rfour"'], "\r\n", True),
+        (["plain", 'a 5" nail', '"one\ntwo"'], "\n", False),
+    ],
+)
+def test_a_large_csv_file_is_read_in_parallel_unless_it_has_stray_quotes(spark, tmp_path, notes, line_end, in_parallel):
+    path, schema = tmp_path / "notes.csv", {"id": "int", "note": "string", "reply": "string"}
+    records = [f"{number},{note},{reply}" for number, (note, reply) in enumerate([*product(notes, notes)] * 30)]
+    path.write_bytes(line_end.join(["id,note,reply", *records, "", ""]).encode())
+    with path.open(newline="") as text:
+        wanted = [(int(row["id"]), row["note"] or None, row["reply"] or None) for row in csv.DictReader(text)]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}):
+        found = files.read_by_name(spark, str(path), schema)
+        assert rows(found) == wanted
+        assert (found.rdd.getNumPartitions() > 1) == in_parallel
+
+
+def test_another_tools_csv_is_read_by_name(spark, tmp_path):
     path = tmp_path / "results.csv"
     path.write_text('remark,responded,SK_ID_CURR,urgency_flag,dti\n"a, b",1.0,7,True,inf\n,NA,8,False,NaN\n')
-    found = files.read_by_name(spark, str(path), RESULTS, required=["responded"], multiline=multiline)
+    found = files.read_by_name(spark, str(path), RESULTS, required=["responded"])
     assert found.columns == ["sk_id_curr", "dti", "urgency_flag", "responded"]
     assert rows(found) == [(7, math.inf, True, 1), (8, None, False, None)]
 
@@ -58,7 +88,7 @@ def test_faults_in_an_input_table_are_named(spark, tmp_path):
 
 
 def test_the_bi_export_keeps_every_record_and_skips_absent_columns(spark, awkward_dir, tmp_path):
-    history = without_nan(read_table(spark, awkward_dir, "ab_history"))
+    history = without_nan(read_table(spark, awkward_dir, "ab_history")).replace("", None)
     experiments.bi_master_export(spark, awkward_dir, str(tmp_path))
     exported = experiments.bi_master_export(spark, awkward_dir, str(tmp_path))
     assert len(exported.columns) == 20
@@ -66,12 +96,12 @@ def test_the_bi_export_keeps_every_record_and_skips_absent_columns(spark, awkwar
 
 
 def test_files_split_into_blocks_keep_their_line_numbers(spark, small_dir, tmp_path):
-    lines = query(small_dir, "SELECT * FROM intake_lines ORDER BY file_name, line_no")
+    lines = query(small_dir, "SELECT * REPLACE (line_no::BIGINT AS line_no) FROM intake_lines ORDER BY ALL")
     for name, _, text in rows(lines, ordered=True):
         with Path(tmp_path, name).open("a", encoding="utf-8") as delivery:
             print(text, file=delivery)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"}):
-        assert_same(deliveries.read_delivered_lines(spark, str(tmp_path)), lines)
+        assert_same(read_lines(spark, str(tmp_path)), lines)
 
 
 def test_every_delivered_line_is_accepted_or_set_aside_with_a_reason(spark, tmp_path):
@@ -85,7 +115,7 @@ def test_every_delivered_line_is_accepted_or_set_aside_with_a_reason(spark, tmp_
     (tmp_path / "in").mkdir()
     for name, texts in delivered.items():
         (tmp_path / "in" / name).write_text("\r\n".join(texts))
-    intake = deliveries.take_in(deliveries.read_delivered_lines(spark, str(tmp_path / "in")), str(tmp_path / "out"))
+    intake = deliveries.take_in(read_lines(spark, str(tmp_path / "in")), str(tmp_path / "out"))
     assert rows(intake.quarantine.select("file_name", "line_no", "reason")) == [
         ("1.csv", 3, "the line is blank"),
         ("1.csv", 4, "2 fields, not 15"),
