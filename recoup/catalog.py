@@ -13,7 +13,7 @@ from recoup.portfolio import queries as portfolio
 from recoup.sources import queries as sources
 from recoup.streaming.allocation import AdaptiveAllocation
 from recoup.streaming.arm_monitor import ArmMonitor
-from recoup.streaming.contact_feed import ChannelWindows, ContactIngest
+from recoup.streaming.contact_feed import ChannelWindows, ContactIngest, FloodAlerts
 from recoup.streaming.feeds import FeedJob
 from recoup.streaming.follow_ups import UnansweredContacts
 from recoup.streaming.offer_upsert import OfferUpsert
@@ -30,6 +30,7 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
 STREAMING_JOBS: dict[str, type[FeedJob]] = {
     "contact_ingest": ContactIngest,
     "channel_windows": ChannelWindows,
+    "flood_alerts": FloodAlerts,
     "arm_monitor": ArmMonitor,
     "offer_upsert": OfferUpsert,
     "settlement_tracker": SettlementTracker,

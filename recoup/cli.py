@@ -44,6 +44,7 @@ _OPTIONS = {
     "--results": {"help": "CSV or Parquet results table"},
     "--updates": {"help": "CSV or Parquet batch of new, changed and deleted loans"},
     "--repayments": {"help": "CSV or Parquet load of the payment ledger"},
+    "--export": {"action": "store_true", "help": "also write the current rows as the plain table current.parquet"},
     "--feeds": {"help": "folder in which each feed's Parquet files land, in a folder named like its table"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'; otherwise stop once caught up"},
     "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "most files per feed and micro-batch"},
@@ -94,9 +95,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_readout, "--out", "--results --format")
     add(_sql, "statement --results", "--out")
     add(_job, "job --data --out")
-    add(_refresh, "--applications --updates --out")
-    add(_restate, "--repayments --enrolments --out")
-    add(_stream, "stream --feeds --out", "--data --every --files-per-batch")
+    add(_refresh, "--applications --updates --out", "--export")
+    add(_restate, "--repayments --enrolments --out", "--export")
+    add(_stream, "stream --feeds --out", "--data --every --files-per-batch --export")
     commands.add_parser("list", help="Name the batch and streaming jobs.").set_defaults(command=None)
     return parser
 
@@ -159,7 +160,7 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
     portfolio = StoredPortfolio(spark, options.out)
     portfolio.start_from(files.read_by_name(spark, options.applications, schemas.APPLICATIONS))
     portfolio.apply(files.read_by_name(spark, options.updates, LOAN_STATES))
-    log.info("The portfolio holds %d loans", portfolio.read().count())
+    log.info("The portfolio holds %d loans", _exported(portfolio.read(), options).count())
 
 
 def _restate(spark: SparkSession, options: Namespace) -> None:
@@ -167,7 +168,7 @@ def _restate(spark: SparkSession, options: Namespace) -> None:
     recovery = DailyRecovery(spark, options.out)
     repayments = files.read_by_name(spark, options.repayments, recovery.ledger.schema)
     recovery.load(repayments, files.read_by_name(spark, options.enrolments, schemas.ENROLMENTS))
-    log_report("Daily recovery", recovery.read().orderBy("paid_on", "arm", ascending=False))
+    log_report("Daily recovery", _exported(recovery.read(), options).orderBy("paid_on", "arm", ascending=False))
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -177,7 +178,11 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
         raise ValueError(f"{options.stream} needs --data, a folder with: {', '.join(job_type.fixed_tables)}")
     job = job_type(spark, options.out, *read_tables(spark, options.data, *job_type.fixed_tables))
     job.start(*job.open_feeds(options.feeds, options.files_per_batch), every=options.every).awaitTermination()
-    log_report(options.stream, job.read())
+    log_report(options.stream, _exported(job.read(), options))
+
+
+def _exported(table: DataFrame, options: Namespace) -> DataFrame:
+    return files.store_parquet(table, filesystem.join(options.out, "current.parquet")) if options.export else table
 
 
 def _folder(options: Namespace) -> RunFolder:

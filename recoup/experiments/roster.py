@@ -39,7 +39,7 @@ class StoredRoster:
     def start_from(self, enrolments: DataFrame, profiles: DataFrame) -> None:
         """Store the existing enrolments with their buckets, unless there is a roster already."""
         enrolled = enrolments.join(profiles.select(LOAN, "dpd_bucket"), LOAN, "left")
-        self.table.merge(enrolled.withColumn("is_new", F.lit(False)), version=0)
+        self.table.replace(enrolled.withColumn("is_new", F.lit(False)), version=0)
 
     def top_up(self, profiles: DataFrame, fraction: float = 0.5, seed: int = SEED) -> int:
         """Split the borrowers whom the roster lacks exactly within their buckets. Returns how many joined."""

@@ -44,9 +44,10 @@ def cluster_borrowers(profiles: DataFrame, clusters: int = 6, seed: int = SEED)
 
     # Distances don't depend on the origin, so the traits need scaling but no centring.
     features = array_to_vector(F.array(*_scaled(map(F.col, TRAITS), scales))).alias("features")
-    if count:
+    if any(scales):
         labelled = _fit(complete, features, count, clusters, seed).transform(complete.select("*", features))
     else:
+        # k-means needs two borrowers who differ.
         labelled = complete.withColumn("label", F.lit(0))
 
     found = labelled.groupBy("label").agg(F.count("*"), *map(F.avg, TRAITS)).collect()

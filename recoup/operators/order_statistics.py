@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from recoup.functions.labels import constant
 from recoup.functions.numeric import double_sql, nan_as_null
 
-BINS_PER_DOUBLING = 64
+# In the first pass, each bin is this much wider than the one before, so any scale is covered.
+BIN_GROWTH = 0.01
 BINS_PER_PASS = 16_384
 
 
@@ -52,8 +53,8 @@ def values_at_ranks(
 
     Null and NaN are skipped, and a column without values gets an empty list.
     """
-    magnitude = f"rint(log2(abs(value)) * {BINS_PER_DOUBLING})"
-    histograms = _histograms(_stack(frame, columns), "position", "signum(value)", magnitude)
+    magnitude = f"rint(ln(abs(value)) * {1 / BIN_GROWTH}D)"
+    histograms = _histograms(_stack(frame, columns), "position", "value < 0", magnitude)
     searches = [
         _narrow(columns[position], bins, rank)
         for position, bins in histograms.items()

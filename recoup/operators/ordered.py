@@ -124,6 +124,11 @@ class OrderedGroups:
     cuts: DataFrame | None = None
     cut_count: int = 0
 
+    @classmethod
+    def whole(cls, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+        """Groups that are known to be small, and so are not cut."""
+        return cls(keys, order, HotKeys(keys))
+
     @classmethod
     def sampled_from(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Choose cuts from a bounded sample of ``frame``. Without ``keys`` the table is one group.
@@ -154,7 +159,7 @@ class OrderedGroups:
 
         The groups that were not cut are shuffled once for the whole step and get plain windows.
         """
-        whole = OrderedGroups(self.keys, self.order, HotKeys(self.keys))
+        whole = self.whole(self.keys, self.order)
         return self.cut_groups.apart(facts, lambda rows: step(rows, whole), lambda rows: step(rows, self), dimension)
 
     def scan(self, frame: DataFrame, scans: Mapping[str, Scan], summarize: DataFrame | None = None) -> DataFrame:
@@ -198,13 +203,17 @@ class OrderedGroups:
         return searched.drop("_cuts", "_position")
 
 
-def cumulate(frame: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def cumulate(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Sequence[str], few_values: bool = False
+) -> DataFrame:
     """One row per group and distinct ``order`` value, with each measure's sum at that value.
 
     ``<measure>_so_far`` adds the group's lower values, and ``<measure>_total`` all of them. Ties
-    collapse before the shuffle, so it does no harm if most rows share one value.
+    collapse before the shuffle, so it does no harm if most rows share one value. A caller that has
+    checked that ``order`` takes ``few_values`` is spared the sample.
     """
     points = frame.groupBy(*keys, *order).agg(*(F.sum(name).alias(name) for name in measures))
     scans = {f"{name}_so_far": RunningSum(name) for name in measures}
     scans |= {f"{name}_total": GroupSum(name) for name in measures}
-    return OrderedGroups.sampled_from(frame, keys, order).scan(points, scans, summarize=frame)
+    groups = OrderedGroups.whole(keys, order) if few_values else OrderedGroups.sampled_from(frame, keys, order)
+    return groups.scan(points, scans, summarize=frame)

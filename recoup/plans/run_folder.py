@@ -63,6 +63,11 @@ class RunFolder:
     def results(self) -> StageTable:
         return self._table("results", schemas.RESULTS, "experiment")
 
+    @property
+    def settings(self) -> str:
+        """The file that says how the last whole run was started."""
+        return filesystem.join(self.root, "settings.json")
+
     def report(self, name: str) -> str:
         return filesystem.join(self.root, "reports", f"{name}.csv")
 

@@ -1,7 +1,8 @@
 """Whole runs: the stages in order, stopping at the first failure and able to resume there."""
 
+import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,8 @@ def run_experiment(
 ) -> list[str]:
     """Profile, offer, split into arms and read out. Returns the names of the stages that ran.
 
-    With ``resume``, the run starts at its first unfinished stage, trusting that no input has changed.
+    With ``resume``, the run starts at its first unfinished stage. It must be given the settings that it was
+    started with, and trusts that the content of its inputs is the same.
     """
     steps = [
         *_offer_stages(spark, portfolio, run),
@@ -55,6 +57,7 @@ def run_experiment(
             partial(stages.readout_stage, spark, run),
         ),
     ]
+    _fix_settings(spark, run, portfolio, {"fraction": fraction, "seed": seed}, resume)
     return _run_stages(spark, steps, resume)
 
 
@@ -72,9 +75,25 @@ def run_observation(
         _Stage("observation", [run.results.path], partial(stages.observation_stage, spark, run, enrolments, responses)),
         _Stage("summary", [run.report(stages.ARM_SUMMARY)], partial(stages.summary_stage, spark, run)),
     ]
+    _fix_settings(spark, run, portfolio, "from the roster", resume)
     return _run_stages(spark, steps, resume)
 
 
+def _fix_settings(spark: SparkSession, run: RunFolder, portfolio: Portfolio, arms: object, resume: bool) -> None:
+    """Note a new run's settings in its folder, or make sure that a resumed one doesn't mix two sets of them."""
+    settings = {
+        "applications": portfolio.applications_path,
+        "thresholds": asdict(stages.read_thresholds(spark, portfolio.risk_config)),
+        "arms": arms,
+        "offers": asdict(portfolio.policy),
+    }
+    text = json.dumps(settings, indent=2, sort_keys=True)
+    if not (resume and filesystem.exists(spark, run.settings)):
+        filesystem.write_text(spark, run.settings, text)
+    elif filesystem.read_text(spark, run.settings) != text:
+        raise ValueError(f"the run can't be resumed with other settings than those in {run.settings}")
+
+
 def _run_stages(spark: SparkSession, steps: Sequence[_Stage], resume: bool) -> list[str]:
     skipped = _finished_stages(spark, steps) if resume else 0
     for step in steps[:skipped]:

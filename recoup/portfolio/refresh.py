@@ -54,7 +54,7 @@ class StoredPortfolio:
 
     def start_from(self, applications: DataFrame) -> None:
         """Write the starting table, unless there is one already."""
-        self.table.merge(original_states(applications), version=0)
+        self.table.replace(original_states(applications), version=0)
 
     def apply(self, updates: DataFrame) -> None:
         self.table.merge(winning_updates(updates))
@@ -90,7 +90,7 @@ class StoredPlans:
 
     def start_from(self, plans: DataFrame) -> None:
         """Write the starting table, unless there is one already."""
-        self.table.merge(plans.withColumn(DELETED, F.lit(False)), version=0)
+        self.table.replace(plans.withColumn(DELETED, F.lit(False)), version=0)
 
     def apply(self, changes: DataFrame) -> None:
         """Take over the output of ``plan_changes``."""

@@ -1,5 +1,7 @@
 """What-if studies: the whole portfolio under other risk cut-offs and other offer matrices."""
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -12,7 +14,6 @@ from recoup.operators.joins import lookup, measured, null_safe_join
 from recoup.operators.ordered import cumulate
 from recoup.policy import BUCKETS, HIGH, LOW, MEDIUM, SEGMENT, STANDARD_OFFERS, TIERS, Offer, OfferPolicy
 from recoup.portfolio.offers import expected_recovery, offer_for, rates_of
-from recoup.sources.workspace import materialize
 
 LOW_MIN = "low_min_ext_score"
 HIGH_MAX = "high_max_ext_score"
@@ -49,13 +50,16 @@ def tier_moves(profiles: DataFrame, checked_configs: DataFrame) -> DataFrame:
     cutoffs = checked_configs.where("rejection IS NULL").withColumn("score", F.explode(F.array(HIGH_MAX, LOW_MIN)))
     scored = F.isnotnull("ext_score_avg")
     counted = {tier: scored & (F.col("risk_tier") == tier) for tier in TIERS} | {"unscored": ~scored}
+    # With few cut-offs, scores are reduced to them before the shuffle. The result is the same either way.
+    levels = [row.score for row in cutoffs.select("score").distinct().take(MAX_INLINED_CUTOFFS + 1)]
+    few = len(levels) <= MAX_INLINED_CUTOFFS
     points = (
-        profiles.groupBy(_score_level(cutoffs).alias("score"))
+        profiles.groupBy((_highest_reached(levels) if few else F.col("ext_score_avg")).alias("score"))
         .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
         .unionByName(cutoffs.select("score"), allowMissingColumns=True)
         .fillna(0, list(counted))
     )
-    axis = measured(cumulate(materialize(points), [], ["score"], list(counted)))
+    axis = measured(cumulate(points, [], ["score"], list(counted), few_values=few))
 
     moves = []
     for tier in TIERS:
@@ -72,14 +76,7 @@ def tier_moves(profiles: DataFrame, checked_configs: DataFrame) -> DataFrame:
     return per_config.select(*config, F.inline("moves")).where("borrowers > 0")
 
 
-def _score_level(cutoffs: DataFrame) -> Column:
-    """The highest cut-off that a score reaches, so that counts shrink before the shuffle.
-
-    With too many cut-offs for an expression, the score itself serves, which gives the same result.
-    """
-    levels = [row.score for row in cutoffs.select("score").distinct().limit(MAX_INLINED_CUTOFFS + 1).collect()]
-    if len(levels) > MAX_INLINED_CUTOFFS:
-        return F.col("ext_score_avg")
+def _highest_reached(levels: Sequence[float]) -> Column:
     descending = map(double_sql, sorted({*levels, float("-inf")}, reverse=True))
     branches = " ".join(f"WHEN ext_score_avg >= {level} THEN {level}" for level in descending)
     return F.expr(f"CASE {branches} END")

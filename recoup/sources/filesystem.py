@@ -2,6 +2,7 @@
 
 import posixpath
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -54,11 +55,15 @@ def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     if not system.exists(location):
         raise FileNotFoundError(f"no such file: {path}")
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode("utf-8")
-    finally:
-        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(text.encode("utf-8"))
 
 
 class ScratchFolder:

@@ -27,10 +27,10 @@ class _Commit(NamedTuple):
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Every merge writes one new folder and touches no other, so a stop leaves the last state readable.
+    """Every write adds a folder and touches no other, so a stop leaves the last state readable.
 
-    That folder holds only the changed keys, so a merge costs as much as its batch. Once there are
-    ``max_change_sets`` of them, the next merge folds them into a new snapshot; 0 suits a table of a few rows.
+    A merge writes only the changed keys, and so costs as much as its batch. Once there are more than
+    ``max_change_sets`` such folders, they are folded into a new snapshot.
 
     Of a key's rows, the greatest in ``order`` wins, and then the one merged last. If the schema has an
     ``is_deleted`` column, a winner with that flag removes the key.
@@ -44,39 +44,47 @@ class KeyedTable:
     max_change_sets: int = 16
 
     def version(self) -> int:
-        """The number of the last finished merge, -1 if there was none."""
+        """The number of the last finished write, -1 if there was none."""
         commits = self._live_commits()
         return commits[-1].version if commits else -1
 
     def read(self) -> DataFrame:
         """The current row of every key that is not deleted."""
-        rows = self._resolve([self._read_commit(commit) for commit in self._live_commits()])
+        rows = self._winners()
         return rows.where(~F.col(DELETED)).drop(DELETED) if DELETED in self.schema else rows
 
+    def replace(self, rows: DataFrame, version: int) -> None:
+        """Make ``rows`` the whole table. Nothing happens if ``version``, such as a batch id, is already in."""
+        if version > self.version():
+            self._write(rows, _Commit(version, _SNAPSHOT))
+
     def merge(self, changes: DataFrame, version: int | None = None) -> None:
-        """Apply at most one row per key. Nothing happens if ``version``, such as a batch id, is already in."""
+        """Apply at most one row per key. Nothing happens if ``version`` is already in."""
         commits = self._live_commits()
         latest = commits[-1].version if commits else -1
         version = latest + 1 if version is None else version
         if version <= latest:
             return
-        changes = conform(changes, self.schema)
-        if 0 < len(commits) <= self.max_change_sets:
-            write_parquet(changes, self._folder(_Commit(version, _CHANGES)))
-            return
-        snapshot = self._resolve([*map(self._read_commit, commits), changes])
-        if DELETED in self.schema and not self.order:
-            # Only an ordered table must remember a deletion, to refuse older rows that arrive after it.
-            snapshot = snapshot.where(~F.col(DELETED))
-        write_parquet(snapshot, self._folder(_Commit(version, _SNAPSHOT)))
+        self._write(changes, _Commit(version, _CHANGES if commits else _SNAPSHOT))
+        if len(commits) > self.max_change_sets:
+            rows = self._winners()
+            if DELETED in self.schema and not self.order:
+                # Only an ordered table must remember a deletion, to refuse older rows that arrive after it.
+                rows = rows.where(~F.col(DELETED))
+            self._write(rows, _Commit(version, _SNAPSHOT))
 
     def superseded_folders(self) -> list[str]:
         """The folders before the current snapshot, which a retention job may remove once nobody reads them."""
         live = self._live_commits()
-        return [self._folder(commit) for commit in self._all_commits() if live and commit.version < live[0].version]
+        return [self._folder(commit) for commit in self._all_commits() if live and commit < live[0]]
 
-    def _resolve(self, layers: list[DataFrame]) -> DataFrame:
-        """Lay change sets over a snapshot. Only the keys that they touch are aggregated."""
+    def _write(self, rows: DataFrame, commit: _Commit) -> None:
+        write_parquet(conform(rows, self.schema), self._folder(commit))
+
+    def _winners(self) -> DataFrame:
+        """The change sets laid over the snapshot. Only the keys that they touch are aggregated."""
+        reader = self.spark.read.schema(ddl(self.schema))
+        layers = [reader.parquet(self._folder(commit)) for commit in self._live_commits()]
         if len(layers) <= 1:
             return layers[0] if layers else empty_frame(self.spark, self.schema)
         snapshot, *change_sets = (layer.withColumn("_layer", F.lit(index)) for index, layer in enumerate(layers))
@@ -101,8 +109,5 @@ class KeyedTable:
                     break
         return live
 
-    def _read_commit(self, commit: _Commit) -> DataFrame:
-        return self.spark.read.schema(ddl(self.schema)).parquet(self._folder(commit))
-
     def _folder(self, commit: _Commit) -> str:
         return filesystem.join(self.path, f"{commit.version:010d}-{commit.kind}")

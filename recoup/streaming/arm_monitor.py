@@ -39,7 +39,7 @@ class ArmMonitor(FeedJob):
         self.enrolments = enrolments
         self.responses = EventLog(spark, self.path("responses"), _RESPONSES, "response_id", "responded_at")
         self.responders = EventLog(spark, self.path("responders"), ENROLMENTS, LOAN, "enrolled_at")
-        self.figures = KeyedTable(spark, self.path("figures"), ARM_FIGURES, keys=("arm",), max_change_sets=0)
+        self.figures = KeyedTable(spark, self.path("figures"), ARM_FIGURES, keys=("arm",))
         if self.figures.version() < 0:
             self._publish(enrolments.groupBy("arm").agg(F.count("*").alias("enrolled")), version=0)
 
@@ -76,4 +76,4 @@ class ArmMonitor(FeedJob):
             .withColumn("response_rate_pct", percent("responders", "enrolled"))
             .withColumn("lift_pp", rate - control_rate)
         )
-        self.figures.merge(figures, version)
+        self.figures.replace(figures, version)

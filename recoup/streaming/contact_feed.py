@@ -1,4 +1,4 @@
-"""Jobs on the contact feed alone: landing it, and watching each channel hour by hour."""
+"""Jobs on the contact feed alone: landing it, watching each channel hour by hour, and catching retry loops."""
 
 from datetime import timedelta
 
@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from recoup.concurrency import side_by_side
 from recoup.functions.labels import channel_group, tidy_label
 from recoup.functions.numeric import sum_or_zero
-from recoup.functions.times import day_of, hour_of, interval
-from recoup.policy import CHANNELS, FAILED, REACHED
+from recoup.functions.times import as_instant, day_of, hour_of, interval
+from recoup.policy import CHANNELS, CONTACT_CAP, FAILED, REACHED
 from recoup.schemas import CONTACT_ATTEMPTS, LOAN, MONEY, Schema
 from recoup.sources.event_log import EventLog
 from recoup.sources.keyed_table import KeyedTable
+from recoup.sources.workspace import materialized
 from recoup.streaming.feeds import FeedJob
 
 LATE_AFTER = timedelta(hours=1)
@@ -38,6 +39,14 @@ CHANNEL_HOURS: Schema = {
     "contact_cost": MONEY,
 }
 
+FLOODS: Schema = {
+    LOAN: "bigint",
+    "logged_on": "date",
+    "log_rows": "bigint",
+    "first_logged_at": "timestamp_ntz",
+    "last_logged_at": "timestamp_ntz",
+}
+
 _HOUR = ("hour_start", "channel")
 
 
@@ -86,7 +95,7 @@ class ChannelWindows(FeedJob):
         used = ("attempt_id", "attempted_at", "channel", "outcome", "cost_amt")
         schema = {name: CONTACT_ATTEMPTS[name] for name in used}
         self.seen = EventLog(spark, self.path("attempts"), schema, "attempt_id", "attempted_at")
-        self.hours = KeyedTable(spark, self.path("hours"), CHANNEL_HOURS, keys=_HOUR, max_change_sets=0)
+        self.hours = KeyedTable(spark, self.path("hours"), CHANNEL_HOURS, keys=_HOUR)
 
     def prepare(self, attempts: DataFrame) -> DataFrame:
         return attempts.select(*self.seen.schema).withColumn("channel", channel_group("channel"))
@@ -101,7 +110,45 @@ class ChannelWindows(FeedJob):
             F.col("cost_amt").alias("contact_cost"),
         )
         sums = (sum_or_zero(name).alias(name) for name in CHANNEL_HOURS if name not in _HOUR)
-        self.hours.merge(self.read().unionByName(fresh).groupBy(*_HOUR).agg(*sums), version=batch_id)
+        self.hours.replace(self.read().unionByName(fresh).groupBy(*_HOUR).agg(*sums), version=batch_id)
 
     def read(self) -> DataFrame:
         return self.hours.read()
+
+
+class FloodAlerts(FeedJob):
+    """Lists a loan as soon as one day's log holds more rows for it than a whole week's contact cap allows.
+
+    That is the mark of a retry loop, whether it dials again or only reports again, so repeats count. Time is
+    told by ``logged_at``, in which the feed is ordered; rows may be out of that order by ``disorder``.
+    """
+
+    feeds = ("contact_attempts",)
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, folder: str, disorder: str = "2 days"):
+        super().__init__(spark, folder)
+        self.disorder = disorder
+        self.alerts = KeyedTable(spark, self.path("alerts"), FLOODS, keys=(LOAN, "logged_on"))
+
+    def prepare(self, attempts: DataFrame) -> DataFrame:
+        return (
+            attempts.dropna(subset=LOAN)
+            .withColumn("arrival", as_instant("logged_at"))
+            .withWatermark("arrival", self.disorder)
+            .groupBy(LOAN, F.window("arrival", "1 day"))
+            .agg(
+                F.count("*").alias("log_rows"),
+                F.min("logged_at").alias("first_logged_at"),
+                F.max("logged_at").alias("last_logged_at"),
+            )
+            .where(F.col("log_rows") > CONTACT_CAP)
+        )
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        # Spark saves its state as the batch is read, so even a replayed one is read, and exactly once.
+        with materialized(batch.withColumn("logged_on", day_of("first_logged_at"))) as raised:
+            self.alerts.merge(raised, version=batch_id)
+
+    def read(self) -> DataFrame:
+        return self.alerts.read()

@@ -9,7 +9,6 @@ from recoup.catalog import BATCH_JOBS, STREAMING_JOBS
 from recoup.cli import main
 from recoup.definitions import definition
 from recoup.plans.run_folder import RunFolder
-from recoup.portfolio.refresh import StoredPortfolio
 from recoup.schemas import APPLICATIONS
 from recoup.sources import files
 from recoup.sources.tables import TABLES, read_table, table_path
@@ -55,8 +54,8 @@ def test_raw_deliveries_are_profiled(spark, recoup, tmp_path):
 def test_incremental_loads_take_csv(spark, recoup, small_dir, tmp_path, job_log):
     for name in ("application_updates", "repayments"):
         files.write_csv(read_table(spark, small_dir, name), str(tmp_path / name))
-    assert recoup("refresh --applications {applications} --updates {out}/application_updates --out {out}/loans") == 0
-    stored = StoredPortfolio(spark, str(tmp_path / "loans")).read()
+    assert recoup("refresh --applications {applications} --updates {out}/application_updates --out {out} --export") == 0
+    stored = spark.read.parquet(str(tmp_path / "current.parquet"))
     assert_same(stored, query(small_dir, definition("refreshed_portfolio")))
     assert recoup("restate --repayments {out}/repayments --enrolments {enrolments} --out {out}/daily") == 0
     assert "late_amount" in job_log.text

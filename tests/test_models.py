@@ -4,12 +4,13 @@ import numpy as np
 import pytest
 
 from recoup.definitions import definition
-from recoup.models import offer_matrix, predictions
+from recoup.models import clusters, offer_matrix, predictions
 from recoup.models import queries as models
 from recoup.models.training import RateModel
+from recoup.portfolio.queries import current_profiles
 from recoup.schemas import EXPERIMENT_HISTORY
 from recoup.sources.tables import read_table
-from tests.support import assert_same, frame_of, query, rows
+from tests.support import application, assert_same, frame_of, query, rows, write_tables
 
 PROFILES = definition("borrower_profiles")
 
@@ -98,6 +99,16 @@ def test_there_is_nothing_to_learn_from_empty_tables(spark, empty_dir, job):
     assert rows(job(spark, empty_dir)) == []
 
 
+def test_borrowers_who_are_all_alike_form_one_cluster(spark, tmp_path):
+    data_dir = write_tables(tmp_path, applications=[application(1), application(2)])
+    assert rows(models.borrower_clusters(spark, data_dir)) == [(1, True, 0, 0.0), (2, True, 0, 0.0)]
+
+
+def test_clusters_do_not_depend_on_the_layout_of_the_rows(spark, small_dir):
+    profiles = current_profiles(spark, small_dir)
+    assert_same(*(clusters.cluster_borrowers(each).members for each in (profiles, profiles.repartition(3))))
+
+
 def test_clusters_are_tight_and_their_distances_exact(spark, medium_dir, tmp_path):
     members = models.borrower_clusters(spark, medium_dir, str(tmp_path)).toArrow().sort_by("sk_id_curr").to_pandas()
     profiles = query(medium_dir, f"FROM ({PROFILES}) ORDER BY sk_id_curr").to_pandas()

@@ -37,6 +37,8 @@ def test_a_run_from_csv_to_reports_and_a_rerun_of_its_stale_stages(spark, small_
     assert_same(exported, run.results.read(spark).select(*exported.column_names))
 
     assert runs.run_experiment(spark, portfolio, run, responses, resume=True) == []
+    with pytest.raises(ValueError, match="other settings"):
+        runs.run_experiment(spark, portfolio, run, responses, seed=1, resume=True)
     stages.offer_stage(spark, run)
     assert runs.run_experiment(spark, portfolio, run, responses, resume=True) == ["experiment", "readout"]
     assert_same(files.read_by_name(spark, run.report(stages.BI_MASTER), schemas.RESULTS, required=()), exported)
@@ -90,3 +92,8 @@ def test_rejected_configs_are_reported_and_do_not_stop_the_others(spark, awkward
     assert rows(moves.groupBy("config_name").sum("borrowers")) == [(f"config {n}", LOANS) for n in range(4)]
     for reason in ("no object", "unknown key", "not numeric", "wrong order"):
         assert reason in job_log.text
+
+
+def test_very_many_configs_give_the_same_moves(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("recoup.portfolio.tuning.MAX_INLINED_CUTOFFS", 2)
+    assert_same(risk_tier_configured(spark, awkward_dir), query(awkward_dir, definition("risk_tier_configured")))

@@ -36,7 +36,7 @@ def test_the_newest_row_of_a_key_wins_in_any_order(spark, tmp_path, max_change_s
     for batch in batches:
         table.merge(frame_from(spark, ENTRIES, batch))
     assert rows(table.read()) == [(None, 6), (1, 5), (3, 8), (4, 1)]
-    assert len(table.superseded_folders()) == {0: 3, 1: 2, 16: 0}[max_change_sets]
+    assert len(table.superseded_folders()) == {0: 6, 1: 3, 16: 0}[max_change_sets]
 
 
 def test_a_failed_merge_leaves_the_last_state_and_a_repeated_one_is_skipped(spark, tmp_path):

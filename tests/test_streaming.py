@@ -14,7 +14,7 @@ from recoup.sources.keyed_table import KeyedTable
 from recoup.sources.tables import TABLES
 from recoup.streaming.allocation import AdaptiveAllocation
 from recoup.streaming.arm_monitor import ArmMonitor
-from recoup.streaming.contact_feed import ChannelWindows, ContactIngest
+from recoup.streaming.contact_feed import ChannelWindows, ContactIngest, FloodAlerts
 from recoup.streaming.follow_ups import UnansweredContacts
 from recoup.streaming.offer_upsert import OfferUpsert
 from recoup.streaming.settlements import SettlementTracker
@@ -60,17 +60,25 @@ def test_attempts_land_once_or_go_to_the_quarantine(spark, tmp_path):
 def test_a_batch_that_failed_half_way_counts_once(spark, tmp_path, monkeypatch, table_was_written):
     def fail(*arguments, **options):
         if table_was_written:
-            merge(*arguments, **options)
+            write(*arguments, **options)
         raise OSError("power cut")
 
-    job, merge = ChannelWindows(spark, str(tmp_path)), KeyedTable.merge
+    job, write = ChannelWindows(spark, str(tmp_path)), KeyedTable.replace
     deliver(job, contact_attempts=[attempt(1, 1, 26.5), attempt(2, 1, 27, channel=None, cost_amt=None)])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(KeyedTable, "merge", fail)
+        patch.setattr(KeyedTable, "replace", fail)
         deliver(job, contact_attempts=[attempt(1, 1, 26.5), attempt(3, None, 26, outcome="failed")])
     assert rows(deliver(job)) == [(at(26), "CALL", 2, 1, 1, 4), (at(27), "OTHER", 1, 1, 0, 0)]
 
 
+def test_a_flood_is_counted_across_restarts_by_the_wall_clock_day(spark, tmp_path):
+    def alerts(hours):
+        return rows(deliver(FloodAlerts(spark, str(tmp_path)), contact_attempts=[attempt(h, 1, h) for h in hours]))
+
+    assert alerts(range(17, 31)) == []
+    assert alerts([47, 47, 48]) == [(1, at(24).date(), 9, at(24), at(47))]
+
+
 def test_arm_figures_are_published_after_each_batch(spark, tmp_path):
     arms = {1: "Control", 2: "Control", 3: "Treatment", 4: "Holdout"}
     enrolments = frame_from(spark, ENROLMENTS, [(loan, arm, at(10)) for loan, arm in arms.items()])
