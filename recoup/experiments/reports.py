@@ -154,14 +154,16 @@ def significance(tally: Tally) -> DataFrame:
 def pareto(tally: Tally) -> DataFrame:
     """Treatment's segments from most to least recovered, with the running sum of the shares as shown."""
     ranking = [F.desc("amount_recovered"), *SEGMENT]
-    share = percent("amount_recovered", F.sum("amount_recovered").over(Window.partitionBy()))
-    shares_so_far = F.sum("recovery_share_pct").over(Window.orderBy(*ranking))
+    arm = Window.partitionBy("arm")
+    share = percent("amount_recovered", F.sum("amount_recovered").over(arm))
+    shares_so_far = F.sum("recovery_share_pct").over(arm.orderBy(*ranking))
     return (
         tally.treatment()
-        .by(*SEGMENT)
+        .by("arm", *SEGMENT)
         .dropna(subset=SEGMENT)
-        .select(*SEGMENT, "borrowers", "amount_recovered", round_half_even(share, 2).alias("recovery_share_pct"))
+        .withColumn("recovery_share_pct", round_half_even(share, 2))
         .withColumn("cumulative_pct", round_half_even(shares_so_far, 2))
+        .select(*SEGMENT, "borrowers", "amount_recovered", "recovery_share_pct", "cumulative_pct")
         .orderBy(*ranking)
     )
 

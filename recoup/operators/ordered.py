@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from recoup.functions.numeric import ColumnOrName, zero_if_null
 from recoup.operators.joins import null_safe_join
-from recoup.operators.skew import SAMPLES_PER_PIECE, HotKeys, key_hash, piece_sample
+from recoup.operators.skew import SAMPLES_PER_PIECE, HotKeys, key_hash_sql, piece_sample
 
 _SLICE = "_slice"
 
@@ -136,7 +136,8 @@ class OrderedGroups:
         The cuts affect only how work is spread, so ``frame`` may be any cheap table whose keys and
         order values have the types and roughly the spread of the rows to be scanned.
         """
-        sample = piece_sample(frame.select(key_hash(keys).alias("hash"), F.struct(*keys, *order).alias("position")))
+        hash_sql = key_hash_sql(frame, keys)
+        sample = piece_sample(frame.select(F.expr(hash_sql).alias("hash"), F.struct(*keys, *order).alias("position")))
         piece_ends = f"filter(array_sort(collect_list(position)), (position, i) -> (i + 1) % {SAMPLES_PER_PIECE} = 0)"
         chosen = (
             sample.groupBy("hash")
@@ -147,7 +148,8 @@ class OrderedGroups:
         # The cuts are fetched so that every later read sees the same ones. Without the schema, times would get a zone.
         found = chosen.toArrow()
         cuts = frame.sparkSession.createDataFrame(found.select(["cuts"]), chosen.select("cuts").schema)
-        return cls(keys, order, HotKeys(keys, sorted(found["hashes"][0].as_py())), cuts, len(found["cuts"][0]))
+        cut_groups = HotKeys(keys, sorted(found["hashes"][0].as_py()), hash_sql)
+        return cls(keys, order, cut_groups, cuts, len(found["cuts"][0]))
 
     def per_group(
         self,

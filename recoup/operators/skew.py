@@ -31,18 +31,20 @@ class HotKeys:
 
     keys: Sequence[str]
     hashes: Sequence[int] = ()
+    hash_sql: str = ""
 
     @classmethod
     def sampled_from(cls, frame: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        sample = piece_sample(frame.select(key_hash(keys).alias("hash")))
+        hash_sql = key_hash_sql(frame, keys)
+        sample = piece_sample(frame.selectExpr(f"{hash_sql} AS hash"))
         hot = sample.groupBy("hash").count().where(F.col("count") >= SAMPLES_PER_PIECE)
-        return cls(keys, sorted(row.hash for row in hot.collect()))
+        return cls(keys, sorted(row.hash for row in hot.collect()), hash_sql)
 
     @property
     def is_hot(self) -> Column:
         if not self.hashes:
             return F.lit(False)
-        return F.expr(f"{_key_hash_sql(self.keys)} IN ({', '.join(map(str, self.hashes))})")
+        return F.expr(f"{self.hash_sql} IN ({', '.join(map(str, self.hashes))})")
 
     def apart(self, facts: DataFrame, ordinary_step: Step, hot_step: Step, dimension: DataFrame | None) -> DataFrame:
         """One step on the ordinary keys' facts, partitioned by key, and one on the hot keys' facts where they lie."""
@@ -66,10 +68,10 @@ def piece_sample(frame: DataFrame) -> DataFrame:
     return frame.sample(fraction=wanted / max(frame.count(), wanted), seed=0)
 
 
-def key_hash(keys: Sequence[str]) -> Column:
-    """One number for a key of any columns, nulls included. Keys that collide are merely routed alike."""
-    return F.expr(_key_hash_sql(keys))
+def key_hash_sql(frame: DataFrame, keys: Sequence[str]) -> str:
+    """One number for a key of any columns, nulls included. Keys that collide are merely routed alike.
 
-
-def _key_hash_sql(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(f'`{key}`' for key in keys) or 0})"
+    The hash depends on the types, so every table's keys are hashed as those of ``frame``.
+    """
+    typed = [f"try_cast(`{name}` AS {kind})" for name, kind in frame.select(*keys).dtypes]
+    return f"xxhash64({', '.join(typed) or 0})"

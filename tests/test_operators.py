@@ -123,6 +123,11 @@ def test_lookup_without_a_full_broadcast_equals_a_join(no_broadcasts, events, di
     assert_same(lookup(events, dimension, ["key"], how, null_safe), plain)
 
 
+def test_a_hot_key_meets_its_row_in_a_dimension_with_narrower_keys(no_broadcasts, events, dimension):
+    narrow = dimension.withColumn("key", F.col("key").cast("int"))
+    assert_same(lookup(events, narrow, ["key"]), events.join(narrow, "key"))
+
+
 def test_a_step_per_key_equals_the_plain_step(no_broadcasts, events, dimension):
     def step(matched):
         return matched.select("key", "name", "at").distinct().groupBy("key", "name").count()
