@@ -1,6 +1,6 @@
 """Fitting, storing and judging models that predict chances or shares."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -49,10 +49,7 @@ class RateModel:
         # One failure and one success without any features are Laplace's prior; they make every sample fittable.
         prior = training.sparkSession.range(2, numPartitions=1).selectExpr(*(f"double(id) AS {n}" for n in labels))
         examples = prior.unionByName(training.withColumns(labels), allowMissingColumns=True)
-        inputs = {f"_input_{index}": sql for index, sql in enumerate(encoding.inputs)}
-        assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-        vectors = assembler.transform(with_sql_columns(with_sql_columns(examples, encoding.derived), inputs))
-        vectors = vectors.select("features", *labels).persist()
+        vectors = _vectors(examples, encoding, list(labels)).persist()
 
         solver = GeneralizedLinearRegression(family="binomial", regParam=RIDGE_ROWS / (encoding.rows + 2), tol=1e-3)
         fits = [partial(solver.fit, vectors.dropna(subset=label), {solver.labelCol: label}) for label in labels]
@@ -76,6 +73,12 @@ class RateModel:
         return self.pipeline.transform(rows)
 
 
+def _vectors(examples: DataFrame, encoding: Encoding, labels: Sequence[str]) -> DataFrame:
+    inputs = {f"_input_{index}": sql for index, sql in enumerate(encoding.inputs)}
+    encoded = with_sql_columns(with_sql_columns(examples, encoding.derived), inputs)
+    return VectorAssembler(inputCols=list(inputs), outputCol="features").transform(encoded).select("features", *labels)
+
+
 def _scorer(encoding: Encoding, regressions: Mapping[str, GeneralizedLinearRegressionModel]) -> SQLTransformer:
     scores = []
     for name, model in regressions.items():

@@ -23,6 +23,17 @@ def measured(frame: DataFrame) -> DataFrame:
     return frame if fits_broadcast(frame) else materialize(frame)
 
 
+def trimmed_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """A table that is about to be joined to a batch, so that a small batch need not shuffle all of it.
+
+    If the batch's keys pass the size check and the table does not, only the rows with those keys are kept.
+    """
+    keys = batch.select(key)
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    return table.join(F.broadcast(keys), key, "left_semi")
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left-sided equi-join in which null matches null. The keys appear once."""
     aliases = {key: f"_right_{key}" for key in keys}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recoup.functions.times import day_of, week_of
-from recoup.operators.joins import fits_broadcast
+from recoup.operators.joins import trimmed_to
 from recoup.schemas import Schema, conform, ddl
 from recoup.sources import filesystem
 from recoup.sources.frames import empty_frame
@@ -36,13 +36,14 @@ class EventLog:
     def add(self, events: DataFrame, batch_id: int, drawn_from: DataFrame | None = None) -> list[date]:
         """Append the events that the log lacks. Returns the days of all given events, new or not.
 
-        If the events are costly to compute, the days are taken from the rows that they were ``drawn_from``.
+        If the events are costly to compute, days and ids are taken from the rows that they were ``drawn_from``.
         """
         events = conform(events, self.schema)
-        dated = events if drawn_from is None else drawn_from
-        days = sorted(row[0] for row in dated.select(day_of(self.time_column)).distinct().collect())
+        source = events if drawn_from is None else drawn_from
+        days = sorted(row[0] for row in source.select(day_of(self.time_column)).distinct().collect())
         if days:
-            unseen = events.dropDuplicates([self.id_column]).join(self._ids(days, events), self.id_column, "left_anti")
+            stored = trimmed_to(self.read_days(days).select(self.id_column), source, self.id_column)
+            unseen = events.dropDuplicates([self.id_column]).join(stored, self.id_column, "left_anti")
             filed = unseen.withColumns({BATCH: F.lit(batch_id).cast("bigint"), _WEEK: week_of(self.time_column)})
             # Sorting lets readers skip row groups by time.
             arranged = filed.sortWithinPartitions(_WEEK, self.time_column)
@@ -75,13 +76,6 @@ class EventLog:
         names = (name.partition("=") for name in filesystem.children(self.spark, self.path))
         return [date.fromisoformat(value) for column, _, value in names if column == _WEEK]
 
-    def _ids(self, days: Collection[date], events: DataFrame) -> DataFrame:
-        """The stored ids that ``events`` could repeat. A batch that passes the size check spares them a shuffle."""
-        stored, offered = self.read_days(days).select(self.id_column), events.select(self.id_column)
-        if fits_broadcast(offered) and not fits_broadcast(stored):
-            return stored.join(F.broadcast(offered), self.id_column, "left_semi")
-        return stored
-
     def _from_day(self, day: date) -> str:
         return f"{self.time_column} >= TIMESTAMP_NTZ '{day}'"
 

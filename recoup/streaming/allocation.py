@@ -16,7 +16,7 @@ from recoup.functions.times import day_of, interval
 from recoup.operators.joins import lookup
 from recoup.policy import ARMS, CONTROL, SEED, TREATMENT
 from recoup.schemas import ENROLMENTS, LOAN, RESPONSES, Schema
-from recoup.sources.event_log import EventLog
+from recoup.sources.event_log import BATCH, EventLog
 from recoup.sources.frames import small_frame
 from recoup.sources.keyed_table import KeyedTable
 from recoup.streaming.feeds import FeedJob
@@ -37,11 +37,12 @@ class AdaptiveAllocation(FeedJob):
     """Gives each enrolment an ``allocated_arm`` by Thompson sampling, once and for good.
 
     A day's Treatment share is the chance that Treatment has the higher response rate, kept ``exploration``
-    away from 0 and 1 so that both arms go on teaching. The evidence is the borrowers whose first
-    ``maturity_days`` ended before that day, each under the arm on their enrolment, in which they were
-    contacted. They count as responders if a response was logged within those days. Equal observation times
-    keep a growing arm from looking worse, and no decision uses anything that was unknown on its day.
-    Borrowers outside the two arms, such as a holdout, stay where they are.
+    away from 0 and 1 so that both arms go on teaching. Borrowers arrive evenly split, and just enough of
+    them are moved at random to reach that share. Those outside the two arms, such as a holdout, stay.
+
+    The evidence is the unmoved borrowers whose first ``maturity_days`` ended before that day. They count as
+    responders if a response was logged within those days. Equal observation times keep a growing arm from
+    looking worse, and no decision uses anything that was unknown on its day.
     """
 
     feeds = ("enrolments", "responses")
@@ -69,19 +70,28 @@ class AdaptiveAllocation(FeedJob):
             lambda: self.responses.add(batch.where("response_id IS NOT NULL"), batch_id),
         )
         if affected_days := [*enrolment_days, *(day - self.maturity for day in response_days)]:
-            self.evidence.merge(self._evidence_since(min(affected_days)), version=batch_id)
+            first_day = min(*affected_days, self._first_open_cohort())
+            self.evidence.merge(self._evidence_since(first_day, batch_id), version=batch_id)
 
-        drawn = F.when(uniform("allocation", self.seed, LOAN) < F.col("treatment_share"), TREATMENT).otherwise(CONTROL)
-        allocated_arm = F.when(F.col("arm").isin(*ARMS), drawn).otherwise(F.col("arm"))
+        arm, pull = F.col("arm"), 2 * F.col("treatment_share") - 1
+        moves = arm.isin(*ARMS) & (uniform("allocation", self.seed, LOAN) < F.abs(pull))
+        allocated_arm = F.when(moves & (pull > 0), TREATMENT).when(moves, CONTROL).otherwise(arm)
         offered = lookup(newcomers.withColumn("day", day_of("enrolled_at")), self._shares(enrolment_days), ["day"])
         self.allocations.add(offered.withColumn("allocated_arm", allocated_arm), batch_id, drawn_from=newcomers)
 
     def read(self) -> DataFrame:
         return self.allocations.read().select(*ALLOCATIONS)
 
-    def _evidence_since(self, first_day: date) -> DataFrame:
+    def _first_open_cohort(self) -> date:
+        """Cohorts that had not matured at the last enrolment are counted again, as some borrowers were moved since."""
+        lag = self.maturity + timedelta(days=1)
+        last_known_from = self.evidence.read().agg(F.max("day")).first()[0]
+        return last_known_from - 2 * lag if last_known_from else date.max
+
+    def _evidence_since(self, first_day: date, batch_id: int) -> DataFrame:
         """The outcomes of those enrolled from ``first_day`` on, by the day from which they are known."""
-        cohorts = self.enrolments.read_since(first_day).select(*ENROLMENTS)
+        moved = self.allocations.read_since(first_day).where(f"{BATCH} < {batch_id} AND allocated_arm <> arm")
+        cohorts = self.enrolments.read_since(first_day).select(*ENROLMENTS).join(moved, LOAN, "left_anti")
         responders = (
             since_enrolment(self.responses.read_since(first_day), cohorts, "responded_at")
             .where(F.greatest("responded_at", "logged_at") <= F.col("enrolled_at") + interval(self.maturity))

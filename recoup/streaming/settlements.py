@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from recoup.experiments.cash import debt
 from recoup.experiments.roster import since_enrolment
+from recoup.operators.joins import trimmed_to
 from recoup.operators.ordered import GroupSum, OrderedGroups, RunningSum
 from recoup.schemas import LOAN, MONEY, REPAYMENTS, Schema
 from recoup.sources.event_log import EventLog
@@ -64,8 +65,8 @@ class SettlementTracker(FeedJob):
             F.max("paid_at").alias("changed_until"),
         )
         return (
-            additions.join(self.balances.read(), LOAN, "left")
-            .join(self.debts, LOAN, "left")
+            additions.join(trimmed_to(self.balances.read(), entries, LOAN), LOAN, "left")
+            .join(trimmed_to(self.debts, entries, LOAN), LOAN, "left")
             .selectExpr(
                 LOAN,
                 "coalesce(ledger_entries, 0) + added AS ledger_entries",

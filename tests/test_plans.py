@@ -5,6 +5,7 @@ import re
 import pytest
 
 from recoup.catalog import BATCH_JOBS
+from recoup.operators.joins import trimmed_to
 from recoup.operators.skew import per_key
 from recoup.sources.tables import read_tables
 
@@ -54,6 +55,14 @@ def test_ordinary_keys_are_shuffled_once_for_a_join_and_two_aggregates(spark, sm
     assert len(shuffles(plan_of(per_key(applications, ["sk_id_curr"], step, enrolments)))) == 2
 
 
+def test_only_a_small_batch_trims_a_large_table(spark, plan_of):
+    table = spark.range(10**7)
+    assert trimmed_to(table, spark.range(10**7), "id") is table
+    trimmed = trimmed_to(table, spark.range(3), "id")
+    assert shuffles(plan_of(trimmed)) == []
+    assert trimmed.count() == 3
+
+
 @pytest.mark.parametrize("job", ["response_attribution", "contact_cap_breaches", "threshold_sweep", "sql_pareto_top10"])
 def test_rows_are_never_paired_with_all_others(no_broadcasts, plan_of, job):
     assert not re.search("CartesianProduct|NestedLoopJoin|SortMergeJoin|Python", plan_of(job))

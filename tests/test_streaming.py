@@ -146,8 +146,13 @@ def test_later_borrowers_are_steered_to_the_better_arm_and_earlier_ones_stay(spa
     allocated = deliver(job, enrolments=later, responses=treatment_answers)
 
     assert rows(allocated)[:500] == first
+    moves = allocated.where("allocated_arm <> arm").select("enrolled_at", "allocated_arm").distinct()
+    assert rows(moves) == [(at(240), "Treatment")]
     shares = allocated.select("enrolled_at", "evidence_borrowers", "treatment_share").distinct()
     # By the tenth day, the 400 and 8 test borrowers of both earlier waves have had their week.
     assert rows(shares) == [(at(0), 0, 0.5), (at(48), 0, 0.5), (at(240), 408, 0.9)]
     last_wave = dict(rows(allocated.where("sk_id_curr >= 1000").groupBy("allocated_arm").count()))
     assert last_wave == {"Holdout": 200, "Control": pytest.approx(80, abs=30), "Treatment": pytest.approx(720, abs=30)}
+
+    newest = deliver(job, enrolments=wave([5_000], 24 * 20)).where("sk_id_curr = 5000").first()
+    assert newest.evidence_borrowers == 408 + 400 + last_wave["Control"]
