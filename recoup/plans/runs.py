@@ -58,7 +58,7 @@ def run_experiment(
         ),
     ]
     _fix_settings(spark, run, portfolio, {"fraction": fraction, "seed": seed}, resume)
-    return _run_stages(spark, steps, resume)
+    return _run_stages(spark, run, steps, resume)
 
 
 def run_observation(
@@ -76,7 +76,7 @@ def run_observation(
         _Stage("summary", [run.report(stages.ARM_SUMMARY)], partial(stages.summary_stage, spark, run)),
     ]
     _fix_settings(spark, run, portfolio, "from the roster", resume)
-    return _run_stages(spark, steps, resume)
+    return _run_stages(spark, run, steps, resume)
 
 
 def _fix_settings(spark: SparkSession, run: RunFolder, portfolio: Portfolio, arms: object, resume: bool) -> None:
@@ -88,14 +88,14 @@ def _fix_settings(spark: SparkSession, run: RunFolder, portfolio: Portfolio, arm
         "offers": asdict(portfolio.policy),
     }
     text = json.dumps(settings, indent=2, sort_keys=True)
-    if not (resume and filesystem.exists(spark, run.settings)):
+    if not resume:
         filesystem.write_text(spark, run.settings, text)
-    elif filesystem.read_text(spark, run.settings) != text:
+    elif filesystem.exists(spark, run.settings) and filesystem.read_text(spark, run.settings) != text:
         raise ValueError(f"the run can't be resumed with other settings than those in {run.settings}")
 
 
-def _run_stages(spark: SparkSession, steps: Sequence[_Stage], resume: bool) -> list[str]:
-    skipped = _finished_stages(spark, steps) if resume else 0
+def _run_stages(spark: SparkSession, run: RunFolder, steps: Sequence[_Stage], resume: bool) -> list[str]:
+    skipped = _finished_stages(spark, run, steps) if resume else 0
     for step in steps[:skipped]:
         log.info("Reusing the %s stage", step.name)
     for step in steps[skipped:]:
@@ -108,9 +108,9 @@ def _run_stages(spark: SparkSession, steps: Sequence[_Stage], resume: bool) -> l
     return [step.name for step in steps[skipped:]]
 
 
-def _finished_stages(spark: SparkSession, steps: Sequence[_Stage]) -> int:
+def _finished_stages(spark: SparkSession, run: RunFolder, steps: Sequence[_Stage]) -> int:
     """How many leading stages are complete. Outputs older than their input are left over from an earlier run."""
-    input_time = 0
+    input_time = filesystem.modified_at(spark, run.settings) or 0
     for index, step in enumerate(steps):
         times = [filesystem.finished_at(spark, output) for output in step.outputs]
         if None in times or min(times) < input_time:

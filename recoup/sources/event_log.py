@@ -1,5 +1,6 @@
 """An append-only Parquet table that holds each event once, however late or often it is delivered."""
 
+import secrets
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -16,6 +17,8 @@ from recoup.sources.frames import empty_frame
 BATCH = "batch_id"
 
 _WEEK = "week"
+# A write commits all finished task output with its attempt number, so a killed one must have had another.
+_ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,8 @@ class EventLog:
             filed = unseen.withColumns({BATCH: F.lit(batch_id).cast("bigint"), _WEEK: week_of(self.time_column)})
             # Sorting lets readers skip row groups by time.
             arranged = filed.sortWithinPartitions(_WEEK, self.time_column)
-            arranged.write.mode("append").partitionBy(_WEEK).parquet(self.path)
+            writer = arranged.write.mode("append").option(_ATTEMPT_OPTION, secrets.randbits(31))
+            writer.partitionBy(_WEEK).parquet(self.path)
         return days
 
     def added_by(self, batch_id: int, days: Collection[date]) -> DataFrame:

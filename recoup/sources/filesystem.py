@@ -44,10 +44,15 @@ def has_large_file(spark: SparkSession, path: str) -> bool:
     return not spark.read.format("binaryFile").load(path).where(f"length > {limit}").isEmpty()
 
 
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """When a file was last written, in epoch milliseconds; ``None`` if there is none."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getModificationTime() if system.exists(location) else None
+
+
 def finished_at(spark: SparkSession, folder: str) -> int | None:
-    """When Spark committed its write to ``folder``, in epoch milliseconds; ``None`` if it never did."""
-    system, marker = _locate(spark, join(folder, SUCCESS_MARKER))
-    return system.getFileStatus(marker).getModificationTime() if system.exists(marker) else None
+    """When Spark committed its write to ``folder``; ``None`` if it never did."""
+    return modified_at(spark, join(folder, SUCCESS_MARKER))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -67,6 +67,12 @@ def test_a_stopped_run_resumes_at_its_unfinished_stage(spark, awkward_dir, tmp_p
     assert runs.run_observation(spark, portfolio, run, enrolments, responses, resume=True) == []
     assert files_under(tmp_path) == complete
 
+    # A new run that fails at once must not be taken as finished for the old run's outputs.
+    absent = runs.Portfolio(str(tmp_path / "absent.csv"))
+    for resume in (False, True):
+        with pytest.raises(FileNotFoundError, match="absent.csv"):
+            runs.run_observation(spark, absent, run, enrolments, responses, resume)
+
 
 def test_a_stage_without_its_input_names_the_stage_to_run_first(spark, tmp_path):
     run = RunFolder(str(tmp_path))

@@ -1,5 +1,6 @@
 """Tables that take batches: repeats, late rows and stops half-way must leave no trace."""
 
+import shutil
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -65,6 +66,16 @@ def test_an_event_is_logged_once_by_the_batch_that_first_brings_it(spark, tmp_pa
     assert all("week=2025-05-26" in name for name in log.read_days([june.date()]).inputFiles())
 
 
+def test_what_a_killed_write_left_behind_is_not_committed_by_the_next(spark, tmp_path):
+    events = frame_from(spark, EVENTS, [(1, datetime(2025, 3, 10))])
+    finished_task_of_a_killed_job = tmp_path / "_temporary" / "0" / "task_202503100000_0001_m_000000"
+    EventLog(spark, str(tmp_path / "other"), EVENTS, "id", "at").add(events, 0)
+    shutil.copytree(tmp_path / "other", finished_task_of_a_killed_job)
+    log = EventLog(spark, str(tmp_path), EVENTS, "id", "at")
+    log.add(events, 0)
+    assert rows(log.read().select("id")) == [(1,)]
+
+
 def test_a_small_batch_is_checked_against_a_large_log(spark, tmp_path):
     log = EventLog(spark, str(tmp_path), EVENTS, "id", "at")
     noon = F.expr("TIMESTAMP_NTZ '2025-03-10 12:00:00'")
