@@ -1,67 +1,65 @@
 """Connected components of a graph with long chains and very busy nodes."""
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recoup.functions.scrambling import scramble
 from recoup.operators.joins import lookup
-from recoup.sources.workspace import materialize
+from recoup.sources.workspace import materialize, materialized
 
-REMAINDER_EDGES = 250_000
+BATCHES_PER_BLOCK = 100
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
-    """Give each ``node`` of the bigint pairs (``a``, ``b``) a ``component``: one node that stands for all it reaches.
+class DisjointSets:
+    """Union-find on the numbers below ``size``, many links at a time. ``root`` is the lowest of each one's set."""
 
-    The graph is contracted at random (Bögeholz, Brand and Todor, 2020): every node merges into the
-    neighbour, or itself, with the lowest fresh hash. Each pass removes a fixed share of the nodes in
-    expectation, whatever the graph's shape, so the passes grow with the logarithm of its size and get
-    cheaper as they go. A remainder of at most ``remainder_edges`` edges is settled by one task.
-    """
-    merges = []
-    edges = materialize(edges.select("a", "b").distinct())
-    while edges.count() > remainder_edges:
-        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
+    def __init__(self, size: int):
+        self.root = np.arange(size)
 
-    labels = materialize(_settle_remainder(edges))
-    for targets in reversed(merges):
-        inherited = lookup(targets, labels.withColumnRenamed("node", "target"), ["target"], "left")
-        # A target without a label had no edges left, so it stands for a whole component.
-        labels = materialize(inherited.select("node", F.coalesce("component", "target").alias("component")))
-    return labels
+    def unite(self, left: np.ndarray, right: np.ndarray) -> None:
+        while (apart := self.root[left] != self.root[right]).any():
+            left, right = self.root[left[apart]], self.root[right[apart]]
+            np.minimum.at(self.root, np.maximum(left, right), np.minimum(left, right))
+            while not np.array_equal(self.root, shortened := self.root[self.root]):
+                self.root = shortened
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"IF(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b)"
-    candidates = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS candidate")
-    return candidates.groupBy("node").agg(F.min_by("candidate", F.xxhash64(F.lit(seed), "candidate")).alias("target"))
+def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
+    """Give each ``node`` of the bigint pairs (``a``, ``b``) a ``component``: one node that stands for all it reaches.
 
+    The graph is dealt out by node, and every block of edges is contracted to one root per connected part.
+    A node that got several roots links them, and those links form the next, smaller graph. Roots are picked
+    by a fresh hash, so each pass removes a fixed share of the nodes in expectation whatever the graph's
+    shape (Bögeholz, Brand and Todor, 2020). Spark splits the partition of a very busy node like any other.
+    """
+    with materialized(_roots_by_node(edges, seed)) as roots:
+        targets = roots.withColumn("target", F.array_min("roots"))
+        links = targets.selectExpr("target AS a", "explode(roots) AS b").where("a <> b")
+        if links.isEmpty():
+            return materialize(targets.selectExpr("node", "target AS component"))
+        labels = connected_components(links.distinct(), seed + 1).withColumnRenamed("node", "target")
+        # A target without a label had no links left, so it stands for a whole component.
+        inherited = lookup(targets.drop("roots"), labels, ["target"], "left")
+        return materialize(inherited.selectExpr("node", "coalesce(component, target) AS component"))
 
-def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        merged = lookup(edges, targets.withColumnRenamed("node", end), [end])
-        edges = merged.withColumn(end, F.col("target")).drop("target")
-    return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
+def _roots_by_node(edges: DataFrame, seed: int) -> DataFrame:
+    """Per node, its root in each block that it occurs in."""
 
-def _settle_remainder(edges: DataFrame) -> DataFrame:
-    def label_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
-        ends = ends.reshape(-1, 2)
-        root = np.arange(len(nodes))
-        while len(ends):
-            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            ends = root[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while block := [np.column_stack(batch.columns) for batch in islice(batches, BATCHES_PER_BLOCK)]:
+            ends = np.concatenate(block).ravel()
+            _, first, ranks = np.unique(scramble(ends, seed), return_index=True, return_inverse=True)
+            nodes, sets = ends[first], DisjointSets(len(first))
+            sets.unite(ranks[0::2], ranks[1::2])
+            yield pa.record_batch({"node": nodes, "root": nodes[sets.root]})
 
-    return edges.coalesce(1).mapInArrow(label_nodes, "node bigint, component bigint")
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    dealt = both_ways.hint("rebalance", "node").sortWithinPartitions("node")
+    contracted = dealt.mapInArrow(contract, "node bigint, root bigint")
+    return contracted.groupBy("node").agg(F.collect_set("root").alias("roots"))

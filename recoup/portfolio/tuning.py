@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +18,6 @@ LOW_MIN = "low_min_ext_score"
 HIGH_MAX = "high_max_ext_score"
 MAX_INLINED_CUTOFFS = 100
 
-# Tasks carry the config rules with them, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(thresholds)
-
 
 def check_configs(configs: DataFrame) -> DataFrame:
     """Per config, its two thresholds if it is valid, else the reason for its ``rejection``."""

@@ -168,11 +168,12 @@ def test_an_impossible_fraction_is_refused(events, fraction):
         stratified_pick(events, "id", ["key"], fraction, "test", 1)
 
 
-@pytest.mark.parametrize("remainder_edges", [30, 10_000])
-def test_components_of_chains_stars_and_pairs(spark, remainder_edges):
+@pytest.mark.parametrize("merge_small_partitions", ["true", "false"])
+def test_components_of_chains_stars_and_pairs(spark, merge_small_partitions):
     chain = random.Random(5).sample(range(-200, 200), 400)
     star, pairs = range(1_000, 1_200), [(n, n + 1) for n in range(2_000, 2_040, 2)]
     edges = [*zip(chain, chain[1:], strict=False), *((1_100, n) for n in star), *pairs, *pairs]
-    labels = connected_components(frame_from(spark, {"a": "bigint", "b": "bigint"}, edges), remainder_edges)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": merge_small_partitions}):
+        labels = connected_components(frame_from(spark, {"a": "bigint", "b": "bigint"}, edges))
     members = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")))
     assert sorted(nodes for _, nodes in rows(members)) == sorted(map(sorted, [chain, star, *pairs]))
