@@ -71,6 +71,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode("utf-8"))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not taken yet."""
+    system, location = _locate(spark, path)
+    if not system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 class ScratchFolder:
     """A new folder with a name of its own, which goes when it is discarded or the application ends."""
 

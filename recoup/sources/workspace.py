@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from recoup.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,6 +48,20 @@ def materialized(frame: DataFrame) -> Iterator[DataFrame]:
         folder.discard()
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files as soon as it ends, and not at some later garbage collection.
+
+    A job of several large shuffles, each stored as a table, then needs disk for only one of them at a time.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def _write_scratch(frame: DataFrame) -> tuple[filesystem.ScratchFolder, DataFrame]:
     spark = frame.sparkSession
     folder = filesystem.ScratchFolder(spark, shared_folder(spark))
