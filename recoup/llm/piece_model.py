@@ -7,6 +7,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from recoup.llm.batches import cut_bytes, flat_bytes
 from recoup.llm.segments import ID_TYPE
@@ -76,9 +77,12 @@ class PieceModel:
         ids, offsets = content.view(ID_TYPE).copy(), offsets // ID_TYPE.itemsize
         visible = np.append(np.flatnonzero(is_visible[ids]), len(ids))
         openers = visible[np.searchsorted(visible, offsets[:-1])]
+        # The bytes on the two sides of a control id make no character together.
+        cuts = np.union1d(offsets, np.flatnonzero(~is_visible[ids]))
         ids[openers[openers < offsets[1:]]] += len(is_visible)
         spelt, spelt_offsets = flat_bytes(spellings.take(ids))
-        return pa.array(map(_as_text, cut_bytes(spelt, spelt_offsets[offsets]).to_pylist()), pa.string())
+        parts = pa.array(map(_as_text, cut_bytes(spelt, spelt_offsets[cuts]).to_pylist()), pa.string())
+        return pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(cuts, offsets), parts), "")
 
 
 def _as_text(content: bytes) -> str:
