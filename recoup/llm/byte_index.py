@@ -29,7 +29,7 @@ _LIST = ["mask", "bytes"]
 def close_fingerprints(fingerprints: DataFrame, max_distance: int, max_length: int = MAX_LIST_LENGTH) -> DataFrame:
     """Pairs (``a``, ``b``) of the distinct values of ``fingerprint`` that connect the same ones as all close pairs do.
 
-    Each list gives a spanning forest of its close pairs, and so fewer pairs than it has members.
+    The close pairs of a list are reduced to a star per connected set, and so are fewer than its members.
     """
     if not 0 <= max_distance < BYTES:
         raise ValueError(f"the distance must be below {BYTES}, or close fingerprints need have no byte in common")
