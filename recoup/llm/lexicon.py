@@ -32,6 +32,7 @@ MAX_STEMS = 500
 
 _MIN_TOXIC_USES = 2
 _MIN_PRECISION = 0.4
+_MAX_FORMS_PER_TEXT = 3
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,7 @@ class Lexicon:
 
 
 def learn_lexicon(words: Words, labels: np.ndarray, is_used: np.ndarray) -> Lexicon:
-    """Cover the toxic texts among those used with as few stems as explain them.
+    """Of the texts used, cover the toxic ones that no listed insult explains with as few stems as will do.
 
     Each step takes the stem whose texts depart most from the toxic share of all that are left, and sets them aside,
     so words that merely keep company with an insult are not learned. It ends when the best stem could be chance.
@@ -58,17 +59,19 @@ def learn_lexicon(words: Words, labels: np.ndarray, is_used: np.ndarray) -> Lexi
     """
     is_toxic = is_used & (labels == 1)
     stems, stem_of, text_of = _candidates(words, is_toxic, is_used)
-    is_left, chosen = is_used.copy(), []
-    while len(stem_of) and len(chosen) < MAX_STEMS:
-        texts, toxic = np.bincount(stem_of), np.bincount(stem_of, is_toxic[text_of])
-        gains = _log_likelihood(toxic, texts) + _log_likelihood(is_toxic[is_left].sum() - toxic, is_left.sum() - texts)
-        gains -= _log_likelihood(is_toxic[is_left].sum(), is_left.sum())
-        gains[toxic < max(_MIN_PRECISION, is_toxic[is_left].mean()) * texts] = 0
+    is_explained = is_toxic & (words.per_text(words.places(words.is_among(INSULTS))) > 0)
+    is_left, chosen = is_used & ~is_explained, []
+    while is_left[text_of].any() and len(chosen) < MAX_STEMS:
+        stem_of, text_of = stem_of[is_left[text_of]], text_of[is_left[text_of]]
+        total, toxic = np.bincount(stem_of), np.bincount(stem_of, is_toxic[text_of])
+        usual_rate = _smoothed_rate(is_toxic[is_left].sum(), is_left.sum())
+        rate = _smoothed_rate(toxic, total)
+        gains = toxic * np.log(rate / usual_rate) + (total - toxic) * np.log((1 - rate) / (1 - usual_rate))
+        gains[rate < max(_MIN_PRECISION, usual_rate)] = 0
         if gains.max() <= np.log(len(words.plain)):
             break
         chosen.append(stems[gains.argmax()])
         is_left[text_of[stem_of == gains.argmax()]] = False
-        stem_of, text_of = stem_of[is_left[text_of]], text_of[is_left[text_of]]
 
     forms = words.plain.dictionary_encode()
     numbers = np.where(Lexicon(tuple(chosen)).matches(words.plain), forms.indices, -1)
@@ -78,29 +81,34 @@ def learn_lexicon(words: Words, labels: np.ndarray, is_used: np.ndarray) -> Lexi
 
 
 def _candidates(words: Words, is_toxic: np.ndarray, is_used: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The stems that are frequent enough in toxic texts, shortest first, and the pairs of a stem and a text with it."""
+    """The stems that are frequent enough in toxic texts, longest first, and the pairs of a stem and a text with it.
+
+    Each stem stands twice, the second time for its longer forms only, since it may be a harmless word itself.
+    """
     uses = [np.bincount(words.spellings[own[words.owners]], minlength=len(words.plain)) for own in (is_toxic, is_used)]
-    stems, pairs = [], []
-    for length in STEM_LENGTHS:
+    stems, pairs, word_lengths = [], [], np.asarray(pc.utf8_length(words.plain))
+    for length in reversed(STEM_LENGTHS):
         starts = pc.utf8_slice_codeunits(words.plain, 0, length).dictionary_encode()
-        toxic, total = (np.bincount(starts.indices, own) for own in uses)
-        is_candidate = (toxic >= _MIN_TOXIC_USES) & (toxic >= _MIN_PRECISION * total)
-        is_candidate &= np.asarray(pc.utf8_length(starts.dictionary)) == length
-        numbers = np.where(is_candidate, len(stems) + np.cumsum(is_candidate) - 1, -1)
-        pairs.append(_occurrences(words, numbers[starts.indices], is_used))
-        stems += starts.dictionary.filter(is_candidate).to_pylist()
+        for is_form in (word_lengths >= length, word_lengths > length):
+            toxic, total = (np.bincount(starts.indices, own * is_form) for own in uses)
+            is_candidate = (toxic >= _MIN_TOXIC_USES) & (toxic >= _MIN_PRECISION * total)
+            numbers = np.where(is_candidate, len(stems) + np.cumsum(is_candidate) - 1, -1)
+            pairs.append(_occurrences(words, np.where(is_form, numbers[starts.indices], -1), is_used))
+            stems += starts.dictionary.filter(is_candidate).to_pylist()
     return stems, *np.hstack(pairs)
 
 
 def _occurrences(words: Words, numbers: np.ndarray, is_used: np.ndarray) -> np.ndarray:
-    """The distinct pairs of a spelling's number, unless that is negative, and a used text with that spelling."""
+    """The pairs of a spelling's number, unless that is negative, and a used text with that spelling.
+
+    A text with several different spellings of one number is stronger evidence, and counts a few times.
+    """
     places = words.places(numbers >= 0)
     places = places[is_used[words.owners[places]]]
-    pairs = np.unique(numbers[words.spellings[places]].astype(np.int64) << 32 | words.owners[places])
-    return np.array(np.divmod(pairs, 2**32))
+    spellings, texts = np.divmod(np.unique(words.spellings[places].astype(np.int64) << 32 | words.owners[places]), 2**32)
+    pairs, counts = np.unique(numbers[spellings].astype(np.int64) << 32 | texts, return_counts=True)
+    return np.array(np.divmod(pairs.repeat(np.minimum(counts, _MAX_FORMS_PER_TEXT)), 2**32))
 
 
-def _log_likelihood(ones: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """Of so many ones among ``count`` labels, at a slightly smoothed rate of their own."""
-    rate = (ones + 0.5) / (count + 1)
-    return ones * np.log(rate) + (count - ones) * np.log(1 - rate)
+def _smoothed_rate(ones: np.ndarray, count: np.ndarray) -> np.ndarray:
+    return (ones + 0.5) / (count + 1)

@@ -4,7 +4,6 @@ import string
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from recoup.llm.batches import flat_bytes
 from recoup.llm.lexicon import INSULTS, SECOND_PERSON, Lexicon
@@ -18,10 +17,10 @@ _CHARACTER_CLASSES = {"capital": string.ascii_uppercase, "punctuation": string.p
 def toxicity_features(texts: pa.Array, words: Words, lexicon: Lexicon) -> dict[str, np.ndarray]:
     """Per feature, its value for each text. All are 0 for an empty text."""
     length = np.maximum(words.per_text(slice(None)), 1)
-    is_learned, is_listed = lexicon.matches(words.plain), _is_among(words.plain, INSULTS)
+    is_learned, is_listed = lexicon.matches(words.plain), words.is_among(INSULTS)
     hits = words.places(is_learned | is_listed)
     different_hits = hits[np.unique([words.owners[hits], words.spellings[hits]], axis=1, return_index=True)[1]]
-    distances = _distances(words, hits, words.places(_is_among(words.plain, SECOND_PERSON)))
+    distances = _distances(words, hits, words.places(words.is_among(SECOND_PERSON)))
     closeness = np.zeros(words.texts)
     np.maximum.at(closeness, words.owners[hits], 1 / np.maximum(distances, 1))
     return {
@@ -39,10 +38,6 @@ def toxicity_features(texts: pa.Array, words: Words, lexicon: Lexicon) -> dict[s
     }
 
 
-def _is_among(words: pa.Array, listed: tuple[str, ...]) -> np.ndarray:
-    return np.asarray(pc.is_in(words, pa.array(listed, words.type)))
-
-
 def _distances(words: Words, places: np.ndarray, marks: np.ndarray) -> np.ndarray:
     """How many words each place is from the nearest mark in its own text; infinite if that has none."""
     if not len(marks):

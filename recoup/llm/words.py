@@ -1,6 +1,7 @@
 """The words of a batch of texts as a reader would take them, whatever their case, punctuation or disguise."""
 
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,7 +49,11 @@ class Words:
 
     def places(self, by_spelling: np.ndarray) -> np.ndarray:
         """The numbers of the words whose spelling is marked."""
-        return np.flatnonzero(by_spelling[self.spellings])
+        return np.flatnonzero(by_spelling.take(self.spellings))
 
     def per_text(self, places: np.ndarray | slice) -> np.ndarray:
         return np.bincount(self.owners[places], minlength=self.texts)
+
+    def is_among(self, listed: Sequence[str]) -> np.ndarray:
+        """Per spelling, whether it is one of the listed words."""
+        return np.asarray(pc.is_in(self.plain, pa.array(listed, self.plain.type)))
