@@ -105,7 +105,8 @@ def _occurrences(words: Words, numbers: np.ndarray, is_used: np.ndarray) -> np.n
     """
     places = words.places(numbers >= 0)
     places = places[is_used[words.owners[places]]]
-    spellings, texts = np.divmod(np.unique(words.spellings[places].astype(np.int64) << 32 | words.owners[places]), 2**32)
+    uses = np.unique(words.spellings[places].astype(np.int64) << 32 | words.owners[places])
+    spellings, texts = np.divmod(uses, 2**32)
     pairs, counts = np.unique(numbers[spellings].astype(np.int64) << 32 | texts, return_counts=True)
     return np.array(np.divmod(pairs.repeat(np.minimum(counts, _MAX_FORMS_PER_TEXT)), 2**32))
 

@@ -6,7 +6,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import frame_from
+from recoup.llm.queries import read_corpus_table
+from tests.support import frame_from, rows
 
 DOCUMENTS = {"doc_id": "bigint", "text": "string"}
 SYLLABLES = {
@@ -57,6 +58,10 @@ def odd_documents(spark: SparkSession) -> DataFrame:
     return documents_of(spark, ODD_ROWS).withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
 
 
+def stored_documents(spark: SparkSession, data_dir: str) -> list[tuple[int, str]]:
+    return rows(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def in_order(values: Iterable[tuple]) -> list[tuple]:
     """Rows sorted with nulls first."""
     return sorted(values, key=lambda row: [(value is not None, value) for value in row])

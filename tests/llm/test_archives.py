@@ -25,11 +25,13 @@ def arc_record(version, url, block, date="19961104142103", kind="text/html", len
 
 
 def arc_description(version):
-    return arc_record(version, "filedesc://old.arc", f"{version} 0 Test\nURL IP-address ...\n".encode(), kind="text/plain")
+    block = f"{version} 0 Test\nURL IP-address ...\n".encode()
+    return arc_record(version, "filedesc://old.arc", block, kind="text/plain")
 
 
 def archives_of(spark, *contents):
-    table = spark.createDataFrame([(f"{n}.arc", content) for n, content in enumerate(contents)], "path string, content binary")
+    files = [(f"{n}.arc", content) for n, content in enumerate(contents)]
+    table = spark.createDataFrame(files, "path string, content binary")
     return table.coalesce(2).withColumns(dict.fromkeys(["offset", "payload", "problem"], F.lit("extra")))
 
 
@@ -70,7 +72,7 @@ def test_both_versions_become_equivalent_warc_records(spark, version, wrap):
 
 def test_damage_to_an_arc_file_is_reported_and_costs_only_its_record(spark):
     good = {version: arc_record(version, "http://good/", HEAD + b"fine") for version in (1, 2)}
-    damaged = [b"not a header\nnor this\n", *(arc_record(1, "http://bad/", b"abcdef", length=n) for n in (3, 20, 9_999))]
+    damaged = [b"no header\nnor this\n", *(arc_record(1, "http://bad/", b"abcdef", length=n) for n in (3, 20, 9_999))]
     content = arc_description(1) + b"".join(fault + good[1] for fault in damaged) + arc_description(2) + good[2]
     found = read_arc(archives_of(spark, content, gzip.compress(good[1])[:-12], b"", None)).collect()
     assert [(row.problem or row.url).split(":")[0] for row in found] == [
@@ -96,7 +98,8 @@ def test_warc_files_are_standard_and_read_back_whole(spark, tmp_path):
 
     altered, too_short = page.replace(b"Server", b"server"), b"WARC/1.0\r\ncontent-length: 1\r\n\r\nabc\r\n\r\n"
     found = read_warc(archives_of(spark, b"junk\n" + altered + too_short + page)).collect()
-    assert [row.problem for row in found] == ["no record starts here", "wrong block digest", "wrong declared length", None]
+    problems = [row.problem for row in found]
+    assert problems == ["no record starts here", "wrong block digest", "wrong declared length", None]
 
 
 def test_copies_of_a_large_payload_revisit_the_earliest(spark, tmp_path, no_broadcasts):
@@ -105,7 +108,8 @@ def test_copies_of_a_large_payload_revisit_the_earliest(spark, tmp_path, no_broa
     content = b"".join(arc_record(1, url, HEAD + b"x" * size, f"{year}0101000000") for url, year, size in captures)
     write_warc(with_revisits(convert_to_warc(read_arc(archives_of(spark, content)))), str(tmp_path / "out"))
     found = with_originals(read_warc(read_archive_files(spark, str(tmp_path / "out"))))
-    assert rows(found.select("url", "record_type", F.length("payload"), "refers_to_url", F.length("original.payload"))) == [
+    found = found.select("url", "record_type", F.length("payload"), "refers_to_url", F.length("original.payload"))
+    assert rows(found) == [
         ("early", "response", 1_000, None, None),
         ("late", "revisit", 0, "early", 1_000),
         *[("small", "response", 999, None, None)] * 2,
@@ -117,7 +121,8 @@ def test_copies_of_a_large_payload_revisit_the_earliest(spark, tmp_path, no_broa
 def test_null_fields_and_line_breaks_cannot_break_a_file(spark, tmp_path):
     values = [(None, None, None), ("a\r\nWARC-Type: forged", None, b"body")]
     write_warc(spark.createDataFrame(values, "url string, http_head binary, payload binary"), str(tmp_path / "out"))
-    found = read_warc(read_archive_files(spark, str(tmp_path / "out"))).select("url", "record_type", "payload", "problem")
+    found = read_warc(read_archive_files(spark, str(tmp_path / "out")))
+    found = found.select("url", "record_type", "payload", "problem")
     assert rows(found) == [(None, None, b"", None), ("a%0D%0AWARC-Type: forged", None, b"body", None)]
 
 

@@ -14,7 +14,7 @@ TURNS = {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "strin
 def read_back(examples, template=STANDARD_TEMPLATE):
     """By conversation and number of turns, the turns and the trainable text."""
     read = examples.select("conv_id", "n_turns", template.read_turns(F.col("text")), template.read_target())
-    return {(conv_id, count): ([tuple(turn) for turn in turns], target) for conv_id, count, turns, target in read.collect()}
+    return {(conv_id, count): ([*map(tuple, turns)], target) for conv_id, count, turns, target in read.collect()}
 
 
 def test_every_reply_is_trained_once_with_all_that_came_before(spark):
@@ -67,7 +67,7 @@ def test_a_long_conversation_is_expanded_by_several_tasks(spark):
     assert len(set(rows(spread.select(F.spark_partition_id())))) > 3
 
 
-@pytest.mark.parametrize("controls", [("<a>", "<b>", "<"), ("<a>", "<b>", "<c<"), ("<a", "<a>", "<c>"), ("<a", "<b", "<\\")])
-def test_templates_that_could_not_be_escaped_are_refused(controls):
+@pytest.mark.parametrize("turn_end", ["$", "<c<", "<a>>", "<\\"])
+def test_templates_that_could_not_be_escaped_are_refused(turn_end):
     with pytest.raises(ValueError, match="control string"):
-        ChatTemplate(*controls, reserved=())
+        ChatTemplate("<a>", "<b>", turn_end, reserved=())

@@ -18,7 +18,8 @@ def corpus(tmp_path):
             {"doc_id": doc_id, "text": text, "lang": lang, "n_chars": text and len(text) or None}
             for doc_id, text, lang in documents
         ]
-        pq.write_table(arrow_table(DOCUMENTS | dict.fromkeys(CLASHING, "string"), records), tmp_path / "documents.parquet")
+        schema = DOCUMENTS | dict.fromkeys(CLASHING, "string")
+        pq.write_table(arrow_table(schema, records), tmp_path / "documents.parquet")
         verdicts = [{"doc_id": doc_id, "toxic": toxic} for doc_id, toxic in labels]
         pq.write_table(arrow_table({"doc_id": "bigint", "toxic": "int"}, verdicts), tmp_path / "labels.parquet")
         return str(tmp_path)
@@ -31,8 +32,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, corp
     ordinary = [
         (n, prose(n, 200, languages[n % 2]) + " zorga zorgo" * (n in toxic), languages[n % 2]) for n in range(100, 200)
     ]
-    own_words = prose(300, 300)
-    planted = [(300, ordinary[2][1].upper(), "north"), (301, f"{own_words} {ordinary[4][1][:700].rpartition(' ')[0]}", None)]
+    own_words, quotation = prose(300, 300), " ".join(ordinary[4][1].split()[:100])
+    planted = [(300, ordinary[2][1].upper(), "north"), (301, f"{own_words} {quotation}", None)]
     odd = [(doc_id, text, None) for doc_id, text in ODD_ROWS]
     folder = corpus(ordinary + planted + odd, [(n, int(n in toxic)) for n in range(100, 180)])
 

@@ -30,13 +30,15 @@ def test_a_fingerprint_samples_the_walks_outputs():
         return [output[step] for step in embedding.sampled_steps(walk, len(output))] if output else [0] * 16
 
     texts = ["", "a", "漢🙂" * 128, *(prose(words, words, "east") for words in (3, 40, 41, 700))]
-    assert embedding.fingerprints(texts).tolist() == [sampled_output(text, 0) + sampled_output(text, 1) for text in texts]
+    wanted = [sampled_output(text, 0) + sampled_output(text, 1) for text in texts]
+    assert embedding.fingerprints(texts).tolist() == wanted
 
 
 def test_likeness_falls_with_the_edits_and_close_texts_are_verified(spark):
     text, other = prose(1, 2_000), prose(2, 2_000, "east")
     versions = [text, "#" + text[:-1], text[: len(text) // 2] + other[: len(text) // 2], other, None]
-    table = frame_from(spark, {"n": "int", "text": "string", "new": "string"}, [(n, text, v) for n, v in enumerate(versions)])
+    pairs = [(n, text, version) for n, version in enumerate(versions)]
+    table = frame_from(spark, {"n": "int", "text": "string", "new": "string"}, pairs)
     assert rows(compare_texts(table, ["new"]).select("n", "new_shares_band", "new_edits", "near_new")) == [
         (0, True, 0, 1),
         (1, True, 2, pytest.approx(1, abs=0.1)),

@@ -10,7 +10,7 @@ from recoup.llm import queries
 from recoup.llm.neighbours import measure_recall, nearest_neighbours
 from recoup.llm.prefix_forest import PrefixForest
 from tests.llm.brute_force import nearest
-from tests.support import frame_from, rows
+from tests.support import rows
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -22,7 +22,8 @@ def test_recall_holds_for_vectors_of_very_different_lengths_in_several_shards(sp
     asked = table.where("vec_id < 60")
     found = nearest_neighbours(table, asked, k=10, shard_rows=1_100, block_rows=40).cache()
     true = {(query, other): score for query in range(60) for other, score in nearest(vectors, query, 10)}
-    hits = [score == pytest.approx(true[query, other]) for query, _, other, score in rows(found) if (query, other) in true]
+    scores = {(query, other): score for query, _, other, score in rows(found)}
+    hits = [scores[pair] == pytest.approx(true[pair]) for pair in scores.keys() & true.keys()]
     assert all(hits) and len(hits) >= 0.9 * 600
     assert [row[:2] for row in rows(found)] == [(query, rank) for query in range(60) for rank in range(1, 11)]
     assert measure_recall(found, table, asked, k=10) == len(hits) / 600
@@ -56,11 +57,12 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
 
 
 def test_among_many_copies_of_a_vector_the_smallest_ids_win(spark):
-    table = frame_from(spark, {"vec_id": "bigint"}, [(n,) for n in range(900)]).withColumn("embedding", F.lit([0.5, 2.0]))
+    table = spark.range(900).toDF("vec_id").withColumn("embedding", F.lit([0.5, 2.0]))
     found = nearest_neighbours(table, table.where("vec_id = 1"), k=3, shard_rows=400)
     assert rows(found) == [(1, 1, 0, 4.25), (1, 2, 2, 4.25), (1, 3, 3, 4.25)]
 
 
 def test_the_job_reaches_its_recall(spark, large_dir):
     vectors = queries.read_corpus_table(spark, large_dir, "embeddings")
-    assert measure_recall(queries.embedding_neighbours(spark, large_dir), vectors, vectors.where("vec_id % 20 = 0")) >= 0.9
+    found = queries.embedding_neighbours(spark, large_dir)
+    assert measure_recall(found, vectors, vectors.where("vec_id % 20 = 0")) >= 0.9

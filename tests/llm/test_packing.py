@@ -14,7 +14,7 @@ from recoup.llm.packing import assemble_sequences, cut_into_pieces, pack
 from recoup.llm.packing_plan import best_fit, linear_groups, optimal_configurations, plan_runs
 from recoup.llm.tokens import tokenizer_file, with_token_ids
 from tests.llm.brute_force import packed_ids
-from tests.llm.samples import ODD_ROWS, documents_of, in_order, odd_documents
+from tests.llm.samples import ODD_ROWS, documents_of, in_order, odd_documents, stored_documents
 from tests.support import frame_from, rows
 
 PATH = tokenizer_file(queries.BYTE_BPE_FILE)
@@ -72,7 +72,8 @@ def test_pieces_without_a_length_get_no_place_and_other_columns_stay(spark):
 
 def test_groups_have_equal_cardinality_and_round_up():
     groups = linear_groups({9: 1, 8: 3, 7: 1, 5: 3}, groups=3)
-    assert {size: list(own) for size, own in groups.items()} == {9: [(9, 1), (8, 2)], 8: [(8, 1), (7, 1), (5, 1)], 5: [(5, 2)]}
+    members = {size: list(own) for size, own in groups.items()}
+    assert members == {9: [(9, 1), (8, 2)], 8: [(8, 1), (7, 1), (5, 1)], 5: [(5, 2)]}
 
 
 def test_configurations_beat_best_fit_on_its_worst_case():
@@ -97,7 +98,7 @@ def test_a_plan_holds_exactly_the_pieces_at_any_count(seed):
 
 
 def test_the_job_wastes_under_half_a_percent(spark, medium_dir):
-    documents = rows(queries.read_corpus_table(spark, medium_dir, "documents").select("doc_id", "text"))
+    documents = stored_documents(spark, medium_dir)
     packed = queries.packed_documents(spark, medium_dir)
     wanted = [(*place, zlib.crc32(ids)) for *place, ids in plain_pieces(documents, 2_048)]
     assert rows(packed.drop("sequence_id", "offset")) == wanted

@@ -13,7 +13,7 @@ from recoup.llm.piece_model import PieceModel
 from recoup.llm.pieces import decode_pieces, encode_pieces
 from recoup.llm.tokens import tokenizer_file
 from tests.llm.brute_force import packed_ids
-from tests.llm.samples import ODD_ROWS, documents_of, in_order, odd_documents
+from tests.llm.samples import ODD_ROWS, documents_of, in_order, odd_documents, stored_documents
 from tests.support import rows
 
 PATH = tokenizer_file(queries.PIECE_MODEL_FILE)
@@ -59,7 +59,7 @@ def test_no_documents_give_no_rows_and_other_models_are_refused(spark):
 
 
 def test_the_job_reports_the_digests_of_the_librarys_results(spark, small_dir):
-    documents = rows(queries.read_corpus_table(spark, small_dir, "documents").select("doc_id", "text"))
+    documents = stored_documents(spark, small_dir)
     results = ((doc_id, *round_trip(text)) for doc_id, text in documents)
     assert rows(queries.piece_round_trip(spark, small_dir)) == [
         (doc_id, len(ids) // 4, sha256(ids).hexdigest(), sha256(text.encode()).hexdigest())

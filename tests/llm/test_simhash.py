@@ -8,7 +8,7 @@ from recoup.llm import queries
 from recoup.llm.byte_index import close_fingerprints
 from recoup.llm.simhash import drop_near_duplicates, simhash_components
 from tests.llm.brute_force import classes, simhash
-from tests.llm.samples import ODD_ROWS, documents_of, in_order, odd_documents
+from tests.llm.samples import ODD_ROWS, documents_of, in_order, odd_documents, stored_documents
 from tests.support import frame_from, rows
 
 
@@ -30,7 +30,8 @@ def test_the_index_connects_what_all_close_pairs_connect(spark, max_distance, ma
     values = sorted({value - 2**63 for value in centres + partners + crowd})
     table = frame_from(spark, {"fingerprint": "bigint"}, [(value,) for value in values])
     links = set(map(frozenset, rows(close_fingerprints(table, max_distance, max_length))))
-    assert classes(values, lambda *pair: set(pair) in links) == classes(values, lambda a, b: distance(a, b) <= max_distance)
+    wanted = classes(values, lambda left, right: distance(left, right) <= max_distance)
+    assert classes(values, lambda *pair: set(pair) in links) == wanted
 
 
 def test_odd_documents_link_like_any_others(spark, no_broadcasts):
@@ -52,7 +53,7 @@ def test_no_documents_give_no_groups(spark):
 
 
 def test_the_job_equals_brute_force(spark, small_dir):
-    ids, texts = zip(*rows(queries.read_corpus_table(spark, small_dir, "documents").select("doc_id", "text")), strict=True)
+    ids, texts = zip(*stored_documents(spark, small_dir), strict=True)
     prints = list(map(simhash, texts))
     lowest = classes(prints, lambda left, right: distance(left, right) <= 4)
     wanted = [(doc_id, f"{prints[n]:016x}", ids[lowest[n]]) for n, doc_id in enumerate(ids)]

@@ -8,7 +8,7 @@ import pytest
 from recoup.llm import de_bruijn, queries
 from recoup.llm.substrings import remove_repeats, repeated_spans
 from tests.llm.brute_force import kept_words, words_of
-from tests.llm.samples import ODD_ROWS, documents_of, in_order, odd_documents, prose
+from tests.llm.samples import ODD_ROWS, documents_of, in_order, odd_documents, prose, stored_documents
 from tests.support import rows
 
 
@@ -48,9 +48,10 @@ def test_what_stays_keeps_its_white_space(spark):
 
 def test_of_odd_documents_only_the_later_copies_lose_words(spark):
     found = remove_repeats(odd_documents(spark))
-    kept = kept_words([text for _, text in ODD_ROWS], 20)
-    wanted = [(*row, len(words_of(row[1])), len(words_of(row[1])) - len(own)) for row, own in zip(ODD_ROWS, kept, strict=True)]
-    wanted = [(doc_id, "" if removed else text, total, removed, "extra") for doc_id, text, total, removed in wanted]
+    wanted = []
+    for (doc_id, text), kept in zip(ODD_ROWS, kept_words([text for _, text in ODD_ROWS], 20), strict=True):
+        total = len(words_of(text))
+        wanted.append((doc_id, text if len(kept) == total else "", total, total - len(kept), "extra"))
     assert rows(found.select("doc_id", "text", "n_words", "n_removed", "key")) == in_order(wanted)
 
 
@@ -59,7 +60,7 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_the_job_equals_brute_force(spark, medium_dir):
-    ids, texts = zip(*rows(queries.read_corpus_table(spark, medium_dir, "documents").select("doc_id", "text")), strict=True)
+    ids, texts = zip(*stored_documents(spark, medium_dir), strict=True)
     totals = (len(words_of(text)) for text in texts)
     assert rows(queries.repeated_passage_removal(spark, medium_dir)) == [
         (doc_id, total, total - len(kept), sha256(" ".join(kept).encode()).hexdigest())
