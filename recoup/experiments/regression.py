@@ -21,9 +21,12 @@ EFFECTS: Schema = {
     "std_error": "double",
     "odds_ratio": "double",
 }
-MAX_PASSES = 30
+MAX_PASSES = 200
 TOLERANCE = 1e-9
 WORST_CONDITION = 1e12
+# Where the terms separate the responders, the steps stay long although they gain next to no likelihood.
+LONG_STEP = 1e-3
+NO_GAIN = 1e-12
 
 
 class _Slope(NamedTuple):
@@ -67,24 +70,26 @@ def adjusted_effect(history: DataFrame) -> DataFrame:
 def _maximize_likelihood(
     observations: DataFrame, terms: Sequence[str]
 ) -> tuple[int, tuple[np.ndarray, np.ndarray] | None]:
-    """The row count and, if the steps converge, the coefficients with their standard errors."""
+    """The row count and, if the likelihood has a maximum, the coefficients with their standard errors."""
     coefficients = np.zeros(len(terms))
     here = _slope(observations, terms, coefficients)
     stride = 1.0
     for _ in range(MAX_PASSES):
         covariance = _inverse(here.information)
         if covariance is None:
-            break
+            return here.rows, None
         step = covariance @ here.gradient
         if np.abs(step).max() < TOLERANCE:
             return here.rows, (coefficients + step, np.sqrt(np.diag(covariance)))
+        if here.gradient @ step < NO_GAIN and np.abs(step).max() > LONG_STEP:
+            return here.rows, None
         there = _slope(observations, terms, coefficients + stride * step)
         # The allowance is for the noise of summing in another order.
         if there.log_likelihood >= here.log_likelihood * (1 + 1e-10):
             coefficients, here, stride = coefficients + stride * step, there, 1.0
         else:
             stride /= 2
-    return here.rows, None
+    raise ArithmeticError(f"the regression did not converge in {MAX_PASSES} passes")
 
 
 def _slope(observations: DataFrame, terms: Sequence[str], coefficients: np.ndarray) -> _Slope:

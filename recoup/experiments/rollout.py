@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from recoup.experiments.arms import arm_difference, in_test_arms, is_responder, per_arm, recovered_or_zero
 from recoup.experiments.design import with_arms
+from recoup.experiments.raking import rake
 from recoup.functions.numeric import sum_or_zero, without_nan
 from recoup.policy import ARMS, SEED, SEGMENT
 from recoup.schemas import LOAN, Schema
@@ -26,8 +27,6 @@ RAKED: Schema = {
     "effective_rows": "double",
     "max_weight": "double",
 }
-RAKING_SWEEPS = 20_000
-RAKING_TOLERANCE = 1e-12
 
 
 def forecast(profiles: DataFrame, history: DataFrame, min_evidence_rows: int = MIN_EVIDENCE_ROWS) -> DataFrame:
@@ -70,10 +69,10 @@ def raked_outcomes(history: DataFrame, profiles: DataFrame) -> DataFrame:
     arm at most, before the weights are fitted. The estimates are null where no positive weights fit.
     """
     today = profiles.where("region_rating_client IN (1, 2, 3)").groupBy(*RAKED_MARGINS).count().collect()
-    targets = {margin: _shares(today, margin) for margin in RAKED_MARGINS}
+    targets = {margin: _counts(today, margin) for margin in RAKED_MARGINS}
     comparable = in_test_arms(history)
-    for margin, shares in targets.items():
-        comparable = comparable.where(F.col(margin).isin(list(shares)))
+    for margin, counts in targets.items():
+        comparable = comparable.where(F.col(margin).isin(list(counts)))
     past = comparable.groupBy("arm", *RAKED_MARGINS).agg(
         F.count("*").alias("rows"),
         F.count_if(is_responder()).alias("responders"),
@@ -85,36 +84,21 @@ def raked_outcomes(history: DataFrame, profiles: DataFrame) -> DataFrame:
     return small_frame(history.sparkSession, outcomes, RAKED)
 
 
-def _shares(cells: Sequence[Row], margin: str) -> dict[object, float]:
+def _counts(cells: Sequence[Row], margin: str) -> dict[object, int]:
     counts = Counter()
     for cell in cells:
         counts[cell[margin]] += cell["count"]
-    return {label: count / counts.total() for label, count in sorted(counts.items())}
+    return dict(sorted(counts.items()))
 
 
-def _reweighted(cells: Sequence[Row], targets: Mapping[str, Mapping[object, float]]) -> tuple:
+def _reweighted(cells: Sequence[Row], targets: Mapping[str, Mapping[object, int]]) -> tuple:
     rows, responders, money = (np.array([cell[name] for cell in cells]) for name in ("rows", "responders", "money"))
     total = int(rows.sum())
-    margins = [
-        (np.array([[cell[margin] == label for cell in cells] for label in shares], float), np.array([*shares.values()]))
-        for margin, shares in targets.items()
-    ]
-    mass = _rake(rows / total, margins)
+    labels = [(margin, label) for margin, counts in targets.items() for label in counts]
+    members = np.array([[cell[margin] == label for cell in cells] for margin, label in labels], int)
+    counts = np.array([targets[margin][label] for margin, label in labels])
+    mass = rake(rows / total, members, counts, counts.sum() // len(targets))
     if mass is None:
         return total, None, None, None, None
     per_row = mass / rows
     return total, per_row @ responders, per_row @ money, 1 / (per_row @ mass), total * per_row.max()
-
-
-def _rake(mass: np.ndarray, margins: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray | None:
-    """Iterative proportional fitting. A margin is a label-by-cell membership matrix and the labels' shares."""
-    if any(not members.any(axis=1).all() for members, _ in margins):
-        return None
-    for _ in range(RAKING_SWEEPS):
-        for members, shares in margins:
-            mass = mass * ((shares / (members @ mass)) @ members)
-        if mass.min() < np.finfo(float).tiny:
-            return None
-        if all(np.abs(members @ mass - shares).max() < RAKING_TOLERANCE for members, shares in margins):
-            return mass
-    return None

@@ -129,3 +129,24 @@ def test_an_arm_that_lacks_one_of_todays_labels_cannot_be_raked(spark):
     past = [borrower | {"arm": "Control"}, *(row | {"arm": "Treatment"} for row in [*both_tiers, borrower, borrower])]
     found = rollout.raked_outcomes(*(frame_of(spark, EXPERIMENT_HISTORY, table) for table in (past, both_tiers)))
     assert rows(found) == [("Control", 1, None, None, None, None), ("Treatment", 4, 0.5, 0.0, pytest.approx(3), 2.0)]
+
+
+@pytest.mark.parametrize(("counts", "is_solvable"), [((2_500, 1, 2_500), True), ((5, 0, 5), False)])
+def test_raking_finds_weights_near_the_edge_of_what_is_possible_and_none_on_it(spark, counts, is_solvable):
+    segments = [("Current", "Low"), ("Current", "High"), ("DPD_1_30", "High")]
+    past = [
+        {"arm": "Control", "dpd_bucket": bucket, "risk_tier": tier, "region_rating_client": 1, "responded": number % 2}
+        for number, (bucket, tier) in enumerate(segments)
+    ]
+    today = [row for row, count in zip(past, counts, strict=True) for _ in range(count)]
+    found = rollout.raked_outcomes(*(frame_of(spark, EXPERIMENT_HISTORY, table) for table in (past, today))).first()
+    wanted = pytest.approx((1 / 5_001, 3 * 2_500 / 5_001), rel=1e-9) if is_solvable else (None, None)
+    assert (found.response_rate, found.max_weight) == wanted
+
+
+def test_a_solver_that_runs_out_of_steps_says_so(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr("recoup.experiments.raking.MAX_STEPS", 1)
+    monkeypatch.setattr("recoup.experiments.regression.MAX_PASSES", 1)
+    for job in (experiments.raked_lift, experiments.adjusted_treatment_effect):
+        with pytest.raises(ArithmeticError, match="did not converge"):
+            job(spark, medium_dir)
