@@ -65,7 +65,7 @@ def build_profiles(
 
 def with_attributes(applications: DataFrame, fills: Fills | None = None) -> DataFrame:
     """Fill the gaps, and add the age, tenure, composite score and debt-to-income ratio that the rules use."""
-    require_columns(applications, APPLICATIONS, "the applications table")
+    require_columns(applications.columns, APPLICATIONS, "the applications table")
     if fills is None:
         fills = exact_medians(applications, FILLED_IN_PROFILES)
     return fill_gaps(applications, fills).withColumns(

@@ -154,6 +154,25 @@ REPAYMENTS: Schema = {
     "pay_method": "string",
 }
 
+ACCEPTED_OFFERS: Schema = {
+    "acceptance_id": "bigint",
+    LOAN: "bigint",
+    "accepted_at": "timestamp_ntz",
+    "logged_at": "timestamp_ntz",
+    "offer_type": "string",
+    "agreed_amt": "decimal(14,2)",
+    "due_on": "date",
+}
+
+CONSENT_CHANGES: Schema = {
+    "consent_id": "bigint",
+    "contact_point_id": "bigint",
+    "changed_at": "timestamp_ntz",
+    "logged_at": "timestamp_ntz",
+    "is_allowed": "boolean",
+    "source": "string",
+}
+
 EXPERIMENT_HISTORY: Schema = {
     "experiment_id": "bigint",
     LOAN: "bigint",
@@ -212,9 +231,9 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
 
 
-def require_columns(frame: DataFrame, names: Iterable[str], source: str) -> None:
-    """Fail, naming ``source`` and the columns, unless the frame has them all in any case."""
-    present = {name.lower() for name in frame.columns}
+def require_columns(columns: Iterable[str], names: Iterable[str], source: str) -> None:
+    """Fail, naming ``source`` and the columns, unless all ``names`` are among ``columns`` in any case."""
+    present = {name.lower() for name in columns}
     missing = [name for name in names if name not in present]
     if missing:
         raise MissingColumnsError(f"{source} lacks required columns: {', '.join(missing)}")
@@ -222,5 +241,5 @@ def require_columns(frame: DataFrame, names: Iterable[str], source: str) -> None
 
 def conform(frame: DataFrame, schema: Schema, source: str = "the table") -> DataFrame:
     """Exactly the schema's columns, with its spelling, order and types."""
-    require_columns(frame, schema, source)
+    require_columns(frame.columns, schema, source)
     return frame.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in schema.items()))

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recoup.functions.csv_text import split_fields, unquote
 from recoup.functions.labels import constant
 from recoup.functions.parsing import INTEGER_BITS, narrowed, null_if_missing, parse_bigint, parse_double
 from recoup.operators.joins import lookup, measured
@@ -17,7 +18,7 @@ from recoup.operators.latest import latest_per_key
 from recoup.schemas import APPLICATIONS, LOAN
 from recoup.sources import filesystem
 from recoup.sources.files import store_parquet
-from recoup.sources.lines import LINE, QUOTED_TEXT
+from recoup.sources.lines import LINE
 from recoup.sources.workspace import materialize
 
 # What can become of a data line; the first that applies counts.
@@ -48,7 +49,7 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     """One row per file: its header's ``width``, the ``positions`` of the required columns, and those it lacks."""
     required = constant(_REQUIRED, "array<string>")
     header = F.max(F.when(F.col("line_no") == 1, F.col("line_text")))
-    names = F.transform(_split_fields(F.coalesce("header", F.lit(""))), lambda field: F.lower(_unquote(field)))
+    names = F.transform(split_fields(F.coalesce("header", F.lit(""))), lambda field: F.lower(unquote(field)))
     return (
         lines.select("file_name", "line_no", "line_text")
         .groupBy("file_name")
@@ -69,8 +70,8 @@ def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     picked = F.transform("positions", lambda position: F.get("fields", position))
     converted = (
         lookup(_on_all_cores(lines).where("line_no > 1"), layouts, ["file_name"])
-        .withColumn("fields", _split_fields(F.col("line_text")))
-        .withColumns({"found": F.size("fields"), "texts": F.transform(F.transform(picked, _unquote), null_if_missing)})
+        .withColumn("fields", split_fields(F.col("line_text")))
+        .withColumns({"found": F.size("fields"), "texts": F.transform(F.transform(picked, unquote), null_if_missing)})
         .withColumn("integers", F.transform(F.slice("texts", 1, len(_INTEGERS)), parse_bigint))
         .withColumn("doubles", F.transform(F.slice("texts", len(_INTEGERS) + 1, len(_DOUBLES)), parse_double))
     )
@@ -128,15 +129,3 @@ def _on_all_cores(lines: DataFrame) -> DataFrame:
     """Parsing costs far more than reading, so a delivery with fewer blocks than there are cores is spread out."""
     cores = lines.sparkSession.sparkContext.defaultParallelism
     return lines.repartition(cores, *LINE) if lines.rdd.getNumPartitions() < cores else lines
-
-
-def _split_fields(line: Column) -> Column:
-    """A line's fields, still quoted. Only lines with a quote in them pay for the pattern."""
-    field_after_comma = f',((?:"{QUOTED_TEXT}"?)?[^,]*+)'
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(field_after_comma))
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, f'\\A"({QUOTED_TEXT})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

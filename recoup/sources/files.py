@@ -1,5 +1,6 @@
 """CSV and Parquet files that hand over every value unchanged."""
 
+import posixpath
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,18 +8,20 @@ from pyspark.sql import functions as F
 
 from recoup.functions.numeric import without_nan
 from recoup.functions.parsing import INTEGER_BITS, narrowed, null_if_missing, parse_bigint
-from recoup.reporting import log
-from recoup.schemas import Schema, conform, ddl, require_columns
+from recoup.schemas import MissingColumnsError, Schema, conform, ddl, require_columns
 from recoup.sources import filesystem
-from recoup.sources.lines import csv_records, has_unpaired_quote, read_lines
+from recoup.sources.csv_table import CsvTable
+
+# A writer option for sorted tables of which a few keys are read at a time, as readers can skip whole pages only.
+SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 # RFC 4180: a header, quotes doubled inside quoted fields, and white space kept.
 _QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _DIALECT = {"header": True, **_QUOTING, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_parquet(frame: DataFrame, path: str) -> None:
-    frame.write.mode("overwrite").options(**filesystem.MARK_SUCCESS).parquet(path)
+def write_parquet(frame: DataFrame, path: str, **options: str) -> None:
+    frame.write.mode("overwrite").options(**filesystem.MARK_SUCCESS, **options).parquet(path)
 
 
 def store_parquet(frame: DataFrame, path: str) -> DataFrame:
@@ -39,8 +42,19 @@ def store_csv(frame: DataFrame, path: str) -> DataFrame:
 
 
 def store_report(report: DataFrame, path: str) -> DataFrame:
-    """Store an aggregated report, one row per combination of labels, as a single CSV file in its order."""
-    return store_csv(report.coalesce(1), path)
+    """Store an aggregated report, one row per combination of labels, as one plain CSV file in its order.
+
+    The file takes the place of an earlier one in a single step, so a dashboard that links to it never sees half.
+    """
+    spark = report.sparkSession
+    scratch = filesystem.ScratchFolder(spark, posixpath.dirname(path) or ".")
+    try:
+        write_csv(report.coalesce(1), scratch.path)
+        (part,) = (name for name in filesystem.children(spark, scratch.path) if name.startswith("part-"))
+        filesystem.replace_file(spark, filesystem.join(scratch.path, part), path)
+    finally:
+        scratch.discard()
+    return read_csv(spark, path, dict(report.dtypes))
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -58,12 +72,13 @@ def read_by_name(spark: SparkSession, path: str, schema: Schema, required: Itera
     """
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"input not found: {path}")
-    is_typed = is_parquet(spark, path)
-    table = spark.read.parquet(path) if is_typed else _read_texts(spark, path)
-    require_columns(table, schema if required is None else required, path)
+    table = spark.read.parquet(path) if is_parquet(spark, path) else CsvTable(spark, path)
+    require_columns(table.columns, schema if required is None else required, path)
     present = {name.lower() for name in table.columns}
     found = {name: kind for name, kind in schema.items() if name in present}
-    return conform(table, found) if is_typed else _typed(table, found)
+    if not found:
+        raise MissingColumnsError(f"{path} has none of the columns {', '.join(schema)}")
+    return _typed(table.read_texts(list(found)), found) if isinstance(table, CsvTable) else conform(table, found)
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
@@ -71,28 +86,6 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
     return path.rstrip("/").endswith(".parquet") or filesystem.has_match(spark, filesystem.join(path, "*.parquet"))
 
 
-def _read_texts(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV table as text columns.
-
-    To allow for quoted line breaks, Spark reads each file in one task. Files larger than a partition are
-    therefore read line by line instead, and any records that span lines are put together again.
-    """
-    reader = spark.read.options(**_DIALECT, enforceSchema=False)
-    file_by_file = reader.csv(path, multiLine=True)
-    if not filesystem.has_large_file(spark, path):
-        return file_by_file
-    if spark.read.text(path).where(has_unpaired_quote("value")).isEmpty():
-        return reader.csv(path, multiLine=False)
-
-    records = csv_records(read_lines(spark, path, line_end="\n"))
-    if records is None or records.where("line_no = 1").select("line_text").distinct().count() > 1:
-        log.warning("%s has stray quotes or differing headers, so each of its files is read by one task", path)
-        return file_by_file
-    text = F.regexp_replace("line_text", r"\r\z", "")
-    fields = F.from_csv(text, file_by_file.schema.toDDL(), _QUOTING)
-    return records.where((F.col("line_no") > 1) & (text != "")).select(F.inline(F.array(fields)))
-
-
 def _typed(texts: DataFrame, schema: Schema) -> DataFrame:
     converted = {name: kind for name, kind in schema.items() if kind != "string"}
     integers = [name for name, kind in schema.items() if kind in INTEGER_BITS]

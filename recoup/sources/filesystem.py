@@ -3,6 +3,7 @@
 import posixpath
 import uuid
 from contextlib import closing
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -38,10 +39,22 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def has_large_file(spark: SparkSession, path: str) -> bool:
-    """Whether any file of a table exceeds ``spark.sql.files.maxPartitionBytes``. No content is read."""
-    limit = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return not spark.read.format("binaryFile").load(path).where(f"length > {limit}").isEmpty()
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names the path has, counted from the root of its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).depth()
+
+
+def read_opening(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first ``size`` bytes of a table's first file that isn't empty, uncompressed; none without such a file."""
+    listed = spark.read.text(path, recursiveFileLookup=True).inputFiles()
+    for system, location in (_locate(spark, unquote(address)) for address in sorted(listed)):
+        codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(system.getConf())
+        codec, raw = codecs.getCodec(location), system.open(location)
+        with closing(codec.createInputStream(raw) if codec else raw) as stream:
+            if opening := bytes(stream.readNBytes(size)):
+                return opening
+    return b""
 
 
 def modified_at(spark: SparkSession, path: str) -> int | None:
@@ -50,9 +63,10 @@ def modified_at(spark: SparkSession, path: str) -> int | None:
     return system.getFileStatus(location).getModificationTime() if system.exists(location) else None
 
 
-def finished_at(spark: SparkSession, folder: str) -> int | None:
-    """When Spark committed its write to ``folder``; ``None`` if it never did."""
-    return modified_at(spark, join(folder, SUCCESS_MARKER))
+def finished_at(spark: SparkSession, path: str) -> int | None:
+    """When a file was written, or Spark committed its write to a folder; ``None`` if that never happened."""
+    system, location = _locate(spark, path)
+    return modified_at(spark, path if system.isFile(location) else join(path, SUCCESS_MARKER))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -78,6 +92,17 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"could not rename {path} to {new_path}")
 
 
+def replace_file(spark: SparkSession, path: str, target: str) -> None:
+    """Put a finished file in the place of ``target``, in one step where the file system can."""
+    system, location = _locate(spark, path)
+    location, target_location = (system.makeQualified(each) for each in (location, _locate(spark, target)[1]))
+    option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    context = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext").getFileContext(location.toUri(), system.getConf())
+    context.rename(location, target_location, options)
+
+
 class ScratchFolder:
     """A new folder with a name of its own, which goes when it is discarded or the application ends."""
 

@@ -1,67 +1,36 @@
 """Text files as a table of numbered lines, so that a file of any size is spread over many tasks."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recoup.operators.joins import lookup, measured
-from recoup.operators.ordered import Following, OrderedGroups, RunningSum
+from recoup.sources import filesystem
 from recoup.sources.workspace import materialize
 
 LINE = ("file_name", "line_no")
-# The inside of a quoted CSV field, where a quote is written twice.
-QUOTED_TEXT = '(?:[^"]++|"")*+'
-MAX_LINES_PER_RECORD = 100_000
+BLOCK = ("file_path", "file_block_start")
 
-_FIELD = f'(?:"{QUOTED_TEXT}"|[^",\\n]*+)'
-_RECORD = f"\\A{_FIELD}(?:,{_FIELD})*+\\r?\\z"
 
-
-def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    """``file_name``, ``line_no`` from 1 and ``line_text`` for a file or a folder of them. Any line ending will do."""
-    block = ["file_name", "file_block_start"]
-    lines = materialize(
-        spark.read.text(path, lineSep=line_end).select(
-            "_metadata.file_name",
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("read_order"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("file_block_start"))
-    shifts = (
-        lines.groupBy(*block)
-        .agg(F.count("*").alias("lines"), F.max("read_order").alias("last_read"))
-        .select(*block, (lines_so_far - F.col("last_read")).alias("shift"))
-    )
-    return lookup(lines, measured(shifts), block).selectExpr("file_name", "read_order + shift AS line_no", "line_text")
+def read_blocks(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """Each line's ``value`` and the ``BLOCK`` that it is in. One task reads a block, and does so in order."""
+    lines = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True)
+    return lines.select(*(f"_metadata.{name}" for name in BLOCK), "value")
 
 
-def has_unpaired_quote(text: str) -> Column:
-    """Whether a CSV line opens or closes a quoted field that goes on in another line."""
-    return F.regexp_count(text, F.lit('"')) % 2 == 1
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name``, ``line_no`` from 1 and ``line_text`` for a file or a folder of them. Any line ending will do.
 
-
-def csv_records(lines: DataFrame) -> DataFrame | None:
-    """The lines, with those of a CSV record that has quoted line breaks joined into its first.
-
-    Lines with an unpaired quote alternately begin and end such a record, so only they are put in order.
-    The result is ``None`` if stray quotes break that pattern.
+    A file is named by its path below the folder, so namesakes in different subfolders stay apart.
     """
-    edges = materialize(lines.where(has_unpaired_quote("line_text")).select(*LINE))
-    in_order = OrderedGroups.sampled_from(edges, ["file_name"], ["line_no"])
-    numbered = in_order.scan(edges, {"edge_no": RunningSum(F.lit(1)), "last_line": Following("line_no")})
-    spans = materialize(numbered.where("edge_no % 2 = 1").selectExpr("file_name", "line_no AS first_line", "last_line"))
-    if not spans.where(f"last_line IS NULL OR last_line - first_line >= {MAX_LINES_PER_RECORD}").isEmpty():
-        return None
-
-    parts = materialize(spans.withColumn("line_no", F.explode(F.sequence("first_line", "last_line"))))
-    ordered_parts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
-    joined = materialize(
-        lines.join(parts, list(LINE))
-        .groupBy("file_name", "first_line")
-        .agg(F.array_join(ordered_parts["line_text"], "\n").alias("line_text"))
-        .withColumnRenamed("first_line", "line_no")
+    lines = materialize(read_blocks(spark, path).withColumn("read_order", F.monotonically_increasing_id()))
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    # Spark gives a path as a URI, in which a plus sign stands for itself.
+    decoded = F.url_decode(F.replace(F.regexp_replace("file_path", "^[^/]*(//[^/]*)?/", ""), F.lit("+"), F.lit("%2B")))
+    name = F.regexp_replace(decoded, f"^([^/]*/){{0,{filesystem.depth(spark, path)}}}", "")
+    shifts = (
+        lines.groupBy(*BLOCK)
+        .agg(F.count("*").alias("lines"), F.max("read_order").alias("last_read"))
+        .select(*BLOCK, name.alias("file_name"), (lines_so_far - F.col("last_read")).alias("shift"))
     )
-    if not joined.where(~F.col("line_text").rlike(_RECORD)).isEmpty():
-        return None
-    return lines.join(parts, list(LINE), "left_anti").unionByName(joined)
+    numbered = lookup(lines, measured(shifts), BLOCK)
+    return numbered.selectExpr("file_name", "read_order + shift AS line_no", "value AS line_text")

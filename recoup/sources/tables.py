@@ -13,6 +13,8 @@ TABLES: dict[str, schemas.Schema] = {
     "contact_attempts": schemas.CONTACT_ATTEMPTS,
     "responses": schemas.RESPONSES,
     "repayments": schemas.REPAYMENTS,
+    "accepted_offers": schemas.ACCEPTED_OFFERS,
+    "consent_changes": schemas.CONSENT_CHANGES,
     "ab_history": schemas.EXPERIMENT_HISTORY,
     "experiments": schemas.EXPERIMENTS,
     "offer_rules": schemas.OFFER_RULES,

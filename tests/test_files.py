@@ -1,8 +1,9 @@
 """CSV files must hand over every value, and deliveries must account for every line."""
 
 import csv
+import gzip
 import math
-from itertools import product
+from itertools import cycle, product
 from pathlib import Path
 
 import pytest
@@ -12,12 +13,14 @@ from recoup.experiments import queries as experiments
 from recoup.functions.numeric import without_nan
 from recoup.schemas import APPLICATIONS, BI_MASTER_COLUMNS, RESULTS, MissingColumnsError
 from recoup.sources import deliveries, files
+from recoup.sources.csv_table import MalformedCsvError
 from recoup.sources.lines import read_lines
 from recoup.sources.tables import read_table
 from tests.support import application, assert_same, frame_from, frame_of, query, rows, settings
 
 # Notes made up for the test, each of which breaks a careless CSV dialect.
 NOTES = [" wide ", 'say "no", twice', "back\\slash\\", '\\"', "one\ntwo\r\nthree", "#tag", "NA", "देय", "x" * 30_000]
+NOTES_AND_REPLIES = {"id": "int", "note": "string", "reply": "string"}
 
 
 def line(names, loan=1, **changes):
@@ -37,7 +40,7 @@ def test_a_csv_round_trip_changes_nothing(spark, tmp_path):
 def test_nan_is_written_as_an_empty_field_and_empty_text_in_quotes(spark, tmp_path):
     frame = frame_of(spark, {"id": "int", "x": "double", "text": "string"}, [{"id": 1, "x": math.nan, "text": ""}])
     assert rows(files.store_report(frame, str(tmp_path / "out"))) == [(1, None, "")]
-    assert [part.read_text() for part in (tmp_path / "out").glob("*.csv")] == ['id,x,text\n1,,""\n']
+    assert (tmp_path / "out").read_text() == 'id,x,text\n1,,""\n'
 
 
 def test_any_mix_of_special_characters_survives_csv(spark, tmp_path):
@@ -47,25 +50,50 @@ def test_any_mix_of_special_characters_survives_csv(spark, tmp_path):
     assert_same(files.store_csv(frame, str(tmp_path / "out")), frame)
 
 
+def read_at_both_block_sizes(spark, path):
+    """The rows of a file, or its error, which must be the same whether it is one block or many."""
+    outcomes = []
+    for block_bytes, batch_rows in (("128m", "10000"), ("300", "7")):
+        sizes = {"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.maxPartitionNum": "4"}
+        session = spark.newSession()
+        for name, value in (sizes | {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}).items():
+            session.conf.set(name, value)
+        try:
+            outcomes.append(rows(files.read_by_name(session, str(path), NOTES_AND_REPLIES)))
+        except MalformedCsvError as error:
+            outcomes.append(str(error))
+    assert outcomes[0] == outcomes[1]
+    return outcomes[0]
+
+
+@pytest.mark.parametrize("line_ends", [["\n"], ["\r\n"], ["\r"], ["\r", "\n", "\r\n"]])
+def test_a_csv_file_means_the_same_however_it_is_split(spark, tmp_path, line_ends):
+    # Fields made up for the test: stray quotes, quoted line breaks, and one that is longer than several blocks.
+    fields = ["plain", "", '"a, ""b"""', '5" nail', '"one\n""two""\n\n3,three"', '"\r\n\r"', '"x"y""z']
+    fields.append('"' + "7,long,note\n" * 60 + '"')
+    records = [f"{number},{note},{reply}" for number, (note, reply) in enumerate(product(fields, fields))]
+    lines = ["", "id,note,reply", *records[:9], "   ", "", *records[9:]]
+    path = tmp_path / "my notes.csv"
+    path.write_bytes("".join(map(str.__add__, lines, cycle(line_ends))).encode("utf-8-sig"))
+    with path.open(newline="", encoding="utf-8-sig") as text:
+        _, *wanted = (row for row in csv.reader(text) if len(row) == 3)
+    assert len(wanted) == len(records)
+    assert read_at_both_block_sizes(spark, path) == [(int(n), note or None, reply or None) for n, note, reply in wanted]
+
+
 @pytest.mark.parametrize(
-    ("notes", "line_end", "in_parallel"),
+    ("text", "complaint"),
     [
-        (["plain", '"a, ""b"""', ""], "\n", True),
-        (["plain", '"one\n""two""\n\n3,three"', '"\n"'], "\n", True),
-        (["plain", '"one\r\ntwo\nthree\rfour"'], "\r\n", True),
-        (["plain", 'a 5" nail', '"one\ntwo"'], "\n", False),
+        ("id,note,reply\n" + '1,"a\nb",c\n' * 50 + "2,short\n", "b.csv, line 102: 2 fields, not 3"),
+        ('id,note,reply\n1,a,b\n2,a,"open\n' + "3,a,b\n" * 90, "b.csv, line 3: a quote is never closed"),
+        ("id,reply,note\n1,a,b\n", "b.csv, line 1: the header differs"),
     ],
+    ids=["short", "unclosed", "header"],
 )
-def test_a_large_csv_file_is_read_in_parallel_unless_it_has_stray_quotes(spark, tmp_path, notes, line_end, in_parallel):
-    path, schema = tmp_path / "notes.csv", {"id": "int", "note": "string", "reply": "string"}
-    records = [f"{number},{note},{reply}" for number, (note, reply) in enumerate([*product(notes, notes)] * 30)]
-    path.write_bytes(line_end.join(["id,note,reply", *records, "", ""]).encode())
-    with path.open(newline="") as text:
-        wanted = [(int(row["id"]), row["note"] or None, row["reply"] or None) for row in csv.DictReader(text)]
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}):
-        found = files.read_by_name(spark, str(path), schema)
-        assert rows(found) == wanted
-        assert (found.rdd.getNumPartitions() > 1) == in_parallel
+def test_a_malformed_record_is_named_by_file_and_line(spark, tmp_path, text, complaint):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"id,note,reply\n0,a,b\n"))
+    (tmp_path / "b.csv").write_text(text)
+    assert complaint in read_at_both_block_sizes(spark, tmp_path)
 
 
 def test_another_tools_csv_is_read_by_name(spark, tmp_path):
@@ -126,3 +154,15 @@ def test_every_delivered_line_is_accepted_or_set_aside_with_a_reason(spark, tmp_
     assert rows(intake.accepted.select("file_name", "line_no")) == [("1.csv", 2), ("2.csv", 2)]
     latest = frame_of(spark, APPLICATIONS, [application(1, target=1, code_gender=" F,")])
     assert_same(deliveries.last_delivered(intake.accepted), latest)
+
+
+def test_namesakes_in_different_folders_are_read_by_their_own_headers(spark, tmp_path):
+    inbox, layouts = tmp_path / "my inbox", {"day=1": list(APPLICATIONS), "day=2 a+b": list(reversed(APPLICATIONS))}
+    for folder, names in layouts.items():
+        (inbox / folder).mkdir(parents=True)
+        (inbox / folder / "loans.csv").write_text("\n".join([",".join(names), line(names, 1), "1,2", line(names, 2)]))
+    intake = deliveries.take_in(read_lines(spark, str(inbox)), str(tmp_path / "out"))
+    names = [f"{folder}/loans.csv" for folder in layouts]
+    assert rows(intake.accepted.select("file_name", "line_no")) == list(product(names, (2, 4)))
+    assert rows(intake.quarantine.select("file_name", "line_no")) == list(product(names, (3,)))
+    assert rows(read_lines(spark, str(inbox / names[0])).select("file_name").distinct()) == [("loans.csv",)]
