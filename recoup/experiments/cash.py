@@ -194,7 +194,7 @@ class DailyRecovery:
         self.totals = KeyedTable(spark, filesystem.join(folder, "totals"), DAILY_RECOVERY, keys=("paid_on", "arm"))
 
     def load(self, repayments: DataFrame, enrolments: DataFrame) -> None:
-        days = self.ledger.add(repayments.where("amount IS NOT NULL"), self.totals.version() + 1)
+        days = self.ledger.add(repayments.where("amount IS NOT NULL"), self.totals.version() + 1).days
         if days:
             self.totals.merge(daily_totals(self.ledger.read_days(days), enrolments))
 

@@ -21,11 +21,6 @@ def wall_clock(moment: date) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
-def as_instant(moment: ColumnOrName) -> Column:
-    """A wall-clock time taken as UTC, to the second, for watermarks, which need a time with a zone."""
-    return F.timestamp_seconds(whole_periods(wall_clock(date(1970, 1, 1)), moment, timedelta(seconds=1)))
-
-
 def day_of(moment: ColumnOrName) -> Column:
     return as_column(moment).cast("date")
 

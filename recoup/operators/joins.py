@@ -1,12 +1,15 @@
 """Many-to-one joins in which one key may hold most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoup.operators.skew import HotKeys, Step
-from recoup.sources.workspace import materialize
+from recoup.sources.workspace import materialize, materialized
+
+MAX_LISTED_KEYS = 1_000
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -34,6 +37,21 @@ def trimmed_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return table.join(F.broadcast(keys), key, "left_semi")
 
 
+@contextmanager
+def only_keys_of(batch: DataFrame, key: str) -> Iterator[Step]:
+    """A step that cuts any table down to the integer keys that occur in a batch, before anything is shuffled.
+
+    A few keys become a filter that reaches the files, and skips most of one that is sorted by key. More are joined.
+    """
+    keys = batch.select(key).dropna().distinct()
+    listed = [str(row[0]) for row in keys.take(MAX_LISTED_KEYS + 1)]
+    if len(listed) <= MAX_LISTED_KEYS:
+        yield lambda table: table.where(f"`{key}` IN ({', '.join(listed) or 'NULL'})")
+        return
+    with materialized(keys) as stored:
+        yield lambda table: lookup(table, stored, [key], "left_semi").select(*table.columns)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left-sided equi-join in which null matches null. The keys appear once."""
     aliases = {key: f"_right_{key}" for key in keys}

@@ -177,9 +177,7 @@ def offer_changes_after_refresh(spark: SparkSession, data_dir: str, out_dir: str
     plans = refresh.StoredPlans(spark, filesystem.join(folder, "plans"))
     plans.start_from(refresh.contact_plans(applications))
     new_plans = refresh.contact_plans(materialize(refresh.refreshed(applications, updates)))
-    changes = store_parquet(refresh.plan_changes(plans.read(), new_plans), filesystem.join(folder, "changes.parquet"))
-    plans.apply(changes)
-    return changes
+    return plans.change_to(new_plans, filesystem.join(folder, "changes"))
 
 
 def application_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,10 @@ from recoup.operators.latest import latest_per_key
 from recoup.portfolio.offers import with_offers
 from recoup.portfolio.profiles import build_profiles
 from recoup.schemas import APPLICATIONS, LOAN, OFFERS, Schema, conform
+from recoup.sources import filesystem
+from recoup.sources.files import store_parquet
 from recoup.sources.keyed_table import DELETED, KeyedTable
+from recoup.sources.workspace import materialized
 
 UPDATE_ORDER = ("changed_at", "update_id")
 LOAN_STATES: Schema = {**APPLICATIONS, "update_id": "bigint", "changed_at": "timestamp_ntz", DELETED: "boolean"}
@@ -92,10 +95,20 @@ class StoredPlans:
         """Write the starting table, unless there is one already."""
         self.table.replace(plans.withColumn(DELETED, F.lit(False)), version=0)
 
-    def apply(self, changes: DataFrame) -> None:
-        """Take over the output of ``plan_changes``."""
+    def change_to(self, plans: DataFrame, lists_folder: str) -> DataFrame:
+        """Take over the plans, and return the ``plan_changes`` that led to them.
+
+        Each version's list is stored first, under its number. If the plans are already in, as on a retry,
+        nothing is written and the list is that of the last version.
+        """
+        spark, version = self.table.spark, self.table.version()
+        with materialized(plan_changes(self.read(), plans)) as found:
+            if version > 0 and found.isEmpty():
+                return spark.read.parquet(filesystem.join(lists_folder, f"{version}.parquet"))
+            changes = store_parquet(found, filesystem.join(lists_folder, f"{version + 1}.parquet"))
         new_values = {column: F.col(f"new_{part}") for part, column in PLAN_PARTS.items()}
-        self.table.merge(changes.withColumns({**new_values, DELETED: F.col("change_kind") == "removed"}))
+        self.table.merge(changes.withColumns({**new_values, DELETED: F.col("change_kind") == "removed"}), version + 1)
+        return changes
 
     def read(self) -> DataFrame:
         return self.table.read()

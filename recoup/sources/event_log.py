@@ -1,7 +1,7 @@
 """An append-only Parquet table that holds each event once, however late or often it is delivered."""
 
 import secrets
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -12,22 +12,46 @@ from recoup.functions.times import day_of, week_of
 from recoup.operators.joins import trimmed_to
 from recoup.schemas import Schema, conform, ddl
 from recoup.sources import filesystem
+from recoup.sources.files import SMALL_PAGES
 from recoup.sources.frames import empty_frame
 
 BATCH = "batch_id"
+ROWS_PER_TASK = 500_000
 
 _WEEK = "week"
 # A write commits all finished task output with its attempt number, so a killed one must have had another.
 _ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
 
 
+@dataclass(frozen=True)
+class Span:
+    """Where a batch of ``rows`` events lies: on which days, in order, and within which ``bounds`` of time and id."""
+
+    days: Sequence[date]
+    bounds: str
+    rows: int
+
+    @classmethod
+    def of(cls, events: DataFrame, time_column: str, id_column: str) -> "Span":
+        extremes = (extreme(column) for column in (time_column, id_column) for extreme in (F.min, F.max))
+        by_day = sorted(events.groupBy(day_of(time_column)).agg(F.count("*"), *extremes).collect())
+        if not by_day:
+            return cls([], "false", 0)
+        days, rows, firsts, lasts, lowest, highest = zip(*by_day, strict=True)
+        in_time = f"{time_column} BETWEEN TIMESTAMP_NTZ '{firsts[0]}' AND TIMESTAMP_NTZ '{lasts[-1]}'"
+        return cls(list(days), f"{in_time} AND {id_column} BETWEEN {min(lowest)} AND {max(highest)}", sum(rows))
+
+
 @dataclass(frozen=True)
 class EventLog:
-    """Events filed by the week in which they happened, each with the ``batch_id`` that first brought it.
+    """Events filed by the week of their ``time_column``, each with the ``batch_id`` that first brought it.
+
+    Rows with equal ids are copies and so share their time. A batch is therefore checked against its own
+    span of time only, which finds every repeat without a watermark and without keeping all ids in
+    streaming state. By time of arrival that span is short however late the events are. Adding a batch
+    again, even after a half-finished write, completes it and no more.
 
-    Rows with equal ids are copies and so share their time. A batch is therefore checked against the
-    days that it touches only, which finds every repeat without a watermark and without keeping all ids
-    in streaming state. Adding a batch again, even after a half-finished write, completes it and no more.
+    Each file is sorted by ``sort_column``, by default the time, so that a filter on it skips most pages.
     """
 
     spark: SparkSession
@@ -35,28 +59,32 @@ class EventLog:
     schema: Schema
     id_column: str
     time_column: str
+    sort_column: str | None = None
 
-    def add(self, events: DataFrame, batch_id: int, drawn_from: DataFrame | None = None) -> list[date]:
-        """Append the events that the log lacks. Returns the days of all given events, new or not.
+    def add(self, events: DataFrame, batch_id: int, drawn_from: DataFrame | None = None) -> Span:
+        """Append the events that the log lacks. Returns the span of all given events, new or not.
 
-        If the events are costly to compute, days and ids are taken from the rows that they were ``drawn_from``.
+        If the events are costly to compute, times and ids are taken from the rows that they were ``drawn_from``.
         """
         events = conform(events, self.schema)
         source = events if drawn_from is None else drawn_from
-        days = sorted(row[0] for row in source.select(day_of(self.time_column)).distinct().collect())
-        if days:
-            stored = trimmed_to(self.read_days(days).select(self.id_column), source, self.id_column)
+        span = Span.of(source, self.time_column, self.id_column)
+        if span.days:
+            stored = trimmed_to(self.read_span(span).select(self.id_column), source, self.id_column)
             unseen = events.dropDuplicates([self.id_column]).join(stored, self.id_column, "left_anti")
             filed = unseen.withColumns({BATCH: F.lit(batch_id).cast("bigint"), _WEEK: week_of(self.time_column)})
-            # Sorting lets readers skip row groups by time.
-            arranged = filed.sortWithinPartitions(_WEEK, self.time_column)
+            tasks = span.rows // ROWS_PER_TASK + 1
+            arranged = filed.coalesce(tasks).sortWithinPartitions(_WEEK, self.sort_column or self.time_column)
             writer = arranged.write.mode("append").option(_ATTEMPT_OPTION, secrets.randbits(31))
-            writer.partitionBy(_WEEK).parquet(self.path)
-        return days
+            writer.options(**SMALL_PAGES).partitionBy(_WEEK).parquet(self.path)
+        return span
+
+    def added_by(self, batch_id: int, span: Span) -> DataFrame:
+        """The events that a batch was the first to bring, given the span that ``add`` returned for it."""
+        return self.read_span(span).where(F.col(BATCH) == batch_id)
 
-    def added_by(self, batch_id: int, days: Collection[date]) -> DataFrame:
-        """The events that a batch was the first to bring, given the days that ``add`` returned for it."""
-        return self.read_days(days).where(F.col(BATCH) == batch_id)
+    def read_span(self, span: Span) -> DataFrame:
+        return self.read_days(span.days).where(span.bounds)
 
     def read(self) -> DataFrame:
         return self._read_weeks(self.weeks())

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from recoup.operators.joins import null_safe_join
 from recoup.operators.latest import latest_per_key
+from recoup.operators.skew import Step
 from recoup.schemas import Schema, conform, ddl
 from recoup.sources import filesystem
-from recoup.sources.files import write_parquet
+from recoup.sources.files import SMALL_PAGES, write_parquet
 from recoup.sources.frames import empty_frame
 
 DELETED = "is_deleted"
@@ -48,9 +49,9 @@ class KeyedTable:
         commits = self._live_commits()
         return commits[-1].version if commits else -1
 
-    def read(self) -> DataFrame:
-        """The current row of every key that is not deleted."""
-        rows = self._winners()
+    def read(self, only: Step | None = None) -> DataFrame:
+        """The current row of every key that is not deleted. ``only`` picks keys before the layers are combined."""
+        rows = self._winners(only)
         return rows.where(~F.col(DELETED)).drop(DELETED) if DELETED in self.schema else rows
 
     def replace(self, rows: DataFrame, version: int) -> None:
@@ -79,12 +80,13 @@ class KeyedTable:
         return [self._folder(commit) for commit in self._all_commits() if live and commit < live[0]]
 
     def _write(self, rows: DataFrame, commit: _Commit) -> None:
-        write_parquet(conform(rows, self.schema), self._folder(commit))
+        write_parquet(conform(rows, self.schema).sortWithinPartitions(*self.keys), self._folder(commit), **SMALL_PAGES)
 
-    def _winners(self) -> DataFrame:
+    def _winners(self, only: Step | None = None) -> DataFrame:
         """The change sets laid over the snapshot. Only the keys that they touch are aggregated."""
         reader = self.spark.read.schema(ddl(self.schema))
         layers = [reader.parquet(self._folder(commit)) for commit in self._live_commits()]
+        layers = list(map(only, layers)) if only else layers
         if len(layers) <= 1:
             return layers[0] if layers else empty_frame(self.spark, self.schema)
         snapshot, *change_sets = (layer.withColumn("_layer", F.lit(index)) for index, layer in enumerate(layers))

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as feeds arrive.
 
 Rows may come weeks after they happened or be sent again at any time, and none may be dropped, so no
-watermark can bound state that is kept by event time. Such state is kept in tables filed by that time, and
-a micro-batch reads only the days that it affects. Every micro-batch can be replayed without harm.
+watermark can bound state that is kept by event time. State is kept in tables instead, of which a
+micro-batch reads only its own span of time and its own loans. Every micro-batch can be replayed without harm.
 """

@@ -1,29 +1,27 @@
 """Steering new borrowers towards the arm that responds better while the experiment runs."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recoup.concurrency import side_by_side
 from recoup.experiments.arms import response_counts
 from recoup.experiments.roster import since_enrolment
 from recoup.functions.draws import uniform
-from recoup.functions.numeric import clamp, zero_if_null
+from recoup.functions.numeric import clamp
 from recoup.functions.statistics import normal_cdf
 from recoup.functions.times import day_of, interval
-from recoup.operators.joins import lookup
 from recoup.policy import ARMS, CONTROL, SEED, TREATMENT
 from recoup.schemas import ENROLMENTS, LOAN, RESPONSES, Schema
-from recoup.sources.event_log import BATCH, EventLog
+from recoup.sources.event_log import EventLog
 from recoup.sources.frames import small_frame
 from recoup.sources.keyed_table import KeyedTable
 from recoup.streaming.feeds import FeedJob
 
 _COUNTS = ("control_rows", "treatment_rows", "control_responders", "treatment_responders")
 _RESPONSES: Schema = {name: RESPONSES[name] for name in ("response_id", LOAN, "responded_at", "logged_at")}
-_EVIDENCE: Schema = {"day": "date", **dict.fromkeys(_COUNTS, "bigint")}
+_EVIDENCE: Schema = {"cohort": "date", **dict.fromkeys(_COUNTS, "bigint")}
 
 ALLOCATIONS: Schema = {
     **ENROLMENTS,
@@ -42,7 +40,8 @@ class AdaptiveAllocation(FeedJob):
 
     The evidence is the unmoved borrowers whose first ``maturity_days`` ended before that day. They count as
     responders if a response was logged within those days. Equal observation times keep a growing arm from
-    looking worse, and no decision uses anything that was unknown on its day.
+    looking worse, and no decision uses anything that was unknown on its day. So feeds that come in their
+    order of arrival give the same allocations however they are cut into batches.
     """
 
     feeds = ("enrolments", "responses")
@@ -54,65 +53,70 @@ class AdaptiveAllocation(FeedJob):
         self.maturity = timedelta(days=maturity_days)
         self.exploration = exploration
         self.seed = seed
-        self.enrolments = EventLog(spark, self.path("enrolments"), ENROLMENTS, LOAN, "enrolled_at")
         self.responses = EventLog(spark, self.path("responses"), _RESPONSES, "response_id", "responded_at")
-        self.evidence = KeyedTable(spark, self.path("evidence"), _EVIDENCE, keys=("day",))
+        self.evidence = KeyedTable(spark, self.path("evidence"), _EVIDENCE, keys=("cohort",))
         self.allocations = EventLog(spark, self.path("allocations"), ALLOCATIONS, LOAN, "enrolled_at")
 
     def prepare(self, enrolments: DataFrame, responses: DataFrame) -> DataFrame:
         return enrolments.select(*ENROLMENTS).unionByName(responses.select(*_RESPONSES), allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        newcomers = batch.where("enrolled_at IS NOT NULL").select(*ENROLMENTS)
-        enrolment_days, response_days = side_by_side(
-            self.spark,
-            lambda: self.enrolments.add(newcomers, batch_id),
-            lambda: self.responses.add(batch.where("response_id IS NOT NULL"), batch_id),
-        )
-        if affected_days := [*enrolment_days, *(day - self.maturity for day in response_days)]:
-            first_day = min(*affected_days, self._first_open_cohort())
-            self.evidence.merge(self._evidence_since(first_day, batch_id), version=batch_id)
-
-        arm, pull = F.col("arm"), 2 * F.col("treatment_share") - 1
-        moves = arm.isin(*ARMS) & (uniform("allocation", self.seed, LOAN) < F.abs(pull))
-        allocated_arm = F.when(moves & (pull > 0), TREATMENT).when(moves, CONTROL).otherwise(arm)
-        offered = lookup(newcomers.withColumn("day", day_of("enrolled_at")), self._shares(enrolment_days), ["day"])
-        self.allocations.add(offered.withColumn("allocated_arm", allocated_arm), batch_id, drawn_from=newcomers)
+        """Work through the batch's days in steps so short that nobody in a step is evidence for another in it."""
+        newcomers = batch.where("enrolled_at IS NOT NULL").select(*ENROLMENTS, day_of("enrolled_at").alias("day"))
+        days = sorted(row.day for row in newcomers.select("day").distinct().collect())
+        response_days = self.responses.add(batch.where("response_id IS NOT NULL"), batch_id).days
+        if not days and not response_days:
+            return
+        # There is one entry per day of enrolment. Those from ``stale_from`` on may be out of date.
+        evidence = {row.cohort: row[1:] for row in self.evidence.read().collect()}
+        stale_from = min([*days, *(day - self.maturity for day in response_days)])
+        while days:
+            step = [day for day in days if day <= days[0] + self.maturity]
+            evidence |= self._count_cohorts(stale_from, before=step[0])
+            self._allocate(newcomers, self._shares(step, evidence), batch_id)
+            days, stale_from = days[len(step) :], step[0]
+        evidence |= self._count_cohorts(stale_from, before=date.max)
+        stored = small_frame(self.spark, [(cohort, *counts) for cohort, counts in evidence.items()], _EVIDENCE)
+        self.evidence.replace(stored.coalesce(1), version=batch_id)
 
     def read(self) -> DataFrame:
         return self.allocations.read().select(*ALLOCATIONS)
 
-    def _first_open_cohort(self) -> date:
-        """Cohorts that had not matured at the last enrolment are counted again, as some borrowers were moved since."""
-        lag = self.maturity + timedelta(days=1)
-        last_known_from = self.evidence.read().agg(F.max("day")).first()[0]
-        return last_known_from - 2 * lag if last_known_from else date.max
-
-    def _evidence_since(self, first_day: date, batch_id: int) -> DataFrame:
-        """The outcomes of those enrolled from ``first_day`` on, by the day from which they are known."""
-        moved = self.allocations.read_since(first_day).where(f"{BATCH} < {batch_id} AND allocated_arm <> arm")
-        cohorts = self.enrolments.read_since(first_day).select(*ENROLMENTS).join(moved, LOAN, "left_anti")
+    def _allocate(self, newcomers: DataFrame, shares: DataFrame, batch_id: int) -> None:
+        arm, pull = F.col("arm"), 2 * F.col("treatment_share") - 1
+        moves = arm.isin(*ARMS) & (uniform("allocation", self.seed, LOAN) < F.abs(pull))
+        allocated_arm = F.when(moves & (pull > 0), TREATMENT).when(moves, CONTROL).otherwise(arm)
+        # The broadcast holds one row per day of the step.
+        offered = newcomers.join(F.broadcast(shares), "day")
+        self.allocations.add(offered.withColumn("allocated_arm", allocated_arm), batch_id)
+
+    def _count_cohorts(self, first_day: date, before: date) -> dict[date, Sequence[int]]:
+        """Per day of enrolment in the range, the ``_COUNTS`` of the borrowers who were not moved."""
+        if first_day >= before:
+            return {}
+        unmoved = self.allocations.read_since(first_day).where("allocated_arm = arm")
+        cohorts = unmoved.select(*ENROLMENTS, day_of("enrolled_at").alias("cohort")).where(F.col("cohort") < before)
         responders = (
             since_enrolment(self.responses.read_since(first_day), cohorts, "responded_at")
             .where(F.greatest("responded_at", "logged_at") <= F.col("enrolled_at") + interval(self.maturity))
             .select(LOAN, F.lit(1).alias("responded"))
             .distinct()
         )
-        known_from = F.date_add(day_of("enrolled_at"), self.maturity.days + 1)
-        return response_counts(cohorts.join(responders, LOAN, "left").withColumn("day", known_from), "day")
-
-    def _shares(self, days: Sequence[date]) -> DataFrame:
-        """Treatment's share on each of the days. The window sees one row per day."""
-        asked = small_frame(self.spark, [(day,) for day in days], {"day": "date"})
-        known = (
-            self.evidence.read()
-            .join(asked, "day", "full")
-            .withColumns({name: zero_if_null(F.sum(name).over(Window.orderBy("day"))) for name in _COUNTS})
-        )
+        counts = response_counts(cohorts.join(responders, LOAN, "left"), "cohort").select(*_EVIDENCE)
+        return {row.cohort: row[1:] for row in counts.collect()}
+
+    def _shares(self, days: Sequence[date], evidence: Mapping[date, Sequence[int]]) -> DataFrame:
+        """Treatment's share on each of the days."""
+
+        def known_on(day: date) -> Iterator[int]:
+            matured = (counts for cohort, counts in evidence.items() if cohort + self.maturity < day)
+            return map(sum, zip([0] * len(_COUNTS), *matured, strict=True))
+
+        known = small_frame(self.spark, [(day, *known_on(day)) for day in days], _EVIDENCE)
         (control, control_variance), (treatment, treatment_variance) = map(_posterior, ARMS)
         lead = (treatment - control) / F.sqrt(control_variance + treatment_variance)
         return known.withColumn("lead", lead).select(
-            "day",
+            F.col("cohort").alias("day"),
             (F.col("control_rows") + F.col("treatment_rows")).alias("evidence_borrowers"),
             clamp(normal_cdf("lead"), self.exploration, 1 - self.exploration).alias("treatment_share"),
         )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from recoup.experiments.roster import since_enrolment
 from recoup.functions.numeric import percent, sum_or_zero
+from recoup.operators.joins import only_keys_of
 from recoup.policy import CONTROL
 from recoup.schemas import ENROLMENTS, LOAN, RESPONSES, Schema
 from recoup.sources.event_log import EventLog
@@ -22,7 +23,7 @@ ARM_FIGURES: Schema = {
     "lift_pp": "double",
 }
 
-_RESPONSES: Schema = {name: RESPONSES[name] for name in ("response_id", LOAN, "responded_at")}
+_RESPONSES: Schema = {name: RESPONSES[name] for name in ("response_id", LOAN, "responded_at", "logged_at")}
 
 
 class ArmMonitor(FeedJob):
@@ -37,8 +38,8 @@ class ArmMonitor(FeedJob):
     def __init__(self, spark: SparkSession, folder: str, enrolments: DataFrame):
         super().__init__(spark, folder)
         self.enrolments = enrolments
-        self.responses = EventLog(spark, self.path("responses"), _RESPONSES, "response_id", "responded_at")
-        self.responders = EventLog(spark, self.path("responders"), ENROLMENTS, LOAN, "enrolled_at")
+        self.responses = EventLog(spark, self.path("responses"), _RESPONSES, "response_id", "logged_at")
+        self.responders = EventLog(spark, self.path("responders"), ENROLMENTS, LOAN, "enrolled_at", sort_column=LOAN)
         self.figures = KeyedTable(spark, self.path("figures"), ARM_FIGURES, keys=("arm",))
         if self.figures.version() < 0:
             self._publish(enrolments.groupBy("arm").agg(F.count("*").alias("enrolled")), version=0)
@@ -48,15 +49,16 @@ class ArmMonitor(FeedJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self.responses.added_by(batch_id, self.responses.add(batch, batch_id))
-        per_loan = (
-            since_enrolment(fresh, self.enrolments, "responded_at")
-            .groupBy(*ENROLMENTS)
-            .agg(F.count("*").alias("response_count"), F.max("responded_at").alias("last_response_at"))
-        )
-        with materialized(per_loan) as counted:
-            first_timers = self.responders.added_by(batch_id, self.responders.add(counted, batch_id))
-            increments = counted.unionByName(first_timers.withColumn("responders", F.lit(1)), allowMissingColumns=True)
-            self._publish(increments, version=batch_id + 1)
+        with only_keys_of(batch, LOAN) as own_loans, materialized(own_loans(self.enrolments)) as enrolments:
+            per_loan = (
+                since_enrolment(fresh, enrolments, "responded_at")
+                .groupBy(*ENROLMENTS)
+                .agg(F.count("*").alias("response_count"), F.max("responded_at").alias("last_response_at"))
+            )
+            with materialized(per_loan) as counted:
+                first_timers = self.responders.added_by(batch_id, self.responders.add(counted, batch_id))
+                newly_responding = first_timers.withColumn("responders", F.lit(1))
+                self._publish(counted.unionByName(newly_responding, allowMissingColumns=True), version=batch_id + 1)
 
     def read(self) -> DataFrame:
         return self.figures.read()

@@ -1,5 +1,6 @@
 """Jobs on the contact feed alone: landing it, watching each channel hour by hour, and catching retry loops."""
 
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from recoup.concurrency import side_by_side
 from recoup.functions.labels import channel_group, tidy_label
 from recoup.functions.numeric import sum_or_zero
-from recoup.functions.times import as_instant, day_of, hour_of, interval
+from recoup.functions.times import day_of, hour_of, interval
+from recoup.operators.joins import fits_broadcast
 from recoup.policy import CHANNELS, CONTACT_CAP, FAILED, REACHED
 from recoup.schemas import CONTACT_ATTEMPTS, LOAN, MONEY, Schema
 from recoup.sources.event_log import EventLog
@@ -58,8 +60,9 @@ class ContactIngest(FeedJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         rejects = {**CONTACT_ATTEMPTS, "reason": "string"}
-        self.landed = EventLog(spark, self.path("attempts"), LANDED_ATTEMPTS, "attempt_id", "attempted_at")
-        self.quarantine = EventLog(spark, self.path("quarantine"), rejects, "attempt_id", "attempted_at")
+        landed = {**LANDED_ATTEMPTS, "logged_at": CONTACT_ATTEMPTS["logged_at"]}
+        self.landed = EventLog(spark, self.path("attempts"), landed, "attempt_id", "logged_at")
+        self.quarantine = EventLog(spark, self.path("quarantine"), rejects, "attempt_id", "logged_at")
 
     def prepare(self, attempts: DataFrame) -> DataFrame:
         reason = (
@@ -92,9 +95,9 @@ class ChannelWindows(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        used = ("attempt_id", "attempted_at", "channel", "outcome", "cost_amt")
+        used = ("attempt_id", "attempted_at", "logged_at", "channel", "outcome", "cost_amt")
         schema = {name: CONTACT_ATTEMPTS[name] for name in used}
-        self.seen = EventLog(spark, self.path("attempts"), schema, "attempt_id", "attempted_at")
+        self.seen = EventLog(spark, self.path("attempts"), schema, "attempt_id", "logged_at")
         self.hours = KeyedTable(spark, self.path("hours"), CHANNEL_HOURS, keys=_HOUR)
 
     def prepare(self, attempts: DataFrame) -> DataFrame:
@@ -109,8 +112,7 @@ class ChannelWindows(FeedJob):
             F.when(F.col("outcome") == FAILED, 1).alias("failed"),
             F.col("cost_amt").alias("contact_cost"),
         )
-        sums = (sum_or_zero(name).alias(name) for name in CHANNEL_HOURS if name not in _HOUR)
-        self.hours.replace(self.read().unionByName(fresh).groupBy(*_HOUR).agg(*sums), version=batch_id)
+        _accumulate(self.hours, fresh, {name: sum_or_zero for name in CHANNEL_HOURS if name not in _HOUR}, batch_id)
 
     def read(self) -> DataFrame:
         return self.hours.read()
@@ -119,36 +121,40 @@ class ChannelWindows(FeedJob):
 class FloodAlerts(FeedJob):
     """Lists a loan as soon as one day's log holds more rows for it than a whole week's contact cap allows.
 
-    That is the mark of a retry loop, whether it dials again or only reports again, so repeats count. Time is
-    told by ``logged_at``, in which the feed is ordered; rows may be out of that order by ``disorder``.
+    That is the mark of a retry loop, whether it dials again or only reports again, so repeats count. The day is
+    that of ``logged_at``. All counts are kept, so rows may come in any order.
     """
 
     feeds = ("contact_attempts",)
-    output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, disorder: str = "2 days"):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.disorder = disorder
-        self.alerts = KeyedTable(spark, self.path("alerts"), FLOODS, keys=(LOAN, "logged_on"))
+        self.counts = KeyedTable(spark, self.path("counts"), FLOODS, keys=("logged_on", LOAN))
 
     def prepare(self, attempts: DataFrame) -> DataFrame:
-        return (
-            attempts.dropna(subset=LOAN)
-            .withColumn("arrival", as_instant("logged_at"))
-            .withWatermark("arrival", self.disorder)
-            .groupBy(LOAN, F.window("arrival", "1 day"))
-            .agg(
-                F.count("*").alias("log_rows"),
-                F.min("logged_at").alias("first_logged_at"),
-                F.max("logged_at").alias("last_logged_at"),
-            )
-            .where(F.col("log_rows") > CONTACT_CAP)
-        )
+        times = (F.col("logged_at").alias(name) for name in ("first_logged_at", "last_logged_at"))
+        day, one = day_of("logged_at").alias("logged_on"), F.lit(1).alias("log_rows")
+        return attempts.dropna(subset=LOAN).select(LOAN, day, one, *times)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark saves its state as the batch is read, so even a replayed one is read, and exactly once.
-        with materialized(batch.withColumn("logged_on", day_of("first_logged_at"))) as raised:
-            self.alerts.merge(raised, version=batch_id)
+        measures = {"log_rows": F.sum, "first_logged_at": F.min, "last_logged_at": F.max}
+        _accumulate(self.counts, batch, measures, batch_id)
 
     def read(self) -> DataFrame:
-        return self.alerts.read()
+        # Counts only grow, so a key's current row is a flood if any of its rows is.
+        return self.counts.read(only=lambda layer: layer.where(F.col("log_rows") > CONTACT_CAP))
+
+
+def _accumulate(table: KeyedTable, rows: DataFrame, measures: Mapping[str, Callable], version: int) -> None:
+    """Fold rows into a table of aggregates whose first key is a time. Only their own keys are read and written."""
+
+    def folded(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*table.keys).agg(*(fold(name).alias(name) for name, fold in measures.items()))
+
+    with materialized(folded(rows)) as added:
+        time = F.col(table.keys[0])
+        first, last = added.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+        keys = added.select(*table.keys)
+        keys = F.broadcast(keys) if fits_broadcast(keys) else keys
+        before = table.read(only=lambda layer: layer.where(time.between(first, last)).join(keys, keys.columns, "semi"))
+        table.merge(folded(before.unionByName(added)), version)

@@ -26,7 +26,6 @@ class FeedJob(ABC):
 
     feeds: ClassVar[tuple[str, ...]]
     fixed_tables: ClassVar[tuple[str, ...]] = ()
-    output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -52,7 +51,7 @@ class FeedJob(ABC):
     def start(self, *feeds: DataFrame, every: str | None = None) -> StreamingQuery:
         """Consume the feeds at an interval such as ``"5 minutes"`` or, without one, until they are caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(*feeds).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
+        writer = self.prepare(*feeds).writeStream.foreachBatch(self.process)
         return writer.trigger(**trigger).option("checkpointLocation", self.path("checkpoint")).start()
 
     def catch_up(self, *feeds: DataFrame) -> DataFrame:

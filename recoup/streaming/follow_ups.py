@@ -1,18 +1,17 @@
 """The follow-up list: borrowers who were reached but did not answer in time."""
 
-from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recoup.concurrency import side_by_side
 from recoup.functions.times import interval, wall_clock, whole_periods
-from recoup.operators.joins import lookup
+from recoup.operators.joins import lookup, only_keys_of
 from recoup.policy import REACHED, RESPONSE_PERIOD
 from recoup.schemas import LOAN, Schema
-from recoup.sources.event_log import BATCH, EventLog
+from recoup.sources.event_log import EventLog
 from recoup.sources.keyed_table import DELETED, KeyedTable
+from recoup.sources.workspace import materialized
 from recoup.streaming.feeds import FeedJob
 
 _ATTEMPTS: Schema = {"attempt_id": "bigint", LOAN: "bigint", "attempted_at": "timestamp_ntz"}
@@ -26,6 +25,9 @@ class UnansweredContacts(FeedJob):
 
     Time is told by the latest response seen, so a stalled response feed lists nobody wrongly, and a
     response that arrives late takes its attempts off the list again.
+
+    Every attempt without a response is stored at once, and the list is those whose time has run out by the stored
+    clock. So falling due changes no row, and a batch has to look only at its own loans.
     """
 
     feeds = ("contact_attempts", "responses")
@@ -33,45 +35,31 @@ class UnansweredContacts(FeedJob):
     def __init__(self, spark: SparkSession, folder: str, period: timedelta = RESPONSE_PERIOD):
         super().__init__(spark, folder)
         self.period = period
-        self.attempts = EventLog(spark, self.path("attempts"), _ATTEMPTS, "attempt_id", "attempted_at")
-        self.responses = EventLog(spark, self.path("responses"), _RESPONSES, "response_id", "responded_at")
-        self.listed = KeyedTable(spark, self.path("list"), {**FOLLOW_UPS, DELETED: "boolean"}, keys=("attempt_id",))
+        self.responses = EventLog(spark, self.path("responses"), _RESPONSES, "response_id", "responded_at", LOAN)
+        self.silent = KeyedTable(spark, self.path("list"), {**FOLLOW_UPS, DELETED: "boolean"}, (LOAN, "attempt_id"))
+        self.clock = KeyedTable(spark, self.path("clock"), {"responded_at": "timestamp_ntz"}, ("responded_at",))
 
     def prepare(self, attempts: DataFrame, responses: DataFrame) -> DataFrame:
         reached = attempts.where(F.isnotnull(LOAN) & (F.col("outcome") == REACHED)).select(*_ATTEMPTS)
         return reached.unionByName(responses.select(*_RESPONSES), allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        attempt_days, response_days = side_by_side(
-            self.spark,
-            lambda: self.attempts.add(batch.where("attempt_id IS NOT NULL"), batch_id),
-            lambda: self.responses.add(batch.where("response_id IS NOT NULL"), batch_id),
-        )
-        clock_before, clock = self._clocks(response_days, batch_id)
-        if clock is None:
+        self.responses.add(batch.where("response_id IS NOT NULL"), batch_id)
+        # No attempt before this moment is new, or can be answered by a new response.
+        (since,) = batch.agg(F.min(F.coalesce("attempted_at", F.col("responded_at") - interval(self.period)))).first()
+        if since is None:
             return
-        # An attempt's state changes if it is new, if a new response may answer it, or if it has just fallen due.
-        since = date.min
-        if clock_before is not None:
-            moments = [clock_before, *(datetime.combine(day, datetime.min.time()) for day in response_days)]
-            since = min([(min(moments) - self.period).date(), *attempt_days])
-
-        silent = unanswered(self.attempts.read_since(since), self.responses.read_since(since), self.period)
-        wanted = silent.where(F.col("due_at") < wall_clock(clock)).withColumn("wanted", F.lit(True))
-        present = self.read().where(F.col("attempted_at") >= wall_clock(since)).withColumn("present", F.lit(True))
-        changes = wanted.join(present, list(FOLLOW_UPS), "full").where("wanted IS NULL OR present IS NULL")
-        self.listed.merge(changes.withColumn(DELETED, F.isnull("wanted")), version=batch_id)
+        with only_keys_of(batch, LOAN) as own_loans:
+            present = self.silent.read(lambda layer: own_loans(layer.where(F.col("attempted_at") >= wall_clock(since))))
+            attempts = present.select(*_ATTEMPTS).union(batch.where("attempt_id IS NOT NULL").select(*_ATTEMPTS))
+            with materialized(attempts.distinct()) as in_question:
+                wanted = unanswered(in_question, own_loans(self.responses.read_since(since.date())), self.period)
+                self.silent.merge(_differences(present, wanted), version=batch_id)
+        times = self.clock.read().union(batch.select("responded_at"))
+        self.clock.replace(times.agg(F.max("responded_at").alias("responded_at")), version=batch_id)
 
     def read(self) -> DataFrame:
-        return self.listed.read()
-
-    def _clocks(self, response_days: Sequence[date], batch_id: int) -> tuple[datetime | None, datetime | None]:
-        """The latest response before this batch and with it. Neither precedes the last week that it left alone."""
-        first_touched = response_days[0] if response_days else date.max
-        untouched = [week for week in self.responses.weeks() if week + timedelta(weeks=1) <= first_touched]
-        recent = self.responses.read_since(max(untouched, default=date.min))
-        earlier = F.when(F.col(BATCH) < batch_id, F.col("responded_at"))
-        return tuple(recent.agg(F.max(earlier), F.max("responded_at")).first())
+        return self.silent.read().where(F.col("due_at") < self.clock.read().scalar()).select(*FOLLOW_UPS)
 
 
 def unanswered(attempts: DataFrame, responses: DataFrame, period: timedelta = RESPONSE_PERIOD) -> DataFrame:
@@ -93,3 +81,9 @@ def unanswered(attempts: DataFrame, responses: DataFrame, period: timedelta = RE
     timed = attempts.withColumns({"span": span("attempted_at"), "due_at": F.col("attempted_at") + interval(period)})
     matched = lookup(timed, nearest, [LOAN, "span"], "left")
     return matched.where("(last >= attempted_at OR next <= due_at) IS NOT TRUE").select(*FOLLOW_UPS)
+
+
+def _differences(present: DataFrame, wanted: DataFrame) -> DataFrame:
+    present, wanted = present.withColumn("present", F.lit(True)), wanted.withColumn("wanted", F.lit(True))
+    both = wanted.join(present, list(FOLLOW_UPS), "full")
+    return both.where("wanted IS NULL OR present IS NULL").withColumn(DELETED, F.isnull("wanted"))

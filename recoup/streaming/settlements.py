@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from recoup.experiments.cash import debt
 from recoup.experiments.roster import since_enrolment
-from recoup.operators.joins import trimmed_to
+from recoup.operators.joins import only_keys_of
 from recoup.operators.ordered import GroupSum, OrderedGroups, RunningSum
+from recoup.operators.skew import Step
 from recoup.schemas import LOAN, MONEY, REPAYMENTS, Schema
 from recoup.sources.event_log import EventLog
 from recoup.sources.keyed_table import KeyedTable
@@ -27,7 +28,7 @@ class SettlementTracker(FeedJob):
     """Keeps one row per paying loan: its balance, whether that covers the credit, and when it first did.
 
     A late payment or reversal can move that moment either way, so each affected loan's balance is
-    replayed from its earliest new entry. Older parts of the ledger are not read.
+    replayed from its earliest new entry. Older entries and other loans take no part.
     """
 
     feeds = ("repayments",)
@@ -38,25 +39,26 @@ class SettlementTracker(FeedJob):
         entry = {name: REPAYMENTS[name] for name in ("payment_id", LOAN, "paid_at", "amount")}
         self.enrolments = enrolments.select(LOAN, "enrolled_at")
         self.debts = applications.select(LOAN, debt().alias("debt"))
-        self.ledger = EventLog(spark, self.path("ledger"), entry, "payment_id", "paid_at")
+        self.ledger = EventLog(spark, self.path("ledger"), entry, "payment_id", "paid_at", sort_column=LOAN)
         self.balances = KeyedTable(spark, self.path("balances"), BALANCES, keys=(LOAN,))
 
     def prepare(self, repayments: DataFrame) -> DataFrame:
         return repayments.select(*self.ledger.schema).where("amount IS NOT NULL")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.ledger.add(since_enrolment(batch, self.enrolments, "paid_at"), batch_id, drawn_from=batch)
-        if not days:
-            return
         status = {"is_settled": F.col("surplus") >= 0, "first_settled_at": F.coalesce("settled_before", "covered_at")}
-        with materialized(self._updated_accounts(self.ledger.added_by(batch_id, days))) as accounts:
-            covered = _first_covered(self.ledger.read_since(days[0]), accounts)
-            self.balances.merge(accounts.join(covered, LOAN, "left").withColumns(status), version=batch_id)
+        with only_keys_of(batch, LOAN) as own_loans, materialized(own_loans(self.enrolments)) as enrolments:
+            span = self.ledger.add(since_enrolment(batch, enrolments, "paid_at"), batch_id, drawn_from=batch)
+            if not span.days:
+                return
+            with materialized(self._updated_accounts(self.ledger.added_by(batch_id, span), own_loans)) as accounts:
+                covered = _first_covered(own_loans(self.ledger.read_since(span.days[0])), accounts)
+                self.balances.merge(accounts.join(covered, LOAN, "left").withColumns(status), version=batch_id)
 
     def read(self) -> DataFrame:
         return self.balances.read()
 
-    def _updated_accounts(self, entries: DataFrame) -> DataFrame:
+    def _updated_accounts(self, entries: DataFrame, own_loans: Step) -> DataFrame:
         """The totals of the loans with new entries, and any settlement that precedes them all and so still holds."""
         additions = entries.groupBy(LOAN).agg(
             F.count("*").alias("added"),
@@ -65,8 +67,8 @@ class SettlementTracker(FeedJob):
             F.max("paid_at").alias("changed_until"),
         )
         return (
-            additions.join(trimmed_to(self.balances.read(), entries, LOAN), LOAN, "left")
-            .join(trimmed_to(self.debts, entries, LOAN), LOAN, "left")
+            additions.join(self.balances.read(own_loans), LOAN, "left")
+            .join(own_loans(self.debts), LOAN, "left")
             .selectExpr(
                 LOAN,
                 "coalesce(ledger_entries, 0) + added AS ledger_entries",

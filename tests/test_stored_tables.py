@@ -55,13 +55,13 @@ def test_a_failed_merge_leaves_the_last_state_and_a_repeated_one_is_skipped(spar
 def test_an_event_is_logged_once_by_the_batch_that_first_brings_it(spark, tmp_path):
     log = EventLog(spark, str(tmp_path), EVENTS, "id", "at")
     sunday, monday, june = datetime(2025, 3, 9, 23, 59), datetime(2025, 3, 10), datetime(2025, 6, 1)
-    assert log.add(frame_from(spark, EVENTS, []), 0) == []
+    assert log.add(frame_from(spark, EVENTS, []), 0).days == []
     log.add(frame_from(spark, EVENTS, [(1, sunday), (1, sunday), (2, june)]), 1)
     for _ in range(2):
-        days = log.add(frame_from(spark, EVENTS, [(1, sunday), (3, monday)]), 2)
-    assert days == [sunday.date(), monday.date()]
+        span = log.add(frame_from(spark, EVENTS, [(1, sunday), (3, monday)]), 2)
+    assert span.days == [sunday.date(), monday.date()]
     assert rows(log.read().drop("at")) == [(1, 1), (2, 1), (3, 2)]
-    assert rows(log.added_by(2, days).select("id")) == [(3,)]
+    assert rows(log.added_by(2, span).select("id")) == [(3,)]
     assert rows(log.read_since(monday.date()).select("id")) == [(2,), (3,)]
     assert all("week=2025-05-26" in name for name in log.read_days([june.date()]).inputFiles())
 
@@ -81,8 +81,20 @@ def test_a_small_batch_is_checked_against_a_large_log(spark, tmp_path):
     noon = F.expr("TIMESTAMP_NTZ '2025-03-10 12:00:00'")
     log.add(spark.range(50_000).withColumn("at", noon), 0)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10000"}):
-        days = log.add(spark.range(49_998, 50_002).withColumn("at", noon), 1)
-    assert rows(log.added_by(1, days).select("id")) == [(50_000,), (50_001,)]
+        span = log.add(spark.range(49_998, 50_002).withColumn("at", noon), 1)
+    assert rows(log.added_by(1, span).select("id")) == [(50_000,), (50_001,)]
+
+
+def test_a_batch_is_checked_against_its_own_span_and_written_to_few_files(spark, tmp_path):
+    def events(first, last):
+        return spark.range(first, last).withColumn("at", F.expr("TIMESTAMP_NTZ '2025-03-10' + id * INTERVAL 1 SECOND"))
+
+    log = EventLog(spark, str(tmp_path), EVENTS, "id", "at")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        log.add(events(0, 5_000), 0)
+        span = log.add(events(4_998, 5_001), 1)
+    assert rows(log.read_span(span).select("id", "batch_id")) == [(4_998, 0), (4_999, 0), (5_000, 1)]
+    assert len(list(tmp_path.rglob("*.parquet"))) == 2
 
 
 def test_a_scratch_table_lies_in_the_shared_folder_and_goes_with_its_block(spark):
@@ -105,7 +117,10 @@ def test_the_portfolio_ignores_how_its_updates_are_batched(spark, awkward_dir, t
 
 
 def test_the_listed_changes_turn_the_old_plans_into_the_new_ones(spark, awkward_dir, tmp_path):
-    offer_changes_after_refresh(spark, awkward_dir, str(tmp_path))
+    listed = offer_changes_after_refresh(spark, awkward_dir, str(tmp_path)).toArrow()
+    assert listed.num_rows > 0
+    assert_same(offer_changes_after_refresh(spark, awkward_dir, str(tmp_path)), listed)
+    assert_same(spark.read.parquet(str(tmp_path / "changes" / "1.parquet")), listed)
     loans = refresh.refreshed(*read_tables(spark, awkward_dir, "applications", "application_updates"))
     assert_same(refresh.StoredPlans(spark, str(tmp_path / "plans")).read(), refresh.contact_plans(loans))
 

@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import count
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,15 +11,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from recoup.schemas import APPLICATIONS, ENROLMENTS
+from recoup.sources.freshness import FEED_COLUMNS
 from recoup.sources.keyed_table import KeyedTable
-from recoup.sources.tables import TABLES
+from recoup.sources.tables import TABLES, read_tables
 from recoup.streaming.allocation import AdaptiveAllocation
 from recoup.streaming.arm_monitor import ArmMonitor
 from recoup.streaming.contact_feed import ChannelWindows, ContactIngest, FloodAlerts
 from recoup.streaming.follow_ups import UnansweredContacts
 from recoup.streaming.offer_upsert import OfferUpsert
 from recoup.streaming.settlements import SettlementTracker
-from tests.support import application, arrow_table, frame_from, frame_of, rows
+from tests.awkward import awkward_tables
+from tests.support import application, arrow_table, assert_same, frame_from, frame_of, rows
 
 FILE_NUMBERS = count()
 
@@ -63,10 +66,10 @@ def test_a_batch_that_failed_half_way_counts_once(spark, tmp_path, monkeypatch,
             write(*arguments, **options)
         raise OSError("power cut")
 
-    job, write = ChannelWindows(spark, str(tmp_path)), KeyedTable.replace
+    job, write = ChannelWindows(spark, str(tmp_path)), KeyedTable.merge
     deliver(job, contact_attempts=[attempt(1, 1, 26.5), attempt(2, 1, 27, channel=None, cost_amt=None)])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(KeyedTable, "replace", fail)
+        patch.setattr(KeyedTable, "merge", fail)
         deliver(job, contact_attempts=[attempt(1, 1, 26.5), attempt(3, None, 26, outcome="failed")])
     assert rows(deliver(job)) == [(at(26), "CALL", 2, 1, 1, 4), (at(27), "OTHER", 1, 1, 0, 0)]
 
@@ -79,6 +82,36 @@ def test_a_flood_is_counted_across_restarts_by_the_wall_clock_day(spark, tmp_pat
     assert alerts([47, 47, 48]) == [(1, at(24).date(), 9, at(24), at(47))]
 
 
+def test_a_row_from_the_far_future_hides_no_flood(spark, tmp_path):
+    job = FloodAlerts(spark, str(tmp_path))
+    deliver(job, contact_attempts=[attempt(0, 2, 24 * 365)])
+    assert rows(deliver(job, contact_attempts=[attempt(1, 1, 3)] * 50)) == [(1, at(0).date(), 50, at(3), at(3))]
+
+
+def test_only_the_hours_of_a_batch_are_written(spark, tmp_path):
+    job = ChannelWindows(spark, str(tmp_path))
+    deliver(job, contact_attempts=[attempt(hour, 1, hour) for hour in range(50)])
+    assert deliver(job, contact_attempts=[attempt(99, 1, 7, logged_at=at(487))]).count() == 50
+    (change_set,) = tmp_path.glob("hours/*-changes")
+    assert rows(spark.read.parquet(str(change_set))) == [(at(7), "CALL", 2, 2, 0, 4)]
+
+
+@pytest.mark.parametrize(
+    "job_type",
+    [ContactIngest, ChannelWindows, FloodAlerts, ArmMonitor, OfferUpsert, UnansweredContacts, SettlementTracker],
+)
+def test_deliveries_in_reverse_order_give_the_same_result(spark, awkward_dir, tmp_path, monkeypatch, job_type):
+    tables, fixed = awkward_tables(seed=1), read_tables(spark, awkward_dir, *job_type.fixed_tables)
+    feeds = {name: sorted(tables[name], key=itemgetter(FEED_COLUMNS[name][-1])) for name in job_type.feeds}
+    at_once = deliver(job_type(spark, str(tmp_path / "at once"), *fixed), **feeds).toArrow()
+    monkeypatch.setattr("recoup.operators.joins.MAX_LISTED_KEYS", 5)
+    for third in (2, 1, 0):
+        part = {name: feed[len(feed) * third // 3 : len(feed) * (third + 1) // 3] for name, feed in feeds.items()}
+        reversed_result = deliver(job_type(spark, str(tmp_path / "reversed"), *fixed), **part)
+    assert at_once.num_rows > 0
+    assert_same(reversed_result, at_once)
+
+
 def test_arm_figures_are_published_after_each_batch(spark, tmp_path):
     arms = {1: "Control", 2: "Control", 3: "Treatment", 4: "Holdout"}
     enrolments = frame_from(spark, ENROLMENTS, [(loan, arm, at(10)) for loan, arm in arms.items()])
@@ -156,3 +189,28 @@ def test_later_borrowers_are_steered_to_the_better_arm_and_earlier_ones_stay(spa
 
     newest = deliver(job, enrolments=wave([5_000], 24 * 20)).where("sk_id_curr = 5000").first()
     assert newest.evidence_borrowers == 408 + 400 + last_wave["Control"]
+
+
+def test_allocations_do_not_depend_on_how_the_feeds_are_cut_into_batches(spark, tmp_path):
+    arms = ["Control", "Treatment"]
+    enrolments = [{"sk_id_curr": n, "arm": arms[n % 2], "enrolled_at": at(n // 60 * 72)} for n in range(600)]
+    responses = [response(n, n, n // 60 * 72 + n % 200) for n in range(600) if n % (3 if n % 2 else 5) == 0]
+
+    def allocate(deliveries):
+        job, hours = AdaptiveAllocation(spark, str(tmp_path / str(deliveries))), 900 // deliveries
+        for start, end in ((at(hours * number), at(hours * (number + 1))) for number in range(deliveries)):
+            result = deliver(
+                job,
+                enrolments=[row for row in enrolments if start <= row["enrolled_at"] < end],
+                responses=[row for row in responses if start <= row["logged_at"] < end],
+            )
+        return result.toArrow()
+
+    at_once, *in_parts = map(allocate, (1, 3, 10))
+    for result in in_parts:
+        assert_same(result, at_once)
+    allocated = at_once.to_pylist()
+    unmoved = [row["enrolled_at"] for row in allocated if row["allocated_arm"] == row["arm"]]
+    assert len(unmoved) < len(allocated) == 600
+    for row in allocated:
+        assert row["evidence_borrowers"] == sum(moment + timedelta(days=7) < row["enrolled_at"] for moment in unmoved)
