@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recoup.contacts import attribution, compliance, dialling, effort, links, preferences, reach
+from recoup.contacts import attribution, compliance, consent, dialling, effort, links, preferences, reach
 from recoup.portfolio.queries import current_offers
 from recoup.sources.files import store_parquet
 from recoup.sources.tables import read_table, read_tables
@@ -43,6 +43,11 @@ def contacts_after_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     return compliance.attempts_while_settled(*tables)
 
 
+def opt_out_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attempts made to a number or mailbox while it was opted out, and whether that was already known."""
+    return consent.attempts_while_opted_out(*read_tables(spark, data_dir, "contact_attempts", "consent_changes"))
+
+
 def next_contact_plan(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Whom to contact next and how, and whom to leave alone; by default as of the latest attempt or enrolment."""
     enrolments, attempts, *logs = read_tables(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recoup.functions.labels import constant
 from recoup.functions.numeric import clamp
-from recoup.operators.sampling import stratified_pick, weighted_flag
+from recoup.operators.sampling import stratified_pick
 from recoup.policy import ARMS, CONTROL, SEED, STANDARD_STRATEGY, TREATMENT, ContactStrategy
 from recoup.schemas import LOAN, RESULTS
 
@@ -64,15 +64,6 @@ def with_responses_since_enrolment(planned: DataFrame, responses: DataFrame) ->
     return planned.join(latest, LOAN, "left").withColumn("responded", responded).drop("_last_response_at")
 
 
-def with_drawn_responses(planned: DataFrame, seed: int = SEED) -> DataFrame:
-    """Set ``responded`` at random with each borrower's planned rate.
-
-    This rehearses an experiment before any contact is made. The lift that it shows is the planned one,
-    and no evidence.
-    """
-    return planned.withColumn("responded", weighted_flag("strategy_response_rate", [LOAN], "response", seed))
-
-
 def with_recovery(outcomes: DataFrame, strategy: ContactStrategy = STANDARD_STRATEGY) -> DataFrame:
     """Value each response: a flat share of the credit in Control, the offer's amount in Treatment."""
     amount = (
@@ -85,15 +76,26 @@ def with_recovery(outcomes: DataFrame, strategy: ContactStrategy = STANDARD_STRA
 
 def split_results(
     offers: DataFrame,
-    responses: DataFrame | None,
+    responses: DataFrame,
     fraction: float = 0.5,
     seed: int = SEED,
     strategy: ContactStrategy = STANDARD_STRATEGY,
 ) -> DataFrame:
-    """The results table of a fresh split, with the logged responses or, given none, drawn ones."""
+    """The results table of a fresh split, with the outcomes that the response log shows."""
+    planned = with_strategy(with_arms(offers, fraction, seed), strategy)
+    return with_recovery(with_logged_responses(planned, responses), strategy).select(*RESULTS)
+
+
+def expected_results(
+    offers: DataFrame, fraction: float = 0.5, seed: int = SEED, strategy: ContactStrategy = STANDARD_STRATEGY
+) -> DataFrame:
+    """A fresh split with each borrower's expected ``responded`` and ``amount_recovered`` under the planned rates.
+
+    Sums of these say what the plan assumes. They are no evidence of a lift, and no results table.
+    """
     planned = with_strategy(with_arms(offers, fraction, seed), strategy)
-    outcomes = with_drawn_responses(planned, seed) if responses is None else with_logged_responses(planned, responses)
-    return with_recovery(outcomes, strategy).select(*RESULTS)
+    valued = with_recovery(planned.withColumn("responded", F.col("strategy_response_rate")), strategy)
+    return valued.withColumn("amount_recovered", F.col("responded") * F.col("amount_recovered"))
 
 
 def enrolled_results(

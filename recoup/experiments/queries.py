@@ -4,6 +4,7 @@ A job that stores something takes ``out_dir``; without it, a new folder in the s
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from recoup.experiments import (
     design,
     incrementality,
     inference,
+    promises,
     regression,
     reports,
     rollout,
@@ -34,6 +36,9 @@ from recoup.sources import files
 from recoup.sources.tables import read_table, read_tables
 from recoup.sources.workspace import output_path
 
+# The end of the half year that is reported on.
+REPORTING_TIME = datetime(2025, 7, 1)
+
 _STRATEGY_LABELS = ("strategy_channel", "strategy_window", "strategy_offer")
 
 
@@ -69,8 +74,13 @@ def recovered_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rehearsal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The arm summary to expect if borrowers respond at the planned rates, before anybody is contacted."""
-    return reports.summarize_arms(design.split_results(current_offers(spark, data_dir), responses=None))
+    """The exact expectation of the arm summary if borrowers respond at the planned rates. Nothing is drawn."""
+    return reports.summarize_arms(design.expected_results(current_offers(spark, data_dir)))
+
+
+def promise_outcomes(spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME) -> DataFrame:
+    """Each accepted offer with the payments that followed: kept, replaced, still open or broken."""
+    return promises.settle_promises(*read_tables(spark, data_dir, "accepted_offers", "repayments"), now)
 
 
 def weighted_sample_flag(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

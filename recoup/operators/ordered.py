@@ -59,6 +59,22 @@ class RunningSum(Scan):
         return within + zero_if_null(across)
 
 
+class RunningMax(Scan):
+    """The greatest value up to and including each row; null until there is one."""
+
+    def within(self, rows: WindowSpec) -> Column:
+        return F.max(self.value).over(rows.rowsBetween(Window.unboundedPreceding, 0))
+
+    def summary(self, position: Column) -> Column:
+        return F.max(self.value)
+
+    def across(self, summary: str, slices: WindowSpec) -> Column:
+        return F.max(summary).over(slices.rowsBetween(Window.unboundedPreceding, -1))
+
+    def merge(self, within: Column, across: Column) -> Column:
+        return F.greatest(within, across)
+
+
 class GroupSum(Scan):
     """The sum over the row's whole group."""
 

@@ -100,6 +100,14 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     def payment() -> dict:
         return pick({"amount": [None, *map(Decimal, ["0.00", "50.00", "100.00", "100.00", "250.00", "-100.00"])]})
 
+    def acceptance() -> dict:
+        due_dates = [None, *(START.date() + timedelta(days=days) for days in (0, 10, 20, 30, 40, 50, 120, 121))]
+        amounts = [None, *map(Decimal, ["0.00", "-5.00", "50.00", "100.00", "100.00", "350.00"])]
+        return pick({"offer_type": ["Settlement Offer", " plan", None], "agreed_amt": amounts, "due_on": due_dates})
+
+    def consent() -> dict:
+        return pick({"contact_point_id": [None, *[3] * 200, *range(400)], "is_allowed": [True, False, False, None]})
+
     def update() -> dict:
         fields = pick(_LOAN_VALUES) if rng.random() < 0.5 else dict.fromkeys(_LOAN_VALUES)
         return {**fields, "is_deleted": rng.random() < 0.2}
@@ -133,6 +141,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             for tier in rng.sample(policy.TIERS, 2)
         ],
         "risk_configs": [{"config_name": f"config {n}", "config_json": text} for n, text in enumerate(_CONFIGS)],
+        "accepted_offers": log(300, ["acceptance_id", "accepted_at", "logged_at"], 45, acceptance, any_loan),
+        "consent_changes": log(3_000, ["consent_id", "changed_at", "logged_at"], 20, consent, [None]),
     }
 
 

@@ -47,12 +47,15 @@ def test_each_step_agrees_with_the_stored_results(spark, awkward_dir, results, j
     assert_same(found, query(awkward_dir, statement, results=results))
 
 
-def test_a_rehearsal_responds_at_the_planned_rates(spark, large_dir):
-    control, treatment = experiments.rehearsal_summary(spark, large_dir).collect()
-    assert control.avg_response_rate == pytest.approx(0.38)
+def test_a_rehearsal_gives_exactly_the_planned_rates(spark, small_dir):
+    control, treatment = experiments.rehearsal_summary(spark, small_dir).collect()
+    assert control.actual_response_rate_pct == 38
     assert 0.5016 < treatment.avg_response_rate < 0.5744
     for arm in (control, treatment):
-        assert arm.actual_response_rate_pct == pytest.approx(100 * arm.avg_response_rate, abs=1.2)
+        assert arm.total_responded == pytest.approx(arm.total_borrowers * arm.avg_response_rate)
+    credit = "SELECT sum(amt_credit) FROM applications JOIN control USING (sk_id_curr) WHERE NOT isnan(amt_credit)"
+    [(control_credit,)] = rows(query(small_dir, credit, control=experiments.control_policy(spark, small_dir).toArrow()))
+    assert control.total_recovered_inr == pytest.approx(0.38 * 0.9 * control_credit)
 
 
 def test_the_rollout_holds_out_an_exact_tenth_of_every_stratum(spark, medium_dir, tmp_path):
