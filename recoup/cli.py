@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recoup import schemas
 from recoup.catalog import BATCH_JOBS, STREAMING_JOBS, purpose
-from recoup.experiments import sql_reports
+from recoup.experiments import reports, sql_reports
 from recoup.experiments.cash import DailyRecovery
-from recoup.plans import runs, stages
+from recoup.plans import publishing, runs, stages
 from recoup.plans.run_folder import TABLE_FORMATS, RunFolder
 from recoup.policy import SEED, STANDARD_OFFERS, OfferPolicy
 from recoup.portfolio.offers import drafted_policy
@@ -36,12 +36,12 @@ _OPTIONS = {
     "--offer-matrix": {"nargs": 2, "metavar": ("TABLE", "NAME"), "help": "a drafted matrix for the standard one"},
     "--format": {"choices": TABLE_FORMATS, "default": TABLE_FORMATS[0], "help": "format of the stage tables"},
     "--responses": {"help": "CSV or Parquet log of responses"},
-    "--rehearse": {"action": "store_true", "help": "draw the responses from the planned rates"},
     "--fraction": {"type": float, "default": 0.5, "help": "Treatment's share of each bucket"},
     "--seed": {"type": int, "default": SEED, "help": "seed of the split"},
     "--enrolments": {"help": "CSV or Parquet roster of the running experiment"},
     "--resume": {"action": "store_true", "help": "start at the first unfinished stage"},
     "--results": {"help": "CSV or Parquet results table"},
+    "--input-spelling": {"action": "store_true", "help": "spell the applications' own columns in upper case"},
     "--updates": {"help": "CSV or Parquet batch of new, changed and deleted loans"},
     "--repayments": {"help": "CSV or Parquet load of the payment ledger"},
     "--export": {"action": "store_true", "help": "also write the current rows as the plain table current.parquet"},
@@ -87,12 +87,13 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument(name, **_OPTIONS[name])
 
     whole_run = "--risk-config --offer-matrix --format --resume"
-    add(_run, "--applications --out", f"{whole_run} --fraction --seed", one_of="--responses --rehearse")
+    add(_run, "--applications --responses --out", f"{whole_run} --fraction --seed")
     add(_observe, "--applications --enrolments --responses --out", whole_run)
     add(_profile, "--out", "--risk-config --format", one_of="--applications --deliveries")
     add(_offer, "--out", "--offer-matrix --format")
-    add(_experiment, "--out", "--fraction --seed --format", one_of="--responses --rehearse")
+    add(_experiment, "--responses --out", "--fraction --seed --format")
     add(_readout, "--out", "--results --format")
+    add(_publish, "--results --out", "--input-spelling")
     add(_sql, "statement --results", "--out")
     add(_job, "job --data --out")
     add(_refresh, "--applications --updates --out", "--export")
@@ -104,15 +105,14 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run(spark: SparkSession, options: Namespace) -> None:
     """Run all four stages, from the applications to the reports and the BI master."""
-    portfolio, responses = _portfolio(spark, options), _responders(spark, options)
-    runs.run_experiment(spark, portfolio, _folder(options), responses, options.fraction, options.seed, options.resume)
+    split = options.fraction, options.seed
+    runs.run_experiment(spark, _portfolio(spark, options), _folder(options), options.responses, *split, options.resume)
 
 
 def _observe(spark: SparkSession, options: Namespace) -> None:
     """Build and summarize the results of a running experiment, whose arms are in a roster."""
-    enrolments = files.read_by_name(spark, options.enrolments, schemas.ENROLMENTS)
-    responses = files.read_by_name(spark, options.responses, schemas.RESPONSES, required=[LOAN, "responded_at"])
-    runs.run_observation(spark, _portfolio(spark, options), _folder(options), enrolments, responses, options.resume)
+    logs = options.enrolments, options.responses
+    runs.run_observation(spark, _portfolio(spark, options), _folder(options), *logs, options.resume)
 
 
 def _profile(spark: SparkSession, options: Namespace) -> None:
@@ -130,7 +130,8 @@ def _offer(spark: SparkSession, options: Namespace) -> None:
 
 def _experiment(spark: SparkSession, options: Namespace) -> None:
     """Stage three: split the stored offers into arms and value the responses."""
-    stages.experiment_stage(spark, _folder(options), _responders(spark, options), options.fraction, options.seed)
+    responses = files.read_by_name(spark, options.responses, {LOAN: schemas.RESPONSES[LOAN]})
+    stages.experiment_stage(spark, _folder(options), responses, options.fraction, options.seed)
 
 
 def _readout(spark: SparkSession, options: Namespace) -> None:
@@ -138,13 +139,20 @@ def _readout(spark: SparkSession, options: Namespace) -> None:
     stages.readout_stage(spark, _folder(options), options.results)
 
 
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Write the reports and the BI master of a results table under the fixed names that a dashboard links to."""
+    required = (*reports.READOUT_COLUMNS, "amt_credit", "strategy_response_rate")
+    publishing.publish(stages.read_results(spark, options.results, required), options.out, options.input_spelling)
+
+
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run a starter report, or any other SQL, on a results table."""
     statement = sql_reports.REPORTS.get(options.statement, options.statement)
     answer = sql_reports.run_report(stages.read_results(spark, options.results, required=()), statement)
     if options.out:
         answer = files.store_csv(answer, filesystem.join(options.out, "answer.csv"))
-    log_report(options.statement, answer)
+    if not log_report(options.statement, answer) and not options.out:
+        raise ValueError("the answer is too long for the log: give --out to store all of it")
 
 
 def _job(spark: SparkSession, options: Namespace) -> None:
@@ -198,7 +206,3 @@ def _policy(spark: SparkSession, options: Namespace) -> OfferPolicy:
         return STANDARD_OFFERS
     path, name = options.offer_matrix
     return drafted_policy(files.read_by_name(spark, path, schemas.OFFER_RULES), name)
-
-
-def _responders(spark: SparkSession, options: Namespace) -> DataFrame | None:
-    return None if options.rehearse else files.read_by_name(spark, options.responses, {LOAN: "bigint"})

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recoup.experiments.reports import BREAKDOWNS, Breakdown
-from recoup.plans import stages
+from recoup.functions.numeric import sum_or_zero
+from recoup.plans import publishing, stages
 from recoup.plans.run_folder import RunFolder
 from recoup.policy import SEED, TREATMENT
 from recoup.sources import files
@@ -65,6 +66,24 @@ def experiment_readout(spark: SparkSession, data_dir: str, out_dir: str | None =
     return reduce(DataFrame.unionByName, (_stored_breakdown(spark, run, breakdown) for breakdown in BREAKDOWNS))
 
 
+def publish_dashboard_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the running experiment for a dashboard. Returns each output's header, rows and money, as read back."""
+    folder = output_path(spark, out_dir)
+    results = observed_results(spark, data_dir, folder)
+    outputs = publishing.publish(results, output_path(spark, folder, "dashboard"), input_spelling=True)
+    return reduce(DataFrame.unionByName, (_receipt(name, stored) for name, stored in outputs.items()))
+
+
+def _receipt(name: str, stored: DataFrame) -> DataFrame:
+    money = "total_recovered_inr" if name == publishing.SUMMARY_FILE else "amount_recovered"
+    return stored.select(
+        F.lit(name).alias("output_name"),
+        F.lit(",".join(stored.columns)).alias("header"),
+        F.count("*").alias("data_rows"),
+        sum_or_zero(money).alias("recovered_total"),
+    )
+
+
 def _run_until_offers(
     spark: SparkSession, data_dir: str, out_dir: str | None, table_format: str = "parquet"
 ) -> RunFolder:

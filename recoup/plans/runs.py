@@ -5,13 +5,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from recoup import schemas
 from recoup.plans import stages
 from recoup.plans.run_folder import RunFolder
 from recoup.policy import SEED, STANDARD_OFFERS, OfferPolicy
 from recoup.reporting import log
-from recoup.sources import filesystem
+from recoup.schemas import LOAN
+from recoup.sources import files, filesystem
 
 
 @dataclass(frozen=True)
@@ -34,30 +36,31 @@ def run_experiment(
     spark: SparkSession,
     portfolio: Portfolio,
     run: RunFolder,
-    responses: DataFrame | None,
+    responses_path: str,
     fraction: float = 0.5,
     seed: int = SEED,
     resume: bool = False,
 ) -> list[str]:
     """Profile, offer, split into arms and read out. Returns the names of the stages that ran.
 
-    With ``resume``, the run starts at its first unfinished stage. It must be given the settings that it was
-    started with, and trusts that the content of its inputs is the same.
+    With ``resume``, the run starts at its first unfinished stage. It must be given the settings and input
+    paths that it was started with, and trusts that their content is the same.
     """
+
+    def experiment() -> None:
+        responses = files.read_by_name(spark, responses_path, {LOAN: schemas.RESPONSES[LOAN]})
+        stages.experiment_stage(spark, run, responses, fraction, seed)
+
     steps = [
         *_offer_stages(spark, portfolio, run),
-        _Stage(
-            "experiment",
-            [run.results.path, run.report(stages.ARM_SUMMARY)],
-            partial(stages.experiment_stage, spark, run, responses, fraction, seed),
-        ),
+        _Stage("experiment", [run.results.path, run.report(stages.ARM_SUMMARY)], experiment),
         _Stage(
             "readout",
             [run.report(name) for name in stages.READOUT_OUTPUTS],
             partial(stages.readout_stage, spark, run),
         ),
     ]
-    _fix_settings(spark, run, portfolio, {"fraction": fraction, "seed": seed}, resume)
+    _fix_settings(spark, run, portfolio, {"fraction": fraction, "seed": seed, "responses": responses_path}, resume)
     return _run_stages(spark, run, steps, resume)
 
 
@@ -65,27 +68,33 @@ def run_observation(
     spark: SparkSession,
     portfolio: Portfolio,
     run: RunFolder,
-    enrolments: DataFrame,
-    responses: DataFrame,
+    enrolments_path: str,
+    responses_path: str,
     resume: bool = False,
 ) -> list[str]:
     """Profile, offer, join a running experiment's roster and summarize. Returns the stages that ran."""
+
+    def observation() -> None:
+        enrolments = files.read_by_name(spark, enrolments_path, schemas.ENROLMENTS)
+        responses = files.read_by_name(spark, responses_path, schemas.RESPONSES, required=[LOAN, "responded_at"])
+        stages.observation_stage(spark, run, enrolments, responses)
+
     steps = [
         *_offer_stages(spark, portfolio, run),
-        _Stage("observation", [run.results.path], partial(stages.observation_stage, spark, run, enrolments, responses)),
+        _Stage("observation", [run.results.path], observation),
         _Stage("summary", [run.report(stages.ARM_SUMMARY)], partial(stages.summary_stage, spark, run)),
     ]
-    _fix_settings(spark, run, portfolio, "from the roster", resume)
+    _fix_settings(spark, run, portfolio, {"enrolments": enrolments_path, "responses": responses_path}, resume)
     return _run_stages(spark, run, steps, resume)
 
 
-def _fix_settings(spark: SparkSession, run: RunFolder, portfolio: Portfolio, arms: object, resume: bool) -> None:
+def _fix_settings(spark: SparkSession, run: RunFolder, portfolio: Portfolio, others: dict, resume: bool) -> None:
     """Note a new run's settings in its folder, or make sure that a resumed one doesn't mix two sets of them."""
     settings = {
         "applications": portfolio.applications_path,
         "thresholds": asdict(stages.read_thresholds(spark, portfolio.risk_config)),
-        "arms": arms,
         "offers": asdict(portfolio.policy),
+        **others,
     }
     text = json.dumps(settings, indent=2, sort_keys=True)
     if not resume:

@@ -36,7 +36,7 @@ def profile_stage(
     thresholds = read_thresholds(spark, risk_config)
     applications = files.read_by_name(spark, applications_path, schemas.APPLICATIONS)
     if not files.is_parquet(spark, applications_path):
-        # The medians take several passes, and text should be parsed only once.
+        # The medians take several passes, and text should be turned into numbers only once.
         applications = materialize(applications)
     return _store_profiles(applications, thresholds, run)
 
@@ -58,15 +58,12 @@ def offer_stage(spark: SparkSession, run: RunFolder, policy: OfferPolicy = STAND
 def experiment_stage(
     spark: SparkSession,
     run: RunFolder,
-    responses: DataFrame | None,
+    responses: DataFrame,
     fraction: float = 0.5,
     seed: int = SEED,
     strategy: ContactStrategy = STANDARD_STRATEGY,
 ) -> DataFrame:
-    """Split the stored offers into arms, value the responses and write the results with their summary.
-
-    Given no response log, the outcomes are drawn from the planned rates, as a rehearsal.
-    """
+    """Split the stored offers into arms, value the responses and write the results with their summary."""
     results = run.results.write(design.split_results(run.offers.read(spark), responses, fraction, seed, strategy))
     summary_stage(spark, run)
     return results

@@ -9,7 +9,10 @@ LOGGED_ROWS = 100
 log = logging.getLogger("recoup")
 
 
-def log_report(title: str, report: DataFrame) -> None:
-    """Log a small report as a table. Rows beyond ``LOGGED_ROWS`` are left to the stored outputs."""
-    rows = report.limit(LOGGED_ROWS).toArrow().to_pandas()
-    log.info("%s\n%s", title, rows.to_string(index=False) if len(rows) else "(none)")
+def log_report(title: str, report: DataFrame) -> bool:
+    """Log a report as a table, and say whether that was all of it. A shortened one is marked as such."""
+    rows = report.limit(LOGGED_ROWS + 1).toArrow().to_pandas()
+    is_whole = len(rows) <= LOGGED_ROWS
+    heading = title if is_whole else f"{title} ({LOGGED_ROWS} of {report.count()} rows)"
+    log.info("%s\n%s", heading, rows.head(LOGGED_ROWS).to_string(index=False) if len(rows) else "(none)")
+    return is_whole

@@ -36,11 +36,23 @@ def test_the_stages_run_one_by_one(spark, recoup, tmp_path, job_log):
 
 
 def test_whole_runs(recoup, tmp_path):
-    assert recoup("run --applications {applications} --rehearse --format csv --out {out}/planned") == 0
+    assert recoup("run --applications {applications} --responses {responses} --format csv --out {out}/planned") == 0
     assert (tmp_path / "planned" / "results.csv").is_dir()
     inputs = "--applications {applications} --enrolments {enrolments} --responses {responses}"
     assert recoup(f"observe {inputs} --out {{out}}/live") == 0
-    assert (tmp_path / "live" / "reports" / "arm_summary.csv").is_dir()
+    assert (tmp_path / "live" / "reports" / "arm_summary.csv").is_file()
+    for _ in range(2):
+        assert recoup("publish --results {out}/live/results.parquet --input-spelling --out {out}/dashboard") == 0
+    published = [path for path in (tmp_path / "dashboard").iterdir() if not path.name.startswith(".")]
+    assert sorted(path.is_file() for path in published) == [False, *[True] * 6]
+    assert all(part.read_text().startswith("SK_ID_CURR,arm,") for part in tmp_path.glob("dashboard/*/*.csv"))
+
+
+def test_a_long_answer_is_marked_as_shortened_and_needs_a_folder(recoup, small_dir, tmp_path, job_log):
+    line = ["sql", "SELECT * FROM range(101)", "--results", table_path(small_dir, "ab_history")]
+    assert main(line) == 1
+    assert "(100 of 101 rows)" in job_log.text
+    assert main([*line, "--out", str(tmp_path)]) == 0
 
 
 def test_raw_deliveries_are_profiled(spark, recoup, tmp_path):
@@ -70,12 +82,12 @@ def test_a_stream_catches_up_and_stops(recoup, small_dir, tmp_path, job_log):
 
 
 def test_refused_input_gives_a_message_and_exit_code_1(recoup, job_log):
-    assert recoup("run --applications {out}/absent.csv --rehearse --out {out}") == 1
+    assert recoup("run --applications {out}/absent.csv --responses {responses} --out {out}") == 1
     assert "absent.csv" in job_log.text
     assert "stopped in the profile stage" in job_log.text
 
 
-def test_outcomes_are_drawn_only_on_request(recoup):
+def test_an_experiment_needs_a_response_log(recoup):
     with pytest.raises(SystemExit):
         recoup("experiment --out {out}")
 

@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 
 from recoup import schemas
 from recoup.definitions import definition
+from recoup.experiments import design
 from recoup.plans import runs, stages
 from recoup.plans.run_folder import RunFolder, StageNotRunError
 from recoup.portfolio.queries import risk_tier_configured
 from recoup.sources import files
-from recoup.sources.tables import read_tables, table_path
+from recoup.sources.tables import read_table, table_path
 from recoup.thresholds import ConfigError
 from tests.awkward import LOANS
 from tests.support import assert_same, files_under, query, rows
 
 
 def test_a_run_from_csv_to_reports_and_a_rerun_of_its_stale_stages(spark, small_dir, tmp_path, job_log):
-    applications, responses = read_tables(spark, small_dir, "applications", "responses")
+    applications, responses = read_table(spark, small_dir, "applications"), table_path(small_dir, "responses")
     files.write_csv(applications, str(tmp_path / "applications"))
     (tmp_path / "risk.json").write_text('{"low_min_ext_score": 0.55, "high_max_ext_score": 0.35}')
     portfolio = runs.Portfolio(str(tmp_path / "applications"), str(tmp_path / "risk.json"))
@@ -30,7 +31,7 @@ def test_a_run_from_csv_to_reports_and_a_rerun_of_its_stale_stages(spark, small_
                                           WHEN ext_score_avg < 35e-2 THEN 'High' ELSE 'Medium' END AS risk_tier)
                    FROM ({definition("borrower_profiles")})"""
     assert_same(run.profiles.read(spark), query(small_dir, retiered))
-    assert len(list(Path(run.root, "reports").iterdir())) == 7
+    assert len(list(Path(run.root, "reports").glob("[!.]*"))) == 7
     for title in ("per bucket", "per bucket and offer", "Arms", "Lift over Control", "Significance"):
         assert f"{title}\n" in job_log.text
     exported = files.read_by_name(spark, run.report(stages.BI_MASTER), schemas.RESULTS, required=()).toArrow()
@@ -39,17 +40,20 @@ def test_a_run_from_csv_to_reports_and_a_rerun_of_its_stale_stages(spark, small_
     assert runs.run_experiment(spark, portfolio, run, responses, resume=True) == []
     with pytest.raises(ValueError, match="other settings"):
         runs.run_experiment(spark, portfolio, run, responses, seed=1, resume=True)
+    with pytest.raises(ValueError, match="other settings"):
+        runs.run_experiment(spark, portfolio, run, table_path(small_dir, "repayments"), resume=True)
     stages.offer_stage(spark, run)
     assert runs.run_experiment(spark, portfolio, run, responses, resume=True) == ["experiment", "readout"]
     assert_same(files.read_by_name(spark, run.report(stages.BI_MASTER), schemas.RESULTS, required=()), exported)
 
 
-def test_a_stopped_run_resumes_at_its_unfinished_stage(spark, awkward_dir, tmp_path):
-    enrolments, responses = read_tables(spark, awkward_dir, "enrolments", "responses")
+def test_a_stopped_run_resumes_at_its_unfinished_stage(spark, awkward_dir, tmp_path, monkeypatch):
+    enrolments, responses = table_path(awkward_dir, "enrolments"), table_path(awkward_dir, "responses")
     portfolio, run = runs.Portfolio(table_path(awkward_dir, "applications")), RunFolder(str(tmp_path))
-    unreadable = responses.where(F.expr("IF(response_id < 100, true, raise_error('disk lost'))"))
-    with pytest.raises(PySparkException, match="disk lost") as stop:
-        runs.run_observation(spark, portfolio, run, enrolments, unreadable)
+    results, is_readable = design.enrolled_results, F.expr("IF(sk_id_curr < 100, true, raise_error('disk lost'))")
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="disk lost") as stop:
+        patch.setattr(design, "enrolled_results", lambda *tables: results(*tables).where(is_readable))
+        runs.run_observation(spark, portfolio, run, enrolments, responses)
     assert "observation stage" in stop.value.__notes__[0]
 
     # A half-written file, made up for the test.
@@ -66,6 +70,8 @@ def test_a_stopped_run_resumes_at_its_unfinished_stage(spark, awkward_dir, tmp_p
     complete = files_under(tmp_path)
     assert runs.run_observation(spark, portfolio, run, enrolments, responses, resume=True) == []
     assert files_under(tmp_path) == complete
+    with pytest.raises(ValueError, match="other settings"):
+        runs.run_observation(spark, portfolio, run, "another roster", responses, resume=True)
 
     # A new run that fails at once must not be taken as finished for the old run's outputs.
     absent = runs.Portfolio(str(tmp_path / "absent.csv"))
@@ -79,7 +85,7 @@ def test_a_stage_without_its_input_names_the_stage_to_run_first(spark, tmp_path)
     with pytest.raises(StageNotRunError, match="run the profile stage first"):
         stages.offer_stage(spark, run)
     with pytest.raises(StageNotRunError, match="run the offer stage first"):
-        stages.experiment_stage(spark, run, responses=None)
+        stages.experiment_stage(spark, run, spark.range(0))
     for results_path in (None, str(tmp_path / "elsewhere.csv")):
         with pytest.raises(StageNotRunError, match="run the experiment stage first"):
             stages.readout_stage(spark, run, results_path)
@@ -89,7 +95,7 @@ def test_a_rejected_config_stops_the_run_before_anything_is_written(spark, small
     (tmp_path / "risk.json").write_text('{"high_max_ext_score": 0.9}')
     portfolio = runs.Portfolio(table_path(small_dir, "applications"), str(tmp_path / "risk.json"))
     with pytest.raises(ConfigError, match="wrong order"):
-        runs.run_experiment(spark, portfolio, RunFolder(str(tmp_path / "run")), responses=None)
+        runs.run_experiment(spark, portfolio, RunFolder(str(tmp_path / "run")), table_path(small_dir, "responses"))
     assert not (tmp_path / "run").exists()
 
 
