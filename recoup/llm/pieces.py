@@ -1,6 +1,5 @@
 """SentencePiece encoding and decoding of whole texts, with the same results as the library of that name."""
 
-from collections.abc import Callable
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,36 +8,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoup.llm.backtracking import BacktrackingEncoder
-from recoup.llm.batches import once_per_worker, sliced_udf
-from recoup.llm.documents import valid_text
+from recoup.llm.batches import once_per_worker, sliced_udf, struct_of
+from recoup.llm.documents import valid_text, with_fields
 from recoup.llm.piece_model import SPACE_MARK, PieceModel
 from recoup.llm.segments import ID_TYPE, SegmentEncoder
 
 
-def encode_pieces(documents: DataFrame, model_path: str | Path, with_ends: bool = True) -> DataFrame:
+class _TextEncoder:
+    def __init__(self, content: bytes):
+        self.model = PieceModel(content)
+        encode = BacktrackingEncoder(self.model).encode
+        self._by_segment = SegmentEncoder(lambda segments: [encode(segment.decode()) for segment in segments])
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        spaced = pc.replace_substring(texts, SPACE_MARK, " ")
+        prefixed = pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(spaced, 0, 0, self.model.prefix))
+        ends = [token.to_bytes(ID_TYPE.itemsize, "little") for token in (self.model.begin_id, self.model.end_id)]
+        begin, end, nothing = pa.array([*ends, b""], pa.large_binary())
+        return pc.binary_join_element_wise(begin, self._by_segment.encode(prefixed), end, nothing)
+
+
+def encode_pieces(documents: DataFrame, model_path: str | Path, decode_again: bool = False) -> DataFrame:
     """Add ``ids``: the text's pieces as little-endian unsigned 32-bit integers, between the begin and end ids.
 
-    A null or empty text has only those two. Rows are encoded one by one, without a shuffle, in time linear
-    in their length.
+    A null or empty text has only those two. Rows are encoded one by one, without a shuffle, in time linear in
+    their length. ``decode_again`` also adds what ``decode_pieces`` would, without a second worker for each task.
     """
-    content = Path(model_path).read_bytes()
-    model = PieceModel(content)
-    encoder = once_per_worker(documents.sparkSession, _text_encoder, content)
-    prefix = F.when(F.octet_length("text") > 0, F.lit(model.prefix)).otherwise("")
-    ids = sliced_udf(lambda texts: encoder()(texts), "binary")(F.concat(prefix, valid_text()))
-    if with_ends:
-        begin, end = (F.lit(token.to_bytes(ID_TYPE.itemsize, "little")) for token in (model.begin_id, model.end_id))
-        ids = F.concat(begin, ids, end)
-    return documents.withColumn("ids", ids)
+
+    def encode(texts: pa.Array) -> pa.Array:
+        ids = encoder().encode(texts)
+        return struct_of(ids=ids, decoded=encoder().model.decode(ids)) if decode_again else struct_of(ids=ids)
+
+    encoder = once_per_worker(documents.sparkSession, _TextEncoder, Path(model_path).read_bytes())
+    fields = "ids binary, decoded string" if decode_again else "ids binary"
+    return with_fields(documents, sliced_udf(encode, fields)(valid_text()))
 
 
 def decode_pieces(encoded: DataFrame, model_path: str | Path) -> DataFrame:
     """Add ``decoded``: the text of ``ids``, empty if they are null. Only U+2581 comes back changed, as a space."""
     model = once_per_worker(encoded.sparkSession, PieceModel, Path(model_path).read_bytes())
     return encoded.withColumn("decoded", sliced_udf(lambda ids: model().decode(ids), "string")(F.col("ids")))
-
-
-def _text_encoder(content: bytes) -> Callable[[pa.Array], pa.Array]:
-    encoder = BacktrackingEncoder(PieceModel(content))
-    by_segment = SegmentEncoder(lambda segments: [encoder.encode(segment.decode()) for segment in segments])
-    return lambda texts: by_segment.encode(pc.replace_substring(texts, SPACE_MARK, " "))

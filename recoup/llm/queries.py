@@ -38,9 +38,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of SentencePiece ids, with digests of them and of the text that they decode to."""
-    model = tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir)
-    encoded = pieces.encode_pieces(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), model)
-    return pieces.decode_pieces(encoded.drop("text"), model).selectExpr(
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = pieces.encode_pieces(documents, tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir), decode_again=True)
+    return encoded.selectExpr(
         "doc_id",
         f"length(ids) DIV {ID_TYPE.itemsize} AS n_tokens",
         "sha2(ids, 256) AS ids_sha256",
