@@ -51,7 +51,9 @@ class EditEmbedding:
             symbols = [symbols_of(texts[index]) for index in order]
             for index, own, stays in zip(order, symbols, self._stays(symbols), strict=True):
                 for walk, ends in enumerate(stays.cumsum(axis=1, dtype=np.int64)):
-                    fingerprints[index, walk] = own[ends.searchsorted(self.sampled_steps(walk, ends[-1]), "right")]
+                    steps = self.sampled_steps(walk, ends[-1])
+                    # Adding the step keeps equal symbols at different coordinates from passing for agreement.
+                    fingerprints[index, walk] = (own[ends.searchsorted(steps, "right")] + steps) % (_SYMBOLS - 1) + 1
         return fingerprints.reshape(len(texts), self.walks * self.samples)
 
     @cached_property

@@ -27,7 +27,8 @@ def test_a_fingerprint_samples_the_walks_outputs():
         while place < len(symbols):
             output.append(symbols[place])
             place += int(embedding.coins[walk, (len(output) - 1) % PERIOD, symbols[place]])
-        return [output[step] for step in embedding.sampled_steps(walk, len(output))] if output else [0] * 16
+        steps = embedding.sampled_steps(walk, len(output))
+        return [(output[step] + step) % 255 + 1 if output else 0 for step in steps]
 
     texts = ["", "a", "漢🙂" * 128, *(prose(words, words, "east") for words in (3, 40, 41, 700))]
     wanted = [sampled_output(text, 0) + sampled_output(text, 1) for text in texts]
