@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 ASSISTANT = "assistant"
 
+_GROUP = ("conv_id", "stray")
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -80,31 +82,32 @@ def expand_replies(
     with an empty mask, so that no turn is lost.
 
     Null roles and texts count as empty. Null turn numbers come last, ties go by role and then text, repeated rows
-    are turns of their own, and the rows without an id form one conversation. A conversation must fit in a string,
-    as its last example holds all of it. Its examples add up to the square of its length, so those of a long one
-    are made by several tasks, about ``chars_per_task`` characters at a time.
+    are turns of their own, and a row without an id forms a conversation with only its repeats. A conversation must
+    fit in a string, as its last example holds all of it. Its examples add up to the square of its length, so those
+    of a long one are made by several tasks, about ``chars_per_task`` characters at a time.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     head = F.concat(F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.text_start))
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    in_order = Window.partitionBy(*_GROUP).orderBy(F.asc_nulls_last("turn"), "role", "text")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_reply = F.col("role") == ASSISTANT
     placed = (
         turns.select("conv_id", "turn", role, text)
+        .withColumn("stray", F.when(F.isnull("conv_id"), F.xxhash64("turn", "role", "text")))
         .withColumns({"n_turns": F.count("*").over(so_far), "is_whole": F.lead("role").over(in_order).isNull()})
         .withColumn("text", template.escape(F.col("text")))
         .withColumn("formatted", F.concat(head, "text", F.lit(template.turn_end)))
         .withColumn("loss_chars", F.when(is_reply, F.length("text")).otherwise(0))
-        .withColumn("stop", F.sum(F.length("formatted")).over(Window.partitionBy("conv_id").orderBy("n_turns")))
+        .withColumn("stop", F.sum(F.length("formatted")).over(Window.partitionBy(*_GROUP).orderBy("n_turns")))
     )
     is_target = is_reply | (F.col("is_whole") & F.lit(keep_unanswered))
     parts = F.sort_array(F.collect_list(F.struct("n_turns", "formatted")))
     targets = F.sort_array(F.collect_list(F.when(is_target, F.struct("n_turns", "is_whole", "stop", "loss_chars"))))
-    conversations = placed.groupBy("conv_id").agg(
+    conversations = placed.groupBy(*_GROUP).agg(
         F.array_join(parts["formatted"], "").alias("formatted"), targets.alias("targets")
     )
     return (
-        _in_portions(conversations, chars_per_task)
+        _in_portions(conversations.drop("stray"), chars_per_task)
         .select("conv_id", "formatted", F.inline("targets"))
         .selectExpr(
             "conv_id",

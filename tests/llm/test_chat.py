@@ -47,6 +47,7 @@ def test_odd_turns_have_a_defined_place_and_none_is_lost(spark):
         *[(1, 1, "assistant", long)] * 2,
         (2, 0, "system", ""),
         (None, 0, "assistant", None),
+        (None, 1, "assistant", ""),
     ]
     table = frame_from(spark, TURNS, turns).withColumns(dict.fromkeys(["n_turns", "formatted", "stop"], F.lit("extra")))
     ordered = [("", ""), ("user", "a"), ("user", "b"), ("assistant", long), ("assistant", long), ("user", "last")]
