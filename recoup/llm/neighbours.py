@@ -1,5 +1,6 @@
 """Approximate nearest neighbours by inner product, from hash-prefix forests over shards of the vectors."""
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -38,9 +39,13 @@ def nearest_neighbours(
     """
 
     def search(ids: np.ndarray, shard: np.ndarray, query_ids: np.ndarray, block: np.ndarray) -> Iterator[tuple]:
-        return PrefixForest(ids, shard, trees, seed).search(query_ids, block, k, recall)
+        return PrefixForest(ids, shard, trees, seed).search(query_ids, block, k, chance, assured)
 
-    return _search_in_blocks(vectors, queries, search, k, shard_rows, block_rows)
+    vectors = materialize(_usable(vectors))
+    shards = vectors.count() // shard_rows + 1
+    # A tenth of the chance of a miss goes to searching less deeply in each shard.
+    assured, chance = _ranks_to_assure(k, shards, (1 - recall) / 10), recall + (1 - recall) / 10
+    return _search_in_blocks(vectors, shards, queries, block_rows, search, k)
 
 
 def measure_recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, k: int = 20) -> float:
@@ -53,13 +58,28 @@ def measure_recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, k:
             best = order[ids[order] != query_id][:k]
             yield ids[best], scores[best]
 
-    true = _search_in_blocks(vectors, queries, search, k, SHARD_ROWS, BLOCK_ROWS).select("query_id", "vec_id")
+    shards = vectors.count() // SHARD_ROWS + 1
+    true = _search_in_blocks(_usable(vectors), shards, queries, BLOCK_ROWS, search, k).select("query_id", "vec_id")
     hits, total = true.join(found, ["query_id", "vec_id"], "left").agg(F.count("rank"), F.count("*")).first()
     return hits / total if total else 1.0
 
 
+def _ranks_to_assure(k: int, shards: int, risk: float) -> int:
+    """The rank in its own shard that a true neighbour exceeds only with chance ``risk``; 1 among very many shards."""
+    if shards == 1:
+        return k
+    # The number of the other true neighbours in that shard is binomial.
+    log_chance, covered = (k - 1) * math.log1p(-1 / shards), 0.0
+    for rank in range(1, k):
+        covered += math.exp(log_chance)
+        if covered > 1 - risk:
+            return rank
+        log_chance += math.log((k - rank) / rank / (shards - 1))
+    return k
+
+
 def _search_in_blocks(
-    vectors: DataFrame, queries: DataFrame, search: Search, k: int, shard_rows: int, block_rows: int
+    vectors: DataFrame, shards: int, queries: DataFrame, block_rows: int, search: Search, k: int
 ) -> DataFrame:
     """Every block of queries visits every shard. Both are cut by a hash of the id, so a vector's copies spread out."""
 
@@ -76,8 +96,8 @@ def _search_in_blocks(
             }
         )
 
-    vectors, queries = materialize(_usable(vectors)), materialize(_usable(queries))
-    shards, blocks = vectors.count() // shard_rows + 1, queries.count() // block_rows + 1
+    queries = materialize(_usable(queries))
+    blocks = queries.count() // block_rows + 1
     # A visit costs far more than its bytes suggest, so Spark must not merge the partitions by size.
     tasks = max(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), shards)
     sides = (

@@ -1,5 +1,6 @@
 """An LSH forest (Bawa, Condie and Ganesan, 2005) for the largest inner products within one shard of vectors."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -8,6 +9,8 @@ from recoup.llm.batches import ranges
 
 HASH_BITS = 32
 
+_ROWS_PER_PASS = 512
+
 
 class PrefixForest:
     """Each tree is a sorted array of hash strings, one bit per random hyperplane, so a prefix is a range of it.
@@ -21,26 +24,40 @@ class PrefixForest:
         self._planes = np.random.default_rng(seed).standard_normal((trees, vectors.shape[1] + 1, HASH_BITS), np.float32)
         lengths = np.hypot.reduce(np.abs(vectors), axis=1)
         self._longest = lengths.max()
-        hashes = self._hashes(np.column_stack([vectors / self._longest, np.sqrt(1 - (lengths / self._longest) ** 2)]))
-        self._rows = np.argsort(hashes, axis=1)
+        self._coarse = (vectors / self._longest).astype(np.float32)
+        hashes = self._hashes(np.column_stack([self._coarse, np.sqrt(1 - (lengths / self._longest) ** 2)]))
+        self._rows = np.argsort(hashes, axis=1).astype(np.int32)
         self._sorted = np.take_along_axis(hashes, self._rows, axis=1)
 
     def search(
-        self, query_ids: np.ndarray, queries: np.ndarray, k: int, recall: float
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, recall: float, assured: int | None = None
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per query, the ids and inner products of its ``k`` best. Each true one is found with chance ``recall``."""
+        """Per query, the ids and inner products of the ``k`` best that were met.
+
+        Each of the true best ``assured``, by default all ``k``, is met with chance ``recall`` or more.
+        """
         lengths = np.hypot.reduce(np.abs(queries), axis=1)
-        starts, stops = self._descend(np.pad(queries / lengths[:, None], ((0, 0), (0, 1))))
+        directions = (queries / lengths[:, None]).astype(np.float32)
+        starts, stops = self._descend(np.pad(directions, ((0, 0), (0, 1))))
         for index, query in enumerate(queries):
-            seen = self._ids == query_ids[index]
-            ids, scores = np.empty(0, np.int64), np.empty(0)
-            for depth, rows in self._ascend(starts[index], stops[index], seen):
-                ids = np.concatenate([ids, self._ids[rows]])
-                scores = np.concatenate([scores, np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)])
-                ids, scores = _best(ids, scores, k)
-                if len(ids) == k and self._chance_of_meeting(scores[-1] / lengths[index], depth) >= recall:
+            rows, cosines = np.empty(0, int), np.empty(0, np.float32)
+            for depth, level in self._ascend(starts[index], stops[index], self._ids == query_ids[index]):
+                parts = (level[start : start + _ROWS_PER_PASS] for start in range(0, len(level), _ROWS_PER_PASS))
+                met = (self._coarse.take(part, axis=0) @ directions[index] for part in parts)
+                rows, cosines = self._contenders(np.concatenate([rows, level]), np.concatenate([cosines, *met]), k)
+                if len(rows) >= k and self._chance_of_meeting(np.sort(cosines)[-(assured or k)], depth) >= recall:
                     break
-            yield ids, scores
+            ids, scores = self._ids[rows], np.einsum("ij,j->i", self._vectors[rows], query)
+            best = np.lexsort((ids, -scores))[:k]
+            yield ids[best], scores[best]
+
+    def _contenders(self, rows: np.ndarray, cosines: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The best ``k`` in single precision, and all that its rounding could have put behind them."""
+        if len(rows) <= k:
+            return rows, cosines
+        rounding = 2 * (self._coarse.shape[1] + 2) * np.finfo(np.float32).eps
+        is_close = cosines >= np.partition(cosines, -k)[-k] - rounding
+        return rows[is_close], cosines[is_close]
 
     def _hashes(self, directions: np.ndarray) -> np.ndarray:
         directions = directions.astype(np.float32)
@@ -55,26 +72,17 @@ class PrefixForest:
         return np.stack(starts, axis=-1), np.stack(stops, axis=-1)
 
     def _ascend(self, starts: np.ndarray, stops: np.ndarray, seen: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """From the longest match in any tree up to the root, in all trees at once: each level's unseen rows."""
+        """From the longest match in any tree up to the root, in all trees at once: the rows that each level adds."""
         bases = np.tile(np.arange(len(self._rows)) * len(self._ids), 2)
         low = high = starts[-1]
-        for depth in np.flatnonzero((stops > starts).any(axis=1))[::-1]:
+        for depth in np.flatnonzero(np.diff((stops - starts).sum(axis=1), append=0))[::-1]:
             firsts = np.concatenate([starts[depth], high])
             reached = seen.copy()
             reached[self._rows.take(ranges(bases + firsts, np.concatenate([low, stops[depth]]) - firsts))] = True
             yield depth, np.flatnonzero(reached ^ seen)
             low, high, seen = starts[depth], stops[depth], reached
 
-    def _chance_of_meeting(self, projection: float, depth: int) -> float:
-        """That a vector which reaches so far along the query shares ``depth`` bits with it in some tree."""
-        same_bit = 1 - np.arccos(np.clip(projection / self._longest, -1, 1)) / np.pi
+    def _chance_of_meeting(self, cosine: float, depth: int) -> float:
+        """That a vector at this angle to the query shares ``depth`` bits with it in some tree."""
+        same_bit = 1 - math.acos(min(max(cosine, -1), 1)) / math.pi
         return 1 - (1 - same_bit**depth) ** len(self._rows)
-
-
-def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` highest scores in order, ties to the smaller id."""
-    if len(ids) > k:
-        contenders = scores >= np.partition(scores, -k)[-k]
-        ids, scores = ids[contenders], scores[contenders]
-    order = np.lexsort((ids, -scores))[:k]
-    return ids[order], scores[order]
