@@ -60,6 +60,7 @@ def _roots_by_node(edges: DataFrame, seed: int) -> DataFrame:
             yield pa.record_batch({"node": nodes, "root": nodes[sets.root]})
 
     both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-    dealt = both_ways.hint("rebalance", "node").sortWithinPartitions("node")
+    # The full order makes a task that is run again form the same blocks.
+    dealt = both_ways.hint("rebalance", "node").sortWithinPartitions("node", "neighbour")
     contracted = dealt.mapInArrow(contract, "node bigint, root bigint")
     return contracted.groupBy("node").agg(F.collect_set("root").alias("roots"))
