@@ -43,13 +43,17 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int, max_length: i
     postings = reduce(DataFrame.unionByName, _short_lists(fingerprints, BYTES - max_distance, max_length))
     # A list costs far more than its bytes suggest, so Spark must not merge the partitions by size.
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lists = postings.repartition(tasks, *_LIST, "tile").groupBy(*_LIST, "tile")
-    members = lists.agg(F.collect_list("fingerprint").alias("members")).select("members").where("size(members) > 1")
-    return members.mapInArrow(link, "a bigint, b bigint").distinct()
+    lists = postings.repartition(tasks, "list").groupBy("list")
+    # Sorted members make a task that is run again give the same pairs.
+    members = lists.agg(F.sort_array(F.collect_list("fingerprint")).alias("members")).select("members")
+    return members.where("size(members) > 1").mapInArrow(link, "a bigint, b bigint").distinct()
 
 
 def _short_lists(fingerprints: DataFrame, guaranteed: int, max_length: int) -> Iterator[DataFrame]:
-    """Postings whose list is named by a ``mask`` of byte positions, the ``bytes`` there, and a ``tile``."""
+    """Postings in a ``list`` that is named by a hash of some byte positions and of the bytes there.
+
+    Should two names collide, their members are merely compared as well.
+    """
     postings = fingerprints.selectExpr("fingerprint", "0L AS mask", "-1 AS position")
     for still_to_come in reversed(range(guaranteed)):
         postings = (
@@ -59,10 +63,10 @@ def _short_lists(fingerprints: DataFrame, guaranteed: int, max_length: int) -> I
         )
         long_lists = materialize(postings.groupBy(*_LIST).count().where(F.col("count") > max_length))
         if long_lists.isEmpty():
-            yield postings.selectExpr(*_LIST, "0L AS tile", "fingerprint")
+            yield postings.select(F.xxhash64(*_LIST).alias("list"), "fingerprint")
             return
         measured = materialize(lookup(postings, long_lists, _LIST, "left"))
-        yield measured.where("count IS NULL").selectExpr(*_LIST, "0L AS tile", "fingerprint")
+        yield measured.where("count IS NULL").select(F.xxhash64(*_LIST).alias("list"), "fingerprint")
         postings = measured.where("count IS NOT NULL")
     yield _tiles(postings, max_length)
 
@@ -73,7 +77,7 @@ def _tiles(postings: DataFrame, max_length: int) -> DataFrame:
         postings.withColumn("parts", F.ceil(2 * F.col("count") / max_length))
         .withColumn("own", F.pmod(F.xxhash64("fingerprint"), "parts"))
         .withColumn("other", F.expr("explode(array_remove(sequence(0L, parts - 1), own))"))
-        .selectExpr(*_LIST, "least(own, other) * parts + greatest(own, other) AS tile", "fingerprint")
+        .select(F.xxhash64(*_LIST, F.least("own", "other"), F.greatest("own", "other")).alias("list"), "fingerprint")
     )
 
 
