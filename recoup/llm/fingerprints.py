@@ -103,26 +103,32 @@ def edit_classes(
     """
     texts = KeyedDocuments.of(documents).texts
     described = with_fingerprints(texts, fingerprinter).withColumn("digest", F.unhex(F.sha2(valid_text(), 256)))
-    described = materialize(described.select("key", "doc_id", "digest", "bands"))
+    described = materialize(described.withColumn("chars", F.length(valid_text())).drop("text", "fingerprint"))
     leaders = materialize(described.groupBy("digest").agg(F.min("key").alias("node")))
     members = lookup(described, leaders, ["digest"])
-    postings = materialize(members.where("key = node").select("node", F.explode("bands").alias("band")))
+    postings = materialize(members.where("key = node").select("node", "chars", F.explode("bands").alias("band")))
     buckets = postings.groupBy("band").agg(F.min("node").alias("lowest"), F.count("*").alias("size")).where("size > 1")
     postings = materialize(lookup(postings, materialize(buckets), ["band"]))
 
     links = _verified(postings.selectExpr("lowest AS a", "node AS b"), texts, max_edits)
-    links = links.union(_verified(_unsettled_pairs(postings, connected_components(links)), texts, max_edits))
+    unsettled = _unsettled_pairs(postings, connected_components(links), max_edits)
+    links = links.union(_verified(unsettled, texts, max_edits))
     members = materialize(_with_component(members, connected_components(links)).select("doc_id", "component"))
     classes = materialize(members.groupBy("component").agg(F.min("doc_id").alias("class_id")))
     return lookup(members, classes, ["component"]).drop("component")
 
 
-def _unsettled_pairs(postings: DataFrame, components: DataFrame) -> DataFrame:
-    """The pairs that share a bucket but no class. One of the two is outside the class of the bucket's lowest."""
+def _unsettled_pairs(postings: DataFrame, components: DataFrame, max_edits: int) -> DataFrame:
+    """The pairs that share a bucket but no class. One of the two is outside the class of the bucket's lowest.
+
+    Buckets are split further by length, in which two linked texts differ by ``max_edits`` at most.
+    """
     placed = materialize(_with_component(postings, components))
     main_classes = placed.where("node = lowest").select("band", "component")
-    strays = materialize(placed.join(main_classes, ["band", "component"], "left_anti")).alias("stray")
-    pairs = strays.join(placed.alias("other"), "band").where("stray.component <> other.component")
+    strays = materialize(placed.join(main_classes, ["band", "component"], "left_anti"))
+    strays = strays.withColumn("chars", F.explode(F.sequence(F.col("chars") - max_edits, F.col("chars") + max_edits)))
+    pairs = strays.alias("stray").join(placed.alias("other"), ["band", "chars"])
+    pairs = pairs.where("stray.component <> other.component")
     return pairs.selectExpr("least(stray.node, other.node) AS a", "greatest(stray.node, other.node) AS b")
 
 

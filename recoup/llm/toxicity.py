@@ -55,6 +55,7 @@ def train_toxicity_model(
     The model is fitted on a sample of at most ``max_documents`` distinct texts and ``max_bytes`` bytes, picked by
     hash. Where labels for one id or text conflict, toxic wins. Without a toxic text to learn from, all scores are 0.
     """
+    labels = labels.select("doc_id", F.col("toxic").try_cast("int").alias("toxic"))
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = known.join(documents.select("doc_id").distinct(), "doc_id").orderBy(F.xxhash64("doc_id"))
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen.limit(max_documents)), "doc_id")
