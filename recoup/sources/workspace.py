@@ -10,7 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from recoup.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,17 +53,20 @@ def materialized(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each query's shuffle files as soon as it ends, and not at some later garbage collection.
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """Run a block of large steps, each stored as a table, with little disk and memory.
 
-    A job of several large shuffles, each stored as a table, then needs disk for only one of them at a time.
+    Spark drops each step's shuffle files when it ends, and not at some later garbage collection, and hands
+    Python workers their rows in small batches.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
     try:
+        for name, value in _FRUGAL_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def _write_scratch(frame: DataFrame) -> tuple[filesystem.ScratchFolder, DataFrame]:
