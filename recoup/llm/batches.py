@@ -44,10 +44,10 @@ def once_per_worker(spark: SparkSession, build: Callable[[bytes], Built], conten
 
 
 def bounded_slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive runs of items whose sizes add up to at most ``limit``. A larger item is a run of its own."""
+    """Consecutive runs of items whose sizes add up to ``limit``, which only a run's last item takes it beyond."""
     offsets, start = offsets_of(sizes), 0
     while start < len(sizes):
-        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
+        stop = min(int(np.searchsorted(offsets, offsets[start] + limit, "right")), len(sizes))
         yield slice(start, stop)
         start = stop
 

@@ -10,13 +10,15 @@ A walk that enters such a path must run through all of it. The visits of its fir
 its occurrences, and a passage of any length shrinks to one row.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from recoup.functions.scrambling import scramble
@@ -25,7 +27,8 @@ from recoup.llm.packets import pack_columns, unpack_columns
 from recoup.operators.joins import lookup
 from recoup.sources.workspace import materialize, materialized
 
-TEXT_BYTES_PER_BUCKET = 6 << 20
+TEXT_BYTES_PER_BUCKET = 4 << 20
+FAN_OUT = 1_000
 
 _PACKETS = "bucket bigint, firsts binary, sums binary, others binary"
 _VISITS = pa.schema({"edge": "int64", "key": "int64", "start": "int32", "source": "int64", "target": "int64"})
@@ -60,89 +63,102 @@ def _compact(edges: DataFrame) -> DataFrame:
 def _repeated_visits(texts: DataFrame, k: int, text_bytes_per_bucket: int) -> DataFrame:
     """All visits of the edges that have several. The earliest of each names the ``source`` and ``target`` nodes.
 
-    Most edges occur once and go no further than this shuffle, for which they are packed to about ten bytes each.
+    Most edges occur once and go no further than their bucket, to which they travel packed, in about ten bytes
+    each. No sender addresses more than ``FAN_OUT`` buckets, or its packets would get too small. Where there are
+    more, it aims at a range of ``stride`` buckets, and one of those passes the packet's contents on.
     """
     buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // text_bytes_per_bucket + 1
+    strides = [-(-buckets // FAN_OUT)]
+    while strides[-1] > 1:
+        strides.append(-(-strides[-1] // FAN_OUT))
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nothing = np.empty((3, 0), np.int64)
         for batch in batches:
             for part in bounded_slices(byte_sizes(batch["text"])):
-                edge, key, start = _visits(batch[part].sort_by("key"), k)
-                if len(edge):
-                    yield _packets(edge, key, start, buckets)
+                if (visits := _visits(batch[part], k)).size:
+                    yield _Tally.of(visits, nothing, nothing).packets(buckets, strides[0])
 
-    packets = texts.select("key", "text").mapInArrow(scatter, _PACKETS)
-    return packets.groupBy("bucket").applyInArrow(_gather, "edge long, key long, start int, source long, target long")
+    def relay(stride: int) -> Callable[[pa.Table], pa.Table]:
+        return lambda received: pa.table(_Tally.unpacked(received).packets(buckets, stride))
 
+    # A task that is run again must cut the same slices, as some of its packets may have been used already.
+    packets = texts.select("key", "text").sortWithinPartitions("key").mapInArrow(scatter, _PACKETS)
+    for stride in strides[1:]:
+        packets = packets.groupBy("bucket").applyInArrow(relay(stride), _PACKETS)
+    return packets.groupBy("bucket").applyInArrow(
+        lambda received: _Tally.unpacked(received).repeated_visits(), from_arrow_schema(_VISITS)
+    )
 
-def _visits(documents: pa.RecordBatch, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+
+class _Tally(NamedTuple):
+    """Some of the visits, as columns of (edge, key, start), reduced to what an edge's bucket must know.
+
+    That is each edge's earliest, and for the ``repeated`` among those, the ``sums`` of what the ``others`` add to
+    its node names. So even an edge that makes up a whole corpus costs its bucket one entry per sender.
+    """
+
+    firsts: np.ndarray
+    repeated: np.ndarray
+    sums: np.ndarray
+    others: np.ndarray
+
+    @classmethod
+    def of(cls, visits: np.ndarray, sums_by_edge: np.ndarray, others: np.ndarray) -> "_Tally":
+        numbers = pa.array(np.concatenate([visits[0], sums_by_edge[0]])).dictionary_encode().indices.to_numpy()
+        is_repeated = np.bincount(numbers) > 1
+        numbers, sum_numbers = np.split(numbers, [visits.shape[1]])
+        rivals = np.flatnonzero(is_repeated[numbers])
+        rivals = rivals[np.lexsort((visits[2, rivals], visits[1, rivals]))]
+        earliest = np.unique(numbers[rivals], return_index=True)[1]
+        later = np.delete(rivals, earliest)
+        sums, owners = np.zeros((2, len(is_repeated)), np.int64), np.concatenate([numbers[later], sum_numbers])
+        for total, terms in zip(sums, np.hstack([_node_hashes(visits[:, later]), sums_by_edge[1:]]), strict=True):
+            np.add.at(total, owners, terms)
+        others = np.hstack([others, visits[:, later]])
+        return cls(np.delete(visits, later, axis=1), visits[:, rivals[earliest]], sums[:, is_repeated], others)
+
+    @classmethod
+    def unpacked(cls, packets: pa.Table) -> "_Tally":
+        return cls.of(*(unpack_columns(packets[name], 3) for name in ("firsts", "sums", "others")))
+
+    def packets(self, buckets: int, stride: int) -> pa.RecordBatch:
+        """One row per receiving bucket. The others are known to be repeats, so any bucket may take them."""
+        sender = int(scramble(np.concatenate([self.firsts[1], self.others[1]])).sum())
+
+        def addresses(hashes: np.ndarray) -> np.ndarray:
+            return hashes % buckets // stride * stride + sender % stride
+
+        anywhere = scramble(self.others[1] + self.others[2] // _WORDS_DEALT_TOGETHER) % FAN_OUT
+        parts = {
+            "firsts": pack_columns(self.firsts, addresses(self.firsts[0])),
+            "sums": pack_columns(np.vstack([self.repeated[0], self.sums]), addresses(self.repeated[0])),
+            "others": pack_columns(self.others, addresses(scramble(anywhere, seed=sender))),
+        }
+        filled = sorted(set().union(*parts.values()))
+        columns = {name: pa.array(map(packets.get, filled), pa.binary()) for name, packets in parts.items()}
+        return pa.record_batch({"bucket": filled, **columns})
+
+    def repeated_visits(self) -> pa.Table:
+        unnamed = pa.nulls(self.others.shape[1], pa.int64())
+        names = (pa.chunked_array([own, unnamed]) for own in self.sums + _node_hashes(self.repeated))
+        return pa.table([*np.hstack([self.repeated, self.others]), *names], schema=_VISITS).sort_by("edge")
+
+
+def _visits(documents: pa.RecordBatch, k: int) -> np.ndarray:
     words = [np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64) for text in documents["text"].to_pylist()]
     counts = np.array([len(own) for own in words])
     windows = np.maximum(counts - k + 1, 0)
     hashes = _window_hashes(np.concatenate([*words, np.zeros(k, np.uint64)]), k)
     keys = np.repeat(documents["key"].to_numpy(), windows)
-    return hashes[ranges(offsets_of(counts)[:-1], windows)], keys, ranges(np.zeros_like(windows), windows)
+    return np.stack([hashes[ranges(offsets_of(counts)[:-1], windows)], keys, ranges(np.zeros_like(windows), windows)])
 
 
 def _window_hashes(words: np.ndarray, k: int) -> np.ndarray:
     return np.einsum("ij,j->i", sliding_window_view(words, k), scramble(np.arange(k)) | np.uint64(1)).view(np.int64)
 
 
-def _packets(edge: np.ndarray, key: np.ndarray, start: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Send each edge's earliest visit to the edge's bucket, with the sums over its ``others`` if it has any.
-
-    The others are known to be repeats and are dealt out evenly, so even an edge that makes up a whole corpus
-    costs its bucket only one entry per slice of text.
-    """
-    numbers = _numbered(edge)
-    is_first = np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
-    firsts, others = np.flatnonzero(is_first), np.flatnonzero(~is_first)
-    repeated = np.unique(numbers[others])
-    sums = _summed(numbers[others], _node_hashes(key[others], start[others]), len(firsts))[:, repeated]
-    visits = np.stack([edge, key, start])
-    anywhere = scramble(key[others] + start[others] // _WORDS_DEALT_TOGETHER)
-    parts = {
-        "firsts": pack_columns(visits.take(firsts, axis=1), edge[firsts] % buckets),
-        "sums": pack_columns(np.vstack([edge[firsts[repeated]], sums]), edge[firsts[repeated]] % buckets),
-        "others": pack_columns(visits.take(others, axis=1), anywhere % buckets),
-    }
-    filled = sorted(set().union(*parts.values()))
-    columns = {name: pa.array(map(packets.get, filled), pa.binary()) for name, packets in parts.items()}
-    return pa.record_batch({"bucket": filled, **columns})
-
-
-def _gather(packets: pa.Table) -> pa.Table:
-    """Within a bucket, drop the edges with a single visit, and sum up the node names of the rest."""
-    firsts, sums, others = (unpack_columns(packets[name], 3) for name in ("firsts", "sums", "others"))
-    numbers = _numbered(np.concatenate([firsts[0], sums[0]]))
-    counts = np.bincount(numbers)
-    numbers, sum_numbers = np.split(numbers, [firsts.shape[1]])
-    kept = np.flatnonzero(counts[numbers] > 1)
-    kept = kept[np.lexsort((firsts[2, kept], firsts[1, kept]))]
-    firsts, numbers = firsts[:, kept], numbers[kept]
-    terms = np.hstack([_node_hashes(firsts[1], firsts[2]), sums[1:]])
-    nodes = _summed(np.concatenate([numbers, sum_numbers]), terms, len(counts))[:, numbers]
-
-    visits = np.hstack([firsts, others])
-    is_later = np.ones(visits.shape[1], bool)
-    is_later[np.unique(numbers, return_index=True)[1]] = False
-    names = [pa.array(np.pad(node, (0, others.shape[1])), mask=is_later) for node in nodes]
-    return pa.table([*visits, *names], schema=_VISITS).sort_by("edge")
-
-
-def _numbered(values: np.ndarray) -> np.ndarray:
-    """Equal values get the same number, counted up in the order in which they first appear."""
-    return pa.array(values).dictionary_encode().indices.to_numpy()
-
-
-def _node_hashes(key: np.ndarray, start: np.ndarray) -> np.ndarray:
+def _node_hashes(visits: np.ndarray) -> np.ndarray:
     """What visits add to the names of their edges' source and target nodes."""
-    place = scramble(key) + start.astype(np.uint64)
+    place = scramble(visits[1]) + visits[2].astype(np.uint64)
     return np.stack([scramble(place), scramble(place + np.uint64(1))]).view(np.int64)
-
-
-def _summed(numbers: np.ndarray, terms: np.ndarray, size: int) -> np.ndarray:
-    sums = np.zeros((len(terms), size), np.int64)
-    for total, term in zip(sums, terms, strict=True):
-        np.add.at(total, numbers, term)
-    return sums

@@ -16,7 +16,7 @@ from recoup.llm.batches import offsets_of, sliced_udf, struct_of
 from recoup.llm.de_bruijn import TEXT_BYTES_PER_BUCKET, repeated_paths
 from recoup.llm.documents import KeyedDocuments, spare_name, text_bytes
 from recoup.operators.joins import lookup
-from recoup.sources.workspace import materialize, materialized, shuffles_released
+from recoup.sources.workspace import frugally, materialize, materialized
 
 WINDOW_WORDS = 20
 
@@ -57,7 +57,7 @@ def remove_repeats(
 def _verified_repeats(keyed: KeyedDocuments, window_words: int, text_bytes_per_bucket: int) -> DataFrame:
     """Read the words at the coordinates of all paths' occurrences. The first with the same words is the source."""
     texts = keyed.texts.withColumn("text", text_bytes())
-    with shuffles_released(texts.sparkSession):
+    with frugally(texts.sparkSession):
         occurrences = repeated_paths(texts, window_words, text_bytes_per_bucket)
         by_document = occurrences.groupBy("key").agg(F.collect_list(F.array("start", "n_words")).alias("spans"))
         digests = sliced_udf(_digests, "array<binary>")(F.struct("text", "spans"))

@@ -20,13 +20,14 @@ def tangled_texts():
     return rng.sample([*short, *quoting, "la " * 500, "tick tock " * 50], 91)
 
 
-@pytest.mark.parametrize(("window", "edge_bits"), [(1, 63), (5, 63), (5, 10)])
-def test_removal_equals_brute_force_even_if_edges_collide(spark, no_broadcasts, monkeypatch, window, edge_bits):
+@pytest.mark.parametrize(("window", "edge_bits", "fan_out"), [(1, 63, 1_000), (5, 63, 2), (5, 10, 1_000)])
+def test_removal_is_exact_through_relays_and_collisions(spark, no_broadcasts, monkeypatch, window, edge_bits, fan_out):
+    monkeypatch.setattr(de_bruijn, "FAN_OUT", fan_out)
     hashes = de_bruijn._window_hashes
     monkeypatch.setattr(de_bruijn, "_window_hashes", lambda words, k: hashes(words, k) >> 64 - edge_bits)
     texts = tangled_texts()
     documents = documents_of(spark, [(n * 10**17 - 2**62, text) for n, text in enumerate(texts)][::-1])
-    found = rows(remove_repeats(documents, window, text_bytes_per_bucket=4_000))
+    found = rows(remove_repeats(documents, window, text_bytes_per_bucket=2_000))
     assert [(words_of(text), total - removed) for _, text, total, removed in found] == [
         (kept, len(kept)) for kept in kept_words(texts, window)
     ]
