@@ -1,19 +1,22 @@
 """Packing documents into training sequences with little padding, cutting only those that fit in none."""
 
 from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recoup.llm.documents import spare_name
-from recoup.llm.packing_plan import Run, plan_runs
+from recoup.llm.packing_plan import Run, best_plan
 from recoup.llm.segments import ID_TYPE
 from recoup.sources.frames import small_frame
 from recoup.sources.workspace import materialize
 
 SEQUENCE_TOKENS = 2048
+# Fine groups of only the longest pieces suit corpora with many short ones to fill the gaps; the second suits others.
+GROUPINGS = ((512, 1 / 3), (128, 1 / 8))
 
-_SLOTS = dict.fromkeys(("length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset"), "bigint")
+_SLOTS = dict.fromkeys(("size", "first_rank", "end_rank", "copies", "first_sequence", "first_offset"), "bigint")
 
 
 def cut_into_pieces(tokenized: DataFrame, capacity: int = SEQUENCE_TOKENS, end_id: int = 0) -> DataFrame:
@@ -40,38 +43,29 @@ def cut_into_pieces(tokenized: DataFrame, capacity: int = SEQUENCE_TOKENS, end_i
     )
 
 
-def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, groups: int = 400, small_share: float = 0.3) -> DataFrame:
+def pack(
+    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, groupings: Sequence[tuple[int, float]] = GROUPINGS
+) -> DataFrame:
     """Give each piece a ``sequence_id`` and an ``offset`` there; both count from 0 without gaps.
 
-    Only the histogram of ``length`` reaches the driver, where ``plan_runs`` lays out the sequences by linear
+    Only the histogram of ``length`` reaches the driver, where ``best_plan`` lays out the sequences by linear
     grouping. A piece then finds its slot by its rank among the pieces of its length. Repeated rows get a slot
     each, a piece whose length is null or not positive gets nulls, and one beyond the capacity is an error.
     """
-    spark = pieces.sparkSession
-    stripes = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order, slot = spare_name(), spare_name()
-    # Ranks are counted within stripes, since most pieces may have the same length.
-    row = F.monotonically_increasing_id()
-    stored = materialize(pieces.withColumn(order, row))
-    stripe, length = F.pmod(F.xxhash64(order), F.lit(stripes)), F.col("length").cast("bigint")
+    order, length = spare_name(), F.col("length").cast("bigint")
+    stored = materialize(pieces.withColumn(order, F.monotonically_increasing_id()))
     counts = dict(stored.where(length > 0).groupBy(F.least(length, F.lit(capacity + 1))).count().collect())
     if capacity + 1 in counts:
         raise ValueError(f"{counts[capacity + 1]} pieces are longer than the capacity of {capacity}")
 
-    by_stripe = stored.select(F.struct("*").alias("piece"), length.alias("length"), stripe.alias("stripe"))
-    earlier_stripes = F.sum("count").over(Window.partitionBy("length").orderBy("stripe")) - F.col("count")
-    starts = by_stripe.groupBy("length", "stripe").count().select("length", "stripe", earlier_stripes.alias("start"))
-    within_stripe = F.row_number().over(Window.partitionBy("length", "stripe").orderBy(F.col("piece")[order])) - 1
-    ranked = by_stripe.join(starts, ["length", "stripe"], "left").withColumn("rank", F.col("start") + within_stripe)
-
+    ranked = _ranked(stored.select(F.struct("*").alias("piece"), length.alias("length"), F.col(order).alias("order")))
     # The plan's size is bounded by the capacity and the number of groups.
-    slots = small_frame(spark, _slots(plan_runs(counts, capacity, groups, small_share)), _SLOTS).alias(slot)
-    is_own = F.expr(f"own.length = {slot}.length AND rank >= first_rank AND rank < end_rank")
-    placed = ranked.alias("own").join(F.broadcast(slots), is_own, "left")
+    slots = F.broadcast(small_frame(pieces.sparkSession, _slots(best_plan(counts, capacity, groupings)), _SLOTS))
+    placed = ranked.join(slots, F.expr("length = size AND rank >= first_rank AND rank < end_rank"), "left")
     piece = (
         F.col("piece")
         .withField("sequence_id", F.expr("first_sequence + (rank - first_rank) DIV copies"))
-        .withField("offset", F.expr("first_offset + (rank - first_rank) % copies * own.length"))
+        .withField("offset", F.expr("first_offset + (rank - first_rank) % copies * length"))
     )
     return placed.select(piece.alias("piece")).select("piece.*").drop(order)
 
@@ -84,6 +78,16 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", ids.alias("ids"), F.col("parts.offset").alias("offsets"))
 
 
+def _ranked(pieces: DataFrame) -> DataFrame:
+    """Number the pieces of each length from 0. That is done in stripes, since most may have the same length."""
+    stripes = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    striped = pieces.withColumn("stripe", F.pmod(F.xxhash64("order"), F.lit(stripes)))
+    in_earlier_stripes = F.sum("count").over(Window.partitionBy("length").orderBy("stripe")) - F.col("count")
+    starts = striped.groupBy("length", "stripe").count().select("length", "stripe", in_earlier_stripes.alias("start"))
+    within_stripe = F.row_number().over(Window.partitionBy("length", "stripe").orderBy("order")) - 1
+    return striped.join(starts, ["length", "stripe"], "left").withColumn("rank", F.col("start") + within_stripe)
+
+
 def _slots(runs: list[Run]) -> list[tuple[int, ...]]:
     """For each length in each run, the range of ranks that it takes and where they go."""
     slots, ranks, sequence = [], Counter(), 0

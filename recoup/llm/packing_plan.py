@@ -5,6 +5,7 @@ number of groups, and not on the number of pieces.
 """
 
 from collections import Counter, defaultdict, deque
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +31,17 @@ class Run:
         return Run(count, self.lengths + Counter({length: copies}))
 
 
+def best_plan(counts: dict[int, int], capacity: int, groupings: Sequence[tuple[int, float]]) -> list[Run]:
+    """The shortest of the plans for several choices of ``groups`` and ``small_share``, or the first without waste."""
+    fewest_possible, plans = -(-sum(length * count for length, count in counts.items()) // capacity), {}
+    for groups, small_share in groupings:
+        runs = plan_runs(counts, capacity, groups, small_share)
+        plans.setdefault(sum(run.count for run in runs), runs)
+        if min(plans) <= fewest_possible * (1 + RELATIVE_GAP):
+            break
+    return plans[min(plans)]
+
+
 def plan_runs(counts: dict[int, int], capacity: int, groups: int, small_share: float) -> list[Run]:
     """Sequences that hold exactly ``counts[n]`` pieces of each length ``n``.
 

@@ -18,15 +18,17 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(documents: DataFrame, keep_ids: bool, tokenizer_dir: str | None = None) -> DataFrame:
     """Per piece of a document, where it lies in which 2048-token sequence, and the CRC-32 of its ids."""
     tokenized = with_token_ids(documents.select("doc_id", "text"), tokenizer_file(BYTE_BPE_FILE, tokenizer_dir))
-    return packing.pack(packing.cut_into_pieces(tokenized).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    cut = packing.cut_into_pieces(tokenized).withColumn("ids_crc32", F.crc32("ids"))
+    packed = packing.pack(cut if keep_ids else cut.drop("ids"))
+    return packed.select(sorted(packed.columns, key=lambda name: name == "ids"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packing manifest of all documents."""
-    return packing_manifest(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    """The place of every piece of every document in the packed training sequences."""
+    return packed_pieces(read_corpus_table(spark, data_dir, "documents"), keep_ids=False, tokenizer_dir=tokenizer_dir)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

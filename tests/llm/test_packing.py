@@ -10,8 +10,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from recoup.llm import queries
-from recoup.llm.packing import assemble_sequences, cut_into_pieces, pack
-from recoup.llm.packing_plan import best_fit, linear_groups, optimal_configurations, plan_runs
+from recoup.llm.packing import GROUPINGS, assemble_sequences, cut_into_pieces, pack
+from recoup.llm.packing_plan import best_fit, best_plan, linear_groups, optimal_configurations, plan_runs
 from recoup.llm.tokens import tokenizer_file, with_token_ids
 from tests.llm.brute_force import packed_ids
 from tests.llm.samples import ODD_ROWS, documents_of, in_order, odd_documents, stored_documents
@@ -82,7 +82,7 @@ def test_configurations_beat_best_fit_on_its_worst_case():
     found = optimal_configurations(np.array(list(counts)), np.array(list(counts.values()), float), 1_000)
     assert {tuple(copies) for copies, _ in found} == {(1, 0, 1, 1), (0, 2, 0, 2)}
     assert sum(run.count for run in best_fit([], counts, 1_000)) == 1_100
-    assert sum(run.count for run in plan_runs(counts, 1_000, groups=10, small_share=0.2)) <= 901
+    assert sum(run.count for run in best_plan(counts, 1_000, GROUPINGS)) <= 901
 
 
 @pytest.mark.parametrize("seed", range(20))
