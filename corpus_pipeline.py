@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from recoup.llm import language, simhash, substrings, toxicity
 from recoup.llm.documents import is_held_out
-from recoup.llm.queries import packing_manifest, read_corpus_table
-from recoup.sources.workspace import materialize, shuffles_released
+from recoup.llm.queries import packed_pieces, read_corpus_table
+from recoup.sources.workspace import frugally, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +42,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of at most 2048 tokens."""
-    return packing_manifest(docs)
+    """Place every piece of every document, with its token ``ids``, in a sequence of at most 2048 tokens."""
+    return packed_pieces(docs, keep_ids=True)
 
 
 STAGES = [
@@ -58,7 +58,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is stored as Parquet and read back for the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    with shuffles_released(spark):
+    with frugally(spark):
         for _, stage in STAGES:
             docs = materialize(stage(spark, docs, sf_dir))
     return docs
