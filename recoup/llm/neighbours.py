@@ -15,7 +15,10 @@ from recoup.sources.workspace import materialize
 Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 SHARD_ROWS = 32_768
-BLOCK_ROWS = 1_024
+BLOCK_ROWS = 32_768
+
+# With fewer queries than this, a forest is hardly worth building.
+_MIN_BLOCK_ROWS = 1_024
 
 
 def nearest_neighbours(
@@ -97,9 +100,11 @@ def _search_in_blocks(
         )
 
     queries = materialize(_usable(queries))
-    blocks = queries.count() // block_rows + 1
     # A visit costs far more than its bytes suggest, so Spark must not merge the partitions by size.
     tasks = max(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), shards)
+    # Each block costs a copy of all vectors, so blocks are small only where tasks would otherwise be idle.
+    count = queries.count()
+    blocks = max(count // block_rows + 1, min(count // _MIN_BLOCK_ROWS + 1, tasks // shards))
     sides = (
         vectors.withColumn("shard", _one_of(shards)).withColumn("block", _each_of(blocks)),
         queries.withColumn("shard", _each_of(shards)).withColumn("block", _one_of(blocks)),

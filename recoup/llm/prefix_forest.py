@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 
@@ -38,12 +39,11 @@ class PrefixForest:
         """
         lengths = np.hypot.reduce(np.abs(queries), axis=1)
         directions = (queries / lengths[:, None]).astype(np.float32)
-        starts, stops = self._descend(np.pad(directions, ((0, 0), (0, 1))))
-        for index, query in enumerate(queries):
+        paths = chain.from_iterable(map(self._descend, _in_passes(np.pad(directions, ((0, 0), (0, 1))))))
+        for query_id, query, direction, path in zip(query_ids, queries, directions, paths, strict=True):
             rows, cosines = np.empty(0, int), np.empty(0, np.float32)
-            for depth, level in self._ascend(starts[index], stops[index], self._ids == query_ids[index]):
-                parts = (level[start : start + _ROWS_PER_PASS] for start in range(0, len(level), _ROWS_PER_PASS))
-                met = (self._coarse.take(part, axis=0) @ directions[index] for part in parts)
+            for depth, level in self._ascend(*path, self._ids == query_id):
+                met = (self._coarse.take(part, axis=0) @ direction for part in _in_passes(level))
                 rows, cosines = self._contenders(np.concatenate([rows, level]), np.concatenate([cosines, *met]), k)
                 if len(rows) >= k and self._chance_of_meeting(np.sort(cosines)[-(assured or k)], depth) >= recall:
                     break
@@ -63,13 +63,13 @@ class PrefixForest:
         directions = directions.astype(np.float32)
         return np.array([np.packbits(directions @ planes > 0).view(">u4") for planes in self._planes], np.uint32)
 
-    def _descend(self, directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """By query, prefix length and tree, the range of the sorted array that shares the prefix with the query."""
+    def _descend(self, directions: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per query, by prefix length and tree, the range of the sorted array that shares that prefix with it."""
         tails = np.array([2 ** (HASH_BITS - depth) - 1 for depth in range(HASH_BITS + 1)], np.uint32)
         trees = list(zip(self._sorted, self._hashes(directions)[:, :, None], strict=True))
         starts = [np.searchsorted(tree, hashes & ~tails).astype(np.int32) for tree, hashes in trees]
         stops = [np.searchsorted(tree, hashes | tails, "right").astype(np.int32) for tree, hashes in trees]
-        return np.stack(starts, axis=-1), np.stack(stops, axis=-1)
+        return zip(np.stack(starts, axis=-1), np.stack(stops, axis=-1), strict=True)
 
     def _ascend(self, starts: np.ndarray, stops: np.ndarray, seen: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """From the longest match in any tree up to the root, in all trees at once: the rows that each level adds."""
@@ -86,3 +86,7 @@ class PrefixForest:
         """That a vector at this angle to the query shares ``depth`` bits with it in some tree."""
         same_bit = 1 - math.acos(min(max(cosine, -1), 1)) / math.pi
         return 1 - (1 - same_bit**depth) ** len(self._rows)
+
+
+def _in_passes(rows: np.ndarray) -> Iterator[np.ndarray]:
+    return (rows[start : start + _ROWS_PER_PASS] for start in range(0, len(rows), _ROWS_PER_PASS))
