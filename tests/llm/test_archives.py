@@ -9,6 +9,7 @@ from hashlib import sha1
 import pytest
 from pyspark.sql import functions as F
 
+from recoup.llm.__main__ import main
 from recoup.llm.arc import convert_to_warc, read_arc
 from recoup.llm.archives import read_archive_files
 from recoup.llm.warc import read_warc, with_originals, with_revisits, write_warc
@@ -129,3 +130,12 @@ def test_null_fields_and_line_breaks_cannot_break_a_file(spark, tmp_path):
 def test_no_archives_give_no_records(spark, tmp_path):
     write_warc(with_revisits(convert_to_warc(read_arc(archives_of(spark)))), str(tmp_path / "out"))
     assert rows(read_warc(read_archive_files(spark, str(tmp_path / "out")))) == []
+
+
+def test_the_command_converts_a_folder_and_lists_its_problems(spark, tmp_path):
+    (tmp_path / "in" / "1996").mkdir(parents=True)
+    (tmp_path / "in" / "1996" / "old.arc.gz").write_bytes(gzip.compress(b"junk\n" + arc_record(1, "http://a/", HEAD)))
+    main(["convert_archives", str(tmp_path / "in"), str(tmp_path / "out")])
+    assert rows(read_warc(read_archive_files(spark, str(tmp_path / "out" / "warc"))).select("url")) == [("http://a/",)]
+    problems = spark.read.parquet(str(tmp_path / "out" / "problems.parquet"))
+    assert rows(problems.drop("archive")) == [(0, "unreadable header line")]
