@@ -51,7 +51,7 @@ class ByteNetwork:
         peaks = np.empty((len(windows), len(self.filter_bias)), np.float32)
         spans, step = self._spans(windows), max(1, _BYTES_PER_PASS // windows.shape[1])
         for start in range(0, len(windows), step):
-            peaks[start : start + step] = self._responses(spans[:, start : start + step]).max(axis=0)
+            peaks[start : start + step] = self._responses(spans[start : start + step]).max(axis=2).T
         return self._classify(peaks)[1]
 
     def train(self, windows: np.ndarray, classes: np.ndarray, steps: int, batch_size: int = 64, seed: int = 0) -> None:
@@ -72,12 +72,12 @@ class ByteNetwork:
         """The gradient of the mean cross-entropy. Of each filter, only the position of its peak contributes."""
         spans = self._spans(windows)
         responses = self._responses(spans)
-        features, errors = self._classify(responses.max(axis=0))
+        features, errors = self._classify(responses.max(axis=2).T)
         rows = np.arange(len(windows))
         errors[rows, classes] -= 1
         errors /= len(windows)
         peak_errors = (errors @ self.output.T) * (features > 0)
-        peak_bytes = spans[responses.argmax(axis=0), rows[:, None]]
+        peak_bytes = spans[rows[:, None], responses.argmax(axis=2).T]
         peak_inputs = self.embedding[peak_bytes]
         embedding = np.zeros_like(self.embedding)
         np.add.at(embedding, peak_bytes, (peak_errors[:, :, None] * self.filters.T).reshape(peak_inputs.shape))
@@ -85,13 +85,14 @@ class ByteNetwork:
         return embedding, filters, peak_errors.sum(axis=0), features.T @ errors, errors.sum(axis=0)
 
     def _spans(self, windows: np.ndarray) -> np.ndarray:
-        """The bytes under the widest filter, by position and window."""
+        """The bytes under the widest filter, by window and position."""
         width = len(self.filters) // self.embedding.shape[1]
-        return sliding_window_view(np.pad(windows.T, ((0, width - 1), (0, 0)), constant_values=PADDING), width, axis=0)
+        return sliding_window_view(np.pad(windows, ((0, 0), (0, width - 1)), constant_values=PADDING), width, axis=1)
 
     def _responses(self, spans: np.ndarray) -> np.ndarray:
+        """By filter, window and position. With the long side last, the product runs several times as fast."""
         inputs = self.embedding.take(spans, axis=0).reshape(-1, len(self.filters))
-        return (inputs @ self.filters).reshape(*spans.shape[:2], -1)
+        return (self.filters.T @ inputs.T).reshape(-1, *spans.shape[:2])
 
     def _classify(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         features = np.maximum(peaks + self.filter_bias, 0)
