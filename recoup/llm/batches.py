@@ -1,4 +1,4 @@
-"""Running NumPy code on a column in slices of bounded size, however large Spark's Arrow batches are."""
+"""Running NumPy code on a column in slices of bounded size, whatever the size of Spark's Arrow batches."""
 
 from collections.abc import Callable, Iterator
 from typing import TypeVar
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Built = TypeVar("Built")
 
 
@@ -20,16 +22,35 @@ def sliced_udf(
     """A column function that hands ``kernel`` about ``slice_bytes`` of strings or binaries, or structs of them.
 
     Spark is told not to count on equal results, which keeps it from running the kernel again for each use.
+    A session that sets no limit on the bytes of an Arrow batch gets a low one, as executors hold on to much
+    of the memory that large batches once took.
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in batches:
+        for values in _at_least(slice_bytes // 2, batches):
             for part in bounded_slices(byte_sizes(values), slice_bytes):
                 yield kernel(values[part])
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
     return F.arrow_udf(apply, return_type).asNondeterministic()
 
 
+def _at_least(size: int, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The batches, with small ones joined until they have ``size`` bytes."""
+    pending = []
+    for values in batches:
+        pending.append(values)
+        if sum(each.nbytes for each in pending) >= size:
+            joined, pending = pa.concat_arrays(pending), []
+            yield joined
+    if pending:
+        yield pa.concat_arrays(pending)
+
+
 def once_per_worker(spark: SparkSession, build: Callable[[bytes], Built], content: bytes) -> Callable[[], Built]:
     """Broadcast a model file. Each Python worker builds its object from it once, for all of the job's tasks."""
     shared = spark.sparkContext.broadcast({"content": content})

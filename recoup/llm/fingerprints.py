@@ -23,7 +23,7 @@ from recoup.sources.workspace import materialize
 MAX_EDITS = 8
 
 # Texts are walked side by side, which pays off only with many at once.
-_SLICE_BYTES = 24 << 20
+_SLICE_BYTES = 32 << 20
 _BAND_BITS = 64
 
 
