@@ -19,8 +19,8 @@ class BacktrackingEncoder:
 
     def __init__(self, model: PieceModel):
         self._scores = model.scores
-        if any(" " in piece.lstrip(" ") or not set(piece) <= model.ids.keys() for piece in model.ids):
-            raise ValueError("pieces must stay within one word and consist of characters of the vocabulary")
+        if not set("".join(model.ids)) <= model.ids.keys():
+            raise ValueError("every character of a piece must be a piece itself")
         # A piece that its own characters don't merge into can occur in no encoding.
         reachable = {piece: token for piece, token in model.ids.items() if self.merged(piece) == [piece]}
         self._packed = {piece: struct.pack("<I", token) for piece, token in reachable.items()}

@@ -11,12 +11,13 @@ from recoup.llm.backtracking import BacktrackingEncoder
 from recoup.llm.batches import once_per_worker, sliced_udf, struct_of
 from recoup.llm.documents import valid_text, with_fields
 from recoup.llm.piece_model import SPACE_MARK, PieceModel
-from recoup.llm.segments import ID_TYPE, SegmentEncoder
+from recoup.llm.segments import ID_TYPE, SegmentEncoder, require_within_segments
 
 
 class _TextEncoder:
     def __init__(self, content: bytes):
         self.model = PieceModel(content)
+        require_within_segments(self.model.ids)
         encode = BacktrackingEncoder(self.model).encode
         self._by_segment = SegmentEncoder(lambda segments: [encode(segment.decode()) for segment in segments])
 

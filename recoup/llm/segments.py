@@ -1,11 +1,13 @@
 """Encoding texts word by word, so that a word that occurs a million times is encoded once."""
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from recoup.llm.batches import cut_bytes, flat_bytes
+from recoup.llm.batches import byte_sizes, cut_bytes, flat_bytes
 
 # Token ids travel as one binary value per text, in this layout.
 ID_TYPE = np.dtype("<u4")
@@ -13,47 +15,58 @@ ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED = 1_000_000
 MAX_REMEMBERED_BYTES = 32
 
-_SPACE = 0x20
+_MEMORY = pa.schema({"segment": pa.large_binary(), "ids": pa.large_binary()})
+_SPACE, _COMMA, _FULL_STOP = b" ,."
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_ACROSS_A_CUT = re.compile(r"\S |[A-Za-z][,.]")
 # The second last bytes of the white-space characters beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
 
 class SegmentEncoder:
-    """Encodes texts with a tokenizer that never merges a word with the space after it.
+    """Encodes texts with a tokenizer that never merges a word with the space, comma or full stop after it.
 
-    Texts are cut in front of such spaces. ``encode_new`` gets distinct segments and returns the ids of each
+    Texts are cut at those places. ``encode_new`` gets distinct segments and returns the ids of each
     as bytes. The first million are remembered, among which the frequent ones are bound to be.
     """
 
     def __init__(self, encode_new: Callable[[list[bytes]], Sequence[bytes]]):
         self._encode_new = encode_new
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered = _MEMORY.empty_table()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         content, text_offsets = flat_bytes(texts)
         cuts = _cuts(content, text_offsets)
         segments = cut_bytes(content, cuts).dictionary_encode()
-        encoded = pa.array(self._ids_of(segments.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-        ids, id_offsets = flat_bytes(encoded.take(segments.indices))
+        ids, id_offsets = flat_bytes(self._ids_of(segments.dictionary).take(segments.indices))
         return cut_bytes(ids, id_offsets[np.searchsorted(cuts, text_offsets)])
 
-    def _ids_of(self, segments: list[bytes]) -> list[bytes]:
-        has_room = len(self._remembered) < MAX_REMEMBERED
-        found = list(map(self._remembered.get, segments))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        new = [segments[index] for index in missing]
-        for index, segment, ids in zip(missing, new, self._encode_new(new), strict=True):
-            found[index] = ids
-            if has_room and len(segment) <= MAX_REMEMBERED_BYTES:
-                self._remembered[segment] = ids
-        return found
+    def _ids_of(self, segments: pa.Array) -> pa.Array:
+        # Looking up the remembered ones among these needs no lasting hash table, which would take four times the room.
+        places = pc.index_in(self._remembered["segment"], segments)
+        known, known_ids = places.drop_null().to_numpy(), self._remembered["ids"].filter(places.is_valid())
+        missing = np.delete(np.arange(len(segments)), known)
+        new = segments.take(missing)
+        new_ids = pa.array(self._encode_new(new.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        if len(self._remembered) < MAX_REMEMBERED:
+            short = pa.table([new, new_ids], schema=_MEMORY).filter(byte_sizes(new) <= MAX_REMEMBERED_BYTES)
+            self._remembered = pa.concat_tables([self._remembered, short])
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(np.argsort(np.concatenate([known, missing])))
+
+
+def require_within_segments(tokens: Iterable[str]) -> None:
+    """Fail if the text of a token reaches across a place where texts are cut."""
+    for token in filter(_ACROSS_A_CUT.search, tokens):
+        raise ValueError(f"the token {token!r} reaches beyond the end of a word")
 
 
 def _cuts(content: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """The edges of the texts, and the spaces that surely follow something other than white space."""
+    """The texts' edges, the spaces that surely follow no white space, and commas and full stops after a letter."""
     spaces = np.flatnonzero(content[2:] == _SPACE) + 2
     last, second_last = content[spaces - 1], content[spaces - 2]
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[spaces] = (last > _SPACE) & ((last < 0x80) | ~np.isin(second_last, _WIDE_SPACE_BYTES))
+    marks = np.flatnonzero((content[1:] == _COMMA) | (content[1:] == _FULL_STOP)) + 1
+    is_cut[marks] = _IS_LETTER[content[marks - 1]]
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from recoup.llm.batches import offsets_of, once_per_worker, sliced_udf
 from recoup.llm.documents import valid_text
-from recoup.llm.segments import ID_TYPE, SegmentEncoder
+from recoup.llm.segments import ID_TYPE, SegmentEncoder, require_within_segments
 
 _SEGMENTS_PER_CALL = 256
 
@@ -36,6 +36,7 @@ def _require_byte_level(tokenizer: Tokenizer) -> None:
     splits_words = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
     if not splits_words or splitter.add_prefix_space or tokenizer.normalizer is not None:
         raise ValueError("expected a byte-level tokenizer that splits at words and leaves the text as it is")
+    require_within_segments(token.content for token in tokenizer.get_added_tokens_decoder().values())
 
 
 def _segment_encoder(content: bytes) -> SegmentEncoder:
