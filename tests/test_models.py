@@ -125,7 +125,7 @@ def test_clusters_are_tight_and_their_distances_exact(spark, medium_dir, tmp_pat
     assert np.allclose(members.distance, distances[np.arange(len(cluster)), cluster])
     assert (members.distance**2).sum() <= 0.6 * scaled.size
     assert (distances.argmin(axis=1) == cluster).mean() >= 0.9
-    stored = query(medium_dir, f"SELECT borrowers FROM '{tmp_path}/cluster_centres.csv/*.csv' ORDER BY cluster_id")
+    stored = query(medium_dir, f"SELECT borrowers FROM '{tmp_path}/cluster_centres.csv' ORDER BY cluster_id")
     assert stored["borrowers"].to_pylist() == list(np.bincount(cluster))
 
 

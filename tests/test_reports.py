@@ -88,7 +88,7 @@ def test_sql_reports_come_in_order(spark, awkward_dir, job, order):
 )
 def test_a_report_is_one_ordered_csv_file_with_a_header(spark, small_dir, tmp_path, job, order):
     job(spark, small_dir, str(tmp_path))
-    (part,) = tmp_path.glob("*.csv/*.csv")
+    (part,) = tmp_path.glob("*.csv")
     header, *records = csv.reader(part.read_text(encoding="utf-8").splitlines())
     wanted = query(small_dir, f"FROM ({definition(job.__name__)}) ORDER BY {order}")
     assert header == wanted.column_names
