@@ -1,5 +1,6 @@
 """Many-to-one joins in which one key may hold most of the rows."""
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -10,6 +11,8 @@ from recoup.operators.skew import HotKeys, Step
 from recoup.sources.workspace import materialize, materialized
 
 MAX_LISTED_KEYS = 1_000
+# Sorting a row of a log for a join and then hashing it to drop repeats takes about 400 bytes.
+ROWS_PER_TASK = 500_000
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -74,7 +77,9 @@ def lookup(
     facts go through an ordinary shuffle join that no key can unbalance.
 
     ``then`` is a further step that treats each key on its own, such as dropping repeats. It runs before
-    the two parts are put together, where it can reuse the join's shuffle.
+    the two parts are put together, where it can reuse the join's shuffle. Such a step holds all of its task's
+    rows, so that shuffle gets at least one partition per ``ROWS_PER_TASK`` facts. Left alone, Spark would merge
+    partitions by their compressed size, which for a log is about a twentieth of the memory that they need.
     """
 
     def join(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -84,8 +89,13 @@ def lookup(
     if fits_broadcast(dimension):
         return join(facts, F.broadcast(dimension))
     hot_keys = HotKeys.sampled_from(facts, keys)
-    if not hot_keys.hashes:
-        return join(facts, dimension)
     is_hot = hot_keys.is_hot
+    ordinary = [side.where(~is_hot) for side in (facts, dimension)]
+    if then and hot_keys.table_rows > ROWS_PER_TASK:
+        configured = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(configured, math.ceil(hot_keys.table_rows / ROWS_PER_TASK))
+        ordinary = [side.repartition(tasks, *keys) for side in ordinary]
+    if not hot_keys.hashes:
+        return join(*ordinary)
     hot = join(facts.where(is_hot), F.broadcast(dimension.where(is_hot)))
-    return join(facts.where(~is_hot), dimension.where(~is_hot)).unionByName(hot)
+    return join(*ordinary).unionByName(hot)

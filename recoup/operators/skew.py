@@ -32,13 +32,14 @@ class HotKeys:
     keys: Sequence[str]
     hashes: Sequence[int] = ()
     hash_sql: str = ""
+    table_rows: int = 0
 
     @classmethod
     def sampled_from(cls, frame: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        hash_sql = key_hash_sql(frame, keys)
-        sample = piece_sample(frame.selectExpr(f"{hash_sql} AS hash"))
+        hash_sql, rows = key_hash_sql(frame, keys), frame.count()
+        sample = piece_sample(frame.selectExpr(f"{hash_sql} AS hash"), rows)
         hot = sample.groupBy("hash").count().where(F.col("count") >= SAMPLES_PER_PIECE)
-        return cls(keys, sorted(row.hash for row in hot.collect()), hash_sql)
+        return cls(keys, sorted(row.hash for row in hot.collect()), hash_sql, rows)
 
     @property
     def is_hot(self) -> Column:
@@ -58,14 +59,15 @@ class HotKeys:
         return result.unionByName(hot_step(hot)) if self.hashes else result
 
 
-def piece_sample(frame: DataFrame) -> DataFrame:
+def piece_sample(frame: DataFrame, rows: int | None = None) -> DataFrame:
     """A sample with about ``SAMPLES_PER_PIECE`` rows per piece, so half a million rows at most.
 
     It only steers where rows are processed. No result depends on which rows it holds.
+    The frame is counted unless its number of ``rows`` is given.
     """
     partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(max(PIECES_PER_PARTITION * partitions, MIN_PIECES), MAX_PIECES) * SAMPLES_PER_PIECE
-    return frame.sample(fraction=wanted / max(frame.count(), wanted), seed=0)
+    return frame.sample(fraction=wanted / max(frame.count() if rows is None else rows, wanted), seed=0)
 
 
 def key_hash_sql(frame: DataFrame, keys: Sequence[str]) -> str:

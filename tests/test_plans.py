@@ -3,11 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from recoup.catalog import BATCH_JOBS
+from recoup.experiments.roster import once_since_enrolment
 from recoup.operators.joins import trimmed_to
 from recoup.operators.skew import per_key
 from recoup.sources.tables import read_tables
+from tests.support import settings
 
 
 @pytest.fixture
@@ -55,6 +58,29 @@ def test_ordinary_keys_are_shuffled_once_for_a_join_and_two_aggregates(spark, sm
     assert len(shuffles(plan_of(per_key(applications, ["sk_id_curr"], step, enrolments)))) == 2
 
 
+def counted_once(spark, events, looping):
+    """A log of 20,000 loans without its repeats. The first ``looping`` events are one loan's; a tenth come twice."""
+    start = "TIMESTAMP_NTZ '2025-03-03 00:00:00'"
+    enrolments = spark.range(20_000).selectExpr("id AS sk_id_curr", f"{start} AS enrolled_at")
+    sent = spark.range(events).union(spark.range(0, events, 10))
+    log = sent.selectExpr("id", f"IF(id < {looping}, 0, id % 20000) AS sk_id_curr", f"{start} AS at")
+    return once_since_enrolment(log, enrolments, "at")
+
+
+@pytest.mark.parametrize("looping", [0, 300_000])
+def test_a_longer_log_gets_more_tasks_to_drop_its_repeats_and_not_larger_ones(spark, no_broadcasts, looping):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        for events in (1_000_000, 3_000_000):
+            tasks = counted_once(spark, events, looping).groupBy(F.spark_partition_id()).count()
+            sizes = [task["count"] for task in tasks.collect()]
+            assert sum(sizes) == events
+            assert max(sizes) < 600_000
+
+
+def test_a_long_log_is_shuffled_once_to_be_matched_and_lose_its_repeats(spark, no_broadcasts, plan_of):
+    assert len(shuffles(plan_of(counted_once(spark, 1_000_000, looping=0)))) == 2
+
+
 def test_only_a_small_batch_trims_a_large_table(spark, plan_of):
     table = spark.range(10**7)
     assert trimmed_to(table, spark.range(10**7), "id") is table
