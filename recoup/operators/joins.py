Stop repeating passes over a batch in stream_unanswered_contacts

Symptom: Each micro-batch read both feeds seven times, and worked out its loans and their stored attempts twice.
Evidence: On 2.9M feed rows (the large input) the query read 46,521,656 rows with 21 feed scans and 69 exchanges, and shuffled 181 MB; 11.8M of those rows are spent on landing the feed files.
Fix: One pass sets the responses aside and notes the batch's time range; the loans and stored attempts are computed once, and due_at is added after the joins instead of being carried through them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 785 -> 653 s, shuffle 1.80 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 4.63 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 266 -> 266 MB; at 6 GB of input CPU 2607 -> 2079 s, shuffle 11.77 -> 9.33 GB, spill 0.00 -> 0.00 GB, read 40.17 -> 29.79 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 453 -> 570 MB; with hot keys, at 1 GB of input CPU 795 -> 706 s, shuffle 1.74 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 6.55 -> 4.76 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 266 -> 266 MB.

@@ -46,13 +46,12 @@ def only_keys_of(batch: DataFrame, key: str) -> Iterator[Step]:
 
     A few keys become a filter that reaches the files, and skips most of one that is sorted by key. More are joined.
     """
-    keys = batch.select(key).dropna().distinct()
-    listed = [str(row[0]) for row in keys.take(MAX_LISTED_KEYS + 1)]
-    if len(listed) <= MAX_LISTED_KEYS:
-        yield lambda table: table.where(f"`{key}` IN ({', '.join(listed) or 'NULL'})")
-        return
-    with materialized(keys) as stored:
-        yield lambda table: lookup(table, stored, [key], "left_semi").select(*table.columns)
+    with materialized(batch.select(key).dropna().distinct()) as keys:
+        listed = [str(row[0]) for row in keys.take(MAX_LISTED_KEYS + 1)]
+        if len(listed) <= MAX_LISTED_KEYS:
+            yield lambda table: table.where(f"`{key}` IN ({', '.join(listed) or 'NULL'})")
+        else:
+            yield lambda table: lookup(table, keys, [key], "left_semi").select(*table.columns)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,8 +1,8 @@
 """The follow-up list: borrowers who were reached but did not answer in time."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from recoup.functions.times import interval, wall_clock, whole_periods
@@ -44,23 +44,39 @@ class UnansweredContacts(FeedJob):
         return reached.unionByName(responses.select(*_RESPONSES), allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.responses.add(batch.where("response_id IS NOT NULL"), batch_id)
-        # No attempt before this moment is new, or can be answered by a new response.
-        (since,) = batch.agg(F.min(F.coalesce("attempted_at", F.col("responded_at") - interval(self.period)))).first()
+        since, latest = self._log_responses(batch, batch_id)
         if since is None:
             return
         with only_keys_of(batch, LOAN) as own_loans:
-            present = self.silent.read(lambda layer: own_loans(layer.where(F.col("attempted_at") >= wall_clock(since))))
-            attempts = present.select(*_ATTEMPTS).union(batch.where("attempt_id IS NOT NULL").select(*_ATTEMPTS))
-            with materialized(attempts.distinct()) as in_question:
+            stored = self.silent.read(lambda layer: own_loans(layer.where(F.col("attempted_at") >= wall_clock(since))))
+            arrived = batch.where("attempt_id IS NOT NULL").select(*_ATTEMPTS)
+            with (
+                materialized(stored.select(*_ATTEMPTS)) as present,
+                materialized(present.union(arrived).distinct()) as in_question,
+            ):
                 wanted = unanswered(in_question, own_loans(self.responses.read_since(since.date())), self.period)
-                self.silent.merge(_differences(present, wanted), version=batch_id)
-        times = self.clock.read().union(batch.select("responded_at"))
-        self.clock.replace(times.agg(F.max("responded_at").alias("responded_at")), version=batch_id)
+                changes = _differences(present, wanted.select(*_ATTEMPTS))
+                self.silent.merge(_with_due_time(changes, self.period), version=batch_id)
+        if latest is not None:
+            clock = F.greatest(F.max("responded_at"), wall_clock(latest))
+            self.clock.replace(self.clock.read().agg(clock.alias("responded_at")), version=batch_id)
 
     def read(self) -> DataFrame:
         return self.silent.read().where(F.col("due_at") < self.clock.read().scalar()).select(*FOLLOW_UPS)
 
+    def _log_responses(self, batch: DataFrame, batch_id: int) -> tuple[datetime | None, datetime | None]:
+        """Log a batch's responses. Returns the moment from which it affects attempts, and that of its last response.
+
+        Each use of a micro-batch reads both feeds whole, whatever it asks for, so one pass serves all three needs.
+        """
+        # No attempt before this moment is new, or can be answered by a new response.
+        since = F.min(F.coalesce("attempted_at", F.col("responded_at") - interval(self.period)))
+        times = Observation()
+        observed = batch.observe(times, since.alias("since"), F.max("responded_at").alias("latest"))
+        with materialized(observed.where("response_id IS NOT NULL").select(*_RESPONSES)) as responses:
+            self.responses.add(responses, batch_id)
+        return times.get["since"], times.get["latest"]
+
 
 def unanswered(attempts: DataFrame, responses: DataFrame, period: timedelta = RESPONSE_PERIOD) -> DataFrame:
     """The attempts with no response of their loan from ``attempted_at`` to ``due_at``, one ``period`` later.
@@ -78,12 +94,16 @@ def unanswered(attempts: DataFrame, responses: DataFrame, period: timedelta = RE
         .groupBy(LOAN, (span("responded_at") - F.col("spans_ahead")).alias("span"))
         .agg(F.max(F.when(~is_next, responded_at)).alias("last"), F.min(F.when(is_next, responded_at)).alias("next"))
     )
-    timed = attempts.withColumns({"span": span("attempted_at"), "due_at": F.col("attempted_at") + interval(period)})
-    matched = lookup(timed, nearest, [LOAN, "span"], "left")
-    return matched.where("(last >= attempted_at OR next <= due_at) IS NOT TRUE").select(*FOLLOW_UPS)
+    matched = lookup(attempts.withColumn("span", span("attempted_at")), nearest, [LOAN, "span"], "left")
+    timed = _with_due_time(matched, period)
+    return timed.where("(last >= attempted_at OR next <= due_at) IS NOT TRUE").select(*FOLLOW_UPS)
+
+
+def _with_due_time(attempts: DataFrame, period: timedelta) -> DataFrame:
+    return attempts.withColumn("due_at", F.col("attempted_at") + interval(period))
 
 
 def _differences(present: DataFrame, wanted: DataFrame) -> DataFrame:
     present, wanted = present.withColumn("present", F.lit(True)), wanted.withColumn("wanted", F.lit(True))
-    both = wanted.join(present, list(FOLLOW_UPS), "full")
+    both = wanted.join(present, list(_ATTEMPTS), "full")
     return both.where("wanted IS NULL OR present IS NULL").withColumn(DELETED, F.isnull("wanted"))

@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from recoup.definitions import definition
@@ -42,6 +43,18 @@ def frame_from(spark: SparkSession, schema: Schema, values: Sequence[Sequence[ob
     return frame_of(spark, schema, [dict(zip(schema, row, strict=True)) for row in values])
 
 
+def counting_reads(frame: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter that goes up whenever one of them is read."""
+    rows_read = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), rows_read
+
+
 def write_tables(folder: Path, **tables: Sequence[Record]) -> str:
     """A data folder with the given rows; all other tables are empty."""
     folder.mkdir(exist_ok=True)

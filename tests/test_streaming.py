@@ -21,7 +21,7 @@ from recoup.streaming.follow_ups import UnansweredContacts
 from recoup.streaming.offer_upsert import OfferUpsert
 from recoup.streaming.settlements import SettlementTracker
 from tests.awkward import awkward_tables
-from tests.support import application, arrow_table, assert_same, frame_from, frame_of, rows
+from tests.support import application, arrow_table, assert_same, counting_reads, frame_from, frame_of, rows
 
 FILE_NUMBERS = count()
 
@@ -49,6 +49,14 @@ def deliver(job, **feeds):
     return job.catch_up(*job.open_feeds(str(landing)))
 
 
+def passes_over_batch(job, batch_id, **feeds):
+    """Hand the job one micro-batch, and return how many times it read it."""
+    prepared = job.prepare(*(frame_of(job.spark, TABLES[name], feeds.get(name, [])) for name in job.feeds))
+    batch, rows_read = counting_reads(prepared)
+    job.process(batch, batch_id)
+    return rows_read.value / prepared.count()
+
+
 def test_attempts_land_once_or_go_to_the_quarantine(spark, tmp_path):
     job = ContactIngest(spark, str(tmp_path))
     first = [attempt(1, 1, 0, channel=" sms", logged_at=at(1)), attempt(2, None, 0), attempt(3, 1, 0, channel="FAX")]
@@ -151,6 +159,31 @@ def test_attempts_join_the_follow_up_list_when_due_and_leave_it_when_answered(sp
     assert listed(contact_attempts=[attempt(5, 1, 73), attempt(6, 1, 74)]) == [1, 3, 6]
 
 
+def test_follow_ups_take_three_passes_over_a_batch_and_write_only_what_changed(spark, tmp_path, monkeypatch):
+    job, attempts = UnansweredContacts(spark, str(tmp_path)), [attempt(1, 1, 0), attempt(2, 2, 0)]
+    assert passes_over_batch(job, 0, contact_attempts=attempts, responses=[response(1, 9, 500)]) == 3
+    monkeypatch.setattr("recoup.operators.joins.MAX_LISTED_KEYS", 1)
+    attempts += [attempt(3, 2, 1)] * 2
+    for _ in range(2):
+        assert passes_over_batch(job, 1, contact_attempts=attempts, responses=[response(2, 1, 72)]) == 3
+    assert rows(job.read()) == [(2, 2, at(0), at(72)), (3, 2, at(1), at(73))]
+    (change_set,) = tmp_path.glob("list/*-changes")
+    assert rows(spark.read.parquet(str(change_set))) == [(1, 1, at(0), at(72), True), (3, 2, at(1), at(73), False)]
+
+
+def test_follow_ups_stand_empty_batches_missing_keys_and_a_retry_loop(spark, tmp_path, no_broadcasts, monkeypatch):
+    def listed(**feeds):
+        return [row[0] for row in rows(deliver(UnansweredContacts(spark, str(tmp_path)), **feeds))]
+
+    monkeypatch.setattr("recoup.operators.joins.MAX_LISTED_KEYS", 1)
+    assert listed() == []
+    odd = [attempt(None, 1, 0), attempt(3, None, 0), attempt(4, 1, 0, outcome=None)]
+    attempts = [*[attempt(1, 1, 0)] * 200, attempt(2, 2, 0), *odd, attempt(5, 1, 0, attempted_at=None)]
+    # A response without an id moves the clock, but answers nothing.
+    assert listed(contact_attempts=attempts, responses=[response(None, 2, 1), response(None, None, 99)]) == [1, 2]
+    assert listed(contact_attempts=attempts, responses=[response(1, 1, 0)] * 2) == [2]
+
+
 def test_late_entries_move_the_moment_of_settlement(spark, tmp_path):
     enrolments = frame_from(spark, ENROLMENTS, [(1, "Holdout", at(0)), (2, "Control", at(0))])
     job = SettlementTracker(spark, str(tmp_path), enrolments, frame_of(spark, APPLICATIONS, [application(1)]))
