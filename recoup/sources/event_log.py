@@ -1,11 +1,11 @@
 """An append-only Parquet table that holds each event once, however late or often it is delivered."""
 
 import secrets
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from recoup.functions.times import day_of, week_of
@@ -38,8 +38,30 @@ class Span:
         if not by_day:
             return cls([], "false", 0)
         days, rows, firsts, lasts, lowest, highest = zip(*by_day, strict=True)
-        in_time = f"{time_column} BETWEEN TIMESTAMP_NTZ '{firsts[0]}' AND TIMESTAMP_NTZ '{lasts[-1]}'"
-        return cls(list(days), f"{in_time} AND {id_column} BETWEEN {min(lowest)} AND {max(highest)}", sum(rows))
+        bounds = _bounds(time_column, firsts[0], lasts[-1], id_column, min(lowest), max(highest))
+        return cls(list(days), bounds, sum(rows))
+
+    @classmethod
+    def observe(
+        cls, frame: DataFrame, is_event: Column, time_column: str, id_column: str
+    ) -> tuple[DataFrame, Callable[[], "Span"]]:
+        """Find the span of the events in a frame during a pass that is made over it anyway.
+
+        Returns the frame to use for that pass, and a function that gives the span once it is over.
+        """
+        time, event_id = (F.when(is_event, F.col(column)) for column in (time_column, id_column))
+        extremes = (extreme(value) for value in (time, event_id) for extreme in (F.min, F.max))
+        measures = F.struct(F.collect_set(day_of(time)), F.count_if(is_event), F.count(time), *extremes)
+        observation = Observation()
+
+        def span() -> "Span":
+            days, rows, timed_rows, first, last, lowest, highest = observation.get["span"]
+            if timed_rows < rows:
+                raise ValueError(f"an event without {time_column} can't be filed")
+            bounds = _bounds(time_column, first, last, id_column, lowest, highest) if rows else "false"
+            return cls(sorted(days), bounds, rows)
+
+        return frame.observe(observation, measures.alias("span")), span
 
 
 @dataclass(frozen=True)
@@ -61,14 +83,17 @@ class EventLog:
     time_column: str
     sort_column: str | None = None
 
-    def add(self, events: DataFrame, batch_id: int, drawn_from: DataFrame | None = None) -> Span:
+    def add(
+        self, events: DataFrame, batch_id: int, drawn_from: DataFrame | None = None, span: Span | None = None
+    ) -> Span:
         """Append the events that the log lacks. Returns the span of all given events, new or not.
 
         If the events are costly to compute, times and ids are taken from the rows that they were ``drawn_from``.
+        A caller who already knows their ``span`` saves a pass over them.
         """
         events = conform(events, self.schema)
         source = events if drawn_from is None else drawn_from
-        span = Span.of(source, self.time_column, self.id_column)
+        span = span or Span.of(source, self.time_column, self.id_column)
         if span.days:
             stored = trimmed_to(self.read_span(span).select(self.id_column), source, self.id_column)
             unseen = events.dropDuplicates([self.id_column]).join(stored, self.id_column, "left_anti")
@@ -119,5 +144,10 @@ class EventLog:
         return self.spark.read.schema(ddl(stored)).parquet(*folders)
 
 
+def _bounds(time_column: str, first: datetime, last: datetime, id_column: str, lowest: int, highest: int) -> str:
+    in_time = f"{time_column} BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'"
+    return f"{in_time} AND {id_column} BETWEEN {lowest} AND {highest}"
+
+
 def _monday(day: date) -> date:
     return day - timedelta(days=day.weekday())

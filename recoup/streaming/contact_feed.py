@@ -13,7 +13,7 @@ from recoup.functions.times import day_of, hour_of, interval
 from recoup.operators.joins import fits_broadcast
 from recoup.policy import CHANNELS, CONTACT_CAP, FAILED, REACHED
 from recoup.schemas import CONTACT_ATTEMPTS, LOAN, MONEY, Schema
-from recoup.sources.event_log import EventLog
+from recoup.sources.event_log import EventLog, Span
 from recoup.sources.keyed_table import KeyedTable
 from recoup.sources.workspace import materialized
 from recoup.streaming.feeds import FeedJob
@@ -78,11 +78,15 @@ class ContactIngest(FeedJob):
             "channel": tidy_label("channel"),
             "is_late": F.col("logged_at") > F.col("attempted_at") + interval(LATE_AFTER),
         }
-        side_by_side(
-            self.spark,
-            lambda: self.landed.add(batch.where("reason IS NULL").withColumns(cleaned), batch_id),
-            lambda: self.quarantine.add(batch.where("reason IS NOT NULL"), batch_id),
-        )
+        is_usable = F.isnull("reason")
+        # Each use of a micro-batch reads it whole, so the pass that picks out the rejects also measures the rest.
+        observed, usable_span = Span.observe(batch, is_usable, self.landed.time_column, self.landed.id_column)
+        with materialized(observed.where(~is_usable)) as rejects:
+            side_by_side(
+                self.spark,
+                lambda: self.landed.add(batch.where(is_usable).withColumns(cleaned), batch_id, span=usable_span()),
+                lambda: self.quarantine.add(rejects, batch_id),
+            )
 
     def read(self) -> DataFrame:
         return self.landed.read().select(*LANDED_ATTEMPTS)

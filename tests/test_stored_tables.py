@@ -14,7 +14,7 @@ from recoup.experiments.cash import DailyRecovery
 from recoup.portfolio import refresh
 from recoup.portfolio.queries import offer_changes_after_refresh
 from recoup.schemas import ENROLMENTS, REPAYMENTS
-from recoup.sources.event_log import EventLog
+from recoup.sources.event_log import EventLog, Span
 from recoup.sources.keyed_table import KeyedTable
 from recoup.sources.tables import read_tables
 from recoup.sources.workspace import materialized, shared_folder
@@ -66,6 +66,16 @@ def test_an_event_is_logged_once_by_the_batch_that_first_brings_it(spark, tmp_pa
     assert all("week=2025-05-26" in name for name in log.read_days([june.date()]).inputFiles())
 
 
+@pytest.mark.parametrize("condition", ["id <> 9", "id > 9"])
+def test_a_span_found_on_the_way_equals_one_from_a_pass_of_its_own(spark, condition):
+    skipped_by_daylight_saving, june = datetime(2025, 3, 9, 2, 30), datetime(2025, 6, 1, 23, 59, 59, 999_999)
+    records = [(2, june), (2, june), (5, skipped_by_daylight_saving), (9, datetime(2030, 1, 1)), (None, None)]
+    events, is_event = frame_from(spark, EVENTS, records), F.expr(condition)
+    observed, span = Span.observe(events, is_event, "at", "id")
+    with materialized(observed.where(~is_event)):
+        assert span() == Span.of(events.where(is_event), "at", "id")
+
+
 def test_what_a_killed_write_left_behind_is_not_committed_by_the_next(spark, tmp_path):
     events = frame_from(spark, EVENTS, [(1, datetime(2025, 3, 10))])
     finished_task_of_a_killed_job = tmp_path / "_temporary" / "0" / "task_202503100000_0001_m_000000"

@@ -67,6 +67,29 @@ def test_attempts_land_once_or_go_to_the_quarantine(spark, tmp_path):
     assert rows(job.quarantine.read().select("attempt_id", "reason")) == [(2, "no loan"), (3, "unknown channel")]
 
 
+def test_landing_takes_two_passes_over_a_batch_and_can_be_repeated(spark, tmp_path):
+    job, attempts = ContactIngest(spark, str(tmp_path)), [attempt(1, 1, 0), attempt(2, None, 0), attempt(3, 1, 400)]
+    for _ in range(2):
+        assert passes_over_batch(job, 0, contact_attempts=attempts * 2) == 2
+    assert rows(job.read().select("attempt_id")) == [(1,), (3,)]
+    assert rows(job.quarantine.read().select("attempt_id")) == [(2,)]
+
+
+def test_landing_stands_empty_and_one_sided_batches_and_stops_at_a_row_without_a_time(spark, tmp_path):
+    def landed(*attempts):
+        return rows(deliver(job, contact_attempts=attempts).select("attempt_id", "outcome", "is_late"))
+
+    job = ContactIngest(spark, str(tmp_path))
+    assert landed() == []
+    assert landed(*[attempt(1, 1, 0, channel=None)] * 2) == []
+    wanted = [(None, "reached", False), (2, None, None)]
+    assert landed(*[attempt(2, 1, 0, outcome=None, attempted_at=None), attempt(None, 1, 0)] * 2) == wanted
+    with pytest.raises(StreamingQueryException):
+        landed(attempt(3, 1, 0), attempt(4, 1, 0, logged_at=None))
+    assert job.read().count() == len(wanted)
+    assert rows(job.quarantine.read().select("attempt_id", "reason")) == [(1, "no channel")]
+
+
 @pytest.mark.parametrize("table_was_written", [False, True])
 def test_a_batch_that_failed_half_way_counts_once(spark, tmp_path, monkeypatch, table_was_written):
     def fail(*arguments, **options):
