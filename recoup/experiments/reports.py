@@ -5,7 +5,7 @@ that group by it. Every report is a partial aggregate to one row per combination
 dominant label costs nothing, and the windows here see those few rows only.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from recoup.experiments.arms import arm_difference, in_test_arms, per_arm
 from recoup.functions.numeric import nan_as_null, percent, round_half_even, sum_or_zero
 from recoup.functions.statistics import ResponseTable, chi_square_tail
+from recoup.operators.joins import fits_broadcast
 from recoup.policy import SEGMENT, TREATMENT
+from recoup.reporting import in_order
 from recoup.schemas import BI_MASTER_COLUMNS, LOAN, Schema
 from recoup.sources.workspace import materialize
 
@@ -21,6 +23,7 @@ LABELS = ("arm", *SEGMENT, "strategy_channel", "strategy_window", "strategy_offe
 READOUT_COLUMNS = (LOAN, *LABELS, "responded", "amount_recovered")
 
 _MEASURES = ("records", "borrowers", "responded", "amount_recovered")
+_MEANS = {"amt_credit": "avg_credit_amt", "strategy_response_rate": "avg_response_rate"}
 
 
 @dataclass(frozen=True)
@@ -28,6 +31,7 @@ class Tally:
     """Results as measures that add up, whether a row stands for one borrower or for many."""
 
     cells: DataFrame
+    measures: tuple[str, ...] = _MEASURES
 
     @classmethod
     def of(cls, results: DataFrame) -> "Tally":
@@ -38,15 +42,28 @@ class Tally:
         }
         return cls(results.withColumns(measures))
 
+    @classmethod
+    def with_means(cls, results: DataFrame) -> "Tally":
+        """A tally that serves the arm summary too. It holds each mean as a sum and a count of the known values."""
+        parts = {}
+        for name in _MEANS:
+            value = nan_as_null(name)
+            parts |= {f"{name}_sum": value, f"{name}_count": F.isnotnull(value).cast("int")}
+        return cls(cls.of(results).cells.withColumns(parts), (*_MEASURES, *parts))
+
     def by(self, *labels: str) -> DataFrame:
-        return self.cells.groupBy(*labels).agg(*(sum_or_zero(name).alias(name) for name in _MEASURES))
+        return self.cells.groupBy(*labels).agg(*(sum_or_zero(name).alias(name) for name in self.measures))
 
     def treatment(self) -> "Tally":
-        return Tally(self.cells.where(F.col("arm") == TREATMENT))
+        return replace(self, cells=self.cells.where(F.col("arm") == TREATMENT))
 
     def condensed(self) -> "Tally":
-        """Scan the results once, so that any number of reports can be made without reading them again."""
-        return Tally(materialize(self.by(*LABELS)))
+        """Scan the results once, so that any number of reports can be made without reading them again.
+
+        Cells that pass the size check are one partition, and so are summed up without a shuffle.
+        """
+        cells = materialize(self.by(*LABELS))
+        return replace(self, cells=cells.coalesce(1) if fits_broadcast(cells) else cells)
 
 
 @dataclass(frozen=True)
@@ -79,7 +96,7 @@ class Breakdown:
             "response_rate_pct": round_half_even(percent("responded", "borrowers"), 2),
             self.per_head: round_half_even(F.try_divide("amount_recovered", "borrowers"), 2),
         }
-        return totals.withColumns(rates).select(*self.schema).orderBy(*self.keys)
+        return in_order(totals.withColumns(rates).select(*self.schema), *self.keys)
 
 
 BREAKDOWNS = BY_BUCKET, BY_OFFER, BY_CHANNEL, BY_WINDOW = (
@@ -90,17 +107,21 @@ BREAKDOWNS = BY_BUCKET, BY_OFFER, BY_CHANNEL, BY_WINDOW = (
 )
 
 
-def summarize_arms(results: DataFrame) -> DataFrame:
-    """Per arm: size, responses and money, with ``contact_efficiency`` as the money per responder."""
+def summarize_arms(results: DataFrame | Tally) -> DataFrame:
+    """Per arm: size, responses and money, with ``contact_efficiency`` as the money per responder.
+
+    The results may be given as their ``Tally.with_means``.
+    """
+    tally = results if isinstance(results, Tally) else Tally.with_means(results)
     totals = (
-        results.dropna(subset="arm")
-        .groupBy("arm")
-        .agg(
-            F.count(LOAN).alias("total_borrowers"),
-            sum_or_zero("responded").alias("total_responded"),
-            sum_or_zero(nan_as_null("amount_recovered")).alias("total_recovered_inr"),
-            F.avg(nan_as_null("amt_credit")).alias("avg_credit_amt"),
-            F.avg(nan_as_null("strategy_response_rate")).alias("avg_response_rate"),
+        tally.by("arm")
+        .dropna(subset="arm")
+        .select(
+            "arm",
+            F.col("borrowers").alias("total_borrowers"),
+            F.col("responded").alias("total_responded"),
+            F.col("amount_recovered").alias("total_recovered_inr"),
+            *(F.try_divide(f"{name}_sum", f"{name}_count").alias(mean) for name, mean in _MEANS.items()),
         )
     )
     ratios = {
@@ -108,7 +129,7 @@ def summarize_arms(results: DataFrame) -> DataFrame:
         "avg_recovery_per_borrower": F.try_divide("total_recovered_inr", "total_borrowers"),
         "contact_efficiency": F.coalesce(F.try_divide("total_recovered_inr", "total_responded"), "total_recovered_inr"),
     }
-    return totals.withColumns({name: round_half_even(ratio, 2) for name, ratio in ratios.items()}).orderBy("arm")
+    return in_order(totals.withColumns({name: round_half_even(ratio, 2) for name, ratio in ratios.items()}), "arm")
 
 
 def lift_over_control(summary: DataFrame) -> DataFrame:
@@ -154,13 +175,15 @@ def significance(tally: Tally) -> DataFrame:
 def pareto(tally: Tally) -> DataFrame:
     """Treatment's segments from most to least recovered, with the running sum of the shares as shown."""
     ranking = [F.desc("amount_recovered"), *SEGMENT]
-    arm = Window.partitionBy("arm")
-    share = percent("amount_recovered", F.sum("amount_recovered").over(arm))
-    shares_so_far = F.sum("recovery_share_pct").over(arm.orderBy(*ranking))
+    ranked = Window.partitionBy("arm").orderBy(*ranking)
+    whole_arm = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    share = percent("amount_recovered", F.sum("amount_recovered").over(whole_arm))
+    shares_so_far = F.sum("recovery_share_pct").over(ranked)
     return (
         tally.treatment()
         .by("arm", *SEGMENT)
         .dropna(subset=SEGMENT)
+        .repartition(1)
         .withColumn("recovery_share_pct", round_half_even(share, 2))
         .withColumn("cumulative_pct", round_half_even(shares_so_far, 2))
         .select(*SEGMENT, "borrowers", "amount_recovered", "recovery_share_pct", "cumulative_pct")

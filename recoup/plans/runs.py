@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from recoup import schemas
 from recoup.plans import stages
 from recoup.plans.run_folder import RunFolder
+from recoup.plans.tallies import RunTallies
 from recoup.policy import SEED, STANDARD_OFFERS, OfferPolicy
 from recoup.reporting import log
 from recoup.schemas import LOAN
@@ -46,18 +47,19 @@ def run_experiment(
     With ``resume``, the run starts at its first unfinished stage. It must be given the settings and input
     paths that it was started with, and trusts that their content is the same.
     """
+    tallies = RunTallies(spark, run)
 
     def experiment() -> None:
         responses = files.read_by_name(spark, responses_path, {LOAN: schemas.RESPONSES[LOAN]})
-        stages.experiment_stage(spark, run, responses, fraction, seed)
+        stages.experiment_stage(spark, run, responses, fraction, seed, tallies=tallies)
 
     steps = [
-        *_offer_stages(spark, portfolio, run),
+        *_offer_stages(spark, portfolio, run, tallies),
         _Stage("experiment", [run.results.path, run.report(stages.ARM_SUMMARY)], experiment),
         _Stage(
             "readout",
             [run.report(name) for name in stages.READOUT_OUTPUTS],
-            partial(stages.readout_stage, spark, run),
+            partial(stages.readout_stage, spark, run, tallies=tallies),
         ),
     ]
     _fix_settings(spark, run, portfolio, {"fraction": fraction, "seed": seed, "responses": responses_path}, resume)
@@ -80,7 +82,7 @@ def run_observation(
         stages.observation_stage(spark, run, enrolments, responses)
 
     steps = [
-        *_offer_stages(spark, portfolio, run),
+        *_offer_stages(spark, portfolio, run, RunTallies(spark, run)),
         _Stage("observation", [run.results.path], observation),
         _Stage("summary", [run.report(stages.ARM_SUMMARY)], partial(stages.summary_stage, spark, run)),
     ]
@@ -128,9 +130,9 @@ def _finished_stages(spark: SparkSession, run: RunFolder, steps: Sequence[_Stage
     return len(steps)
 
 
-def _offer_stages(spark: SparkSession, portfolio: Portfolio, run: RunFolder) -> list[_Stage]:
-    profile = partial(stages.profile_stage, spark, portfolio.applications_path, run, portfolio.risk_config)
+def _offer_stages(spark: SparkSession, portfolio: Portfolio, run: RunFolder, tallies: RunTallies) -> list[_Stage]:
+    profile = partial(stages.profile_stage, spark, portfolio.applications_path, run, portfolio.risk_config, tallies)
     return [
         _Stage("profile", [run.profiles.path], profile),
-        _Stage("offer", [run.offers.path], partial(stages.offer_stage, spark, run, portfolio.policy)),
+        _Stage("offer", [run.offers.path], partial(stages.offer_stage, spark, run, portfolio.policy, tallies)),
     ]

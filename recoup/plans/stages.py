@@ -1,4 +1,7 @@
-"""The stages of a run. Each can be started alone, replaces its own outputs and logs its headline figures."""
+"""The stages of a run. Each can be started alone, replaces its own outputs and logs its headline figures.
+
+Stages that are given the same ``tallies`` share the scans behind their figures and reports.
+"""
 
 from collections.abc import Sequence
 from functools import partial
@@ -9,9 +12,10 @@ from recoup import schemas
 from recoup.concurrency import side_by_side
 from recoup.experiments import design, reports
 from recoup.plans.run_folder import RunFolder, StageNotRunError
+from recoup.plans.tallies import RunTallies
 from recoup.policy import SEED, STANDARD_OFFERS, STANDARD_STRATEGY, ContactStrategy, OfferPolicy
 from recoup.portfolio.distributions import borrowers_per, borrowers_per_offer
-from recoup.portfolio.offers import with_offers
+from recoup.portfolio.offers import offer_for, with_offers
 from recoup.portfolio.profiles import build_profiles
 from recoup.reporting import log_report
 from recoup.sources import deliveries, files, filesystem
@@ -30,7 +34,11 @@ def read_thresholds(spark: SparkSession, risk_config: str | None) -> RiskThresho
 
 
 def profile_stage(
-    spark: SparkSession, applications_path: str, run: RunFolder, risk_config: str | None = None
+    spark: SparkSession,
+    applications_path: str,
+    run: RunFolder,
+    risk_config: str | None = None,
+    tallies: RunTallies | None = None,
 ) -> DataFrame:
     """Profile a CSV or Parquet table of applications."""
     thresholds = read_thresholds(spark, risk_config)
@@ -38,7 +46,7 @@ def profile_stage(
     if not files.is_parquet(spark, applications_path):
         # The medians take several passes, and text should be turned into numbers only once.
         applications = materialize(applications)
-    return _store_profiles(applications, thresholds, run)
+    return _store_profiles(applications, thresholds, run, tallies)
 
 
 def delivery_profile_stage(lines: DataFrame, run: RunFolder, risk_config: str | None = None) -> DataFrame:
@@ -48,10 +56,14 @@ def delivery_profile_stage(lines: DataFrame, run: RunFolder, risk_config: str |
     return _store_profiles(materialize(deliveries.last_delivered(intake.accepted)), thresholds, run)
 
 
-def offer_stage(spark: SparkSession, run: RunFolder, policy: OfferPolicy = STANDARD_OFFERS) -> DataFrame:
+def offer_stage(
+    spark: SparkSession, run: RunFolder, policy: OfferPolicy = STANDARD_OFFERS, tallies: RunTallies | None = None
+) -> DataFrame:
     """Give each stored profile its offer."""
     offers = run.offers.write(with_offers(run.profiles.read(spark), policy))
-    log_report("Borrowers per bucket and offer", borrowers_per_offer(offers))
+    counts = (tallies or RunTallies(spark, run)).profiles
+    offered = counts.withColumn("offer_type", offer_for("dpd_bucket", "risk_tier", policy)["offer_type"])
+    log_report("Borrowers per bucket and offer", borrowers_per_offer(offered, weight="count"))
     return offers
 
 
@@ -62,10 +74,11 @@ def experiment_stage(
     fraction: float = 0.5,
     seed: int = SEED,
     strategy: ContactStrategy = STANDARD_STRATEGY,
+    tallies: RunTallies | None = None,
 ) -> DataFrame:
     """Split the stored offers into arms, value the responses and write the results with their summary."""
     results = run.results.write(design.split_results(run.offers.read(spark), responses, fraction, seed, strategy))
-    summary_stage(spark, run)
+    summary_stage(spark, run, tallies)
     return results
 
 
@@ -80,21 +93,24 @@ def observation_stage(
     return run.results.write(design.enrolled_results(run.offers.read(spark), enrolments, responses, strategy))
 
 
-def summary_stage(spark: SparkSession, run: RunFolder) -> DataFrame:
+def summary_stage(spark: SparkSession, run: RunFolder, tallies: RunTallies | None = None) -> DataFrame:
     """Write the per-arm summary of the stored results, and log it with the lift."""
-    summary = files.store_report(reports.summarize_arms(run.results.read(spark)), run.report(ARM_SUMMARY))
+    results = tallies.results if tallies else run.results.read(spark)
+    summary = files.store_report(reports.summarize_arms(results), run.report(ARM_SUMMARY))
     log_report("Arms", summary)
     log_report("Lift over Control", reports.lift_over_control(summary))
     return summary
 
 
-def readout_stage(spark: SparkSession, run: RunFolder, results_path: str | None = None) -> None:
+def readout_stage(
+    spark: SparkSession, run: RunFolder, results_path: str | None = None, tallies: RunTallies | None = None
+) -> None:
     """Test significance, and write five reports and the BI master, for the run's results or any others.
 
-    The results are read twice: once for the BI master, and once for a tally behind everything else.
+    The results are read twice at most: once for the BI master, and once for a tally behind everything else.
     """
     results = read_results(spark, results_path) if results_path else run.results.read(spark)
-    tally = reports.Tally.of(results).condensed()
+    tally = tallies.results if tallies and not results_path else reports.Tally.of(results).condensed()
     small_reports = {breakdown.name: breakdown.report(tally) for breakdown in reports.BREAKDOWNS}
     small_reports[PARETO] = reports.pareto(tally)
     side_by_side(
@@ -112,7 +128,10 @@ def read_results(spark: SparkSession, path: str, required: Sequence[str] = repor
     return files.read_by_name(spark, path, schemas.RESULTS, required)
 
 
-def _store_profiles(applications: DataFrame, thresholds: RiskThresholds, run: RunFolder) -> DataFrame:
+def _store_profiles(
+    applications: DataFrame, thresholds: RiskThresholds, run: RunFolder, tallies: RunTallies | None = None
+) -> DataFrame:
     profiles = run.profiles.write(build_profiles(applications, thresholds))
-    log_report("Borrowers per bucket", borrowers_per(profiles, "dpd_bucket"))
+    counts = (tallies or RunTallies(profiles.sparkSession, run)).profiles
+    log_report("Borrowers per bucket", borrowers_per(counts, "dpd_bucket", weight="count"))
     return profiles

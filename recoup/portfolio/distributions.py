@@ -1,14 +1,20 @@
-"""Head counts by label."""
+"""Head counts by label. A row stands for one borrower, or for as many as its ``weight`` column says."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recoup.reporting import in_order
 
-def borrowers_per(borrowers: DataFrame, label: str) -> DataFrame:
+
+def borrowers_per(borrowers: DataFrame, label: str, weight: str | None = None) -> DataFrame:
     """The ``count`` for each value of a label, largest first."""
-    return borrowers.groupBy(label).count().orderBy(F.desc("count"), label)
+    return in_order(borrowers.groupBy(label).agg(_head_count(weight)), F.desc("count"), label)
 
 
-def borrowers_per_offer(offers: DataFrame) -> DataFrame:
+def borrowers_per_offer(offers: DataFrame, weight: str | None = None) -> DataFrame:
     """The ``count`` for each bucket and kind of offer, whatever its discount."""
-    return offers.groupBy("dpd_bucket", "offer_type").count().orderBy("dpd_bucket", "offer_type")
+    return in_order(offers.groupBy("dpd_bucket", "offer_type").agg(_head_count(weight)), "dpd_bucket", "offer_type")
+
+
+def _head_count(weight: str | None) -> Column:
+    return (F.sum(weight) if weight else F.count("*")).alias("count")

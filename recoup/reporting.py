@@ -1,14 +1,19 @@
-"""Showing a job's headline figures in its log."""
+"""Sorting a job's reports, and showing its headline figures in its log."""
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 LOGGED_ROWS = 100
 
 log = logging.getLogger("recoup")
 
 
+def in_order(report: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort a report of one row per combination of labels. ``orderBy`` would compute it twice, to sample its ranges."""
+    return report.repartition(1).sortWithinPartitions(*order)
+
+
 def log_report(title: str, report: DataFrame) -> bool:
     """Log a report as a table, and say whether that was all of it. A shortened one is marked as such."""
     rows = report.limit(LOGGED_ROWS + 1).toArrow().to_pandas()

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recoup.catalog import BATCH_JOBS
+from recoup.experiments import reports
 from recoup.experiments.roster import once_since_enrolment
 from recoup.operators.joins import trimmed_to
 from recoup.operators.skew import per_key
@@ -46,6 +47,12 @@ def test_a_report_reads_only_its_arm_and_columns(plan_of, job):
     assert "amt_credit" not in scan
 
 
+def test_reports_from_a_condensed_tally_are_shuffled_only_to_be_sorted(spark, small_dir, plan_of):
+    tally = reports.Tally.of(*read_tables(spark, small_dir, "ab_history")).condensed()
+    for report in (reports.BY_BUCKET.report(tally), reports.pareto(tally)):
+        assert shuffles(plan_of(report)) == ["SinglePartition"]
+
+
 def test_worklists_are_trimmed_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* 50, Partial", plan_of("branch_worklists"))
 

@@ -1,6 +1,7 @@
 """The standard readout and the SQL reports on tables small enough to work out by hand."""
 
 import csv
+import math
 
 import pytest
 
@@ -42,6 +43,15 @@ def test_the_readout_adds_rounded_shares_and_sql_exact_ones(spark):
     assert rows(in_sql, ordered=True) == [("High", 33.33), ("Low", 66.67), ("Medium", 100.0)]
 
 
+def test_an_arms_means_skip_gaps_and_count_repeats(spark):
+    credits = [{"amt_credit": credit} for credit in (10.0, 10.0, None, math.nan)]
+    others = [{"sk_id_curr": None, "dpd_bucket": None, "amt_credit": 40.0}, {"arm": "Control"}, {"arm": None}]
+    results = results_of(spark, *credits, *others)
+    for source in (results, reports.Tally.with_means(results).condensed()):
+        summary = reports.summarize_arms(source).select("arm", "total_borrowers", "avg_credit_amt")
+        assert rows(summary, ordered=True) == [("Control", 1, None), ("Treatment", 4, 20.0)]
+
+
 def test_an_arm_without_responders(spark):
     results = results_of(spark, {"amount_recovered": 7.0})
     assert reports.summarize_arms(results).first().contact_efficiency == 7.0

@@ -1,5 +1,7 @@
 """Whole runs and single stages: what they write, how they fail and how they resume."""
 
+from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -8,15 +10,17 @@ from pyspark.sql import functions as F
 
 from recoup import schemas
 from recoup.definitions import definition
-from recoup.experiments import design
+from recoup.experiments import design, reports
 from recoup.plans import runs, stages
-from recoup.plans.run_folder import RunFolder, StageNotRunError
+from recoup.plans.run_folder import RunFolder, StageNotRunError, StageTable
+from recoup.policy import STANDARD_OFFERS
+from recoup.portfolio.distributions import borrowers_per, borrowers_per_offer
 from recoup.portfolio.queries import risk_tier_configured
 from recoup.sources import files
 from recoup.sources.tables import read_table, table_path
 from recoup.thresholds import ConfigError
 from tests.awkward import LOANS
-from tests.support import assert_same, files_under, query, rows
+from tests.support import assert_same, counting_reads, files_under, frame_of, query, rows
 
 
 def test_a_run_from_csv_to_reports_and_a_rerun_of_its_stale_stages(spark, small_dir, tmp_path, job_log):
@@ -47,6 +51,44 @@ def test_a_run_from_csv_to_reports_and_a_rerun_of_its_stale_stages(spark, small_
     assert_same(files.read_by_name(spark, run.report(stages.BI_MASTER), schemas.RESULTS, required=()), exported)
 
 
+@pytest.fixture
+def logged(monkeypatch):
+    """The reports that the stages log, by title."""
+    found = {}
+    monkeypatch.setattr(stages, "log_report", lambda title, report: found.update({title: report.toArrow()}))
+    return found
+
+
+def test_the_stages_of_a_run_share_the_scans_behind_their_reports(spark, awkward_dir, tmp_path, monkeypatch, logged):
+    def counted_read(table, session):
+        frame, rows_read = counting_reads(read(table, session))
+        counters.append((Path(table.path).stem, rows_read))
+        return frame
+
+    portfolio, run = runs.Portfolio(table_path(awkward_dir, "applications")), RunFolder(str(tmp_path))
+    read, counters, passes = StageTable.read, [], Counter()
+    with monkeypatch.context() as patch:
+        patch.setattr(StageTable, "read", counted_read)
+        runs.run_experiment(spark, portfolio, run, table_path(awkward_dir, "responses"))
+    for name, rows_read in counters:
+        passes[name] += rows_read.value / LOANS
+    # Each table is read by the next stage. Besides, two are tallied, and the split takes two passes over the offers.
+    assert passes == {"profiles": 2, "offers": 3, "results": 2}
+    assert_same(logged["Borrowers per bucket"], borrowers_per(run.profiles.read(spark), "dpd_bucket"), ordered=True)
+    assert_same(logged["Borrowers per bucket and offer"], borrowers_per_offer(run.offers.read(spark)), ordered=True)
+    assert_same(logged["Arms"], reports.summarize_arms(run.results.read(spark)), ordered=True)
+
+
+@pytest.mark.parametrize("labels", [[], [(None, None)], [("Current", "Low"), ("Current", None), ("?", "High")] * 2])
+def test_the_logged_offers_are_the_stored_ones_whatever_the_labels(spark, tmp_path, logged, labels):
+    run = RunFolder(str(tmp_path))
+    profiles = [{"dpd_bucket": bucket, "risk_tier": tier} for bucket, tier in labels]
+    run.profiles.write(frame_of(spark, schemas.PROFILES, profiles))
+    policy = replace(STANDARD_OFFERS, matrix={"Current": STANDARD_OFFERS.matrix["DPD_61_90"]})
+    offers = stages.offer_stage(spark, run, policy)
+    assert_same(logged["Borrowers per bucket and offer"], borrowers_per_offer(offers), ordered=True)
+
+
 def test_a_stopped_run_resumes_at_its_unfinished_stage(spark, awkward_dir, tmp_path, monkeypatch):
     enrolments, responses = table_path(awkward_dir, "enrolments"), table_path(awkward_dir, "responses")
     portfolio, run = runs.Portfolio(table_path(awkward_dir, "applications")), RunFolder(str(tmp_path))
